@@ -18,6 +18,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value`` behind a generator, so that Spark cannot copy a costly expression into every later filter on it."""
+    return F.explode(F.array(value))
+
+
 def parse_strictly(text: ColumnOrName, pattern: str, data_type: str) -> Column:
     """``text`` as ``data_type`` where it matches ``pattern``, else null."""
     text = as_column(text)

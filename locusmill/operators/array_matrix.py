@@ -174,7 +174,7 @@ class ArrayMatrix:
 
         partial = self._by_band(measure_band, "unit int, packed binary", models)
         sums = _reduce_units(partial, len(self.slabs), self._bands).withColumnRenamed("group", "slab")
-        arguments = ("slab", max(1, len(self.slabs)), finish_slab, "slab int, packed binary")
+        arguments = ("slab", len(self.slabs), finish_slab, "slab int, packed binary")
         return map_groups(sums, *arguments) if models is None else map_cogroups(sums, models, *arguments)
 
     def sum_over_slabs(self, measure: Callable[[SimpleNamespace, Any], np.ndarray], models: DataFrame) -> Tiles:
@@ -223,7 +223,7 @@ class ArrayMatrix:
             return work(unit, cells, None if model is None else next(unpacked(model))) if len(stored) else ()
 
         banded = self.cells.selectExpr(f"slab * {bands} + tile % {bands} AS unit", "tile", "packed")
-        arguments = ("unit", max(1, min(len(slabs) * bands, 4 * cores(banded))), in_band, schema)
+        arguments = ("unit", len(slabs) * bands, in_band, schema)
         if models is None:
             return map_groups(banded, *arguments)
         copies = models.selectExpr(f"explode(sequence(slab * {bands}, (slab + 1) * {bands} - 1)) AS unit", "packed")

@@ -6,12 +6,14 @@ grows with the number of calls alone. Missing calls are summed apart and filled
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ from locusmill.functions.probability import chi2_log10p
 from locusmill.operators.cohort import Cohort, trait_name
 from locusmill.operators.null_models import NullFit, NullModels
 from locusmill.operators.results import CASE_CONTROL_COUNTS
-from locusmill.operators.tiles import hashed_tile, locate
+from locusmill.operators.tiles import FAN_IN, hashed_tile, locate
 from locusmill.operators.variant_qc import Genotypes
-from locusmill.runtime.arrow import Output, vector
+from locusmill.runtime.arrow import Output, map_groups, pack, unpacked, vector
 from locusmill.runtime.sizing import broadcast_if_small
 
 # Columns with fewer minor alleles among a trait's samples are not tested.
@@ -31,20 +33,25 @@ LEAST_INFORMATION = 1e-8
 
 # From a column's tallies, and the trait's numbers of samples and cases, to counts and frequencies.
 _FREQUENCIES = (
-    "bigint(n_samples - n_missing) AS n",
-    "bigint(all_cases - missing_cases) AS n_cases",
+    "n_samples - n_missing AS n",
+    "all_cases - missing_cases AS n_cases",
     "n - n_cases AS n_controls",
     "try_divide(ac, 2 * n) AS a1freq",
     "try_divide(ac_cases, 2 * n_cases) AS a1freq_cases",
     "try_divide(ac - ac_cases, 2 * n_controls) AS a1freq_controls",
 )
-# The names of each sum over a column's dosages, and of the same sum over its missing calls.
-_TALLIES = (("ac", "n_missing"), ("ac_cases", "missing_cases"), ("u", "u_missing"), ("v", "v_missing"))
+_SCORED = (
+    "phenotype string, trait int, column_id bigint, stratum int, n_samples bigint, all_cases bigint, ac bigint, "
+    "ac_cases bigint, n_missing bigint, missing_cases bigint, score double, information double, dispersion double, "
+    "loadings array<double>"
+)
+# Taken modulo this first, column ids with any common stride still spread evenly over a few parts.
+_SCATTERING_PRIME = 1021
 
 
 @dataclass(frozen=True)
 class SparseColumns:
-    """Genotype columns: ``calls`` has ``column_id``, ``chrom``, ``sample_idx`` and ``dosage``, in about ``n_calls`` rows."""
+    """Genotype columns, as about ``n_calls`` rows of ``column_id``, ``chrom``, ``sample_idx`` and ``dosage``."""
 
     calls: DataFrame
     n_calls: int
@@ -63,73 +70,82 @@ def score_columns(columns: SparseColumns, null: NullModels) -> DataFrame:
     the model's ``dispersion`` and the column's ``loadings`` on the model's basis. ``information`` is null where
     no test is possible.
     """
-    tiles, fits, n_terms = null.tiles, null.fits, len(null.tiles.terms)
-    sums = [*_TALLIES, *((f"a{term}", f"a{term}_missing") for term in range(n_terms))]
-    names = [name for pair in sums for name in pair]
-    rows = columns.calls.select("column_id", tiles.stratum(), "sample_idx", "dosage", hashed_tile(tiles.count).alias("tile"))
-    partial = tiles.meet(
-        rows,
-        F.xxhash64("column_id"),
-        columns.n_calls,
-        lambda tile, calls: _tally(tile, calls, fits, sums),
-        "trait int, column_id bigint, stratum int, n_samples bigint, all_cases bigint, dispersion double, "
-        + ", ".join(f"{name} double" for name in names),
+    tiles, fits = null.tiles, null.fits
+    n_tiles, shards = tiles.count, tiles.shards(columns.n_calls)
+    parts = min(n_tiles, FAN_IN)
+
+    def sum_cell(tile: SimpleNamespace, calls: pa.Table) -> Output:
+        """A cell's sums go, packed, to a few tasks that each finish a part of its shard's columns."""
+        first_part = calls["cell"][0].as_py() // n_tiles * parts
+        for trait, keys, sums in _sum_calls(tile, calls, fits):
+            part = keys[:, 0] % _SCATTERING_PRIME % parts
+            packed = [pack((keys[part == own], sums[part == own])) for own in range(parts)]
+            yield {"part": first_part + np.arange(parts), "trait": trait, "packed": packed}
+
+    def finish_part(_: int, partial: pa.Table) -> Output:
+        for fit in fits:
+            keys, sums = zip(*unpacked(partial.filter(pc.equal(partial["trait"], fit.trait))), strict=True)
+            yield _finish(np.concatenate(keys), np.concatenate(sums), fit)
+
+    tile = hashed_tile(n_tiles).alias("tile")
+    rows = columns.calls.select("column_id", tiles.stratum(), "sample_idx", "dosage", tile)
+    partial = tiles.meet(rows, F.xxhash64("column_id"), shards, sum_cell, "part int, trait int, packed binary")
+    return map_groups(partial, "part", shards * parts, finish_part, _SCORED).selectExpr(
+        "* EXCEPT (n_samples, all_cases, n_missing, missing_cases, ac_cases)",
+        *_FREQUENCIES,
+        "least(ac, 2 * n - ac) AS mac",
     )
 
-    total = partial.groupBy(partial.columns[: -len(names)]).sum(*names).toDF(*partial.columns)
-    loadings = [f"(a{term} + 2 * a1freq * a{term}_missing)" for term in range(n_terms)]
-    return (
-        total.selectExpr("*", *_FREQUENCIES)
-        .selectExpr(
-            "trait",
-            "column_id",
-            "stratum",
-            *CASE_CONTROL_COUNTS,
-            "bigint(ac) AS ac",
-            "bigint(least(ac, 2 * n - ac)) AS mac",
-            "u + 2 * a1freq * u_missing AS score",
-            "v + 4 * a1freq * a1freq * v_missing AS unadjusted",
-            f"unadjusted - ({' + '.join(f'pow({loading}, 2)' for loading in loadings)}) AS adjusted",
-            "dispersion",
-            f"array({', '.join(loadings)}) AS loadings",
-        )
-        # The second bound is the error of the subtraction, which passes the first in cohorts of millions.
-        .withColumn("information", F.expr(f"if(nanvl(adjusted, 0) >= greatest({LEAST_INFORMATION}D, unadjusted * 1e-12), adjusted, NULL)"))
-        .drop("unadjusted", "adjusted")
-        .select(trait_name(tiles.traits), "*")
-    )
 
+def _sum_calls(tile: SimpleNamespace, calls: pa.Table, fits: Sequence[NullFit]) -> Iterator[tuple]:
+    """Per trait, a row of sums for each key (column, stratum, whether its calls are the missing ones).
 
-def _tally(tile: SimpleNamespace, calls: pa.Table, fits: Sequence[NullFit], sums: Sequence[tuple[str, str]]) -> Output:
+    A missing call counts as 1. The sums are of the dosage times: 1, being a case, the residual, the weighted
+    dosage, and each weighted term of the design.
+    """
     found, at = locate(tile.sample_idx, vector(calls["sample_idx"]))
-    dosage, stratum = vector(calls["dosage"])[found].astype(float), vector(calls["stratum"])[found]
-    column_ids, first, column = np.unique(vector(calls["column_id"])[found], return_index=True, return_inverse=True)
-    bins, value, column_stratum = 2 * column + np.isnan(dosage), np.nan_to_num(dosage, nan=1), stratum[first]
-    design = np.ascontiguousarray(tile.x.T)
-
-    def total(per_call: np.ndarray) -> np.ndarray:
-        return np.bincount(bins, per_call, 2 * len(column_ids)).reshape(-1, 2).T
-
+    column_id, stratum, dosage = (vector(calls[name])[found] for name in ("column_id", "stratum", "dosage"))
+    missing, value = np.isnan(dosage), np.nan_to_num(dosage, nan=1)
+    column = np.unique(column_id, return_inverse=True)[1]
+    _, first, key = np.unique(2 * column + missing, return_index=True, return_inverse=True)
+    keys, design = np.column_stack([column_id[first], stratum[first], missing[first]]), np.ascontiguousarray(tile.x.T)
     for fit in fits:
         weight, residual = (by_stratum[at, stratum] * value for by_stratum in fit.weights_and_residuals(tile))
-        counted = (tile.has[at, fit.trait] * value, (tile.y[at, fit.trait] == 1) * value, residual, weight * value)
-        on_design = np.stack([total(weight * term[at]) for term in design])
-        loadings = np.zeros(on_design.shape)
-        for own in np.unique(column_stratum):
-            chosen = column_stratum == own
-            loadings[: fit.rank, :, chosen] = np.tensordot(fit.basis[own].T, on_design[:, :, chosen], 1)
-        yield {
-            "trait": fit.trait,
-            "column_id": column_ids,
-            "stratum": column_stratum,
-            "n_samples": fit.n,
-            "all_cases": fit.n_cases,
-            "dispersion": fit.dispersion[column_stratum],
-        } | {
-            name: values
-            for pair, both in zip(sums, [*map(total, counted), *loadings], strict=True)
-            for name, values in zip(pair, both, strict=True)
-        }
+        plain = (tile.has[at, fit.trait] * value, (tile.y[at, fit.trait] == 1) * value, residual, weight * value)
+        products = chain(plain, (weight * term[at] for term in design))
+        yield fit.trait, keys, np.column_stack([np.bincount(key, product, len(keys)) for product in products])
+
+
+def _finish(keys: np.ndarray, sums: np.ndarray, fit: NullFit) -> dict:
+    """Add up the tiles' sums, fill the missing calls with the mean, and adjust for the covariates."""
+    column_id, first, column = np.unique(keys[:, 0], return_index=True, return_inverse=True)
+    stratum, place = keys[first, 1], keys[:, 2] * len(first) + column
+    called, missing = np.split(np.stack([np.bincount(place, part, 2 * len(first)) for part in sums.T]), 2, axis=1)
+    fill = called[0] / np.maximum(fit.n - missing[0], 1)
+    filled, unadjusted = called + fill * missing, called[3] + fill**2 * missing[3]
+
+    loadings = np.zeros((len(first), len(filled) - 4))
+    for own in np.unique(stratum):
+        loadings[stratum == own, : fit.rank] = filled[4:, stratum == own].T @ fit.basis[own]
+    information = unadjusted - (loadings**2).sum(axis=1)
+    # The second bound is the error of the subtraction, which passes the first in cohorts of millions.
+    testable = information >= np.maximum(LEAST_INFORMATION, 1e-12 * unadjusted)
+    return {
+        "phenotype": fit.phenotype,
+        "trait": fit.trait,
+        "column_id": column_id,
+        "stratum": stratum,
+        "n_samples": fit.n,
+        "all_cases": fit.n_cases,
+        "ac": called[0],
+        "ac_cases": called[1],
+        "n_missing": missing[0],
+        "missing_cases": missing[1],
+        "score": filled[2],
+        "information": np.where(testable, information, np.nan),
+        "dispersion": fit.dispersion[stratum],
+        "loadings": loadings,
+    }
 
 
 def with_score_test(scored: DataFrame) -> DataFrame:

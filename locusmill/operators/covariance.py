@@ -87,7 +87,7 @@ def _products(slots: DataFrame, columns: SparseColumns, null: NullModels) -> Dat
     return tiles.meet(
         entries,
         F.xxhash64(*FAMILY, "salt"),
-        columns.n_calls * len(fits),
+        tiles.shards(columns.n_calls * len(fits)),
         lambda tile, rows: _multiply_out(tile, rows, fits),
         "trait int, family bigint, cell int, product double",
     )

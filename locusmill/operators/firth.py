@@ -85,7 +85,7 @@ def _refit(pending: DataFrame, n_pending: int, calls: DataFrame, n_calls: int, n
     parts = tiles.meet(
         carriers.unionByName(requests, allowMissingColumns=True),
         F.xxhash64("column_id"),
-        n_calls + 100 * n_pending * tiles.count,
+        tiles.shards(n_calls + 100 * n_pending * tiles.count),
         lambda tile, rows: _summarise(tile, rows, fits),
         "trait int, column_id bigint, low double, high double, score double, series array<double>",
     )

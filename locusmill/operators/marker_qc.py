@@ -61,7 +61,7 @@ def passing_frequencies(matrix: ArrayMatrix, screened: DataFrame) -> DataFrame:
 
     placed = matrix.panel.rows_in(matrix.slabs, screened)
     rows = placed.selectExpr("slab", "marker_row", "if(passes, aaf, NULL) AS aaf")
-    return map_groups(rows, "slab", max(1, len(matrix.slabs)), assemble, "slab int, packed binary")
+    return map_groups(rows, "slab", len(matrix.slabs), assemble, "slab int, packed binary")
 
 
 def standardised(codes: np.ndarray, aaf: np.ndarray) -> np.ndarray:

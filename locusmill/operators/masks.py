@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusmill.functions.identifiers import id_chrom, id_pos, is_autosome, strip_chr
+from locusmill.functions.text import evaluated_once
 from locusmill.runtime.scratch import materialize
 from locusmill.runtime.sizing import collect_bounded
 
@@ -58,10 +58,9 @@ class MaskBundle:
 
 def place_in_sets(annotations: DataFrame, dialect: Dialect) -> DataFrame:
     """Add the ``chrom`` and ``pos`` that each id names, keeping the chromosomes that the dialect covers."""
-    placed = annotations.withColumns({"chrom": id_chrom("variant_id"), "pos": id_pos("variant_id")})
-    if dialect.autosomal:
-        return placed.withColumn("chrom", strip_chr("chrom")).where(is_autosome("chrom"))
-    return placed
+    chrom = strip_chr(id_chrom("variant_id")) if dialect.autosomal else id_chrom("variant_id")
+    placed = annotations.select("*", evaluated_once(chrom).alias("chrom"), id_pos("variant_id").alias("pos"))
+    return placed.where(is_autosome("chrom")) if dialect.autosomal else placed
 
 
 def gene_sets(annotations: DataFrame, dialect: Dialect) -> DataFrame:
@@ -101,7 +100,8 @@ def with_mask_names(annotated: DataFrame, masks: Masks) -> DataFrame:
     for name, categories in masks.items():
         for category in dict.fromkeys(categories):
             holders.setdefault(category, []).append(name)
-    lookup = F.from_json(F.lit(json.dumps(holders)), "map<string, array<string>>")
+    entries = (F.lit(part) for entry in holders.items() for part in entry)
+    lookup = F.create_map(*entries).cast("map<string, array<string>>")
     return annotated.withColumn("mask_name", F.explode(F.try_element_at(lookup, "category"))).drop("category")
 
 

@@ -6,7 +6,6 @@ headers differ from file to file, and a very large file is parsed by many tasks.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -81,7 +80,7 @@ def result_deliveries(run_files: DataFrame, kinds: Sequence[str] = ALL_KINDS) ->
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The latest delivery of each file, found without shuffling any content. Copies of it stay."""
+    """The latest delivery of each file, chosen from paths and times alone. Copies of it stay."""
     latest = deliveries.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
     return deliveries.join(latest, ["file_path", "landed_at"], "left_semi")
 
@@ -178,7 +177,7 @@ def incomplete_chunks(run_files: DataFrame) -> DataFrame:
         r"CASE WHEN content = '' THEN 'empty' WHEN endswith(content, '\n') THEN 'none' ELSE 'cut_off' END AS problem",
     )
     traits = collect_bounded(deliveries.select("trait").distinct(), MOST_TRAITS, "traits in the result files")
-    expected = F.from_json(F.lit(json.dumps([row.trait for row in traits])), "array<string>")
+    expected = F.lit([row.trait for row in traits]).cast("array<string>")
     return (
         deliveries.groupBy("chunk", "trait")
         .agg(F.max_by("problem", "landed_at").alias("problem"))

@@ -93,11 +93,10 @@ def summarise_routes(scores: DataFrame, gene_maps: Sequence[GeneMap]) -> DataFra
 
 
 def _route_tallies(scores: DataFrame, gene_map: GeneMap) -> DataFrame:
-    """Rows of partial counts for one route. Pairs are partitioned by variant, so one shuffle counts both."""
+    """Rows of partial counts for one route. A variant is counted with the first of its genes."""
     pairs = (
         gene_map.assign(scores)
         .select(variant_id("", "chrom", "pos", "ref", "alt").alias("variant_id"), "gene")
-        .repartition("variant_id")
         .distinct()
         .selectExpr("gene", "row_number() OVER (PARTITION BY variant_id ORDER BY gene) = 1 AS is_first")
     )

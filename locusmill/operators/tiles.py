@@ -7,7 +7,7 @@ tiles, and testing against one sends each sparse call to the tile of its sample.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -47,7 +47,7 @@ def hashed_tile(count: int) -> Column:
 
 @dataclass(frozen=True)
 class Tiles:
-    """A table of ``packed`` tiles in ``count`` partitions."""
+    """A table of ``packed`` tiles, numbered below ``count`` and spread over up to as many partitions."""
 
     table: DataFrame
     count: int
@@ -56,7 +56,7 @@ class Tiles:
         """Combine a dict of summaries over all tiles, in as many steps as their number and size call for."""
 
         def folded(table: DataFrame, each: Callable[[Any], dict]) -> DataFrame:
-            def fold_partition(batches) -> Output:
+            def fold_partition(batches: Iterator[pa.RecordBatch]) -> Output:
                 summaries = (each(tile) for batch in batches for tile in unpacked(batch))
                 yield {"packed": pack(reduce(combine, summaries, {}))}
 
@@ -68,15 +68,19 @@ class Tiles:
             partials = folded(partials.repartition(parts), dict)
         return reduce(combine, (pickle.loads(row.packed) for row in partials.collect()), {})
 
+    def shards(self, n_rows: int) -> int:
+        """Into how many shards to cut rows that meet the tiles, so that cells are bounded and fill the cluster."""
+        return max(parts_of(cores(self.table), self.count), parts_of(n_rows, self.count * CELL_CALLS.of(self.table)))
+
     def meet(
-        self, rows: DataFrame, shard_key: Column, n_rows: int, work: Callable[[Any, pa.Table], Output], schema: str
+        self, rows: DataFrame, shard_key: Column, shards: int, work: Callable[[Any, pa.Table], Output], schema: str
     ) -> DataFrame:
-        """Apply ``work`` to each tile and shards of the about ``n_rows`` rows that name it in ``tile``.
+        """Apply ``work`` to each tile and each shard of the rows that name it in ``tile``.
 
         Rows are shuffled once, into cells of one tile by one shard, and each tile is copied to its cells. A hot
-        variant is spread over the tiles and a hot sample over the shards, so neither overloads a task.
+        variant is spread over the tiles and a hot sample over the shards, so neither overloads a task. The rows
+        arrive with their ``cell``, which is shard * count + tile.
         """
-        shards = max(parts_of(cores(rows), self.count), parts_of(n_rows, self.count * CELL_CALLS.of(rows)))
         cells = shards * self.count
         sharded = rows.withColumn("cell", F.pmod(shard_key, F.lit(shards)) * self.count + F.col("tile")).drop("tile")
         copies = self.table.selectExpr(f"explode(sequence(tile, {cells - 1}, {self.count})) AS cell", "packed")
@@ -85,4 +89,4 @@ class Tiles:
             for tile in unpacked(tiles) if len(cell_rows) else ():
                 yield from work(tile, cell_rows)
 
-        return map_cogroups(sharded, copies, "cell", min(cells, 16 * cores(rows)), in_cell, schema)
+        return map_cogroups(sharded, copies, "cell", cells, in_cell, schema)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,12 +64,14 @@ def run_gene_study(
     chromosomes: Sequence[str],
     out_dir: str,
     options: GeneStudyOptions | None = None,
+    build_bundle: Callable[[], object] | None = None,
 ) -> JobResult:
     """Test the design's quantitative (``kind='qt'``) or binary (``'bt'``) traits in the sets of ``chromosomes``.
 
     Quantitative traits use only well-called, unfiltered, biallelic members. Predictions are saved under
     ``<out_dir>/loco`` and gzip statistics per chromosome and trait under ``<out_dir>/chromosomes/statistics``.
-    Running again reuses the predictions and tests only unfinished chromosomes.
+    Running again reuses the predictions and tests only unfinished chromosomes. If the bundle's files are yet to
+    be written, ``build_bundle`` does that while the first stage is fitted.
     """
     spark, options = inputs.phenotypes.sparkSession, options or GeneStudyOptions()
     settings = options.settings(design, kind) | {"bundle": bundle_files}
@@ -77,23 +79,27 @@ def run_gene_study(
     pending = output.pending(chromosomes)
 
     if pending:
-        cohort, bundle = concurrently(spark, lambda: inputs.cohort(design), lambda: read_bundle(spark, bundle_files))
+        cohort, calls = inputs.cohort(design), inputs.genotypes.calls
 
-        def collapse() -> GeneColumns:
+        def collapse() -> tuple[DataFrame, GeneColumns]:
+            if build_bundle:
+                build_bundle()
+            bundle = read_bundle(spark, bundle_files)
             members = mask_members(inputs.genotypes.on_chromosomes(pending), cohort, bundle, options.rules)
             members = members if kind == BINARY else members.where("passes_quantitative")
-            return GeneColumns.collapse(inputs.genotypes.calls, members, options.rules, options.needs(*MASK_TESTS))
+            return bundle.sets, GeneColumns.collapse(calls, members, options.rules, options.needs(*MASK_TESTS))
 
-        null, columns = concurrently(spark, lambda: polygenic_null(cohort, inputs, kind, out_dir, options), collapse)
+        fit = partial(polygenic_null, cohort, inputs, kind, out_dir, options)
+        null, (sets, columns) = concurrently(spark, fit, collapse)
 
         def test_chromosomes(wave: Sequence[str], commit: Commit) -> None:
             scores = GeneScores.compute(columns.on_chromosomes(wave), null)
-            _as_results(_run_tests(scores, kind, options), bundle.sets, scores).write.parquet(commit.path("results"))
+            _as_results(_run_tests(scores, kind, options), sets, scores).write.parquet(commit.path("results"))
             stored = spark.read.schema(_RESULT_TABLE).parquet(commit.path("results"))
             by_chromosome = stored.withColumn("chromosome", F.col("chrom"))
             write_statistics(by_chromosome, commit.path("statistics"), "chromosome", kind, stored.count())
 
-        output.complete(pending, test_chromosomes, options.units_per_commit)
+        output.complete(pending, test_chromosomes, options.commit_size(len(pending), calls, columns.genotypes.n_calls))
 
     results = output.read("results", _RESULT_TABLE).select(*MERGED_COLUMNS[GENE])
     if options.merge:

@@ -1,7 +1,7 @@
 """Genotypes kept as Parquet: decoded array calls, and sequence calls after quality control.
 
-A store has a table of markers or variants, one of samples and one of calls, the last divided by chromosome and
-ordered by position. Writing to a store again replaces its content as a whole.
+A store has a table of markers or variants, one of samples and one of calls. Writing to a store again replaces its
+content as a whole.
 """
 
 from __future__ import annotations
@@ -19,11 +19,14 @@ from locusmill.runtime.commits import CommittedFolder
 from locusmill.runtime.parallel import concurrently
 from locusmill.runtime.reports import JobResult, write_report
 from locusmill.runtime.scratch import materialize_counted
-from locusmill.runtime.sizing import broadcast_if_small
+from locusmill.runtime.sizing import SORTED_ROWS, broadcast_if_small, cores, parts_of
 
 
 def ingest_array(packed_rows: DataFrame, samples: DataFrame, out_dir: str) -> JobResult:
-    """Decode two-bit rows into a store of sparse calls, and count each sample's calls from the store."""
+    """Decode two-bit rows into a store of sparse calls, and count each sample's calls from the store.
+
+    The calls are divided by chromosome and ordered by position.
+    """
     spark = samples.sparkSession
     matrix = ArrayMatrix.of_all_samples(packed_rows, samples)
     _replace_store(out_dir, sparse_calls(matrix), markers=matrix.panel.table.select(*MARKER_COLUMNS), samples=samples)
@@ -41,21 +44,32 @@ def ingest_array(packed_rows: DataFrame, samples: DataFrame, out_dir: str) -> Jo
 
 
 def store_kept_variants(genotypes: Genotypes, kept: DataFrame, out_dir: str) -> JobResult:
-    """Store the ``kept`` variants with their calls, missing ones included, and report how many were removed."""
+    """Store the ``kept`` variants with their calls, missing ones included, and report how many were removed.
+
+    Both are divided by chromosome and ordered by position.
+    """
     spark = kept.sparkSession
     (kept, n_kept), n_variants = concurrently(spark, lambda: materialize_counted(kept), genotypes.variants.count)
     places = broadcast_if_small(kept.select("variant_idx", "chrom", "pos"), 80 * n_kept)
     # Rebalancing splits a crowded chromosome between tasks and merges sparse ones.
-    calls, variants = (
-        table.hint("rebalance", "chrom").sortWithinPartitions("chrom", "pos", "variant_idx")
-        for table in (genotypes.calls_of_samples().join(places, "variant_idx"), kept)
-    )
+    calls = genotypes.calls_of_samples().join(places, "variant_idx").hint("rebalance", "chrom")
+    variants = kept.repartitionByRange(max(cores(kept), parts_of(n_kept, SORTED_ROWS.of(kept))), "chrom", "pos")
+    calls, variants = (table.sortWithinPartitions("chrom", "pos", "variant_idx") for table in (calls, variants))
     _replace_store(out_dir, calls, variants=variants, samples=genotypes.samples)
     return JobResult(kept, write_report(spark, out_dir, "variant_qc", kept=n_kept, removed=n_variants - n_kept))
 
 
+def store_genotypes(genotypes: Genotypes, folder: str) -> None:
+    """Store genotypes as they are, without shuffling the calls."""
+    _replace_store(folder, genotypes.calls, variants=genotypes.variants, samples=genotypes.samples)
+
+
+def holds_genotypes(spark: SparkSession, folder: str) -> bool:
+    return bool(CommittedFolder(spark, folder).commits())
+
+
 def read_genotypes(spark: SparkSession, folder: str) -> Genotypes:
-    """The genotypes that :func:`store_kept_variants` stored."""
+    """The sequence genotypes of a store."""
     variants, samples, calls = (read_table(spark, folder, name) for name in ("variants", "samples", "calls"))
     records = variants.select("variant_idx", "chrom", "pos", "variant_id", "ref", "alt", "filter_status")
     return Genotypes(records, samples, calls.drop("chrom", "pos"))
@@ -72,7 +86,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _replace_store(folder: str, calls: DataFrame, **others: DataFrame) -> None:
     spark, tables = calls.sparkSession, {"calls": calls} | others
     schemas = {name: table.schema.toNullable().toDDL() for name, table in tables.items()}
-    divided_by = {"calls": "chrom", "variants": "chrom"}
+    divided_by = {"calls": "chrom" if "chrom" in calls.columns else None, "variants": "chrom"}
     with CommittedFolder(spark, folder).commit(replaces_all=True, schemas=schemas) as commit:
         writes = (
             partial(table.write.parquet, commit.path(name), partitionBy=divided_by.get(name))

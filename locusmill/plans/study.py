@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from locusmill.plans.whole_genome import DEFAULT_TRAITS_PER_COMMIT, fit_loco
 from locusmill.runtime.files import StoredPath, published
 from locusmill.runtime.parallel import concurrently
 from locusmill.runtime.reports import warn_if_any, write_report
-from locusmill.runtime.sizing import collect_bounded
+from locusmill.runtime.sizing import COMMIT_CALLS, collect_bounded, parts_of
 from locusmill.sources.text_files import write_table
 
 
@@ -39,8 +39,9 @@ class StudyInputs:
 class StudyOptions:
     """Options of every study.
 
-    A run records its progress after each ``units_per_commit`` chunks or chromosomes, by default once at the end,
-    and after each ``traits_per_commit`` traits of the first stage. ``merge`` also writes one Parquet table.
+    A run records its progress after each ``traits_per_commit`` traits of the first stage, and after each
+    ``units_per_commit`` chunks or chromosomes, which by default follows from the number of calls. ``merge`` also
+    writes all results as one Parquet table.
     """
 
     block_size: int = DEFAULT_BLOCK_SIZE
@@ -49,6 +50,9 @@ class StudyOptions:
     units_per_commit: int | None = None
     traits_per_commit: int = DEFAULT_TRAITS_PER_COMMIT
 
+    def commit_size(self, n_units: int, calls: DataFrame, n_calls: int) -> int:
+        return self.units_per_commit or parts_of(n_units, parts_of(n_calls, COMMIT_CALLS.of(calls)))
+
     def settings(self, design: StudyDesign, kind: str) -> dict:
         """Everything that shapes the results, which a restart must therefore leave as it was."""
         free = ("merge", "units_per_commit", "traits_per_commit")
@@ -78,15 +82,27 @@ def check_traits(cohort: Cohort, traits: Sequence[str], out_dir: str) -> None:
     warn_if_any(len(invalid), problem)
 
 
+def with_checked_traits[T](cohort: Cohort, traits: Sequence[str], out_dir: str, work: Callable[[], T]) -> T:
+    """Do ``work`` after :func:`check_traits` or, where that cannot stop the job, beside it."""
+    if cohort.design.refuse_invalid_traits:
+        check_traits(cohort, traits, out_dir)
+        return work()
+    return concurrently(cohort.table.sparkSession, work, lambda: check_traits(cohort, traits, out_dir))[0]
+
+
 def polygenic_null(cohort: Cohort, inputs: StudyInputs, kind: str, out_dir: str, options: StudyOptions) -> NullModels:
     """Check the traits, fit or load their LOCO predictions, and fit a null model per trait and chromosome."""
-    traits, loco = traits_of_kind(cohort.design, kind), inputs.loco
-    check_traits(cohort, traits, out_dir)
-    if loco is None:
-        if inputs.array is None:
-            raise ValueError("a study needs array genotypes or saved predictions")
-        loco = fit_loco(cohort, inputs.array, traits, out_dir, options.block_size, options.traits_per_commit)
-    return NullModels.fit(cohort, traits, loco, firth=kind == BINARY)
+    traits = traits_of_kind(cohort.design, kind)
+    if inputs.loco is None and inputs.array is None:
+        raise ValueError("a study needs array genotypes or saved predictions")
+
+    def fit() -> NullModels:
+        loco = inputs.loco
+        if loco is None:
+            loco = fit_loco(cohort, inputs.array, traits, out_dir, options.block_size, options.traits_per_commit)
+        return NullModels.fit(cohort, traits, loco, firth=kind == BINARY)
+
+    return with_checked_traits(cohort, traits, out_dir, fit)
 
 
 def write_merged(results: DataFrame, kind: str, out_dir: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from locusmill.queries.annotation import SCORE_MASKS, regulatory_mask_build, sco
 from locusmill.queries.cohort import DESIGN, analysed_cohort
 from locusmill.queries.variant_tests import study_inputs
 from locusmill.runtime.parallel import concurrently
-from locusmill.runtime.scratch import output_folder
+from locusmill.runtime.scratch import materialize, output_folder
 from locusmill.sources.mask_files import BundleFiles
 from locusmill.sources.tables import StudyTables
 
@@ -31,8 +32,13 @@ _DEFAULT_RULES = MaskRules()
 
 
 def _coding_members(tables: StudyTables) -> tuple[Cohort, DataFrame]:
-    cohort, chromosomes = concurrently(tables.spark, lambda: analysed_cohort(tables), tables.chromosomes)
-    bundle = MaskBundle.from_annotations(score_annotations(tables), SCORE_MASKS, SCORE_DIALECT)
+    cohort, annotations, chromosomes = concurrently(
+        tables.spark,
+        lambda: analysed_cohort(tables),
+        lambda: materialize(score_annotations(tables)),
+        tables.chromosomes,
+    )
+    bundle = MaskBundle.from_annotations(annotations, SCORE_MASKS, SCORE_DIALECT)
     return cohort, burden.mask_members(tables.genotypes().on_chromosomes(chromosomes), cohort, bundle, _DEFAULT_RULES)
 
 
@@ -150,20 +156,18 @@ def gene_omnibus_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def _study(
     tables: StudyTables,
     kind: str,
-    provide_bundle: Callable[[StudyTables, str], BundleFiles],
+    build_bundle: Callable[[StudyTables, str], object],
     out_dir: str | None,
     options: GeneStudyOptions | None,
 ) -> DataFrame:
     out_dir = output_folder(tables.spark, out_dir)
-    files, inputs, chromosomes = concurrently(
-        tables.spark, lambda: provide_bundle(tables, out_dir), lambda: study_inputs(tables), tables.chromosomes
-    )
-    return run_gene_study(inputs, DESIGN, kind, files, chromosomes, out_dir, options).table
+    inputs, chromosomes = concurrently(tables.spark, lambda: study_inputs(tables), tables.chromosomes)
+    files, build = BundleFiles.inside(f"{out_dir}/bundle"), partial(build_bundle, tables, out_dir)
+    return run_gene_study(inputs, DESIGN, kind, files, chromosomes, out_dir, options, build).table
 
 
-def _regulatory_bundle_files(tables: StudyTables, out_dir: str) -> BundleFiles:
+def _build_regulatory_bundle(tables: StudyTables, out_dir: str) -> None:
     regulatory_mask_build(tables.spark, tables.folder, out_dir)
-    return BundleFiles.inside(f"{out_dir}/bundle")
 
 
 def gene_study_quantitative(
@@ -184,4 +188,11 @@ def regulatory_gene_study(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: GeneStudyOptions | None = None
 ) -> DataFrame:
     """Go from raw enhancer links to tests of each gene's rare regulatory variants, per cell type."""
-    return _study(StudyTables(spark, data_dir), QUANTITATIVE, _regulatory_bundle_files, out_dir, options)
+    return _study(StudyTables(spark, data_dir), QUANTITATIVE, _build_regulatory_bundle, out_dir, options)
+
+
+def regulatory_gene_study_binary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: GeneStudyOptions | None = None
+) -> DataFrame:
+    """As :func:`regulatory_gene_study`, for the case/control traits."""
+    return _study(StudyTables(spark, data_dir), BINARY, _build_regulatory_bundle, out_dir, options)

@@ -17,8 +17,13 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from locusmill.runtime.sizing import cores
+
 type Output = Iterable[dict[str, Any]]
 
+# Beyond this many tasks per core, a task takes several groups in turn.
+TASKS_PER_CORE = 8
+
 
 def pack(value: Any) -> bytes:
     return pickle.dumps(value, protocol=5)
@@ -48,7 +53,7 @@ def map_batches(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Out
 def map_groups(
     frame: DataFrame, key: str, tasks: int, work: Callable[[int, pa.Table], Output], schema: str
 ) -> DataFrame:
-    """Apply ``work`` to each group of a key that counts from 0. Groups are dealt evenly to ``tasks``."""
+    """Apply ``work`` to each group of a key that counts from 0. Groups are dealt evenly to up to ``tasks``."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group, rows):
@@ -75,9 +80,12 @@ def map_cogroups(
 
 
 def _dealt(frame: DataFrame, key: str, tasks: int) -> GroupedData:
-    """A fixed partition count also stops Spark from merging stages that are small in bytes but heavy in work."""
+    """A fixed partition count stops Spark from merging stages that are small in bytes but heavy in work.
+
+    It is at least two, because Spark would shuffle a single partition again before a cogroup.
+    """
     fresh = frame.selectExpr(f"int({key}) AS {key}", *(f"{name} AS {name}" for name in frame.columns if name != key))
-    return fresh.repartitionById(tasks, key).groupBy(key)
+    return fresh.repartitionById(max(2, min(tasks, TASKS_PER_CORE * cores(frame))), key).groupBy(key)
 
 
 def _as_batches(output: Output, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,10 @@ class StoredPath:
     def child(self, name: str) -> StoredPath:
         return StoredPath(self._spark, f"{self.location}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark reports it for the files that it reads."""
+        return self._system.makeQualified(self._path).toString()
+
     def hidden_sibling(self) -> StoredPath:
         """An unused name beside this one, which Spark's readers skip."""
         parent = self._system.makeQualified(self._path).getParent().toString()

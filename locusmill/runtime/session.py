@@ -7,6 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A study has a few hundred distinct stages, and repeats many of them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the split costs the next aggregation a shuffle of its own.

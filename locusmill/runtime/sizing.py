@@ -30,11 +30,13 @@ TILE_SAMPLES = Budget("spark.locusmill.tileSamples", 2560)
 SLAB_MARKERS = Budget("spark.locusmill.slabMarkers", 2048)
 # Bytes of covariates, traits and offsets in a tile of a null model, and sparse calls that meet it in a task.
 TILE_BYTES = Budget("spark.locusmill.tileBytes", 16 << 20)
-CELL_CALLS = Budget("spark.locusmill.cellCalls", 1_000_000)
+CELL_CALLS = Budget("spark.locusmill.cellCalls", 500_000)
 # Bytes of model parameters that one pass over the data may send out or bring back.
 MODEL_BYTES = Budget("spark.locusmill.modelBytes", 256 << 20)
 # Bytes of a counted list of variants that is broadcast to spare the calls a shuffle.
 BROADCAST_BYTES = Budget("spark.locusmill.broadcastBytes", 256 << 20)
+# Calls that a study tests before it records its progress.
+COMMIT_CALLS = Budget("spark.locusmill.commitCalls", 200_000_000_000)
 # Bytes up to which the ordered parts of a text output are joined into a single file.
 SINGLE_FILE_BYTES = Budget("spark.locusmill.singleFileBytes", 1 << 30)
 

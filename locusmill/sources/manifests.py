@@ -25,6 +25,12 @@ FILE_KINDS = ("pvar", "psam", "pgen")
 FILE_COLUMNS = (*(f"{kind}_path" for kind in FILE_KINDS), *(f"{kind}_id" for kind in FILE_KINDS))
 
 
+class Fileset(NamedTuple):
+    pvar: str
+    psam: str
+    pgen: str
+
+
 class Region(NamedTuple):
     chunk_id: int
     chrom: str
@@ -65,15 +71,18 @@ class ChunkManifest:
         return literal_table(spark, self.regions, "chunk_id int, chrom string, start_pos bigint, end_pos bigint")
 
 
-def chromosome_manifest(text: DataFrame) -> DataFrame:
-    """Per line: ``line_no``, its first field as ``name``, and the three paths and ids of its fileset."""
-    fields = (F.get("fields", at).alias(name) for at, name in enumerate(("name", *FILE_COLUMNS)))
-    return _tab_separated_lines(text).select("line_no", *fields)
+def listed_filesets(text: DataFrame) -> list[Fileset]:
+    """The distinct filesets of either kind of manifest, in order. Each line ends in three paths and three ids."""
+    lines = _tab_separated_lines(text).where(F.size("fields") > len(FILE_COLUMNS))
+    paths = lines.select("line_no", F.slice("fields", -len(FILE_COLUMNS), len(FILE_KINDS)))
+    rows = collect_bounded(paths, MOST_MANIFEST_LINES, "lines in the manifest")
+    return list(dict.fromkeys(Fileset(*own) for _, own in sorted(rows)))
 
 
 def listed_chromosomes(text: DataFrame) -> list[str]:
     """The chromosomes that a chromosome manifest lists as ``chr<name>``: in order, once each, without ``chr``."""
-    lines = chromosome_manifest(text).where("startswith(name, 'chr')").select("line_no", strip_chr("name"))
+    name = F.get("fields", 0)
+    lines = _tab_separated_lines(text).where(name.startswith("chr")).select("line_no", strip_chr(name))
     rows = collect_bounded(lines, MOST_MANIFEST_LINES, "lines in the chromosome manifest")
     return list(dict.fromkeys(chrom for _, chrom in sorted(rows)))
 

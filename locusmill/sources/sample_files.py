@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusmill.functions.text import blank_separated_fields
+from locusmill.functions.text import blank_separated_fields, evaluated_once
 from locusmill.operators.cohort import SheetLayout, repair_sample_sheet
-from locusmill.sources.text_files import read_numbered_lines, write_lines_with_header
+from locusmill.sources.text_files import Paths, read_numbered_lines, write_lines_with_header
 
 SAMPLE_SHEET_HEADER = ("#FID", "IID", "SEX")
 
 
-def read_sample_sheet(spark: SparkSession, path: str, layout: SheetLayout = "headerless") -> DataFrame:
+def read_sample_sheet(spark: SparkSession, path: Paths, layout: SheetLayout = "headerless") -> DataFrame:
     """A repaired sheet whose ``sample_idx`` counts the samples in file order, as genotypes do, from 0."""
     skipped = int(layout == "headered")
     lines = read_numbered_lines(spark, path).where(F.col("line_no") > skipped)
@@ -28,7 +28,7 @@ def read_person_table(spark: SparkSession, path: str) -> DataFrame:
 
     The result has ``fid``, ``iid`` and the other columns as text, with NA as null. Models read numbers from it.
     """
-    rows = spark.read.text(path).select(F.explode(F.array(blank_separated_fields("value"))).alias("fields"))
+    rows = spark.read.text(path).select(evaluated_once(blank_separated_fields("value")).alias("fields"))
     rows = rows.where(F.size("fields") > 0)
     header = next((row.fields for row in rows.take(1)), [])
     if [name.lstrip("#").upper() for name in header[:2]] != ["FID", "IID"]:

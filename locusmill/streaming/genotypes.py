@@ -53,8 +53,10 @@ class RegulatoryAnnotations:
         chromosomes: Sequence[str],
         id_prefix: str = DEFAULT_ID_PREFIX,
         every: str | None = None,
+        files_per_chromosome: int = 2,
     ) -> StreamingQuery:
         hits = interval_hits(on_chromosomes(variants, chromosomes), intervals, id_prefix)
+        hits = hits.repartition("chrom", F.expr(f"pmod(hash(pos), {files_per_chromosome})"))
         writer = hits.writeStream.format("parquet").partitionBy("chrom").option("path", f"{self._folder}/annotations")
         return start(writer, self._folder, every)
 

@@ -244,6 +244,7 @@ def check_gene_study(rows, dense, traits, regulatory):
 checks(gene_tests.gene_study_quantitative)(lambda rows, dense: check_gene_study(rows, dense, QUANTITATIVE, False))
 checks(gene_tests.gene_study_binary)(lambda rows, dense: check_gene_study(rows, dense, BINARY, False))
 checks(gene_tests.regulatory_gene_study)(lambda rows, dense: check_gene_study(rows, dense, QUANTITATIVE, True))
+checks(gene_tests.regulatory_gene_study_binary)(lambda rows, dense: check_gene_study(rows, dense, BINARY, True))
 
 
 @equals(results.lead_variants)
