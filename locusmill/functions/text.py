@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 type ColumnOrName = Column | str
 
 # A decimal number with optional sign, point and exponent. Spark's own cast also accepts nan, inf and padding.
-NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # Unsigned whole numbers that always fit 32 and 64 bits.
-COORDINATE_PATTERN = r"^[0-9]{1,9}\z"
-COUNT_PATTERN = r"^[0-9]{1,18}\z"
+COORDINATE_PATTERN = "[0-9]{1,9}"
+COUNT_PATTERN = "[0-9]{1,18}"
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -24,9 +24,9 @@ def evaluated_once(value: Column) -> Column:
 
 
 def parse_strictly(text: ColumnOrName, pattern: str, data_type: str) -> Column:
-    """``text`` as ``data_type`` where it matches ``pattern``, else null."""
+    """``text`` as ``data_type`` where all of it matches ``pattern``, else null."""
     text = as_column(text)
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+    return F.when(text.rlike(rf"^{pattern}\z"), text.try_cast(data_type))
 
 
 def blank_separated_fields(line: ColumnOrName) -> Column:

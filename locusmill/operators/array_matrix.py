@@ -147,7 +147,7 @@ class ArrayMatrix:
             pieces,
             copies.selectExpr(f"slab * {n_tiles} + tile AS cell", "packed"),
             "cell",
-            max(cores(tiles), parts_of(len(slabs) * n_tiles, BAND_TILES)),
+            len(slabs) * n_tiles,
             assemble,
             _CELL_TABLE,
         )
@@ -202,8 +202,7 @@ class ArrayMatrix:
 
         numbered = self.cells.selectExpr(f"slab * {n_tiles} + tile AS cell", "packed")
         copies = tiles.table.selectExpr(f"explode(sequence(tile, {n_cells - 1}, {n_tiles})) AS cell", "packed")
-        tasks = max(cores(numbered), parts_of(n_cells, BAND_TILES))
-        return replace(self, cells=map_cogroups(numbered, copies, "cell", tasks, swap, _CELL_TABLE))
+        return replace(self, cells=map_cogroups(numbered, copies, "cell", n_cells, swap, _CELL_TABLE))
 
     @property
     def _bands(self) -> int:

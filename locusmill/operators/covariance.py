@@ -13,7 +13,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusmill.operators.association import SparseColumns
@@ -69,11 +69,46 @@ def map_covariances(
     return map_batches(gathered, test_batches, f"{families.schema.toNullable().toDDL()}, {outputs}")
 
 
+def own_slots(columns: DataFrame, count: int, weight: str = "variance") -> DataFrame:
+    """Give each family's ``count`` heaviest columns a slot each. Spark ranks them before it shuffles too."""
+    heaviest_first = Window.partitionBy(FAMILY).orderBy(F.expr(weight).desc(), "role", "member")
+    ranked = columns.withColumn("slot", F.row_number().over(heaviest_first)).where(F.col("slot") <= count)
+    return ranked.withColumn("slot", F.col("slot") - 1)
+
+
+def sketch_slots(columns: DataFrame, calls: DataFrame, size: int) -> DataFrame:
+    """Fit families of any width into ``size`` + 1 slots, without leaving a column out.
+
+    The columns that shape the largest eigenvalues keep slots of their own: those with a high variance, or with
+    carriers who also carry many of the others. The rest are hashed, with random signs, into the remaining slots,
+    which preserves their covariances' sum of squares. The last slot holds the sum of all.
+    """
+    own, column = size // 2, [*FAMILY, "column_id"]
+    heavy = own_slots(columns.join(_linkage(columns, calls), column), own, "variance * linkage").select(*column, "slot")
+    slots = {
+        "slot": F.expr(f"coalesce(slot, int({own} + pmod(xxhash64(role, member), {size - own})))"),
+        "coefficient": F.expr("if(slot IS NULL AND hash(role, member) < 0, -coefficient, coefficient)"),
+    }
+    total = columns.withColumns({"slot": F.lit(size), "variance": F.lit(None).cast("double")})
+    return columns.join(heavy, column, "left").withColumns(slots).unionByName(total)
+
+
+def _linkage(columns: DataFrame, calls: DataFrame) -> DataFrame:
+    """Roughly how many columns of its family each one moves with, itself included."""
+    entries = calls.where("dosage > 0").join(columns.select(*FAMILY, "column_id", "n_alleles", "n"), "column_id")
+    burdens = entries.groupBy(*FAMILY, "sample_idx").agg(F.sum("dosage").alias("burden"))
+    return (
+        entries.join(burdens, [*FAMILY, "sample_idx"])
+        .groupBy(*FAMILY, "column_id")
+        .agg(F.expr("greatest(1D, avg(burden - n_alleles / n)) AS linkage"))
+    )
+
+
 def _products(slots: DataFrame, columns: SparseColumns, null: NullModels) -> DataFrame:
     """Parts of each family's weighted products above the diagonal, by ``cell`` = row * width + column."""
     tiles, fits = null.tiles, null.fits
     salts = F.expr(f"1 + n_alleles div {FAMILY_ALLELES * tiles.count} AS salts")
-    placed = slots.where("width > 1").select(*FAMILY, "width", "slot", "column_id", "coefficient", "a1freq", "stratum", salts)
+    placed = slots.where("width > 1").select("*", salts)
     entries = columns.calls.join(placed, "column_id").select(
         *FAMILY,
         "width",

@@ -1,13 +1,17 @@
 """Approximate Firth regression of the promising columns of a case/control scan (Mbatchou et al. 2021).
 
 The penalised null model is held as an offset, which leaves one coefficient per column. Rather than iterate
-over the cohort, each tile summarises the likelihood on an interval around the score test's estimate. Only a
-column whose maximum lies outside its interval takes a second pass, on a wider one.
+over the cohort, tasks summarise their part of the likelihood on an interval around the score test's estimate.
+Only a column whose maximum lies outside its interval takes a second pass, on a wider one.
+
+An adjusted column is not zero where its dosage is, so every sample has a part in every fit. For a rare column in
+a large cohort, though, the part of the non-carriers is so nearly flat that a few moments of the design give it.
+Such columns are refitted from their calls alone, and the work no longer grows with samples times columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby
 from types import SimpleNamespace
@@ -15,25 +19,36 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusmill.functions.probability import chi2_at, chi2_log10p
-from locusmill.numerics.firth import information_series, maximise_penalised, variance_series
+from locusmill.numerics.firth import carrier_series, information_series, maximise_penalised, variance_series
 from locusmill.numerics.logistic import expit
 from locusmill.operators.null_models import NullFit, NullModels
+from locusmill.operators.results import STATISTICS
 from locusmill.operators.tiles import hashed_tile, locate
-from locusmill.runtime.arrow import Output, map_batches, vector
+from locusmill.runtime.arrow import Output, map_batches, matrix, vector
 from locusmill.runtime.scratch import materialize_measured
-from locusmill.runtime.sizing import broadcast_if_small
+from locusmill.runtime.sizing import DENSE_REFIT, MODEL_BYTES, broadcast_if_small
 
 DEFAULT_REFIT_BELOW = 0.05
 # The first interval reaches this many times the score test's estimate, but no further than the second number.
 FIRST_REACH, MOST_FIRST_REACH = 4, 12
 WIDENING, MOST_WIDENINGS = 4, 4
+# Moments stand in for the non-carriers if that cannot move the information by this share anywhere on the interval.
+MOMENT_TOLERANCE = 1e-6
 NO_NULL_MODEL = "FIRTH_NULL_NOT_CONVERGED"
 NO_MAXIMUM = "FIRTH_NO_FINITE_MAXIMUM"
+
 _KEY = ["trait", "column_id"]
+_INTERVAL = [*_KEY, "low", "high"]
+_PARTS = "trait int, column_id bigint, low double, high double, score double, series array<double>"
+# The sum of this power of the samples' squared lengths bounds the longest, and unlike a maximum it adds.
+_NORM_POWER = 8
+_BATCH_CALLS = 1000
+
+type Model = tuple[int, int]
 
 
 def with_firth_refit(
@@ -45,85 +60,168 @@ def with_firth_refit(
     ``score_log10p``, and in ``extra`` the reason for a failed fit.
     """
     is_promising = F.expr(f"(chisq > {chi2_at(refit_below)!r}D) IS TRUE")
+    unfitted = [f"trait = {trait} AND stratum = {stratum}" for trait, stratum in _models(null, converged=False)]
     reach = f"least({FIRST_REACH} * abs(beta), {MOST_FIRST_REACH})"
-    pending = tested.where(is_promising).select(
-        *_KEY,
-        "stratum",
-        "loadings",
-        "ac",
-        F.expr("2 * a1freq AS fill"),
-        F.expr(f"{reach} * if(beta > 0, -0.125D, -1D) AS low"),
-        F.expr(f"{reach} * if(beta > 0, 1D, 0.125D) AS high"),
+    pending = tested.where(is_promising & ~F.expr(" OR ".join(unfitted) or "false")).selectExpr(
+        *(*_KEY, "stratum", "loadings", "information", "ac"),
+        "2 * a1freq AS fill",
+        f"{reach} * if(beta > 0, -0.125D, -1D) AS low",
+        f"{reach} * if(beta > 0, 1D, 0.125D) AS high",
     )
-    n_pending, n_alleles = pending.selectExpr("count(*)", "zeroifnull(sum(ac))").first()
+    refit = _refit(pending, calls.select("column_id", "sample_idx", "dosage"), null).select(
+        *_KEY, F.struct("beta", "se", "chisq", chi2_log10p("chisq").alias("log10p")).alias("refit")
+    )
+    chosen = {name: F.expr(f"if(refitted, refit.{name}, {name})") for name in STATISTICS}
+    reason = F.expr(f"if(refitted AND refit.beta IS NULL, if(refit IS NULL, '{NO_NULL_MODEL}', '{NO_MAXIMUM}'), NULL)")
+    marked = tested.withColumns({"refitted": is_promising, "score_log10p": F.col("log10p")})
+    return marked.join(refit, _KEY, "left").withColumns(chosen | {"extra": reason}).drop("refit")
+
+
+def _refit(pending: DataFrame, calls: DataFrame, null: NullModels) -> DataFrame:
+    n_pending, n_calls = pending.selectExpr("count(*)", "zeroifnull(sum(ac))").first()
+    moment_bytes = 8 * len(_models(null)) * len(null.tiles.terms) ** 3
+    is_large = n_pending * max((fit.n for fit in null.fits), default=0) > DENSE_REFIT.of(calls)
+    moments = _design_moments(null, moment_bytes) if is_large and moment_bytes <= MODEL_BYTES.of(calls) else None
 
     refits = []
     for widenings in range(MOST_WIDENINGS + 1):
-        attempt = _refit(pending.drop("ac"), n_pending, calls, n_alleles, null)
-        attempt, (n_pending,) = materialize_measured(attempt, f"count_if(extra = '{NO_MAXIMUM}')")
+        is_flat = _has_flat_baseline(moments, len(null.tiles.traits)) if moments else F.lit(False)
+        parts = _all_samples(pending.where(~is_flat), n_pending, calls, n_calls, null)
+        if moments:
+            flat = pending.where(is_flat)
+            parts = parts.union(_carriers(flat, n_pending, calls, n_calls, null)).union(_baselines(flat, moments))
+        whole = parts.groupBy(_INTERVAL).agg(F.sum("score").alias("score"), F.collect_list("series").alias("series"))
+        attempt = map_batches(whole, _maximise, "trait int, column_id bigint, beta double, se double, chisq double")
+        attempt, (n_pending,) = materialize_measured(attempt, "count_if(beta IS NULL)")
         if not n_pending or widenings == MOST_WIDENINGS:
-            refits.append(attempt)
             break
-        refits.append(attempt.where(f"extra IS DISTINCT FROM '{NO_MAXIMUM}'"))
+        refits.append(attempt.where("beta IS NOT NULL"))
         wider = F.expr(f"{WIDENING} * greatest(-low, high)")
         pending = pending.join(refits[-1], _KEY, "left_anti").withColumns({"low": -wider, "high": wider})
+    return reduce(DataFrame.union, refits, attempt)
+
+
+def _models(null: NullModels, converged: bool = True) -> dict[Model, NullFit]:
+    """The fit of each (trait, stratum) whose penalised null model has, or has not, converged."""
+    return {
+        (fit.trait, stratum): fit
+        for fit in null.fits
+        for stratum, coefficients in enumerate(fit.firth_coefficients + fit.coefficients)
+        if np.isfinite(coefficients).all() == converged
+    }
+
+
+def _under_model(tile: SimpleNamespace, fit: NullFit, stratum: int, rows: np.ndarray | slice) -> tuple:
+    """Some samples' basis, as terms by samples, with their offsets and residuals; zeros if they lack the trait."""
+    has, x = tile.has[rows, fit.trait], tile.x[rows]
+    offset = np.where(has, tile.offsets[rows, fit.trait, stratum] + x @ fit.firth_coefficients[stratum], 0)
+    return fit.basis[stratum].T @ x.T * has, offset, np.where(has, tile.y[rows, fit.trait] - expit(offset), 0)
+
+
+def _by_model(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[Model, pa.Table]]:
+    rows, start = rows.sort_by([(name, "ascending") for name in ("trait", "stratum", "column_id")]), 0
+    for model, members in groupby(zip(vector(rows["trait"]).tolist(), vector(rows["stratum"]).tolist(), strict=True)):
+        length = len(list(members))
+        yield model, rows.slice(start, length)
+        start += length
+
+
+def _all_samples(pending: DataFrame, n_pending: int, calls: DataFrame, n_calls: int, null: NullModels) -> DataFrame:
+    """Each tile's whole part of each column's likelihood."""
+    tiles, models = null.tiles, _models(null)
+
+    def summarise(tile: SimpleNamespace, rows: pa.Table) -> Output:
+        own_calls = rows.filter(rows["trait"].is_null()).sort_by("column_id")
+        found, at = locate(tile.sample_idx, vector(own_calls["sample_idx"]))
+        column_id, dosage = (vector(own_calls[name])[found] for name in ("column_id", "dosage"))
+        for (trait, stratum), requests in _by_model(rows.filter(rows["trait"].is_valid())):
+            basis, offset, residual = _under_model(tile, models[trait, stratum], stratum, slice(None))
+            taylor, scores, series = variance_series(offset), [], []
+            for request in requests.to_pylist():
+                own = slice(*(np.searchsorted(column_id, request["column_id"], side) for side in ("left", "right")))
+                g = -np.array(request["loadings"][: len(basis)]) @ basis
+                g[at[own]] += np.nan_to_num(dosage[own], nan=request["fill"]) * tile.has[at[own], trait]
+                scores.append(g @ residual)
+                series.append(information_series(g, offset, taylor, request["low"], request["high"]))
+            yield {name: vector(requests[name]) for name in _INTERVAL} | {"score": scores, "series": series}
 
-    refit = reduce(DataFrame.unionByName, refits).select(
-        *_KEY, "extra", F.struct("beta", "se", "chisq", chi2_log10p("chisq").alias("log10p")).alias("refit")
-    )
-    chosen = {name: F.expr(f"if(refitted, refit.{name}, {name})") for name in ("beta", "se", "chisq", "log10p")}
-    marked = tested.withColumns({"refitted": is_promising, "score_log10p": F.col("log10p")})
-    return marked.join(refit, _KEY, "left").withColumns(chosen).drop("refit")
-
-
-def _refit(pending: DataFrame, n_pending: int, calls: DataFrame, n_calls: int, null: NullModels) -> DataFrame:
-    tiles, fits = null.tiles, null.fits
     wanted = broadcast_if_small(pending.select("column_id"), 48 * n_pending)
-    carriers = calls.join(wanted, "column_id", "left_semi").drop("chrom").withColumn("tile", hashed_tile(tiles.count))
-    # An adjusted column is not zero where its dosage is, so every tile has a part in every fit.
+    carriers = calls.join(wanted, "column_id", "left_semi").withColumn("tile", hashed_tile(tiles.count))
     requests = pending.withColumn("tile", F.expr(f"explode(sequence(0, {tiles.count - 1}))"))
-    parts = tiles.meet(
-        carriers.unionByName(requests, allowMissingColumns=True),
-        F.xxhash64("column_id"),
-        tiles.shards(n_calls + 100 * n_pending * tiles.count),
-        lambda tile, rows: _summarise(tile, rows, fits),
-        "trait int, column_id bigint, low double, high double, score double, series array<double>",
-    )
-    whole = parts.groupBy(*_KEY, "low", "high").agg(F.sum("score").alias("score"), F.collect_list("series").alias("series"))
-    return map_batches(whole, _maximise, "trait int, column_id bigint, beta double, se double, chisq double, extra string")
-
-
-def _summarise(tile: SimpleNamespace, rows: pa.Table, fits: Sequence[NullFit]) -> Output:
-    calls = rows.filter(rows["trait"].is_null()).sort_by("column_id")
-    found, at = locate(tile.sample_idx, vector(calls["sample_idx"]))
-    column_id, dosage = vector(calls["column_id"])[found], vector(calls["dosage"])[found].astype(float)
-    requests = rows.filter(rows["trait"].is_valid()).sort_by([("trait", "ascending"), ("stratum", "ascending")])
-    by_trait = {fit.trait: fit for fit in fits}
-
-    scores, series = [], []
-    for (trait, stratum), group in groupby(requests.to_pylist(), lambda request: (request["trait"], request["stratum"])):
-        fit, has = by_trait[trait], tile.has[:, trait]
-        basis = fit.basis[stratum].T @ tile.x.T * has
-        offset = np.where(has, tile.offsets[:, trait, stratum] + tile.x @ fit.firth_coefficients[stratum], 0)
-        residual = np.where(has, tile.y[:, trait] - expit(offset), 0)
-        taylor = variance_series(offset)
-        for request in group:
-            own = slice(*(np.searchsorted(column_id, request["column_id"], side) for side in ("left", "right")))
-            g = -np.array(request["loadings"][: fit.rank]) @ basis
-            g[at[own]] += np.where(np.isnan(dosage[own]), request["fill"], dosage[own]) * has[at[own]]
-            scores.append(g @ residual)
-            series.append(information_series(g, offset, taylor, request["low"], request["high"]))
-    yield {name: vector(requests[name]) for name in (*_KEY, "low", "high")} | {"score": scores, "series": series}
-
-
-def _maximise(batches) -> Output:
+    shards = tiles.shards(n_calls + 20 * n_pending * tiles.count)
+    return tiles.meet(carriers.unionByName(requests, True), F.xxhash64("column_id"), shards, summarise, _PARTS)
+
+
+def _design_moments(null: NullModels, n_bytes: int) -> dict[Model, tuple]:
+    """Per model, the sums over samples that give a flat baseline's score, information and that one's slope."""
+    models = _models(null)
+
+    def measure(tile: SimpleNamespace) -> dict:
+        sums = {}
+        for (trait, stratum), fit in models.items():
+            basis, offset, residual = _under_model(tile, fit, stratum, slice(None))
+            weight, slope = variance_series(offset)[:2]
+            third = np.stack([(basis * (slope * term)) @ basis.T for term in basis])
+            lengths = ((basis**2).sum(axis=0) ** _NORM_POWER).sum()
+            sums[trait, stratum] = lengths, basis @ residual, (basis * weight) @ basis.T, third
+        return sums
+
+    return null.tiles.fold(measure, n_bytes)
+
+
+def _has_flat_baseline(moments: dict[Model, tuple], n_traits: int) -> Column:
+    """Whether the remainder of the baseline's Taylor series, bounded through the longest sample, is negligible."""
+    longest = [max((sums[0] for model, sums in moments.items() if model[0] == own), default=0) for own in range(n_traits)]
+    by_trait = ", ".join(f"{float(total) ** (1 / _NORM_POWER)!r}D" for total in longest)
+    explained = "aggregate(loadings, 0D, (total, loading) -> total + loading * loading)"
+    squared_shift = F.expr(f"pow(greatest(-low, high), 2) * array({by_trait})[trait] * {explained}")
+    return squared_shift <= F.expr(f"least(0.1D, try_divide({2 * MOMENT_TOLERANCE}D * information, {explained}))")
+
+
+def _baselines(pending: DataFrame, moments: dict[Model, tuple]) -> DataFrame:
+    """The part that all samples would have if none carried the column."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Output:
+        for model, rows in (group for batch in batches for group in _by_model(batch)):
+            _, gradient, second, third = moments[model]
+            loadings, low, high = matrix(rows["loadings"])[:, : len(gradient)], vector(rows["low"]), vector(rows["high"])
+            level = (loadings @ second * loadings).sum(axis=1)
+            slope = -np.einsum("ijk,ci,cj,ck->c", third, loadings, loadings, loadings)
+            series = np.column_stack([level + slope * (low + high) / 2, slope * (high - low) / 2])
+            yield {name: vector(rows[name]) for name in _INTERVAL} | {"score": -loadings @ gradient, "series": series}
+
+    return map_batches(pending, summarise, _PARTS)
+
+
+def _carriers(pending: DataFrame, n_pending: int, calls: DataFrame, n_calls: int, null: NullModels) -> DataFrame:
+    """What the stored calls add to :func:`_baselines`."""
+    tiles, models = null.tiles, _models(null)
+
+    def summarise(tile: SimpleNamespace, cell: pa.Table) -> Output:
+        for (trait, stratum), own in _by_model(cell.filter(locate(tile.sample_idx, vector(cell["sample_idx"]))[0])):
+            for rows in own.to_batches(_BATCH_CALLS):
+                _, at = locate(tile.sample_idx, vector(rows["sample_idx"]))
+                basis, offset, residual = _under_model(tile, models[trait, stratum], stratum, at)
+                dosage = vector(rows["dosage"]) * tile.has[at, trait]
+                baseline = -(matrix(rows["loadings"])[:, : len(basis)] * basis.T).sum(axis=1)
+                starts = np.unique(vector(rows["column_id"]), return_index=True)[1]
+                yield {name: vector(rows[name])[starts] for name in _INTERVAL} | {
+                    "score": np.add.reduceat(dosage * residual, starts),
+                    "series": carrier_series(dosage, baseline, offset, vector(rows["low"]), vector(rows["high"]), starts),
+                }
+
+    filled = {"dosage": F.coalesce("dosage", "fill"), "tile": hashed_tile(tiles.count)}
+    rows = calls.join(broadcast_if_small(pending, (96 + 8 * len(tiles.terms)) * n_pending), "column_id")
+    return tiles.meet(rows.withColumns(filled), F.xxhash64("column_id"), tiles.shards(n_calls), summarise, _PARTS)
+
+
+def _maximise(batches: Iterator[pa.RecordBatch]) -> Output:
     for batch in batches:
         parts = pc.list_flatten(batch["series"])
         lengths = vector(pc.list_value_length(parts))
         degree = np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
-        owner = np.repeat(np.repeat(np.arange(len(batch)), vector(pc.list_value_length(batch["series"]))), lengths)
+        owner = np.repeat(vector(pc.list_parent_indices(batch["series"])), lengths)
         series = np.zeros((lengths.max(), len(batch)))
         np.add.at(series, (degree, owner), vector(pc.list_flatten(parts)))
         beta, se, chisq = maximise_penalised(series, *(vector(batch[name]) for name in ("score", "low", "high")))
-        reason = np.where(np.isnan(series[0]), NO_NULL_MODEL, np.where(np.isnan(beta), NO_MAXIMUM, None))
-        yield {"trait": batch["trait"], "column_id": batch["column_id"], "beta": beta, "se": se, "chisq": chisq, "extra": reason}
+        yield {"trait": batch["trait"], "column_id": batch["column_id"], "beta": beta, "se": se, "chisq": chisq}

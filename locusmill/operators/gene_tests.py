@@ -15,7 +15,7 @@ from locusmill.numerics.kernel import RHO_GRID, exact_spectrum, kernel_tails, sk
 from locusmill.numerics.normal import LN10
 from locusmill.operators.association import score_columns, with_score_test
 from locusmill.operators.burden import BURDEN, SET, GeneColumns, bin_label
-from locusmill.operators.covariance import FAMILY, NARROW, map_covariances
+from locusmill.operators.covariance import NARROW, map_covariances, own_slots, sketch_slots
 from locusmill.operators.null_models import NullModels
 from locusmill.runtime.arrow import vector
 from locusmill.runtime.scratch import materialize, materialize_measured
@@ -161,38 +161,14 @@ class KernelSets:
             return {"kernel_log10p": np.abs(tails) / LN10, "skato_log10p": np.abs(optimal) / LN10}
 
         members = self.weighted.join(self.sets, MASK_KEY).withColumn("width", width)
-        slots = _heaviest(members.where(F.col("width") <= exact), exact)
+        slots = own_slots(members.where(F.col("width") <= exact), exact)
         if self.widest > exact:
-            slots = slots.unionByName(_sketch_slots(members.where(F.col("width") > exact), exact))
+            wide = materialize(members.where(F.col("width") > exact))
+            slots = materialize(slots.unionByName(sketch_slots(wide, columns.genotypes.calls, exact)))
         outputs = "kernel_log10p array<double>, skato_log10p double"
         return map_covariances(sets.withColumn("width", width), slots, columns.genotypes, null, test, outputs)
 
 
-def _heaviest(columns: DataFrame, count: int) -> DataFrame:
-    """Give each family's ``count`` columns of highest variance a slot each. Spark ranks before it shuffles too."""
-    by_variance = Window.partitionBy(FAMILY).orderBy(F.desc("variance"), "role", "member")
-    ranked = columns.withColumn("slot", F.row_number().over(by_variance)).where(F.col("slot") <= count)
-    return ranked.withColumn("slot", F.col("slot") - 1)
-
-
-def _sketch_slots(columns: DataFrame, size: int) -> DataFrame:
-    """Fit sets of any width into ``size`` + 1 slots, without leaving a column out.
-
-    The heaviest columns keep slots of their own. The others are hashed, with random signs, into the remaining
-    slots, which preserves their covariances' sum of squares and any strong block among them. The last slot
-    holds the sum of all.
-    """
-    own = size // 2
-    heavy = _heaviest(columns, own)
-    hashed = {
-        "slot": F.expr(f"int({own} + pmod(xxhash64(role, member), {size - own}))"),
-        "coefficient": F.expr("if(hash(role, member) < 0, -coefficient, coefficient)"),
-    }
-    light = columns.join(heavy, [*FAMILY, "column_id"], "left_anti").withColumns(hashed)
-    total = columns.withColumns({"slot": F.lit(size), "variance": F.lit(None).cast("double")})
-    return heavy.unionByName(light).unionByName(total)
-
-
 def by_rho(kernel_tested: DataFrame) -> DataFrame:
     """One row per set and ``rho``, with the mixed statistic ``q_rho`` and its ``log10p``."""
     return (

@@ -24,10 +24,10 @@ def join_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def join_coverage(points: DataFrame, intervals: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """One row per point and distinct ``labels`` of the intervals that hold it.
+    """The distinct combinations of a point and the ``labels`` of an interval that holds it.
 
-    Intervals with equal labels are first trimmed so that they don't overlap. A pile of repeated or nested
-    intervals therefore costs no more join output than a single one.
+    Intervals with equal labels in one bin are first trimmed so that they don't overlap. A pile of repeated or
+    nested intervals therefore meets a point at most once per bin width.
     """
     binned, shifts = _file_under_bins(intervals)
     keys = [*_BIN_KEYS, *labels]
@@ -38,7 +38,7 @@ def join_coverage(points: DataFrame, intervals: DataFrame, labels: Sequence[str]
         .withColumn("first", F.greatest("first", F.max("last").over(earlier) + 1))
         .where("first <= last AND shiftright(first, _shift) = _bin")
     )
-    return _probe(points, pieces, shifts)
+    return _probe(points, pieces, shifts).distinct()
 
 
 def _file_under_bins(intervals: DataFrame) -> tuple[DataFrame, list[int]]:

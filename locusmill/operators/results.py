@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusmill.functions.identifiers import add_chr, result_id
-from locusmill.functions.text import COUNT_PATTERN, NUMBER_PATTERN
+from locusmill.functions.text import COUNT_PATTERN, NUMBER_PATTERN, evaluated_once
 from locusmill.runtime.sizing import collect_bounded
 
 QUANTITATIVE, BINARY, GENE = "qt", "bt", "gene"
@@ -40,7 +40,7 @@ FIELD_TYPES = {
     "N_CONTROLS": "bigint",
 }
 _SHARED_FIELDS = len(FIELD_TYPES) - 4
-_PATTERNS = {"bigint": COUNT_PATTERN, "double": NUMBER_PATTERN}
+_GRAMMAR = {"bigint": COUNT_PATTERN, "double": NUMBER_PATTERN}
 MISSING = "NA"
 
 _VARIANT = ("chrom", "pos", "id", "allele0", "allele1")
@@ -54,12 +54,13 @@ MERGED_COLUMNS = {
 }
 
 _RESULT_PATH = r"^results/(?:[qb]t/chunk|gene/[^/]+/chrom)_([0-9]+)_([^/]+)\.assoc\.gz\z"
+_DELIVERY = ("file_path", "landed_at")
 SLICE_LINES = 10_000
 MOST_TRAITS = 100_000
 
 # Conditions on parsed lines. Headers, comments and empty lines meet neither.
-IS_ACCEPTED = "is_data AND reason IS NULL"
-IS_REJECTED = "is_data AND reason IS NOT NULL"
+IS_ACCEPTED = "is_data AND readable"
+IS_REJECTED = "is_data AND NOT readable"
 
 
 def has_content(line: Column) -> Column:
@@ -82,51 +83,56 @@ def result_deliveries(run_files: DataFrame, kinds: Sequence[str] = ALL_KINDS) ->
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The latest delivery of each file, chosen from paths and times alone. Copies of it stay."""
     latest = deliveries.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
-    return deliveries.join(latest, ["file_path", "landed_at"], "left_semi")
+    return deliveries.join(latest, list(_DELIVERY), "left_semi")
 
 
 def slice_deliveries(deliveries: DataFrame) -> DataFrame:
     """Cut deliveries into slices. The shuffle that removes repeated deliveries also spreads large ones."""
-    split = deliveries.withColumn("lines", F.split("content", "\n"))
     runs = f"transform(sequence(1, size(lines), {SLICE_LINES}), at -> struct(at, slice(lines, at, {SLICE_LINES})))"
     return (
-        split.withColumn("header", F.get(F.filter("lines", has_content), 0))
+        deliveries.withColumn("lines", F.split("content", "\n"))
+        .withColumn("header", F.get(F.filter("lines", has_content), 0))
         .withColumn("header_no", F.expr("array_position(lines, header)"))
-        .select("file_path", "landed_at", "kind", "phenotype", "header", "header_no", F.inline(F.expr(runs)).alias("first_no", "lines"))
-        .dropDuplicates(["file_path", "landed_at", "first_no"])
+        .selectExpr(*_DELIVERY, "kind", "phenotype", "header", "header_no", f"inline({runs}) AS (first_no, lines)")
+        .dropDuplicates([*_DELIVERY, "first_no"])
     )
 
 
 def parse_slices(slices: DataFrame) -> DataFrame:
-    """One row per line, with its ``line_no``, ``fields`` and harmonised columns.
+    """One row per line, with its ``line_no``, its text and its harmonised columns.
 
-    ``is_data`` is false for headers, comments and empty lines. ``reason`` says why a data line is rejected.
+    ``is_data`` is false for headers, comments and empty lines. A data line that is not ``readable`` is rejected,
+    and ``reason`` says why.
     """
     names = ", ".join(f"'{name}'" for name in FIELD_TYPES)
     wanted = f"slice(array({names}), 1, if(kind = '{BINARY}', {len(FIELD_TYPES)}, {_SHARED_FIELDS}))"
     kept = [name for name in slices.columns if name not in ("header", "header_no", "first_no", "lines")]
     lines = (
         slices.withColumn("header", F.split("header", " "))
-        .withColumns({
-            "places": F.expr(f"transform({wanted}, name -> int(array_position(header, name)) - 1)"),
-            "n_fields": F.size("header"),
-        })
-        .select("*", F.posexplode(F.expr("transform(lines, line -> split(line, ' '))")).alias("offset", "fields"))
+        .selectExpr("*", f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS places")
+        .selectExpr("*", "size(header) AS n_fields")
+        .selectExpr("*", "posexplode(lines) AS (offset, line)")
+        .withColumn("fields", evaluated_once(F.split("line", " ")))
     )
 
-    texts = {name: f"nullif(get(fields, get(places, {at})), '{MISSING}')" for at, name in enumerate(FIELD_TYPES)}
-    faults = " ".join(
-        f"WHEN {texts[name]} NOT RLIKE r'{_PATTERNS[kind]}' THEN 'unreadable {name}'"
-        for name, kind in FIELD_TYPES.items()
-        if kind in _PATTERNS
-    )
+    def text(name: str) -> str:
+        return f"get(fields, get(places, {list(FIELD_TYPES).index(name)}))"
+
+    def well_formed(data_type: str) -> str:
+        """One match for all fields of a type."""
+        fields = ", ".join(text(name) for name, own in FIELD_TYPES.items() if own == data_type)
+        return rf"concat_ws(' ', {fields}, '') RLIKE r'^(?:(?:{_GRAMMAR[data_type]}|{MISSING}) )*+\z'"
+
     typed = lines.selectExpr(
         *kept,
         "bigint(first_no + offset) AS line_no",
-        "(line_no > header_no) IS TRUE AND fields != array('') AND NOT startswith(get(fields, 0), '#') AS is_data",
-        f"CASE WHEN size(fields) != n_fields THEN 'wrong number of fields' {faults} END AS reason",
-        "fields",
-        *(f"try_cast({texts[name]} AS {kind}) AS {name.lower()}" for name, kind in FIELD_TYPES.items()),
+        "(line_no > header_no) IS TRUE AND line != '' AND NOT startswith(line, '#') AS is_data",
+        f"size(fields) = n_fields AND {well_formed('bigint')} AND {well_formed('double')} AS readable",
+        f"""CASE WHEN size(fields) != n_fields THEN 'wrong number of fields'
+                 WHEN NOT {well_formed("bigint")} THEN 'unreadable position or count'
+                 WHEN NOT {well_formed("double")} THEN 'unreadable number' END AS reason""",
+        "line",
+        *(f"try_cast(nullif({text(name)}, '{MISSING}') AS {own}) {name.lower()}" for name, own in FIELD_TYPES.items()),
     )
     chrom = add_chr("chrom")
     identifier = F.when(F.col("kind") == GENE, F.col("id")).otherwise(result_id(chrom, "pos", "allele0", "allele1"))
@@ -144,7 +150,7 @@ def current_results(run_files: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(IS_REJECTED).selectExpr("file_path", "line_no", "reason", "array_join(fields, ' ') AS line")
+    return parsed.where(IS_REJECTED).select("file_path", "line_no", "reason", "line")
 
 
 def audit_files(run_files: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ from locusmill.operators.tiles import Tiles
 from locusmill.runtime.arrow import Output, map_batches, map_cogroups, matrix, pack, unpacked, vector
 from locusmill.runtime.reports import LOG
 from locusmill.runtime.scratch import checkpointed
-from locusmill.runtime.sizing import cores, in_waves, literal_table
+from locusmill.runtime.sizing import in_waves, literal_table
 
 # The model holds matrices of this many predictors squared: 512 MiB each at the limit.
 MOST_PREDICTORS = 8192
@@ -174,8 +174,8 @@ def _stack_frames(predictions: DataFrame, n_blocks: int, tiles: CohortTiles, fit
             )
             yield {"phenotype": fit.phenotype, "packed": pack(frame)}
 
-    tasks = max(n_tiles, min(len(fits) * n_tiles, cores(predictions)))
-    return Tiles(checkpointed(map_cogroups(blocks, copies, "frame", tasks, assemble, "phenotype string, packed binary")), tasks)
+    frames = map_cogroups(blocks, copies, "frame", len(fits) * n_tiles, assemble, "phenotype string, packed binary")
+    return Tiles(checkpointed(frames), len(fits) * n_tiles)
 
 
 def _of_traits(frames: Tiles, phenotypes: Sequence[str]) -> Tiles:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locusmill.runtime.arrow import Output, map_batches, map_cogroups, pack, unpacked
+from locusmill.runtime.arrow import Output, map_batches, map_cogroups, pack, tasks_for, unpacked
 from locusmill.runtime.sizing import CELL_CALLS, MODEL_BYTES, cores, parts_of
 
 # Most partial sums that one step of a reduction combines.
@@ -47,7 +47,7 @@ def hashed_tile(count: int) -> Column:
 
 @dataclass(frozen=True)
 class Tiles:
-    """A table of ``packed`` tiles, numbered below ``count`` and spread over up to as many partitions."""
+    """A table of ``packed`` tiles, of which there are at most ``count``."""
 
     table: DataFrame
     count: int
@@ -62,7 +62,7 @@ class Tiles:
 
             return map_batches(table.select("packed"), fold_partition, "packed binary")
 
-        partials, parts = folded(self.table, summarise), self.count
+        partials, parts = folded(self.table, summarise), tasks_for(self.table, self.count)
         while parts > max(1, min(FAN_IN, MODEL_BYTES.of(self.table) // max(1, bytes_each))):
             parts = parts_of(parts, FAN_IN)
             partials = folded(partials.repartition(parts), dict)

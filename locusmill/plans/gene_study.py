@@ -103,7 +103,7 @@ def run_gene_study(
 
     results = output.read("results", _RESULT_TABLE).select(*MERGED_COLUMNS[GENE])
     if options.merge:
-        write_merged(results, GENE, out_dir)
+        write_merged(results, GENE, f"{out_dir}/gene_results.parquet")
     return JobResult(results, write_report(spark, out_dir, "gene_study", tested_chromosomes=pending))
 
 

@@ -105,9 +105,9 @@ def polygenic_null(cohort: Cohort, inputs: StudyInputs, kind: str, out_dir: str,
     return with_checked_traits(cohort, traits, out_dir, fit)
 
 
-def write_merged(results: DataFrame, kind: str, out_dir: str) -> None:
-    """Write a finished study's results as ``<out_dir>/results.parquet``, unless an earlier run has."""
-    spark, path = results.sparkSession, f"{out_dir}/results.parquet"
+def write_merged(results: DataFrame, kind: str, path: str) -> None:
+    """Write a finished study's results as one Parquet table, divided by phenotype, unless an earlier run has."""
+    spark = results.sparkSession
     if not StoredPath(spark, path).exists():
         with published(spark, path) as staging:
             merged = results.select(*MERGED_COLUMNS[kind]).hint("rebalance", "phenotype")

@@ -31,7 +31,7 @@ _ROUTES = {
 def scores_with_genes(route: str) -> str:
     key, gene_map = _ROUTES[route]
     return f"""
-    SELECT {_SCORE_ID} AS variant_id, gene, nullif(am_pathogenicity, 'nan'::FLOAT) AS score
+    SELECT {_SCORE_ID} AS variant_id, gene, if(isnan(am_pathogenicity), NULL, am_pathogenicity) AS score
     FROM missense_scores JOIN ({gene_map}) ON {key} = map_key WHERE gene != ''"""
 
 

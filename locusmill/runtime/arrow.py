@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from locusmill.runtime.sizing import cores
+from locusmill.runtime.sizing import cores, parts_of
 
 type Output = Iterable[dict[str, Any]]
 
-# Beyond this many tasks per core, a task takes several groups in turn.
-TASKS_PER_CORE = 8
+# Most groups that one task takes in turn.
+GROUPS_PER_TASK = 16
 
 
 def pack(value: Any) -> bytes:
@@ -51,22 +51,22 @@ def map_batches(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Out
 
 
 def map_groups(
-    frame: DataFrame, key: str, tasks: int, work: Callable[[int, pa.Table], Output], schema: str
+    frame: DataFrame, key: str, groups: int, work: Callable[[int, pa.Table], Output], schema: str
 ) -> DataFrame:
-    """Apply ``work`` to each group of a key that counts from 0. Groups are dealt evenly to up to ``tasks``."""
+    """Apply ``work`` to each group of a key that counts from 0 up to ``groups``. They are dealt evenly to tasks."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group, rows):
         return pa.Table.from_batches(_as_batches(work(group[0].as_py(), rows), columns), columns)
 
-    return _dealt(frame, key, tasks).applyInArrow(apply, schema)
+    return _dealt(frame, key, tasks_for(frame, groups)).applyInArrow(apply, schema)
 
 
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    tasks: int,
+    groups: int,
     work: Callable[[int, pa.Table, pa.Table], Output],
     schema: str,
 ) -> DataFrame:
@@ -76,16 +76,22 @@ def map_cogroups(
     def apply(group, left_rows, right_rows):
         return pa.Table.from_batches(_as_batches(work(group[0].as_py(), left_rows, right_rows), columns), columns)
 
+    tasks = tasks_for(left, groups)
     return _dealt(left, key, tasks).cogroup(_dealt(right, key, tasks)).applyInArrow(apply, schema)
 
 
-def _dealt(frame: DataFrame, key: str, tasks: int) -> GroupedData:
-    """A fixed partition count stops Spark from merging stages that are small in bytes but heavy in work.
+def tasks_for(frame: DataFrame, groups: int) -> int:
+    """Enough tasks to fill the cluster and to bound each one's input.
 
-    It is at least two, because Spark would shuffle a single partition again before a cogroup.
+    There are at least two, because Spark would shuffle a single partition again before a cogroup.
     """
+    return max(2, min(groups, cores(frame)), parts_of(groups, GROUPS_PER_TASK))
+
+
+def _dealt(frame: DataFrame, key: str, tasks: int) -> GroupedData:
+    """A fixed partition count stops Spark from merging stages that are small in bytes but heavy in work."""
     fresh = frame.selectExpr(f"int({key}) AS {key}", *(f"{name} AS {name}" for name in frame.columns if name != key))
-    return fresh.repartitionById(max(2, min(tasks, TASKS_PER_CORE * cores(frame))), key).groupBy(key)
+    return fresh.repartitionById(tasks, key).groupBy(key)
 
 
 def _as_batches(output: Output, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

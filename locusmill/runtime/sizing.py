@@ -35,6 +35,8 @@ CELL_CALLS = Budget("spark.locusmill.cellCalls", 500_000)
 MODEL_BYTES = Budget("spark.locusmill.modelBytes", 256 << 20)
 # Bytes of a counted list of variants that is broadcast to spare the calls a shuffle.
 BROADCAST_BYTES = Budget("spark.locusmill.broadcastBytes", 256 << 20)
+# Samples times columns up to which Firth refits simply visit every sample.
+DENSE_REFIT = Budget("spark.locusmill.denseRefit", 100_000_000)
 # Calls that a study tests before it records its progress.
 COMMIT_CALLS = Budget("spark.locusmill.commitCalls", 200_000_000_000)
 # Bytes up to which the ordered parts of a text output are joined into a single file.

@@ -80,9 +80,9 @@ def nonnegative_maximum(scores, covariance):
     return best
 
 
-def null_draws(covariance, count):
+def square_root(covariance):
     variances, axes = np.linalg.eigh(covariance)
-    return np.random.default_rng(0).standard_normal((count, len(covariance))) * np.sqrt(variances.clip(0)) @ axes.T
+    return axes * np.sqrt(variances.clip(0))
 
 
 def collapsed(dosages, how="max"):
@@ -316,8 +316,7 @@ class DenseStudy:
         maf = np.minimum(columns.a1freq, 1 - columns.a1freq).to_numpy()
         weight = 25 * (1 - maf) ** 24
         scores, g = weight * columns.score.to_numpy(), np.stack(columns.g) * weight[:, None]
-        variances, axes = np.linalg.eigh(g @ g.T)
-        root = axes * np.sqrt(variances.clip(0))
+        root = square_root(g @ g.T)
         q_rho = [(1 - rho) * scores @ scores + rho * scores.sum() ** 2 for rho in RHOS]
         spectra = [np.linalg.eigvalsh(root.T @ ((1 - rho) * np.eye(len(g)) + rho) @ root).clip(0) for rho in RHOS]
         return {
@@ -331,14 +330,25 @@ class DenseStudy:
         }
 
     @staticmethod
-    def simulated_skato(kernel_set, draws=40_000):
-        """-log10 p, or NaN where the tail is too far out to simulate."""
-        best = kernel_set.kernel_log10p.max()
-        if kernel_set.n_columns == 1 or best > 2.5:
-            return best if kernel_set.n_columns == 1 else np.nan
-        scores = null_draws(kernel_set.covariance, draws)
+    def simulated_skato(kernel_set, draws=4000):
+        """-log10 p, by importance sampling from the null and from the null tilted towards each mixture's tail."""
+        best, root = kernel_set.kernel_log10p.max(), square_root(kernel_set.covariance)
+        if kernel_set.n_columns == 1:
+            return best
+        noise = np.random.default_rng(0).standard_normal((len(RHOS) + 1, draws, len(root)))
+        tilts = []
+        for rho, own in zip(RHOS, noise, strict=False):
+            weights, axes = np.linalg.eigh(root.T @ ((1 - rho) * np.eye(len(root)) + rho) @ root)
+            points = -np.expm1(np.linspace(0, -12, 300)) / (2 * weights.max())
+            stretch = 1 / (1 - 2 * points[:, None] * weights)
+            at = np.abs((stretch - 1 - np.log(stretch)).sum(axis=1) / 2 - best * math.log(10)).argmin()
+            own[:] = own * np.sqrt(stretch[at]) @ axes.T
+            tilts.append((points[at], np.log(stretch[at]).sum() / 2))
+        scores, tilts = np.vstack(noise) @ root.T, np.array(tilts)
         q_rho = np.outer(1 - np.array(RHOS), (scores**2).sum(axis=1)) + np.outer(RHOS, scores.sum(axis=1) ** 2)
-        return -math.log10((q_rho > np.quantile(q_rho, 1 - 10**-best, axis=1)[:, None]).any(axis=0).mean())
+        density = np.logaddexp.reduce(tilts[:, :1] * q_rho - tilts[:, 1:], axis=0, initial=0)
+        shares, order = np.exp(np.minimum(best * math.log(10) - density, 50)) / draws, np.argsort(-q_rho, axis=1)
+        return best - math.log10(shares[np.unique(order[shares[order].cumsum(axis=1) <= 1])].sum())
 
     def genes(self, traits, polygenic=False, regulatory=False):
         keys, rows = ["phenotype", "gene", "chrom"], []
@@ -359,7 +369,11 @@ class DenseStudy:
 
     @staticmethod
     def simulated_sbat(gene, draws=10_000):
-        """-log10 p, or NaN where the tail is too far out to simulate."""
-        null = nonnegative_maximum(null_draws(gene.covariance, draws), gene.covariance)
-        tails = np.array([(null > gene.stat_up).mean(), (null > gene.stat_down).mean()])
-        return cauchy(-np.log10(tails)) if tails.min() > 0.005 else np.nan
+        """-log10 p, sampling each tail from the null widened enough to reach it."""
+        noise = np.random.default_rng(0).standard_normal((draws, gene.n_masks))
+        null, log10ps = nonnegative_maximum(noise @ square_root(gene.covariance).T, gene.covariance), []
+        for statistic in (gene.stat_up, gene.stat_down):
+            scale = max(1, statistic / gene.n_masks)
+            log_weights = (gene.n_masks * math.log(scale) - (scale - 1) * (noise**2).sum(axis=1)) / 2
+            log10ps.append(math.log10(draws) - np.logaddexp.reduce(log_weights[scale * null > statistic]) / math.log(10))
+        return cauchy(log10ps)

@@ -49,8 +49,8 @@ def beside(rows, expected, keys):
 
 
 def assert_near_simulation(got, simulated, error):
-    assert np.isfinite(got).all() and (got >= 0).all() and simulated.notna().mean() > 0.5
-    assert_allclose(got[simulated.notna()], simulated.dropna(), **error)
+    assert np.isfinite(got).all() and (got >= 0).all()
+    assert_allclose(got, simulated, **error)
 
 
 equals(cohort.rank_inverse_normal)(
@@ -203,7 +203,7 @@ def omnibus_combines_its_four_tests(rows, dense):
     assert_close(rows[[*GENE, "burden_log10p", "acatv_log10p"]], expected)
     both = beside(rows, expected, GENE)
     assert_near_simulation(both.got_sbat_log10p, both.apply(dense.simulated_sbat, axis=1), SBAT_ERROR)
-    assert_near_simulation(both.got_skato_log10p.fillna(0), both.skato_log10p, SKATO_ERROR)
+    assert_near_simulation(both.got_skato_log10p.fillna(0), both.skato_log10p.fillna(0), SKATO_ERROR)
     components = rows[["burden_log10p", "sbat_log10p", "acatv_log10p", "skato_log10p"]]
     assert_allclose(rows.log10p, components.apply(lambda row: cauchy(row.dropna()), axis=1), atol=1e-9)
 

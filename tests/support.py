@@ -1,5 +1,10 @@
-"""Helpers for comparing tables."""
+"""Helpers for running queries and comparing tables and files."""
 
+import gzip
+import io
+import json
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -36,3 +41,48 @@ def assert_same_rows(actual, expected, rtol=1e-9, atol=1e-12):
 def rows_of(frame, *columns):
     """A DataFrame's rows as sorted tuples."""
     return sorted((tuple(row) for row in (frame.select(*columns) if columns else frame).collect()), key=repr)
+
+
+@contextmanager
+def running_together(spark, queries, data_dir):
+    """Futures of the rows of some queries. Small jobs mostly wait on scheduling, so a few run side by side."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {query: pool.submit(lambda query=query: as_pandas(query(spark, data_dir))) for query in queries}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected(request, test):
+    """The queries that this run will give to a parametrised test."""
+    return [item.callspec.params["query"] for item in request.session.items if getattr(item, "function", None) is test]
+
+
+def lines_of(path):
+    """The lines of a text output, whether it is one file or a folder of ordered parts."""
+    parts = sorted(Path(path).glob("part-*")) if Path(path).is_dir() else [Path(path)]
+    content = b"".join(part.read_bytes() for part in parts)
+    return (gzip.decompress(content) if parts[0].suffix == ".gz" else content).decode().splitlines()
+
+
+def text_file(path, *lines):
+    content = "".join(f"{line}\n" for line in lines).encode()
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+    return str(path)
+
+
+def file_times(folder):
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def report_of(out_dir, subject):
+    """The latest report that a job left on a subject."""
+    return json.loads(max(Path(out_dir, "reports").glob(f"{subject}-*.json")).read_text())
