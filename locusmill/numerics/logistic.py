@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from locusmill.numerics.algebra import invert
+from locusmill.numerics.algebra import inverse_root, invert
 
-MOST_STEPS = 60
+MOST_STEPS = 100
 # A fit has converged once a full step would raise its mean log likelihood by less than this.
 NEGLIGIBLE_GAIN = 1e-19
 
@@ -58,16 +58,20 @@ def penalty_sums(x: np.ndarray, products: np.ndarray, log_odds: np.ndarray, inve
     return (x.T * slope) @ products, (x.T * bend) @ x
 
 
-def penalised(value: float, gradient: np.ndarray, information: np.ndarray, slopes: np.ndarray, bend: np.ndarray) -> tuple:
-    """Add half the log determinant of the information (Firth 1993) to sums over all samples."""
-    size = len(gradient)
-    relative = invert(information) @ slopes.reshape(size, size, size)
+def penalised(value: float, score: np.ndarray, information: np.ndarray, slopes: np.ndarray, bend: np.ndarray) -> tuple:
+    """Add half the log determinant of the information (Firth 1993) to sums over all samples.
+
+    With few cases the result need not be concave. Its curvature is therefore kept positive, and high enough that
+    a step along a flat direction is about one standard error long at most.
+    """
+    size, root = len(score), inverse_root(information)
+    relative = root.T @ root @ slopes.reshape(size, size, size)
+    gradient = score + np.trace(relative, axis1=1, axis2=2) / 2
     curvature = information - (bend - np.einsum("aij,bji->ab", relative, relative)) / 2
-    return (
-        value + np.linalg.slogdet(information)[1] / 2,
-        gradient + np.trace(relative, axis1=1, axis2=2) / 2,
-        curvature if np.linalg.eigvalsh(curvature - information / 4)[0] > 0 else information,
-    )
+    ratios, axes = np.linalg.eigh(root @ curvature @ root.T)
+    ratios = np.maximum(np.abs(ratios), np.linalg.norm(root @ gradient).clip(1e-4, 1))
+    axes = information @ root.T @ axes
+    return value - np.log(np.diagonal(root)).sum(), gradient, axes * ratios @ axes.T
 
 
 def maximise(

@@ -13,6 +13,7 @@ from locusmill.plans.study import check_traits
 from locusmill.queries.cohort import DESIGN, analysed_cohort, analysis_cohort
 from locusmill.sources.sample_files import read_person_table, read_sample_sheet, write_sample_sheet
 from locusmill.sources.tables import StudyTables
+from tests.dense_study import logistic
 from tests.support import lines_of, report_of, rows_of, text_file
 
 
@@ -87,3 +88,16 @@ def test_degenerate_traits_and_redundant_covariates(spark, caplog):
     calls = spark.range(0, 300, 9).selectExpr("1L AS column_id", "'1' AS chrom", "id AS sample_idx", "1 AS dosage")
     tested = with_score_test(score_columns(SparseColumns(calls, 34), null))
     assert rows_of(tested.where("log10p IS NULL"), "phenotype", "n") == [("no_case_in_group", 300), ("separated", 300)]
+
+
+def test_the_firth_null_converges_when_offsets_all_but_separate_the_cases(spark):
+    rng = np.random.default_rng(4)
+    people = pd.DataFrame(rng.normal(size=(180, 12))).add_prefix("x").assign(ill=1 * (np.arange(180) < 30))
+    offset = 5 * people.ill + rng.normal(0, 1.8, 180)
+    loco = pd.DataFrame({"phenotype": "ill", "sample_idx": people.index, "loco": [[value] * 23 for value in offset]})
+    cohort = cohort_of(spark, people, StudyDesign(binary=("ill",), covariates=tuple(people.columns[:-1])))
+
+    (fit,) = NullModels.fit(cohort, ["ill"], spark.createDataFrame(loco), firth=True).fits
+    x = np.column_stack([np.ones(180), people.iloc[:, :-1]])
+    expected = logistic(x, people.ill.to_numpy(), offset.to_numpy(), firth=True)
+    assert fit.firth_coefficients[0] == pytest.approx(expected, abs=1e-7)

@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from locusmill.numerics import cones, firth, kernel, logistic, normal
+from locusmill.numerics import algebra, cones, firth, kernel, logistic, normal
 
 
 def random_covariance(rng, size, shared):
@@ -124,3 +124,9 @@ def test_firth_maximum_outside_the_interval_is_reported():
     g, offset = np.ones(50), np.full(50, -3.0)
     series = firth.information_series(g, offset, firth.variance_series(offset), -0.1, 1.0)
     assert np.isnan(firth.maximise_penalised(series[:, None], np.array([45.0]), *np.array([[-0.1], [1.0]]))).all()
+
+
+@pytest.mark.parametrize("size", [1, 64, 65, 300])
+def test_inverse_of_a_positive_definite_matrix(size):
+    matrix = random_covariance(np.random.default_rng(size), size, 1)
+    np.testing.assert_allclose(algebra.invert(matrix) @ matrix, np.eye(size), atol=1e-8)
