@@ -112,7 +112,8 @@ def _study(spark: SparkSession, given: argparse.Namespace) -> tuple[StudyInputs,
         given.sheet_layout,
         filter_field=given.filter_field,
     ).load(spark, given.genotype_store or f"{given.out}/genotypes")
-    traits = {"binary" if given.kind == BINARY else "quantitative": tuple(given.traits or inputs.phenotypes.columns[2:])}
+    names = tuple(given.traits or inputs.phenotypes.columns[2:])
+    traits = {"binary" if given.kind == BINARY else "quantitative": names}
     terms = {"covariates": tuple(given.adjust_for), "categorical": tuple(given.categorical)}
     return inputs, StudyDesign(**traits, **terms, refuse_invalid_traits=not given.force_traits)
 

@@ -6,7 +6,7 @@ which is copied to the slab's cells by a shuffle, so nothing that grows with the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from types import SimpleNamespace
@@ -62,7 +62,9 @@ class ArrayLayout:
     def of(cls, samples: DataFrame, n_samples: int) -> ArrayLayout:
         size = TILE_SAMPLES.of(samples)
         filled = running_total(_placed(samples).groupBy(*_STRIP).count(), [], _STRIP, n_samples, weight="count")
-        strips = filled.selectExpr(*_STRIP, f"int((running - count) div {size}) AS first_tile", f"int(ceil(count / {size})) AS n_tiles")
+        strips = filled.selectExpr(
+            *_STRIP, f"int((running - count) div {size}) AS first_tile", f"int(ceil(count / {size})) AS n_tiles"
+        )
         strips, (count,) = materialize_measured(strips, "max(first_tile + n_tiles)")
         return cls(strips, n_samples, count or 1)
 
@@ -79,7 +81,8 @@ class ArrayLayout:
             rows = rows.sort_by("sample_idx")
             yield {"tile": number, "packed": pack(SimpleNamespace(**{name: vector(rows[name]) for name in names}))}
 
-        return map_groups(self.assign(samples).select("tile", *names), "tile", self.count, assemble, "tile int, packed binary")
+        placed = self.assign(samples).select("tile", *names)
+        return map_groups(placed, "tile", self.count, assemble, "tile int, packed binary")
 
 
 def _placed(samples: DataFrame) -> DataFrame:
@@ -135,7 +138,8 @@ class ArrayMatrix:
             .selectExpr("*", "explode(sequence(first_tile, first_tile + n_tiles - 1)) AS tile")
             .selectExpr(f"slab * {n_tiles} + tile AS cell", "marker_row", *_STRIP, "packed")
         )
-        copies = tiles.selectExpr(f"explode(slice(sequence(0, {len(slabs)}), 1, {len(slabs)})) AS slab", "tile", "packed")
+        every_slab = f"explode(slice(sequence(0, {len(slabs)}), 1, {len(slabs)})) AS slab"
+        copies = tiles.selectExpr(every_slab, "tile", "packed")
 
         def assemble(cell: int, rows: pa.Table, own_tile: pa.Table) -> Output:
             slab, number = divmod(cell, n_tiles)
@@ -153,9 +157,16 @@ class ArrayMatrix:
         )
         return cls(checkpointed(cells), panel, slabs, layout.n_samples, n_tiles)
 
-    def apply(self, work: Callable[[SimpleNamespace, Any], Output], schema: str, models: DataFrame | None = None) -> DataFrame:
+    def apply(
+        self, work: Callable[[SimpleNamespace, Any], Output], schema: str, models: DataFrame | None = None
+    ) -> DataFrame:
         """Apply ``work`` to every cell and its slab's model."""
-        return self._by_band(lambda _, cells, model: (row for cell in cells for row in work(cell, model)), schema, models)
+
+        def in_turn(_: int, cells: Iterator[SimpleNamespace], model: Any) -> Output:
+            for cell in cells:
+                yield from work(cell, model)
+
+        return self._by_band(in_turn, schema, models)
 
     def summarise(
         self,
@@ -165,7 +176,7 @@ class ArrayMatrix:
     ) -> DataFrame:
         """New models: per slab, ``finish`` of the sum of ``measure`` over its cells. Both also get its old model."""
 
-        def measure_band(unit: int, cells, model: Any) -> Output:
+        def measure_band(unit: int, cells: Iterator[SimpleNamespace], model: Any) -> Output:
             yield {"unit": unit, "packed": pack(reduce(add_up, (measure(cell, model) for cell in cells)))}
 
         def finish_slab(slab: int, sums: pa.Table, model: pa.Table | None = None) -> Output:
@@ -245,7 +256,7 @@ def _reduce_units(partial: DataFrame, groups: int, units: int) -> DataFrame:
 def _gather_codes(rows: pa.Table, tile: SimpleNamespace, n_markers: int) -> np.ndarray:
     """Lay the pieces out in a grid of bytes that starts all missing, and pick each sample's code from it."""
     lengths = vector(pc.binary_length(rows["packed"]))
-    strips = np.concatenate([np.column_stack([tile.array_batch, tile.strip]), np.column_stack([vector(rows[name]) for name in _STRIP])])
+    strips = np.column_stack([np.append(getattr(tile, name), vector(rows[name])) for name in _STRIP])
     distinct, strip = np.unique(strips, axis=0, return_inverse=True)
     of_sample, of_row = np.split(strip, [len(tile.strip)])
     width = lengths.max(initial=0) + 1

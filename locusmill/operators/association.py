@@ -160,7 +160,8 @@ def with_score_test(scored: DataFrame) -> DataFrame:
 
 def case_control_counts(genotypes: Genotypes, cohort: Cohort, traits: Sequence[str]) -> DataFrame:
     """Every variant's allele frequency and called samples among the cases and controls of each binary trait."""
-    statuses = cohort.table.select("sample_idx", *(cohort.trait_value(name).alias(f"y{at}") for at, name in enumerate(traits)))
+    values = (cohort.trait_value(name).alias(f"y{at}") for at, name in enumerate(traits))
+    statuses = cohort.table.select("sample_idx", *values)
     numbers = range(len(traits))
     sizes = statuses.selectExpr(*(f"struct(count(y{at}), count_if(y{at} = 1))" for at in numbers)).first()
     tallies = {

@@ -129,7 +129,8 @@ class Cohort:
 
     def design_matrix(self) -> DataFrame:
         """The design in long form: ``sample_idx``, ``term``, ``x``."""
-        return self.table.select("sample_idx", F.explode(F.map_from_arrays(F.lit(self.terms), self.design_row())).alias("term", "x"))
+        by_term = F.map_from_arrays(F.lit(self.terms), self.design_row())
+        return self.table.select("sample_idx", F.explode(by_term).alias("term", "x"))
 
     def trait_value(self, name: str) -> Column:
         """A trait as the models see it: null unless finite or, if the trait is binary, unless 0 or 1."""
@@ -164,7 +165,7 @@ class Cohort:
         values = F.expr(f"array({', '.join(_finite(_trait(name)) for name in traits)})")
         present = self.table.select(F.explode(F.map_from_arrays(F.lit(traits), values)).alias("phenotype", "value"))
         # A row without a value for each trait, so that an empty cohort is reported too.
-        every_trait = self.table.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(traits)).alias("phenotype"))
+        every_trait = literal_table(self.table.sparkSession, zip(traits), "phenotype string")
         return (
             present.unionByName(every_trait, allowMissingColumns=True)
             .groupBy("phenotype")

@@ -46,7 +46,8 @@ class CohortTiles(Tiles):
         spread = min(parts_of(cohort.size, TILE_SAMPLES.of(table)), cores(table), PARALLEL_TILES)
         count = max(spread, parts_of(n_bytes, TILE_BYTES.of(table)))
         tiled = replace(cohort, table=table.withColumn("tile", hashed_tile(count)))
-        return cls.pack(tiled, traits, count, loco=None if loco is None else loco.withColumn("tile", hashed_tile(count)))
+        offsets = None if loco is None else loco.withColumn("tile", hashed_tile(count))
+        return cls.pack(tiled, traits, count, loco=offsets)
 
     @classmethod
     def pack(

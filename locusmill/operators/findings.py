@@ -39,7 +39,8 @@ def strongest_associations(results: DataFrame, places: int = 100, level: float =
         best.withColumns({"place": place, "significant": significant})
         .where(F.col("place") <= places)
         .join(best.where(significant).groupBy("id").count(), "id", "left")
-        .selectExpr(*TRAIT, "place", "id", "log10p", "significant", "int(zeroifnull(count) - int(significant)) AS n_other_traits")
+        .withColumn("n_other_traits", F.expr("int(zeroifnull(count) - int(significant))"))
+        .select(*TRAIT, "place", "id", "log10p", "significant", "n_other_traits")
     )
 
 
@@ -49,7 +50,11 @@ def target_genes(hits: DataFrame, intervals: DataFrame) -> DataFrame:
     return (
         join_coverage(points, inclusive_bounds(intervals), ["gene", "category"])
         .groupBy(*TRAIT, "gene", "category")
-        .agg(F.count("*").alias("n_hits"), F.expr("min(struct(-log10p, id)).id AS best_id"), F.max("log10p").alias("best_log10p"))
+        .agg(
+            F.count("*").alias("n_hits"),
+            F.expr("min(struct(-log10p, id)).id AS best_id"),
+            F.max("log10p").alias("best_log10p"),
+        )
     )
 
 
@@ -57,7 +62,7 @@ def inflation_factors(results: DataFrame, rare_below: float = 0.01) -> DataFrame
     """Each trait's exact median statistic over that of the null, for rare, common and all variants."""
     frequency = F.col("a1freq")
     band = F.when((frequency < rare_below) | (frequency > 1 - rare_below), "rare").otherwise("common")
-    banded = results.dropna(subset=["chisq", "a1freq"]).select(*TRAIT, "chisq", F.explode(F.array(band, F.lit("all"))).alias("band"))
+    banded = results.dropna(subset=["chisq", "a1freq"]).withColumn("band", F.explode(F.array(band, F.lit("all"))))
     return order_statistics(banded, [*TRAIT, "band"], "chisq").selectExpr(
         *TRAIT, "band", "n AS n_tests", "median AS median_chisq", f"median / {NULL_MEDIAN_CHISQ}D AS inflation"
     )
@@ -87,7 +92,8 @@ def rank_genes(gene_results: DataFrame, alpha: float = 0.05) -> DataFrame:
     placed = running_total(genes, ["phenotype"], [F.desc("log10p"), "gene", "chrom"], rows).selectExpr(
         *genes.columns, "overall AS n_genes", "running AS place"
     )
-    adjusted = running_maximum(placed, ["phenotype"], [F.desc("place")], rows, F.expr("log10p - log10(n_genes / place)"))
+    corrected = F.expr("log10p - log10(n_genes / place)")
+    adjusted = running_maximum(placed, ["phenotype"], [F.desc("place")], rows, corrected)
     return adjusted.selectExpr(
         *placed.columns, "greatest(running, 0D) AS log10q", f"log10p > log10(n_genes / {float(alpha)!r}D) AS bonferroni"
     )

@@ -171,7 +171,9 @@ def _design_moments(null: NullModels, n_bytes: int) -> dict[Model, tuple]:
 
 def _has_flat_baseline(moments: dict[Model, tuple], n_traits: int) -> Column:
     """Whether the remainder of the baseline's Taylor series, bounded through the longest sample, is negligible."""
-    longest = [max((sums[0] for model, sums in moments.items() if model[0] == own), default=0) for own in range(n_traits)]
+    longest = np.zeros(n_traits)
+    for (trait, _), (lengths, *_) in moments.items():
+        longest[trait] = max(longest[trait], lengths)
     by_trait = ", ".join(f"{float(total) ** (1 / _NORM_POWER)!r}D" for total in longest)
     explained = "aggregate(loadings, 0D, (total, loading) -> total + loading * loading)"
     squared_shift = F.expr(f"pow(greatest(-low, high), 2) * array({by_trait})[trait] * {explained}")
@@ -184,7 +186,8 @@ def _baselines(pending: DataFrame, moments: dict[Model, tuple]) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Output:
         for model, rows in (group for batch in batches for group in _by_model(batch)):
             _, gradient, second, third = moments[model]
-            loadings, low, high = matrix(rows["loadings"])[:, : len(gradient)], vector(rows["low"]), vector(rows["high"])
+            loadings = matrix(rows["loadings"])[:, : len(gradient)]
+            low, high = vector(rows["low"]), vector(rows["high"])
             level = (loadings @ second * loadings).sum(axis=1)
             slope = -np.einsum("ijk,ci,cj,ck->c", third, loadings, loadings, loadings)
             series = np.column_stack([level + slope * (low + high) / 2, slope * (high - low) / 2])
@@ -205,9 +208,10 @@ def _carriers(pending: DataFrame, n_pending: int, calls: DataFrame, n_calls: int
                 dosage = vector(rows["dosage"]) * tile.has[at, trait]
                 baseline = -(matrix(rows["loadings"])[:, : len(basis)] * basis.T).sum(axis=1)
                 starts = np.unique(vector(rows["column_id"]), return_index=True)[1]
+                interval = vector(rows["low"]), vector(rows["high"])
                 yield {name: vector(rows[name])[starts] for name in _INTERVAL} | {
                     "score": np.add.reduceat(dosage * residual, starts),
-                    "series": carrier_series(dosage, baseline, offset, vector(rows["low"]), vector(rows["high"]), starts),
+                    "series": carrier_series(dosage, baseline, offset, *interval, starts),
                 }
 
     filled = {"dosage": F.coalesce("dosage", "fill"), "tile": hashed_tile(tiles.count)}

@@ -61,7 +61,8 @@ def transcript_genes(gene_models: DataFrame) -> DataFrame:
     """The distinct (``transcript_id``, ``gene``) of a GTF annotation, without transcript versions."""
     return (
         gene_models.where("feature = 'transcript'")
-        .select(strip_version(_attribute("transcript_id")).alias("transcript_id"), _attribute("gene_name").alias("gene"))
+        .select(strip_version(_attribute("transcript_id")), _attribute("gene_name"))
+        .toDF("transcript_id", "gene")
         .dropna()
         .distinct()
     )
@@ -71,7 +72,8 @@ def start_sites(gene_models: DataFrame) -> DataFrame:
     """Where each named transcript of a GTF annotation starts: ``chrom``, ``tss_pos``, ``gene``."""
     return (
         gene_models.where("feature = 'transcript'")
-        .select("chrom", F.expr("if(strand = '-', end_pos, start_pos) AS tss_pos"), _attribute("gene_name").alias("gene"))
+        .select("chrom", F.expr("if(strand = '-', end_pos, start_pos)"), _attribute("gene_name"))
+        .toDF("chrom", "tss_pos", "gene")
         .where("gene IS NOT NULL")
     )
 

@@ -77,5 +77,7 @@ def _peaks(sites: DataFrame, window: int) -> DataFrame:
 def _beside(sites: DataFrame, others: DataFrame, window: int) -> DataFrame:
     """Each site with the rank of every ``other`` within the window: three at most, as a bin holds only one."""
     own_bin = f"pos div {window + 1}"
-    reaching = others.selectExpr(*_TRACK, f"{_RANK} AS other", f"explode(sequence({own_bin} - 1, {own_bin} + 1)) AS bin")
-    return sites.withColumn("bin", F.expr(own_bin)).join(reaching, [*_TRACK, "bin"]).where(f"abs(pos - other.pos) <= {window}")
+    near_bins = f"sequence({own_bin} - 1, {own_bin} + 1)"
+    reaching = others.selectExpr(*_TRACK, f"{_RANK} AS other", f"explode({near_bins}) AS bin")
+    candidates = sites.withColumn("bin", F.expr(own_bin)).join(reaching, [*_TRACK, "bin"])
+    return candidates.where(f"abs(pos - other.pos) <= {window}")

@@ -112,7 +112,8 @@ class NullModels:
     def n_samples(self) -> Column:
         """The number of samples of a row's ``trait``."""
         sizes = {fit.trait: fit.n for fit in self.fits}
-        return F.expr(f"array({', '.join(f'{sizes.get(trait, 0)}L' for trait in range(len(self.tiles.traits)))})[trait]")
+        by_trait = [sizes.get(trait, 0) for trait in range(len(self.tiles.traits))]
+        return F.lit(by_trait)[F.col("trait")].cast("bigint")
 
     def coefficient_table(self) -> DataFrame:
         """Logistic models by trait, chromosome and term; null where there is no unique finite maximum."""
@@ -123,7 +124,9 @@ class NullModels:
                 for term, coefficient in zip(terms, fit.coefficients[stratum], strict=True):
                     estimates = (coefficient, fit.deviance[stratum]) if unique else (None, None)
                     rows.append((fit.phenotype, chrom, term, *estimates, fit.n, fit.n_cases))
-        schema = "phenotype string, chrom string, term string, coefficient double, deviance double, n long, n_cases long"
+        schema = (
+            "phenotype string, chrom string, term string, coefficient double, deviance double, n bigint, n_cases bigint"
+        )
         return literal_table(self.tiles.table.sparkSession, rows, schema)
 
 
@@ -292,5 +295,5 @@ def _as_logistic(linear: NullFit, basis: np.ndarray, maxima: dict[tuple, Maximum
         if best := maxima.get((fit.trait, stratum, True)):
             fit.firth_coefficients[stratum] = basis @ best.point
     if failed := int(np.isnan(fit.deviance).sum()):
-        LOG.warning("%d of the %d logistic null models of %s did not converge", failed, len(fit.deviance), fit.phenotype)
+        LOG.warning("%d of %d logistic null models of %s did not converge", failed, len(fit.deviance), fit.phenotype)
     return fit

@@ -125,5 +125,5 @@ def profile_scores(scores: DataFrame, gene_map: GeneMap) -> DataFrame:
             F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("chrom", "pos", "ref", "alt"), 13)).alias("n_variants"),
             F.percentile_approx("am_pathogenicity", [0.1, 0.5, 0.9], 1000).alias("quantiles"),
         )
-        .selectExpr("gene", "n_scores", "n_variants", "quantiles[0] AS q10", "quantiles[1] AS q50", "quantiles[2] AS q90")
+        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS q10", "quantiles[1] AS q50", "quantiles[2] AS q90")
     )

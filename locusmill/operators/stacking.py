@@ -159,7 +159,7 @@ def _stack_frames(predictions: DataFrame, n_blocks: int, tiles: CohortTiles, fit
             fit, rows = fits[number // n_tiles], rows.sort_by([("chrom", "ascending"), ("block_id", "ascending")])
             has, binary = tile.has[:, fit.trait], fit.deviance is not None
             sample_idx = tile.sample_idx[has]
-            if len(rows) != n_blocks or any(not np.array_equal(own.values, sample_idx) for own in rows["sample_idx"][:1]):
+            if len(rows) != n_blocks or not np.array_equal(rows["sample_idx"][0].values, sample_idx):
                 raise ValueError(f"the saved block predictions of {fit.phenotype} are of other samples or markers")
             frame = SimpleNamespace(
                 phenotype=fit.phenotype,
@@ -197,7 +197,9 @@ def _losses(frame: SimpleNamespace, stacks: dict[tuple[str, float], Stack]) -> d
     return {key: stack.loss(frame) for key, stack in stacks.items() if key[0] == frame.phenotype}
 
 
-def _fit_wave(frames: Tiles, wave: Sequence[tuple], standards: dict, penalties: dict, binary: set[str]) -> dict[tuple, Stack]:
+def _fit_wave(
+    frames: Tiles, wave: Sequence[tuple], standards: dict, penalties: dict, binary: set[str]
+) -> dict[tuple, Stack]:
     """Fit the (phenotype, h) of one wave in shared passes. Fits that don't converge are left out."""
     size = len(standards[wave[0][0]][1])
 
@@ -215,7 +217,8 @@ def _fit_wave(frames: Tiles, wave: Sequence[tuple], standards: dict, penalties:
         evaluated = {}
         for key, (value, gradient, information) in sums.items():
             n, penalty, point = standards[key[0]][0], penalties[key[1]], points[key]
-            ridged = value - penalty * point @ point / 2, gradient - penalty * point, information + penalty * np.eye(size)
+            ridge = penalty * np.eye(size)
+            ridged = value - penalty * point @ point / 2, gradient - penalty * point, information + ridge
             evaluated[key] = Evaluation(*(part / n for part in ridged))
         return evaluated
 

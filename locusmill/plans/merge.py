@@ -98,7 +98,9 @@ def _accept_and_tally(slices: DataFrame) -> tuple[DataFrame, Observation]:
     """The accepted lines, grouped by phenotype for writing, and line counts that the write fills in."""
     tally = Observation()
     parsed = parse_slices(slices.hint("rebalance", "phenotype")).observe(
-        tally, F.expr(f"count_if({IS_ACCEPTED}) AS accepted_lines"), F.expr(f"count_if({IS_REJECTED}) AS rejected_lines")
+        tally,
+        F.expr(f"count_if({IS_ACCEPTED}) AS accepted_lines"),
+        F.expr(f"count_if({IS_REJECTED}) AS rejected_lines"),
     )
     return parsed.where(IS_ACCEPTED), tally
 

@@ -154,7 +154,8 @@ def regulatory_interval_build(spark: SparkSession, data_dir: str, out_dir: str |
 def tss_cap_per_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every link that is itself near its gene; ``rescued`` marks those that the cap by gene removes."""
     tables = StudyTables(spark, data_dir)
-    measured = links.measure_distances(links.passing_links(tables["enhancer_links"]), start_sites(tables["gene_models"]))
+    passing = links.passing_links(tables["enhancer_links"])
+    measured = links.measure_distances(passing, start_sites(tables["gene_models"]))
     return measured.where("NOT link_too_far").drop("link_too_far").withColumnRenamed("gene_too_far", "rescued")
 
 
@@ -211,9 +212,8 @@ def mask_definitions(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def annotation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count annotations, variants and genes per category and overall, for both families of annotation."""
     tables = StudyTables(spark, data_dir)
-    return _of_both_families(
-        masks.summarise_annotations(score_annotations(tables)), masks.summarise_annotations(interval_annotations(tables))
-    )
+    families = score_annotations(tables), interval_annotations(tables)
+    return _of_both_families(*map(masks.summarise_annotations, families))
 
 
 def mask_bundle_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ def read_numbered_lines(spark: SparkSession, paths: Paths, keep: Column | None =
     splits = (
         placed.groupBy("uri", "split_start")
         .agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
-        .select("uri", "split_start", (through_split - F.col("last_place")).alias("shift"), unescape("uri").alias("file_path"))
+        .withColumns({"shift": through_split - F.col("last_place"), "file_path": unescape("uri")})
     )
     return placed.join(splits, ["uri", "split_start"]).selectExpr("file_path", "place + shift AS line_no", "line")
 
@@ -75,7 +75,7 @@ def write_lines_with_header(
 ) -> None:
     """Write a space-separated file with one header line, then the rows in ``order``, with NA for null."""
     line = F.concat_ws(" ", *(F.coalesce(as_column(field).cast("string"), F.lit("NA")) for field in fields))
-    first = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("part"), F.lit(" ".join(header)).alias("line"))
+    first = literal_table(rows.sparkSession, [(0, " ".join(header))], "part int, line string")
     lines = rows.select(F.lit(1).alias("part"), line.alias("line"), *order).unionByName(first, allowMissingColumns=True)
     write_lines(lines.orderBy("part", *order), path, ["line"])
 

@@ -1,4 +1,4 @@
-"""Every statistic of a study, by plain dense algebra on whole matrices. It shares no numerical code with the library."""
+"""Every statistic of a study, by plain algebra on whole matrices. It shares no numerical code with the library."""
 
 import math
 from functools import cache, cached_property
@@ -39,7 +39,8 @@ def chi2_log10p(chisq):
 def cauchy(log10ps, shares=None):
     p = np.longdouble(10) ** -np.array(log10ps, np.longdouble)
     pi = np.arccos(np.longdouble(-1))
-    return 0.0 if (p == 1).any() else float(-np.log10(np.arctan2(1, np.average(1 / np.tan(p * pi), weights=shares)) / pi))
+    combined = np.arctan2(1, np.average(1 / np.tan(p * pi), weights=shares)) / pi
+    return 0.0 if (p == 1).any() else float(-np.log10(combined))
 
 
 def mixture_log10p(weights, q):
@@ -53,7 +54,8 @@ def mixture_log10p(weights, q):
     start = points[[log_integrand(points).argmin()]]
     ray = start * np.exp(np.arange(-25, 40, 0.05) + 1.2j)
     height = log_integrand(start)[0]
-    return -(height + math.log((np.exp(log_integrand(start + ray) - height) * ray).imag.sum() * 0.05 / math.pi)) / math.log(10)
+    integral = (np.exp(log_integrand(start + ray) - height) * ray).imag.sum() * 0.05 / math.pi
+    return -(height + math.log(integral)) / math.log(10)
 
 
 def logistic(x, y, offset=0.0, ridge=0.0, firth=False):
@@ -238,7 +240,8 @@ class DenseStudy:
         trait, null = self.trait(name), self.null(name, chrom)
         dosage = dosage[self.cohort.index.isin(trait.raw.index)]
         called, row = ~np.isnan(dosage), {"phenotype": name, "ac": np.nansum(dosage), "refitted": False} | NO_TEST
-        for group, chosen in (("", called), ("_cases", called & (trait.y == 1)), ("_controls", called & (trait.y == 0))):
+        groups = {"": called, "_cases": called & (trait.y == 1), "_controls": called & (trait.y == 0)}
+        for group, chosen in groups.items():
             row |= {f"n{group}": chosen.sum(), f"a1freq{group}": dosage[chosen].mean() / 2 if chosen.any() else np.nan}
         filled = np.where(called, dosage, 2 * row["a1freq"])
         g = filled - trait.q @ (null.hat @ filled)
@@ -276,8 +279,8 @@ class DenseStudy:
         )
         rows = [
             self.test(name, v.chrom if polygenic else None, self.dosages([v.variant_idx])[0], refit)
-            | {"g": None, "variant_idx": v.variant_idx, "chrom": f"chr{v.chrom}", "pos": v.pos, "strict": v.passes_strict}
-            | {"id": f"chr{v.chrom}-{v.pos}-{v.ref}-{v.alt}", "allele0": v.ref, "allele1": v.alt}
+            | {"g": None, "variant_idx": v.variant_idx, "strict": v.passes_strict, "chrom": f"chr{v.chrom}"}
+            | {"pos": v.pos, "id": f"chr{v.chrom}-{v.pos}-{v.ref}-{v.alt}", "allele0": v.ref, "allele1": v.alt}
             for v in variants.itertuples()
             for name in traits
         ]
@@ -285,7 +288,8 @@ class DenseStudy:
 
     def members(self, traits, regulatory):
         listed = f"SELECT gene, chrom[4:] AS chrom, variant_id, category FROM ({annotation_sql.EDGE_HITS}) WHERE in_raw"
-        members = self.sql(gene_tests_sql.members_of(listed, annotation_sql.MASKS) if regulatory else gene_tests_sql.MASK_MEMBERS)
+        of_intervals = gene_tests_sql.members_of(listed, annotation_sql.MASKS)
+        members = self.sql(of_intervals if regulatory else gene_tests_sql.MASK_MEMBERS)
         return members if traits == BINARY else members[members.passes_quantitative]
 
     def burdens(self, traits, polygenic=False, regulatory=False, how="max"):
@@ -294,7 +298,8 @@ class DenseStudy:
             dosage = collapsed(self.dosages(own.variant_idx), how)
             labels = dict(zip(keys, key, strict=True)) | {"n_variants": len(own)}
             if np.nansum(dosage) >= 5:
-                rows += [self.test(name, key[1] if polygenic else None, dosage, name in BINARY) | labels for name in traits]
+                chrom = labels["chrom"] if polygenic else None
+                rows += [self.test(name, chrom, dosage, refit=name in BINARY) | labels for name in traits]
         return pd.DataFrame(rows).query("mac >= 5" if how == "max" else "ac >= 5")
 
     def kernel_sets(self, traits, polygenic=False, regulatory=False):
@@ -307,7 +312,8 @@ class DenseStudy:
             tests = [self.test(mask.phenotype, mask.chrom if polygenic else None, dosage) for dosage in dosages]
             columns = pd.DataFrame(tests).dropna(subset="log10p")
             if len(columns):
-                labels = {name: getattr(mask, name) for name in ("phenotype", "gene", "chrom", "mask_name", "n_variants")}
+                keys = ("phenotype", "gene", "chrom", "mask_name", "n_variants")
+                labels = {name: getattr(mask, name) for name in keys}
                 rows.append(labels | self.kernel_statistics(columns))
         return pd.DataFrame(rows)
 
@@ -375,5 +381,6 @@ class DenseStudy:
         for statistic in (gene.stat_up, gene.stat_down):
             scale = max(1, statistic / gene.n_masks)
             log_weights = (gene.n_masks * math.log(scale) - (scale - 1) * (noise**2).sum(axis=1)) / 2
-            log10ps.append(math.log10(draws) - np.logaddexp.reduce(log_weights[scale * null > statistic]) / math.log(10))
+            log_total = np.logaddexp.reduce(log_weights[scale * null > statistic])
+            log10ps.append(math.log10(draws) - log_total / math.log(10))
         return cauchy(log10ps)

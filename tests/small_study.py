@@ -90,7 +90,10 @@ def _sequence(rng, sample_idx):
     missing = rng.uniform(size=dosages.shape) < 0.002
     missing[13, ::10], missing[14], missing[:, 200] = True, True, True
 
-    variants = [[7 * at, chrom, pos, f"DRAGEN:chr{chrom}:{pos}:A:G", "A", "G", "PASS", None] for at, (chrom, pos) in enumerate(sites)]
+    variants = [
+        [7 * at, chrom, pos, f"DRAGEN:chr{chrom}:{pos}:A:G", "A", "G", "PASS", None]
+        for at, (chrom, pos) in enumerate(sites)
+    ]
     for at, field, value in [(15, 3, "."), (16, 3, variants[17][3]), (18, 5, "G,T"), (19, 5, "."), (20, 4, "AT")]:
         variants[at][field] = value
     variants[21][6], variants[22][6], variants[23][6], variants[24][5] = "pass", None, ".", "*"
@@ -139,18 +142,37 @@ def _genes(rng):
                 scores.append((chrom, pos, "A", "G", f"P{gene}", f"T{gene}.{version}", score))
             listed += [(f"DRAGEN:{chrom}:{pos}:A:G", gene)] * (2 if rng.uniform() < 0.2 else 0)
         attributes = f'old_gene_name "OLD"; gene_name "{gene}" ; transcript_id "T{gene}.7"; gene_name "LATER"'
-        models += [(chrom, "a", feature, first, last, "-", attributes) for feature in ("transcript", "transcript", "exon")]
-        for cell_type, start, end in [("A", 0, 2 * count), ("A", 6, 9), ("A", 6, 9), ("B 2", 3, 3 * count - 3), ("A", 9, 3)]:
-            links.append((cell_type, chrom, str(first + start), str(first + end), gene, "5e-1"))
-    scores += [("chr2", 990, "A", "G", key, transcript, 0.8) for key, transcript in [(None, "TX.1"), ("", None), ("PNONE", "TGA"), ("PWIDE", "")]]
-    listed += [("chr1-5-A-G", "GA"), ("DRAGEN:2:12:A:G", "GA"), ("D:chr3:x:A:G", "GA"), (None, "GA"), ("D:chr3:1:A:G", None)]
-    listed += [("D:chr3:1:A:G", ""), ("D:chr02:1:A:G", "GA"), ("D:chr3:100000:A:G", 'say "GA"'), ("D:chr3:99:A:G", "GA")]
-    models += [("chr2", "a", "transcript", 5, 9, "+", text) for text in ('transcript_id "TGA"; gene_name "ga";', 'transcript_id "T9"; gene_name "";')]
-    models += [("chr1", "a", "transcript", site, 5, "+", f'gene_name "{gene}";') for gene, site in [("EDGE", 501_010), ("FAR", 1_000), ("FAR", 501_011)]]
-    links += [("A", "chr1", "1000", "1020", "EDGE", ".9"), ("A", "chr1", "1000", "1021", "FAR", "1."), ("C", "chr1", "1100", "1120", "FAR", "1")]
-    links += [("A", "chr10", "0", "999999999", "VAST", "0.6"), ("A", "chr2", "993", "993", "EMPTY", "0.6"), ("D", "chr2", "1", "999", "LOW", "0.4999")]
-    links += [("A", "chr2", "1", "999", gene, "0.9") for gene in (None, "", ".")]
-    links += [("A", *fields) for fields in [("", "1", "2", "GA", "1"), ("chr2", "n/a", "2", "GA", "1"), ("chr2", "1", "2 ", "GA", "1"), ("chr2", "1", "2", "GA", "nan"), (None,) * 5]]
+        models += [(chrom, "a", kind, first, last, "-", attributes) for kind in ("transcript", "transcript", "exon")]
+        spans = [("A", 0, 2 * count), ("A", 6, 9), ("A", 6, 9), ("B 2", 3, 3 * count - 3), ("A", 9, 3)]
+        links += [(label, chrom, str(first + start), str(first + end), gene, "5e-1") for label, start, end in spans]
+
+    odd_keys = [(None, "TX.1"), ("", None), ("PNONE", "TGA"), ("PWIDE", "")]
+    scores += [("chr2", 990, "A", "G", key, transcript, 0.8) for key, transcript in odd_keys]
+
+    listed += [("chr1-5-A-G", "GA"), ("DRAGEN:2:12:A:G", "GA"), ("D:chr3:x:A:G", "GA"), (None, "GA")]
+    listed += [("D:chr3:1:A:G", None), ("D:chr3:1:A:G", ""), ("D:chr02:1:A:G", "GA")]
+    listed += [("D:chr3:100000:A:G", 'say "GA"'), ("D:chr3:99:A:G", "GA")]
+
+    odd_attributes = ['transcript_id "TGA"; gene_name "ga";', 'transcript_id "T9"; gene_name "";']
+    models += [("chr2", "a", "transcript", 5, 9, "+", text) for text in odd_attributes]
+    sites_at_the_cap = [("EDGE", 501_010), ("FAR", 1_000), ("FAR", 501_011)]
+    models += [("chr1", "a", "transcript", site, 5, "+", f'gene_name "{gene}";') for gene, site in sites_at_the_cap]
+
+    links += [
+        ("A", "chr1", "1000", "1020", "EDGE", ".9"),
+        ("A", "chr1", "1000", "1021", "FAR", "1."),
+        ("C", "chr1", "1100", "1120", "FAR", "1"),
+        ("A", "chr10", "0", "999999999", "VAST", "0.6"),
+        ("A", "chr10", "2000", "900000", "VAST", "0.6"),
+        ("A", "chr2", "993", "993", "EMPTY", "0.6"),
+        ("D", "chr2", "1", "999", "LOW", "0.4999"),
+        *(("A", "chr2", "1", "999", gene, "0.9") for gene in (None, "", ".")),
+        ("A", "", "1", "2", "GA", "1"),
+        ("A", "chr2", "n/a", "2", "GA", "1"),
+        ("A", "chr2", "1", "2 ", "GA", "1"),
+        ("A", "chr2", "1", "2", "GA", "nan"),
+        ("A", None, None, None, None, None),
+    ]
     proteins = [(f"P{gene}", f"{gene} ALIAS") for gene in GENES] + [("PNONE", None), ("PEMPTY", ""), ("PBLANK", " GA")]
     return {
         "missense_scores": table(scores, "chrom pos ref alt uniprot_id transcript_id am_pathogenicity", "slssssf"),
@@ -169,7 +191,8 @@ def result_text(rng, kind, n_lines):
         step = int(rng.integers(40))
         log10p = rng.choice([f"{8 + step // 3}", f"{rng.exponential():.2f}", "7.30103", "NA"])
         fields = [rng.choice(["10", "23"]), 2_003 + 250_000 * step, f"G{step % 9}", "A", rng.choice(["T", "NA"])]
-        fields += [rng.choice(["0.01", "0.995", "1e-3"]), 99, rng.choice(["ADD", "GENE_P"]), "-2e-5", "0.", step % 7, log10p]
+        fields += [rng.choice(["0.01", "0.995", "1e-3"]), 99, rng.choice(["ADD", "GENE_P"])]
+        fields += ["-2e-5", "0.", step % 7, log10p]
         lines.append([*fields, "NA", "0.1", "0.2" if kind == "bt" else "nan", 9, 90])
     return "".join(" ".join(str(line[at]) for at in order) + "\n" for line in lines)
 
@@ -178,22 +201,28 @@ def _run_files(rng):
     def manifest(*leads):
         return "".join("\t".join([*lead.split(), "a.pvar", "a.psam", "a.pgen", "1", "2", "3"]) + "\n" for lead in leads)
 
-    regions = ["chr1 1 1102 r", "chr1 1102 1150 r", "chr1 1160 999999999999999999 r", "chr2 1 x r", "chr2 1 9000", "2 1 9000 r"]
+    regions = manifest("chr1 1 1102 r", "chr1 1102 1150 r", "chr1 1160 999999999999999999 r")
+    regions += manifest("chr2 1 x r", "chr2 1 9000", "2 1 9000 r") + "\n"
+    regions += manifest("chr10 5000 6000 r", "chrX 1 3000 r", "chrY 1 999 r", "chr5 9 1 r")
     files = [
-        ("manifests/chunks.tsv", day(1), manifest(*regions) + "\n" + manifest("chr10 5000 6000 r", "chrX 1 3000 r", "chrY 1 999 r", "chr5 9 1 r")[:-1]),
+        ("manifests/chunks.tsv", day(1), regions.removesuffix("\n")),
         ("manifests/chunks.tsv", day(0), manifest("chr1 1 5 r")),
         ("manifests/chroms.tsv", day(0), manifest("chr1", "chr2", "chr2", "chr10", "chr22", "chrX", "Y")),
     ]
     for kind, stems in {"pvar": "c1 c2 c3", "psam": "c1 c1 c2", "pgen": "c1 c3"}.items():
-        listing = "".join(f"closed\td\t1\t/v2.1/{stem}.v{at}.{kind}\tid{at}\t\n" for at, stem in enumerate(stems.split()))
+        numbered = enumerate(stems.split())
+        listing = "".join(f"closed\td\t1\t/v2.1/{stem}.v{at}.{kind}\tid{at}\t\n" for at, stem in numbered)
         files.append((f"listings/{kind}.tsv", day(0), f"{listing}open\td\t1\t/c2.{kind}\t\nshort\n"))
 
-    damaged = ["1 5 v A G 0.1 9 ADD -nan 1 1 1 NA", "1 5.0 v A G 0.1 9 ADD 1 1 1 1 NA", "1 5 v A G  9 ADD 1 1 1 1 NA", QT_HEADER]
+    damaged = ["1 5 v A G 0.1 9 ADD -nan 1 1 1 NA", "1 5.0 v A G 0.1 9 ADD 1 1 1 1 NA"]
+    damaged += ["1 5 v A G  9 ADD 1 1 1 1 NA", QT_HEADER]
     damaged += ["", "# note", "NA NA NA NA NA NA NA NA NA NA NA NA NA", "1 6 v  G 0.1 9 ADD 1 1 1 400 NA", "1 6 v A"]
-    for folder, unit, trait in [("qt", "chunk", "ldl_adj"), ("qt", "chunk", "fev1.pct"), ("bt", "chunk", "2_asthma"), ("gene/a", "chrom", "bmi")]:
-        kind, path = folder.partition("/")[0], f"results/{folder}/{unit}_{{}}_{trait}.assoc.gz".format
+    series = [("qt/chunk", "ldl_adj"), ("qt/chunk", "fev1.pct"), ("bt/chunk", "2_asthma"), ("gene/a/chrom", "bmi")]
+    for stem, trait in series:
+        kind, path = stem.partition("/")[0], f"results/{stem}_{{}}_{trait}.assoc.gz".format
         files += [(path(1), day(when), result_text(rng, kind, 130)) for when in (2, 8, 9.25)]
-        files += [files[-1], (path(2), day(3), result_text(rng, kind, 20)), (path(2), day(10), rng.choice(["", f"{QT_HEADER}\n"]))]
+        files += [files[-1], (path(2), day(3), result_text(rng, kind, 20))]
+        files += [(path(2), day(10), rng.choice(["", f"{QT_HEADER}\n"]))]
         files += [(path(len(trait)), day(4), "\n".join(["#x", "", QT_HEADER, *damaged])), (path("x"), day(4), "other")]
     files.append(("results/qt/chunk_03_ldl_adj.assoc.gz", day(5), "GENPOS LOG10P\n" + "4 0.5\n" * 10_050))
     return {"run_files": table(files, "file_path landed_at content", "sts")}

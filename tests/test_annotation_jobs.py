@@ -47,7 +47,8 @@ def scores(tmp_path):
 def test_score_masks_from_a_protein_map(run, scores, tmp_path):
     proteins = tsv(tmp_path / "proteins.tsv", "Gene~Names Entry", "GB~ALIAS P1", "GA P2", " P9")
     listed = tsv(tmp_path / "listed.tsv", "V:chr2:20:A:G GB", "V:chr2:20:A:G GB", "chr2-9-A-G GB")
-    report = run("score-masks", "--scores", scores, "--protein-map", proteins, "--loss-of-function", listed, "--id-prefix", "V")
+    inputs = ["--scores", scores, "--protein-map", proteins, "--loss-of-function", listed]
+    report = run("score-masks", *inputs, "--id-prefix", "V")
 
     files = BundleFiles.inside(f"{tmp_path}/out/bundle")
     assert tabs_as_spaces(files.annotations) == [
@@ -69,7 +70,10 @@ def test_score_masks_from_a_protein_map(run, scores, tmp_path):
 
 @pytest.mark.parametrize(
     ("option", "line"),
-    [("--transcript-map", "TP2.7 GA"), ("--gtf", 'chr10 a transcript 1 9 . + . transcript_id~"TP2.7";~gene_name~"GA";')],
+    [
+        ("--transcript-map", "TP2.7 GA"),
+        ("--gtf", 'chr10 a transcript 1 9 . + . transcript_id~"TP2.7";~gene_name~"GA";'),
+    ],
 )
 def test_score_masks_from_transcripts_at_chosen_thresholds(run, scores, tmp_path, option, line):
     report = run("score-masks", "--scores", scores, option, tsv(tmp_path / "map", line), "--thresholds", 0.7, 0.6, 0.7)
@@ -99,8 +103,10 @@ def test_unusable_link_options_are_refused(spark):
 @pytest.mark.parametrize(("scope", "saved"), [("gene", []), ("link", ["chr2 950 1050 FAR cCRE_B"])])
 def test_intervals_from_a_file_per_cell_type(run, tmp_path, scope, saved):
     header = "#chr start end name TargetGene Score"
-    first = tsv(tmp_path / "a.tsv.gz", header, *["chr2 1050 1150 e NEAR 0.7"] * 2, "chr2 1050 1151 e FAR 0.8", "chr2 1 2")
-    second = tsv(tmp_path / "b.tsv", "Score TargetGene #chr start end", "0.9 FAR chr2 950 1050", "1 NEW chr10 5 6", "1 . chr2 1 2")
+    repeated = ["chr2 1050 1150 e NEAR 0.7"] * 2
+    first = tsv(tmp_path / "a.tsv.gz", header, *repeated, "chr2 1050 1151 e FAR 0.8", "chr2 1 2")
+    reordered = "Score TargetGene #chr start end"
+    second = tsv(tmp_path / "b.tsv", reordered, "0.9 FAR chr2 950 1050", "1 NEW chr10 5 6", "1 . chr2 1 2")
     sites = tsv(tmp_path / "sites.tsv", "chr2 1000 NEAR", "chr2 1000 FAR")
     options = ["--start-sites", sites, "--max-distance", 100, "--min-score", 0.7, "--cap-scope", scope]
     report = run("intervals", "--links", "A", first, "--links", "B", second, *options)
@@ -111,11 +117,13 @@ def test_intervals_from_a_file_per_cell_type(run, tmp_path, scope, saved):
 
 
 def test_widths_of_no_intervals(spark):
-    assert rows_of(summarise_widths(literal_table(spark, [], "start_pos long, end_pos long"))) == [(0, None, None, None)]
+    nothing = literal_table(spark, [], "start_pos long, end_pos long")
+    assert rows_of(summarise_widths(nothing)) == [(0, None, None, None)]
 
 
 def test_interval_masks_from_variant_files(run, tmp_path):
-    variants = tsv(tmp_path / "all.pvar", "#CHROM POS", "2 99 . A G", "2 100 . A G,T", "2 200 . A G", "10 5 . C T", "Y 5 . A G")
+    records = ["2 99 . A G", "2 100 . A G,T", "2 200 . A G", "10 5 . C T", "Y 5 . A G"]
+    variants = tsv(tmp_path / "all.pvar", "#CHROM POS", *records)
     manifest = tsv(tmp_path / "chroms.tsv", *(f"{chrom} {variants} s g 1 2 3" for chrom in ("chr2", "chr10")))
     intervals = tsv(tmp_path / "in.bed", "chr2 100 200 GA B", "chr2 0 101 GA A", "chr10 1 9 GB A", "chrY 1 9 GY C")
     run("interval-masks", "--manifest", manifest, "--intervals", intervals, "--id-prefix", "V")
@@ -154,6 +162,8 @@ def test_bundle_check_reports_what_the_files_disagree_on(spark, tmp_path):
 
 def test_catalog_of_complete_filesets(run, tmp_path):
     stems = {"pvar": ["c1", "c2"], "psam": ["c2", "c1"], "pgen": ["c1"]}
-    listings = [tsv(tmp_path / kind, *(f"closed d 1 /v1.0/{stem}.{kind} {kind[1]} " for stem in stems[kind])) for kind in stems]
+    listings = [
+        tsv(tmp_path / kind, *(f"closed d 1 /v1.0/{stem}.{kind} {kind[1]} " for stem in stems[kind])) for kind in stems
+    ]
     assert run("catalog", "--listings", *listings) == {"filesets": 1}
     assert tabs_as_spaces(tmp_path / "out/filesets.tsv") == ["c1 /v1.0/c1.pvar /v1.0/c1.psam /v1.0/c1.pgen v s g"]

@@ -35,8 +35,9 @@ def test_sample_sheets_are_repaired_in_order(spark, tmp_path, layout, lines):
 
 def test_cohort_from_text_files(spark, tmp_path):
     sheet = read_sample_sheet(spark, text_file(tmp_path / "s", *"abcde"))
-    phenotypes = read_person_table(spark, text_file(tmp_path / "p", "#FID IID fev1.pct", "a a 1", "b  b\t5", "c c 5", "d d 9", "e e 2"))
-    covariates = read_person_table(spark, text_file(tmp_path / "c", "FID IID Age site", "a a 4 2", "b b 5 10", "c c 6 2", "d d 7 2", "e e NA 3"))
+    traits = text_file(tmp_path / "p", "#FID IID fev1.pct", "a a 1", "b  b\t5", "c c 5", "d d 9", "e e 2")
+    terms = text_file(tmp_path / "c", "FID IID Age site", "a a 4 2", "b b 5 10", "c c 6 2", "d d 7 2", "e e NA 3")
+    phenotypes, covariates = read_person_table(spark, traits), read_person_table(spark, terms)
     design = StudyDesign(quantitative=("fev1.pct",), covariates=("Age", "site"), categorical=("site",))
 
     cohort = Cohort.assemble(sheet, phenotypes, covariates, design)

@@ -38,7 +38,8 @@ def test_cauchy_combination(spark):
 
 def test_numbers_are_read_strictly(spark):
     values = ["0.", "-2e-5", "+.5", "nan", "inf", "1 ", "1\n", "1d", ".", "", None]
-    assert evaluate(spark, text.parse_strictly("x", text.NUMBER_PATTERN, "double"), values) == [0, -2e-5, 0.5] + [None] * 8
+    numbers = evaluate(spark, text.parse_strictly("x", text.NUMBER_PATTERN, "double"), values)
+    assert numbers == [0, -2e-5, 0.5] + [None] * 8
 
 
 def test_any_field_survives_a_blank_separated_line(spark):

@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from locusmill.operators.findings import rank_genes
 from locusmill.operators.intervals import join_coverage, join_intervals
@@ -16,7 +15,8 @@ from tests.support import assert_same_rows, plan_of, rows_of
 
 def test_running_totals_cross_ranges(splitting_spark):
     rng = np.random.default_rng(0)
-    rows = pd.DataFrame({"key": rng.choice(3, 3000, p=[0.9, 0.099, 0.001]), "at": range(3000), "w": rng.integers(9, size=3000)})
+    keys = rng.choice(3, 3000, p=[0.9, 0.099, 0.001])
+    rows = pd.DataFrame({"key": keys, "at": range(3000), "w": rng.integers(9, size=3000)})
     totals = running_total(splitting_spark.createDataFrame(rows), ["key"], ["at"], len(rows), weight="w")
     by_key = rows.groupby("key").w
     assert_same_rows(totals, rows.assign(running=by_key.cumsum(), overall=by_key.transform("sum")))
@@ -30,7 +30,8 @@ def test_median_is_exact(splitting_spark, values):
 
 def test_gene_ranks_do_not_depend_on_splitting(spark, splitting_spark):
     strengths = np.random.default_rng(1).exponential(2, 1500) // 0.25
-    genes = pd.DataFrame({"phenotype": "t", "chrom": "chr1", "test": "GENE_P", "log10p": strengths, "id": map(str, range(1500))})
+    genes = pd.DataFrame({"phenotype": "t", "chrom": "chr1", "test": "GENE_P", "log10p": strengths})
+    genes["id"] = genes.index.astype(str)
     assert_same_rows(*(rank_genes(session.createDataFrame(genes)) for session in (splitting_spark, spark)))
 
 
@@ -46,7 +47,8 @@ def test_interval_joins_match_the_plain_join_at_every_width(spark):
     rng = np.random.default_rng(3)
     first = rng.integers(-3000, 70_000, 150)
     last = first + rng.choice([-5, -1, 0, 1, 1023, 1024, 65_535, 65_536, 10**7, 10**18], 150)
-    intervals = pd.DataFrame({"chrom": rng.choice(["1", "2"], 150), "first": first, "last": last, "label": rng.integers(40, size=150)})
+    intervals = pd.DataFrame({"chrom": rng.choice(["1", "2"], 150), "first": first, "last": last})
+    intervals["label"] = rng.integers(40, size=150)
     intervals = pd.concat([intervals, intervals[:50]])
     points = pd.DataFrame({"chrom": "1", "pos": np.unique([first - 1, first, last, last + 1, first // 1024 * 1024])})
     expected = points.merge(intervals).query("first <= pos <= last")[["chrom", "pos", "label"]]
@@ -59,10 +61,13 @@ def test_interval_joins_match_the_plain_join_at_every_width(spark):
 def test_scans_read_only_what_they_need(spark, small_study):
     plan = plan_of(annotation.score_annotations(StudyTables(spark, small_study)))
     assert "GreaterThanOrEqual(am_pathogenicity,0.34)" in plan and "transcript_id" not in plan
-    assert "ReadSchema: struct<file_path:string,landed_at:timestamp>" in plan_of(results.approx_qq_quantiles(spark, small_study))
+    plan = plan_of(results.approx_qq_quantiles(spark, small_study))
+    assert "ReadSchema: struct<file_path:string,landed_at:timestamp>" in plan
 
 
-@pytest.mark.parametrize("query", [annotation.regulatory_bed_boundaries, genotypes.chunk_assignment, results.missing_result_chunks])
+@pytest.mark.parametrize(
+    "query", [annotation.regulatory_bed_boundaries, genotypes.chunk_assignment, results.missing_result_chunks]
+)
 def test_range_lookups_are_equi_joins_without_python(spark, small_study, query):
     plan = plan_of(query(spark, small_study))
     assert not any(operator in plan for operator in ("NestedLoop", "Cartesian", "Python", "Arrow"))

@@ -17,7 +17,8 @@ def random_covariance(rng, size, shared):
 
 def test_chi2_tail_keeps_relative_accuracy_at_both_ends():
     small, large = np.logspace(-20, 0, 50), np.logspace(0, 3, 50)
-    assert normal.log_chi2_tail(small) == pytest.approx([math.log1p(-math.erf((v / 2) ** 0.5)) for v in small], 1e-12, 0)
+    near_one = [math.log1p(-math.erf((v / 2) ** 0.5)) for v in small]
+    assert normal.log_chi2_tail(small) == pytest.approx(near_one, rel=1e-12, abs=0)
     assert normal.log_chi2_tail(large) == pytest.approx([math.log(math.erfc((v / 2) ** 0.5)) for v in large], 1e-12)
     assert normal.log_chi2_tail(np.array([2e6])) == pytest.approx(-1e6 - math.log(1e3 * math.sqrt(math.pi)))
 
@@ -47,7 +48,8 @@ def test_kernel_tails_match_simulation(size, shared):
 
 
 def test_identical_columns_give_the_exact_single_variant_tail():
-    tails, optimal = kernel.kernel_tails(kernel.exact_spectrum(np.full((1, 3, 3), 2.0)), np.array([54.0]), np.array([162.0]))
+    spectrum = kernel.exact_spectrum(np.full((1, 3, 3), 2.0))
+    tails, optimal = kernel.kernel_tails(spectrum, np.array([54.0]), np.array([162.0]))
     assert np.append(tails, optimal) == pytest.approx(math.log(math.erfc(3 / math.sqrt(2))))
 
 
@@ -115,7 +117,8 @@ def test_firth_series_from_tiles_match_a_direct_search(frequency, effect):
         for some in np.array_split(np.arange(3000), 7)
     ]
     series = sum(np.pad(part, (0, max(map(len, parts)) - len(part))) for part in parts)
-    fitted = firth.maximise_penalised(series[:, None], np.array([g @ (y - logistic.expit(offset))]), *np.array([[-6.0], [9.0]]))
+    score, low, high = np.array([[g @ (y - logistic.expit(offset))], [-6.0], [9.0]])
+    fitted = firth.maximise_penalised(series[:, None], score, low, high)
     expected = [best, information(best) ** -0.5, 2 * (penalised(best) - penalised(0))]
     assert np.ravel(fitted) == pytest.approx(expected, abs=2e-6)
 

@@ -23,15 +23,17 @@ N_SAMPLES = 60_000
 
 
 def carrier_table(spark, carriers, key):
-    calls = pd.DataFrame([(column, sample) for column, own in enumerate(carriers) for sample in own], columns=[key, "sample_idx"])
-    return materialize(spark.createDataFrame(calls).selectExpr("*", "if(sample_idx % 41 = 0, NULL, 1 + int(sample_idx % 13 = 0)) AS dosage"))
+    pairs = [(column, sample) for column, own in enumerate(carriers) for sample in own]
+    calls = spark.createDataFrame(pd.DataFrame(pairs, columns=[key, "sample_idx"]))
+    return materialize(calls.selectExpr("*", "if(sample_idx % 41 = 0, NULL, 1 + int(sample_idx % 13 = 0)) AS dosage"))
 
 
 @pytest.fixture(scope="module")
 def people():
     rng = np.random.default_rng(0)
     age = rng.normal(size=N_SAMPLES)
-    return pd.DataFrame({"age": age, "level": rng.normal(age), "ill": 1 * (rng.uniform(size=N_SAMPLES) < expit(age / 2 - 3))})
+    level, ill = rng.normal(age), rng.uniform(size=N_SAMPLES) < expit(age / 2 - 3)
+    return pd.DataFrame({"age": age, "level": level, "ill": 1 * ill})
 
 
 @pytest.fixture(scope="module")
@@ -42,19 +44,25 @@ def cohort(spark, people):
 def test_every_way_of_refitting_agrees(spark, people, cohort, monkeypatch):
     rng = np.random.default_rng(1)
     odds = [1 + (ratio - 1) * people.ill for ratio in (0.01, 4, 1e6)]
-    carriers = [rng.choice(N_SAMPLES, count, False, own / own.sum()) for count in (6, 15, 40, 150, 2000) for own in odds]
+    counts = (6, 15, 40, 150, 2000)
+    carriers = [rng.choice(N_SAMPLES, count, False, own / own.sum()) for count in counts for own in odds]
     calls, null = carrier_table(spark, carriers, "column_id"), NullModels.fit(cohort, ["ill"], firth=True)
     tested = materialize(with_score_test(score_columns(SparseColumns(calls, 7000), null)))
 
     def refit():
-        return as_pandas(firth.with_firth_refit(tested, calls, null).where("refitted").select("column_id", "beta", "se", "chisq", "extra"))
+        refitted = firth.with_firth_refit(tested, calls, null).where("refitted")
+        return as_pandas(refitted.select("column_id", "beta", "se", "chisq", "extra"))
+
+    def count_baselines(flat, moments):
+        from_moments.append(flat.count())
+        return baselines(flat, moments)
 
     direct = refit()
     assert len(direct) >= 8 and direct.extra.isna().all()
 
     from_moments, baselines = [], firth._baselines
     monkeypatch.setattr(firth, "DENSE_REFIT", replace(DENSE_REFIT, default=0))
-    monkeypatch.setattr(firth, "_baselines", lambda flat, moments: from_moments.append(flat.count()) or baselines(flat, moments))
+    monkeypatch.setattr(firth, "_baselines", count_baselines)
     assert_same_rows(refit(), direct, rtol=1e-7)
     assert 0 < from_moments[0] < len(direct)
 
@@ -79,7 +87,8 @@ def test_sketched_kernel_tests_stay_near_the_exact_ones(spark, people, cohort):
             genes += [f"{linked}-{effect}"] * 900
     members = pd.DataFrame({"gene": genes, "chrom": "1", "mask_name": "M", "aaf_bin": "0.01", "mac": 11})
     members = spark.createDataFrame(members.assign(variant_idx=members.index))
-    columns = GeneColumns.collapse(carrier_table(spark, carriers, "variant_idx"), members, MaskRules(), for_kernels=True)
+    calls = carrier_table(spark, carriers, "variant_idx")
+    columns = GeneColumns.collapse(calls, members, MaskRules(), for_kernels=True)
     scores = GeneScores.compute(columns, NullModels.fit(cohort, ["level"]))
 
     def tails(exact_columns):

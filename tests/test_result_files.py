@@ -48,7 +48,7 @@ def test_rejected_lines_are_set_aside_with_place_and_reason(spark, small_study,
 
 def test_the_store_keeps_each_files_newest_delivery(spark, tmp_path):
     def load(*deliveries):
-        rows = [(f"results/qt/chunk_{chunk}_t.assoc.gz", day(when), f"GENPOS\n{lines}") for chunk, when, lines in deliveries]
+        rows = [(f"results/qt/chunk_{n}_t.assoc.gz", day(when), f"GENPOS\n{lines}") for n, when, lines in deliveries]
         return result_deliveries(literal_table(spark, rows, SCHEMAS["run_files"]))
 
     store = ResultStore(spark, str(tmp_path))
