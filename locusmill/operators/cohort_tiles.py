@@ -1,7 +1,7 @@
 """The cohort's design, responses and offsets, packed into tiles.
 
-A tile holds, for its samples in index order: ``sample_idx``; the design ``x``; the responses ``y`` and their
-mask ``has``, both samples by traits; and ``offsets``, samples by traits by strata. Without polygenic
+A tile holds, for its samples in index order: ``sample_idx``; the design ``x``; the responses ``y`` and the masks
+``has`` and ``has_offsets``, all samples by traits; and ``offsets``, samples by traits by strata. Without polygenic
 predictions there is one stratum of zeros. With them there is one per numbered chromosome, and a last one with
 the whole-genome prediction for all other chromosomes.
 """
@@ -69,11 +69,13 @@ class CohortTiles(Tiles):
             tile.x = matrix(samples["x"])
             tile.y = _by_sample_and_trait(rows, "y", tile.sample_idx, n_traits)
             tile.has = ~np.isnan(tile.y)
-            tile.offsets = np.zeros((*tile.y.shape, 1))
+            offsets = np.zeros((*tile.y.shape, 1))
             if strata > 1:
                 left_out = _by_sample_and_trait(rows, "loco", tile.sample_idx, n_traits, strata - 1)
                 # Each chromosome's part is in all predictions but one, so their sum gives the whole genome's.
-                tile.offsets = np.dstack([left_out, left_out.sum(axis=2) / (strata - 2)])
+                offsets = np.dstack([left_out, left_out.sum(axis=2) / (strata - 2)])
+            tile.has_offsets = np.isfinite(offsets).all(axis=2)
+            tile.offsets = np.where(tile.has_offsets[:, :, None], offsets, 0)
             yield {"tile": number, "packed": pack(tile)}
 
         samples = cohort.table.select("tile", "sample_idx", cohort.design_row().alias("x"), *extra)

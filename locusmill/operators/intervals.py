@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from locusmill.runtime.scratch import materialize
+
 # Bins are 2^shift bases wide, with shift = 10, 16, 22 and so on.
 _BIN_SHIFT = "int(10 + 6 * greatest(0, ceil((length(bin(last - first)) - 16) / 6)))"
 _BIN_KEYS = ["chrom", "_shift", "_bin"]
@@ -38,7 +40,7 @@ def join_coverage(points: DataFrame, intervals: DataFrame, labels: Sequence[str]
         .withColumn("first", F.greatest("first", F.max("last").over(earlier) + 1))
         .where("first <= last AND shiftright(first, _shift) = _bin")
     )
-    return _probe(points, pieces, shifts).distinct()
+    return _probe(points, materialize(pieces) if points.isStreaming else pieces, shifts).distinct()
 
 
 def _file_under_bins(intervals: DataFrame) -> tuple[DataFrame, list[int]]:

@@ -97,7 +97,8 @@ class NullModels:
     ) -> NullModels:
         """Fit linear models to quantitative traits and logistic ones to binary traits.
 
-        With ``firth``, each logistic model is fitted a second time under Firth's penalty.
+        With ``firth``, each logistic model is fitted a second time under Firth's penalty. Predictions that lack
+        a sample are refused, unless its trait has no finite fit and so cannot have any.
         """
         tiles = CohortTiles.hashed(cohort, traits, loco)
         fits = least_squares(tiles)
@@ -116,9 +117,9 @@ class NullModels:
         return F.lit(by_trait)[F.col("trait")].cast("bigint")
 
     def coefficient_table(self) -> DataFrame:
-        """Logistic models by trait, chromosome and term; null where there is no unique finite maximum."""
+        """The logistic models that have offsets, by chromosome and term; null without a unique finite maximum."""
         rows, terms = [], self.tiles.terms
-        for fit in self.fits:
+        for fit in (fit for fit in self.fits if not fit.n_without_offset):
             for stratum, chrom in enumerate(NUMBERED_CHROMOSOMES):
                 unique = fit.rank == len(terms) and np.isfinite(fit.deviance[stratum])
                 for term, coefficient in zip(terms, fit.coefficients[stratum], strict=True):
@@ -144,9 +145,8 @@ def least_squares(tiles: CohortTiles) -> list[NullFit]:
         summary = {}
         for trait, has in enumerate(tile.has.T):
             block = np.column_stack([tile.x, tile.y[:, trait], tile.offsets[:, trait]])[has]
-            complete = np.isfinite(block).all(axis=1)
-            counts = np.array([has.sum(), (tile.y[:, trait] == 1).sum(), (~complete).sum()])
-            summary[trait] = counts, np.linalg.qr(np.where(np.isfinite(block), block, 0), mode="r")
+            counts = np.array([has.sum(), (tile.y[:, trait] == 1).sum(), (~tile.has_offsets[has, trait]).sum()])
+            summary[trait] = counts, np.linalg.qr(block, mode="r")
         return summary
 
     def stack(left: dict, right: dict) -> dict:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from locusmill.functions.text import ColumnOrName, as_column
 from locusmill.runtime.files import published, published_as_one
-from locusmill.runtime.sizing import SINGLE_FILE_BYTES
+from locusmill.runtime.sizing import SINGLE_FILE_BYTES, literal_table
 
 type Paths = str | list[str]
 

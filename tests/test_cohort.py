@@ -9,8 +9,10 @@ import pytest
 from locusmill.operators.association import SparseColumns, score_columns, with_score_test
 from locusmill.operators.cohort import Cohort, StudyDesign
 from locusmill.operators.null_models import NullModels
+from locusmill.operators.stacking import LOCO_TABLE
 from locusmill.plans.study import check_traits
 from locusmill.queries.cohort import DESIGN, analysed_cohort, analysis_cohort
+from locusmill.runtime.sizing import literal_table
 from locusmill.sources.sample_files import read_person_table, read_sample_sheet, write_sample_sheet
 from locusmill.sources.tables import StudyTables
 from tests.dense_study import logistic
@@ -91,6 +93,15 @@ def test_degenerate_traits_and_redundant_covariates(spark, caplog):
     assert rows_of(tested.where("log10p IS NULL"), "phenotype", "n") == [("no_case_in_group", 300), ("separated", 300)]
 
 
+def test_a_trait_without_a_finite_fit_needs_no_predictions(spark):
+    people = pd.DataFrame({"age": np.arange(60.0), "ill": 1 * (np.arange(60) > 40), "odd": np.arange(60) % 2})
+    cohort = cohort_of(spark, people, StudyDesign(binary=("ill", "odd"), covariates=("age",)))
+    no_predictions = literal_table(spark, [], LOCO_TABLE)
+    assert NullModels.fit(cohort, ["ill"], no_predictions, firth=True).coefficient_table().isEmpty()
+    with pytest.raises(ValueError, match="lack 60 of odd's 60 samples"):
+        NullModels.fit(cohort, ["odd"], no_predictions)
+
+
 def test_the_firth_null_converges_when_offsets_all_but_separate_the_cases(spark):
     rng = np.random.default_rng(4)
     people = pd.DataFrame(rng.normal(size=(180, 12))).add_prefix("x").assign(ill=1 * (np.arange(180) < 30))
