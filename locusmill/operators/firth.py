@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from locusmill.functions.probability import chi2_at, chi2_log10p
 from locusmill.numerics.firth import carrier_series, information_series, maximise_penalised, variance_series
-from locusmill.numerics.logistic import expit
+from locusmill.numerics.logistic import bernoulli_variance, expit
 from locusmill.operators.null_models import NullFit, NullModels
 from locusmill.operators.results import STATISTICS
 from locusmill.operators.tiles import hashed_tile, locate
@@ -36,8 +36,8 @@ DEFAULT_REFIT_BELOW = 0.05
 # The first interval reaches this many times the score test's estimate, but no further than the second number.
 FIRST_REACH, MOST_FIRST_REACH = 4, 12
 WIDENING, MOST_WIDENINGS = 4, 4
-# Moments stand in for the non-carriers if that cannot move the information by this share anywhere on the interval.
-MOMENT_TOLERANCE = 1e-6
+# Moments stand in for the non-carriers if the term that they omit stays below this share of the information.
+MOMENT_TOLERANCE = 2e-7
 NO_NULL_MODEL = "FIRTH_NULL_NOT_CONVERGED"
 NO_MAXIMUM = "FIRTH_NO_FINITE_MAXIMUM"
 
@@ -152,40 +152,47 @@ def _all_samples(pending: DataFrame, n_pending: int, calls: DataFrame, n_calls:
     return tiles.meet(carriers.unionByName(requests, True), F.xxhash64("column_id"), shards, summarise, _PARTS)
 
 
-def _design_moments(null: NullModels, n_bytes: int) -> dict[Model, tuple]:
-    """Per model, the sums over samples that give a flat baseline's score, information and that one's slope."""
+def _design_moments(null: NullModels, n_bytes: int) -> dict[Model, dict]:
+    """Per model, the sums over samples that give a baseline's score and information, and that bound the rest."""
     models = _models(null)
 
     def measure(tile: SimpleNamespace) -> dict:
         sums = {}
         for (trait, stratum), fit in models.items():
             basis, offset, residual = _under_model(tile, fit, stratum, slice(None))
-            weight, slope = variance_series(offset)[:2]
-            third = np.stack([(basis * (slope * term)) @ basis.T for term in basis])
-            lengths = ((basis**2).sum(axis=0) ** _NORM_POWER).sum()
-            sums[trait, stratum] = lengths, basis @ residual, (basis * weight) @ basis.T, third
+            weight, squared_length = bernoulli_variance(offset), (basis**2).sum(axis=0)
+            sloped = basis * (weight * (1 - 2 * expit(offset)))
+            sums[trait, stratum] = {
+                "first": basis @ residual,
+                "second": (basis * weight) @ basis.T,
+                "third": np.stack([(basis * term) @ sloped.T for term in basis]),
+                "fourth": (basis * (weight * squared_length)) @ basis.T,
+                "lengths": (squared_length**_NORM_POWER).sum(),
+            }
         return sums
 
     return null.tiles.fold(measure, n_bytes)
 
 
-def _has_flat_baseline(moments: dict[Model, tuple], n_traits: int) -> Column:
-    """Whether the remainder of the baseline's Taylor series, bounded through the longest sample, is negligible."""
-    longest = np.zeros(n_traits)
-    for (trait, _), (lengths, *_) in moments.items():
-        longest[trait] = max(longest[trait], lengths)
-    by_trait = ", ".join(f"{float(total) ** (1 / _NORM_POWER)!r}D" for total in longest)
-    explained = "aggregate(loadings, 0D, (total, loading) -> total + loading * loading)"
-    squared_shift = F.expr(f"pow(greatest(-low, high), 2) * array({by_trait})[trait] * {explained}")
-    return squared_shift <= F.expr(f"least(0.1D, try_divide({2 * MOMENT_TOLERANCE}D * information, {explained}))")
+def _has_flat_baseline(moments: dict[Model, dict], n_traits: int) -> Column:
+    """Whether no non-carrier's log odds move much, and the quadratic term of their information is negligible."""
+    bounds = np.zeros((n_traits, 2))
+    for (trait, _), sums in moments.items():
+        own = sums["lengths"] ** (1 / _NORM_POWER), np.linalg.eigvalsh(sums["fourth"])[-1]
+        bounds[trait] = np.maximum(bounds[trait], own)
+    longest, fourth = (F.lit(by_trait)[F.col("trait")] for by_trait in bounds.T.tolist())
+    explained = F.expr("aggregate(loadings, 0D, (total, loading) -> total + loading * loading)")
+    movement = F.expr("pow(greatest(-low, high), 2)") * explained
+    quadratic_term = movement * explained * fourth / 2
+    return (movement * longest <= 1) & (quadratic_term <= MOMENT_TOLERANCE * F.col("information"))
 
 
-def _baselines(pending: DataFrame, moments: dict[Model, tuple]) -> DataFrame:
+def _baselines(pending: DataFrame, moments: dict[Model, dict]) -> DataFrame:
     """The part that all samples would have if none carried the column."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Output:
         for model, rows in (group for batch in batches for group in _by_model(batch)):
-            _, gradient, second, third = moments[model]
+            gradient, second, third = (moments[model][order] for order in ("first", "second", "third"))
             loadings = matrix(rows["loadings"])[:, : len(gradient)]
             low, high = vector(rows["low"]), vector(rows["high"])
             level = (loadings @ second * loadings).sum(axis=1)

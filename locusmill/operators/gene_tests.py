@@ -15,7 +15,7 @@ from locusmill.numerics.kernel import RHO_GRID, exact_spectrum, kernel_tails, sk
 from locusmill.numerics.normal import LN10
 from locusmill.operators.association import score_columns, with_score_test
 from locusmill.operators.burden import BURDEN, SET, GeneColumns, bin_label
-from locusmill.operators.covariance import NARROW, map_covariances, own_slots, sketch_slots
+from locusmill.operators.covariance import FAMILY, NARROW, map_covariances, own_slots, sketch_slots
 from locusmill.operators.null_models import NullModels
 from locusmill.runtime.arrow import vector
 from locusmill.runtime.scratch import materialize, materialize_measured
@@ -130,13 +130,10 @@ class KernelSets:
     def acatv_tests(self) -> DataFrame:
         """The sets with ``acatv_log10p``, the Cauchy combination of their columns' own tests (Liu et al. 2019)."""
         share = F.expr("coefficient * coefficient * maf * (1 - maf)")
-        return (
-            self.weighted.join(self.sets, MASK_KEY)
-            .groupBy(self.sets.columns)
-            .agg((F.sum(share * cauchy_term("log10p", "strongest")) / F.sum(share)).alias("mean_term"))
-            .withColumn("acatv_log10p", F.least("strongest", cauchy_log10p("mean_term", "strongest")))
-            .drop("mean_term")
-        )
+        mean_term = F.sum(share * cauchy_term("log10p", "strongest")) / F.sum(share)
+        means = self.weighted.join(self.sets, MASK_KEY).groupBy(FAMILY).agg(mean_term.alias("mean_term"))
+        combined = F.least("strongest", cauchy_log10p("mean_term", "strongest"))
+        return self.sets.join(means, FAMILY).withColumn("acatv_log10p", combined).drop("mean_term")
 
     def kernel_tests(self) -> DataFrame:
         """The sets with ``kernel_log10p``, an array over the grid of rho, and ``skato_log10p``."""

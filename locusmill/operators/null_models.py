@@ -110,6 +110,12 @@ class NullModels:
                 raise ValueError(f"the predictions lack {fit.n_without_offset} of {fit.phenotype}'s {fit.n} samples")
         return cls(tiles, fits)
 
+    def not_converged(self) -> dict[str, list[str]]:
+        """Per trait, the chromosomes whose model has no finite fit."""
+        names = np.array([*NUMBERED_CHROMOSOMES, "other"] if self.tiles.strata > 1 else ["all"])
+        failed = {fit.phenotype: names[np.isnan(fit.coefficients[:, 0])].tolist() for fit in self.fits}
+        return {phenotype: chromosomes for phenotype, chromosomes in failed.items() if chromosomes}
+
     def n_samples(self) -> Column:
         """The number of samples of a row's ``trait``."""
         sizes = {fit.trait: fit.n for fit in self.fits}

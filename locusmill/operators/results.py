@@ -87,14 +87,19 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def slice_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Cut deliveries into slices. The shuffle that removes repeated deliveries also spreads large ones."""
+    """Cut deliveries into slices. The shuffle that removes repeated deliveries also spreads large ones.
+
+    A slice's key is a single column, or Spark would skip that shuffle for input that is partitioned by file.
+    """
     runs = f"transform(sequence(1, size(lines), {SLICE_LINES}), at -> struct(at, slice(lines, at, {SLICE_LINES})))"
     return (
         deliveries.withColumn("lines", F.split("content", "\n"))
         .withColumn("header", F.get(F.filter("lines", has_content), 0))
         .withColumn("header_no", F.expr("array_position(lines, header)"))
         .selectExpr(*_DELIVERY, "kind", "phenotype", "header", "header_no", f"inline({runs}) AS (first_no, lines)")
-        .dropDuplicates([*_DELIVERY, "first_no"])
+        .withColumn("slice_key", F.struct(*_DELIVERY, "first_no"))
+        .dropDuplicates(["slice_key"])
+        .drop("slice_key")
     )
 
 

@@ -19,6 +19,9 @@ from locusmill.runtime.parallel import concurrently
 from locusmill.runtime.reports import JobResult, warn_if_any, write_report
 from locusmill.runtime.scratch import materialize_counted
 
+# A trait's slices are spread over this many tasks, and over more if they are large.
+PARSERS_PER_TRAIT = 16
+
 _DELIVERY = ["file_path", "landed_at"]
 _DELIVERY_TABLE = "file_path string, landed_at timestamp"
 _LINE_TABLE = (
@@ -97,7 +100,8 @@ class ResultStore:
 def _accept_and_tally(slices: DataFrame) -> tuple[DataFrame, Observation]:
     """The accepted lines, grouped by phenotype for writing, and line counts that the write fills in."""
     tally = Observation()
-    parsed = parse_slices(slices.hint("rebalance", "phenotype")).observe(
+    salted = slices.withColumn("salt", F.expr(f"pmod(hash(file_path, first_no), {PARSERS_PER_TRAIT})"))
+    parsed = parse_slices(salted.hint("rebalance", "phenotype", "salt")).observe(
         tally,
         F.expr(f"count_if({IS_ACCEPTED}) AS accepted_lines"),
         F.expr(f"count_if({IS_REJECTED}) AS rejected_lines"),

@@ -90,6 +90,13 @@ def with_checked_traits[T](cohort: Cohort, traits: Sequence[str], out_dir: str,
     return concurrently(cohort.table.sparkSession, work, lambda: check_traits(cohort, traits, out_dir))[0]
 
 
+def reported_null(cohort: Cohort, traits: Sequence[str], loco: DataFrame, out_dir: str, firth: bool) -> NullModels:
+    """Fit a null model per trait and chromosome, and report those that do not converge."""
+    null = NullModels.fit(cohort, traits, loco, firth)
+    write_report(loco.sparkSession, out_dir, "null_models", not_converged=null.not_converged())
+    return null
+
+
 def polygenic_null(cohort: Cohort, inputs: StudyInputs, kind: str, out_dir: str, options: StudyOptions) -> NullModels:
     """Check the traits, fit or load their LOCO predictions, and fit a null model per trait and chromosome."""
     traits = traits_of_kind(cohort.design, kind)
@@ -100,7 +107,7 @@ def polygenic_null(cohort: Cohort, inputs: StudyInputs, kind: str, out_dir: str,
         loco = inputs.loco
         if loco is None:
             loco = fit_loco(cohort, inputs.array, traits, out_dir, options.block_size, options.traits_per_commit)
-        return NullModels.fit(cohort, traits, loco, firth=kind == BINARY)
+        return reported_null(cohort, traits, loco, out_dir, firth=kind == BINARY)
 
     return with_checked_traits(cohort, traits, out_dir, fit)
 

@@ -86,6 +86,7 @@ def test_degenerate_traits_and_redundant_covariates(spark, caplog):
         ("separated", 3, False),
         ("no_case_in_group", 3, False),
     ]
+    assert null.not_converged() == {"separated": ["all"], "no_case_in_group": ["all"]}
     assert "separated did not converge" in caplog.text and "constant is left out" in caplog.text
 
     calls = spark.range(0, 300, 9).selectExpr("1L AS column_id", "'1' AS chrom", "id AS sample_idx", "1 AS dosage")

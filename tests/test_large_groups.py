@@ -3,13 +3,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from locusmill.operators.findings import rank_genes
 from locusmill.operators.intervals import join_coverage, join_intervals
 from locusmill.operators.loci import clump_hits
 from locusmill.operators.ordering import order_statistics, running_total
+from locusmill.operators.results import SLICE_LINES, current_results
 from locusmill.queries import annotation, genotypes, results
-from locusmill.sources.tables import StudyTables
+from locusmill.runtime.sizing import literal_table
+from locusmill.sources.tables import SCHEMAS, StudyTables
+from tests.small_study import day
 from tests.support import assert_same_rows, plan_of, rows_of
 
 
@@ -58,6 +62,16 @@ def test_interval_joins_match_the_plain_join_at_every_width(spark):
     assert_same_rows(join_coverage(points, intervals, ["label"]), expected.drop_duplicates())
 
 
+def test_a_very_large_result_file_is_parsed_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    delivery = ("results/qt/chunk_1_t.assoc.gz", day(0), "GENPOS\n" + "1\n" * 20 * SLICE_LINES)
+    lines = current_results(literal_table(session, [delivery] * 2, SCHEMAS["run_files"]), ["qt"])
+    sizes = [size for (size,) in rows_of(lines.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 20 * SLICE_LINES and max(sizes) < sum(sizes) / 2
+
+
 def test_scans_read_only_what_they_need(spark, small_study):
     plan = plan_of(annotation.score_annotations(StudyTables(spark, small_study)))
     assert "GreaterThanOrEqual(am_pathogenicity,0.34)" in plan and "transcript_id" not in plan
