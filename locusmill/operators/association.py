@@ -71,12 +71,11 @@ def score_columns(columns: SparseColumns, null: NullModels) -> DataFrame:
     no test is possible.
     """
     tiles, fits = null.tiles, null.fits
-    n_tiles, shards = tiles.count, tiles.shards(columns.n_calls)
-    parts = min(n_tiles, FAN_IN)
+    shards, parts = tiles.shards(columns.n_calls), min(tiles.count, FAN_IN)
 
     def sum_cell(tile: SimpleNamespace, calls: pa.Table) -> Output:
         """A cell's sums go, packed, to a few tasks that each finish a part of its shard's columns."""
-        first_part = calls["cell"][0].as_py() // n_tiles * parts
+        first_part = calls["shard"][0].as_py() * parts
         for trait, keys, sums in _sum_calls(tile, calls, fits):
             part = keys[:, 0] % _SCATTERING_PRIME % parts
             packed = [pack((keys[part == own], sums[part == own])) for own in range(parts)]
@@ -87,7 +86,7 @@ def score_columns(columns: SparseColumns, null: NullModels) -> DataFrame:
             keys, sums = zip(*unpacked(partial.filter(pc.equal(partial["trait"], fit.trait))), strict=True)
             yield _finish(np.concatenate(keys), np.concatenate(sums), fit)
 
-    tile = hashed_tile(n_tiles).alias("tile")
+    tile = hashed_tile(tiles.count).alias("tile")
     rows = columns.calls.select("column_id", tiles.stratum(), "sample_idx", "dosage", tile)
     partial = tiles.meet(rows, F.xxhash64("column_id"), shards, sum_cell, "part int, trait int, packed binary")
     return map_groups(partial, "part", shards * parts, finish_part, _SCORED).selectExpr(

@@ -37,8 +37,8 @@ INTERVAL_DIALECT = Dialect("interval", " ", autosomal=False)
 class MaskBundle:
     """The annotations, sets and masks of a gene study, with chromosomes named without ``chr``.
 
-    ``sets`` has ``gene``, ``chrom`` and ``start_pos``. ``listed`` has a row per set, ``variant_id`` and
-    ``category``, which is null for an id that lacks an annotation. No row holds a whole variant list.
+    ``sets`` has ``gene``, ``chrom`` and ``start_pos``. ``listed`` has a row, perhaps repeated, per set,
+    ``variant_id`` and ``category``, which is null for an id that lacks an annotation. No row holds a whole list.
     """
 
     sets: DataFrame

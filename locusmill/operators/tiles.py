@@ -6,6 +6,7 @@ tiles, and testing against one sends each sparse call to the tile of its sample.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -17,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locusmill.runtime.arrow import Output, map_batches, map_cogroups, pack, tasks_for, unpacked
+from locusmill.runtime.arrow import Output, map_batches, pack, runs_of_equal, tasks_for, unpacked
 from locusmill.runtime.sizing import CELL_CALLS, MODEL_BYTES, cores, parts_of
 
 # Most partial sums that one step of a reduction combines.
 FAN_IN = 32
+# Most cells that share one copy of their tile.
+CELLS_PER_TASK = 32
 
 
 def add_up(left: Any, right: Any) -> Any:
@@ -77,16 +80,35 @@ class Tiles:
     ) -> DataFrame:
         """Apply ``work`` to each tile and each shard of the rows that name it in ``tile``.
 
-        Rows are shuffled once, into cells of one tile by one shard, and each tile is copied to its cells. A hot
-        variant is spread over the tiles and a hot sample over the shards, so neither overloads a task. The rows
-        arrive with their ``cell``, which is shard * count + tile.
+        Rows are shuffled once, into cells of one tile by one ``shard``. A hot variant is spread over the tiles and
+        a hot sample over the shards, so neither overloads a task. A task receives one copy of its tile, followed
+        by several of its cells, and holds one cell at a time.
         """
-        cells = shards * self.count
-        sharded = rows.withColumn("cell", F.pmod(shard_key, F.lit(shards)) * self.count + F.col("tile")).drop("tile")
-        copies = self.table.selectExpr(f"explode(sequence(tile, {cells - 1}, {self.count})) AS cell", "packed")
-
-        def in_cell(_: int, cell_rows: pa.Table, tiles: pa.Table) -> Output:
-            for tile in unpacked(tiles) if len(cell_rows) else ():
-                yield from work(tile, cell_rows)
-
-        return map_cogroups(sharded, copies, "cell", cells, in_cell, schema)
+        copies = min(shards, max(parts_of(cores(rows), self.count), parts_of(shards, CELLS_PER_TASK)))
+        sharded = rows.withColumn("shard", F.pmod(shard_key, F.lit(shards)).cast("int"))
+        arriving = (
+            sharded.withColumn("copy", F.expr(f"shard % {copies}"))
+            .unionByName(_copied(self.table, self.count, copies).withColumn("shard", F.lit(-1)), True)
+            .repartitionById(copies * self.count, F.expr(f"copy * {self.count} + tile"))
+            .drop("copy", "tile")
+            .sortWithinPartitions("shard")
+        )
+
+        def in_task(batches: Iterator[pa.RecordBatch]) -> Output:
+            cells = runs_of_equal(batches, "shard")
+            first = next(cells, None)
+            if first is not None and first["packed"][0].is_valid:
+                (tile,) = unpacked(first)
+                for cell in cells:
+                    yield from work(tile, cell)
+
+        return map_batches(arriving, in_task, schema)
+
+
+def _copied(tiles: DataFrame, count: int, copies: int) -> DataFrame:
+    """Each tile once per ``copy``. Many copies are made in two steps, so that no task writes all of a tile's."""
+    seeds = 1 if copies <= FAN_IN else math.isqrt(copies)
+    seeded = tiles.selectExpr("tile", "packed", f"explode(sequence(0, {seeds - 1})) AS seed")
+    if seeds > 1:
+        seeded = seeded.repartitionById(seeds * count, F.expr(f"seed * {count} + tile"))
+    return seeded.selectExpr("tile", "packed", f"explode(sequence(seed, {copies - 1}, {seeds})) AS copy")

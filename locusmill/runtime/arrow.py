@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
@@ -44,6 +45,18 @@ def matrix(column: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
     return vector(pc.list_flatten(column)).reshape(len(column), width)
 
 
+def runs_of_equal(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The runs of consecutive rows with the same ``key``, whichever batches they span."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            bounds = [0, *np.flatnonzero(np.diff(vector(batch[key]))) + 1, len(batch)]
+            yield from (batch.slice(start, end - start) for start, end in pairwise(bounds))
+
+    for _, run in groupby(pieces(), lambda piece: piece[key][0].as_py()):
+        yield pa.Table.from_batches(run)
+
+
 def map_batches(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Output], schema: str) -> DataFrame:
     """Apply ``work`` to the batches of each partition."""
     columns = to_arrow_schema(StructType.fromDDL(schema))

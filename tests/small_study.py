@@ -151,7 +151,7 @@ def _genes(rng):
 
     listed += [("chr1-5-A-G", "GA"), ("DRAGEN:2:12:A:G", "GA"), ("D:chr3:x:A:G", "GA"), (None, "GA")]
     listed += [("D:chr3:1:A:G", None), ("D:chr3:1:A:G", ""), ("D:chr02:1:A:G", "GA")]
-    listed += [("D:chr3:100000:A:G", 'say "GA"'), ("D:chr3:99:A:G", "GA")]
+    listed += [("D:chr3:100000:A:G", 'say "GA"'), ("D:chr3:99:A:G", "GA"), ("D:chr3:99:A:G,T", "GA")]
 
     odd_attributes = ['transcript_id "TGA"; gene_name "ga";', 'transcript_id "T9"; gene_name "";']
     models += [("chr2", "a", "transcript", 5, 9, "+", text) for text in odd_attributes]

@@ -10,7 +10,9 @@ from locusmill.operators.intervals import join_coverage, join_intervals
 from locusmill.operators.loci import clump_hits
 from locusmill.operators.ordering import order_statistics, running_total
 from locusmill.operators.results import SLICE_LINES, current_results
+from locusmill.operators.tiles import Tiles
 from locusmill.queries import annotation, genotypes, results
+from locusmill.runtime.arrow import pack
 from locusmill.runtime.sizing import literal_table
 from locusmill.sources.tables import SCHEMAS, StudyTables
 from tests.small_study import day
@@ -62,6 +64,19 @@ def test_interval_joins_match_the_plain_join_at_every_width(spark):
     assert_same_rows(join_coverage(points, intervals, ["label"]), expected.drop_duplicates())
 
 
+@pytest.mark.parametrize("shards", [1, 7, 1100])
+def test_every_row_meets_its_tile_once_in_a_whole_cell(spark, shards):
+    tiles = Tiles(literal_table(spark, [(0, pack("first")), (2, pack("third"))], "tile int, packed binary"), 3)
+    rows = spark.range(90_000).withColumn("tile", F.expr("int(id % 3)"))
+
+    def count_rows(tile, cell):
+        yield {"name": tile, "shard": cell["shard"][0].as_py(), "count": len(cell)}
+
+    met = tiles.meet(rows, F.col("id"), shards, count_rows, "name string, shard bigint, count bigint")
+    named = rows.where("tile != 1").selectExpr("if(tile = 0, 'first', 'third') AS name", f"id % {shards} AS shard")
+    assert_same_rows(met, named.groupBy("name", "shard").count())
+
+
 def test_a_very_large_result_file_is_parsed_by_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
