@@ -1,30 +1,10 @@
-"""Logistic likelihoods as sums over samples, and Newton's method over such sums."""
+"""Logistic likelihoods, plain and penalised, as sums over samples."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
-from typing import NamedTuple
-
 import numpy as np
 
-from locusmill.numerics.algebra import inverse_root, invert
-
-MOST_STEPS = 100
-# A fit has converged once a full step would raise its mean log likelihood by less than this.
-NEGLIGIBLE_GAIN = 1e-19
-
-
-class Evaluation(NamedTuple):
-    """An objective, per sample, at one point. ``curvature`` is minus its Hessian."""
-
-    value: float
-    gradient: np.ndarray
-    curvature: np.ndarray
-
-
-class Maximum(NamedTuple):
-    point: np.ndarray
-    at: Evaluation
+from locusmill.numerics.algebra import inverse_root
 
 
 def expit(log_odds: np.ndarray) -> np.ndarray:
@@ -40,10 +20,15 @@ def log_likelihood(y: np.ndarray, log_odds: np.ndarray) -> float:
     return -np.logaddexp(0, (1 - 2 * y) * log_odds).sum()
 
 
+def score_sums(x: np.ndarray, y: np.ndarray, log_odds: np.ndarray) -> tuple:
+    """The log likelihood of some samples and its gradient."""
+    return log_likelihood(y, log_odds), (y - expit(log_odds)) @ x
+
+
 def likelihood_sums(x: np.ndarray, y: np.ndarray, log_odds: np.ndarray) -> tuple:
-    """The log likelihood of some samples, its gradient and its information. All three add over samples."""
+    """:func:`score_sums`, and the information."""
     weighted = x * np.sqrt(bernoulli_variance(log_odds))[:, None]
-    return log_likelihood(y, log_odds), (y - expit(log_odds)) @ x, weighted.T @ weighted
+    return *score_sums(x, y, log_odds), weighted.T @ weighted
 
 
 def penalty_sums(x: np.ndarray, products: np.ndarray, log_odds: np.ndarray, inverse: np.ndarray) -> tuple:
@@ -72,32 +57,3 @@ def penalised(value: float, score: np.ndarray, information: np.ndarray, slopes:
     ratios = np.maximum(np.abs(ratios), np.linalg.norm(root @ gradient).clip(1e-4, 1))
     axes = information @ root.T @ axes
     return value - np.log(np.diagonal(root)).sum(), gradient, axes * ratios @ axes.T
-
-
-def maximise(
-    starts: dict[Hashable, np.ndarray],
-    evaluate: Callable[[dict[Hashable, np.ndarray]], dict[Hashable, Evaluation]],
-    least_curvature: float = 0.0,
-) -> dict[Hashable, Maximum]:
-    """Take Newton steps for many fits at once, so that each step of all of them is one pass over the data.
-
-    A fit is absent from the result if it does not converge, or if its curvature falls below
-    ``least_curvature``, which is how a likelihood without a finite maximum shows itself.
-    """
-    trials, reached, converged = starts, {}, {}
-    for _ in range(MOST_STEPS):
-        if not trials:
-            break
-        evaluated, points, trials = evaluate(trials), trials, {}
-        for key, point in points.items():
-            here, before = evaluated[key], reached.get(key)
-            if before and not here.value >= before.at.value - 1e-12:
-                trials[key] = (point + before.point) / 2
-            elif not least_curvature or np.linalg.eigvalsh(here.curvature)[0] >= least_curvature:
-                reached[key] = Maximum(point, here)
-                step = invert(here.curvature) @ here.gradient
-                if step @ here.gradient < NEGLIGIBLE_GAIN:
-                    converged[key] = reached[key]
-                else:
-                    trials[key] = point + step
-    return converged

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from locusmill.operators.array_matrix import ArrayMatrix
 from locusmill.operators.marker_qc import passing_frequencies, screen_markers, standardised
 from locusmill.operators.tiles import Tiles
-from locusmill.runtime.arrow import Output, map_batches, unpacked
+from locusmill.runtime.arrow import Output
 from locusmill.runtime.reports import LOG
 from locusmill.runtime.scratch import checkpointed
 
@@ -37,12 +37,11 @@ def principal_components(matrix: ArrayMatrix, count: int = DEFAULT_COMPONENTS) -
     scores = solve(matrix, frequencies, count)
     rotation = _principal_axes(scores, lambda tile: tile.total)[1][:, :count]
 
-    def as_rows(batches) -> Output:
-        for tile in (tile for batch in batches for tile in unpacked(batch)):
-            for component, score in enumerate(rotation.T @ tile.total.T, 1):
-                yield {"sample_idx": tile.sample_idx, "component": component, "score": score}
+    def as_rows(tile: SimpleNamespace) -> Output:
+        for component, score in enumerate(rotation.T @ tile.total.T, 1):
+            yield {"sample_idx": tile.sample_idx, "component": component, "score": score}
 
-    return map_batches(scores.table, as_rows, "sample_idx bigint, component int, score double")
+    return scores.map(as_rows, "sample_idx bigint, component int, score double")
 
 
 def _exact_scores(matrix: ArrayMatrix, frequencies: DataFrame, count: int) -> Tiles:

@@ -31,9 +31,8 @@ BLOCK_PREDICTIONS = (
 LEAST_SQUARES = 1e-8
 
 
-def ridge_penalties(n_predictors: int) -> np.ndarray:
-    grid = np.array(HERITABILITY_GRID)
-    return n_predictors * (1 - grid) / grid
+def ridge_penalty(n_predictors: int, h: float) -> float:
+    return n_predictors * (1 - h) / h
 
 
 def block_predictions(matrix: ArrayMatrix, fits: Sequence[NullFit]) -> DataFrame:
@@ -42,7 +41,7 @@ def block_predictions(matrix: ArrayMatrix, fits: Sequence[NullFit]) -> DataFrame
     ``fits`` are least-squares fits on the matrix's tiles. Samples whose ``training`` field is true get their
     leave-one-out prediction; the others shape no weights and are predicted from all that train.
     """
-    penalties = ridge_penalties(matrix.panel.size)
+    penalties = np.array([ridge_penalty(matrix.panel.size, h) for h in HERITABILITY_GRID])
 
     def project(cell: SimpleNamespace, _: None) -> dict:
         return {fit.trait: _marker_sums(cell, fit) for fit in fits}

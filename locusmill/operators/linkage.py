@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from types import SimpleNamespace
 
 import numpy as np
@@ -72,7 +73,7 @@ def _links(matrix: ArrayMatrix, screened: DataFrame, window: int, max_r2: float)
         r2 = sums[0] ** 2 / np.maximum(np.outer(sums[1], sums[2]), 1e-300)
         return *np.nonzero(r2 > max_r2), r2[r2 > max_r2]
 
-    def as_rows(batches) -> Output:
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Output:
         for batch in batches:
             for slab, (earlier, later, r2) in zip(batch["slab"].to_pylist(), unpacked(batch), strict=True):
                 yield {"earlier": slabs[slab][0].first + earlier, "later": slabs[slab][-1].first + later, "r2": r2}

@@ -15,21 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusmill.functions.identifiers import NUMBERED_CHROMOSOMES
-from locusmill.numerics.algebra import inverse_root, invert
-from locusmill.numerics.logistic import (
-    Evaluation,
-    Maximum,
-    bernoulli_variance,
-    expit,
-    likelihood_sums,
-    maximise,
-    penalised,
-    penalty_sums,
-)
+from locusmill.numerics.algebra import invert
+from locusmill.numerics.logistic import bernoulli_variance, expit, likelihood_sums, penalised, penalty_sums
+from locusmill.numerics.optimise import Evaluation, Maximum, maximise
 from locusmill.operators.cohort import Cohort
 from locusmill.operators.cohort_tiles import CohortTiles
 from locusmill.operators.tiles import add_up
-from locusmill.runtime.arrow import Output, map_batches, unpacked
+from locusmill.runtime.arrow import Output
 from locusmill.runtime.reports import LOG
 from locusmill.runtime.sizing import MODEL_BYTES, in_waves, literal_table, parts_of
 
@@ -42,6 +34,9 @@ LEAST_CURVATURE = 1e-11
 # Numbers that the outer products of one batch of samples may hold.
 _BATCH_NUMBERS = 2_000_000
 
+# A logistic model: its trait, its stratum and whether it has Firth's penalty.
+type Model = tuple[int, int, bool]
+
 
 @dataclass(frozen=True)
 class NullFit:
@@ -67,6 +62,10 @@ class NullFit:
     def rank(self) -> int:
         return self.basis.shape[2]
 
+    @property
+    def is_logistic(self) -> bool:
+        return self.deviance is not None
+
     @property
     def exists(self) -> bool:
         return bool(np.isfinite(self.coefficients).any())
@@ -75,8 +74,8 @@ class NullFit:
         """Both as samples by strata, with zeros for the samples that lack the trait."""
         has = tile.has[:, self.trait, None]
         fitted = tile.offsets[:, self.trait] + tile.x @ self.coefficients.T
-        linear = self.deviance is None
-        weight, mean = (np.ones_like(fitted), fitted) if linear else (bernoulli_variance(fitted), expit(fitted))
+        mean = expit(fitted) if self.is_logistic else fitted
+        weight = bernoulli_variance(fitted) if self.is_logistic else np.ones_like(fitted)
         return np.where(has, weight, 0), np.where(has, tile.y[:, self.trait, None] - mean, 0)
 
     def scaled_residuals(self, tile: SimpleNamespace) -> np.ndarray:
@@ -191,41 +190,46 @@ def _solve_factor(factor: np.ndarray, n: int, n_terms: int) -> tuple | None:
 def residual_table(tiles: CohortTiles, fits: Sequence[NullFit]) -> DataFrame:
     """Per trait and sample, the least-squares ``residual``, the trait's ``scale`` and their ratio."""
 
-    def residuals(batches) -> Output:
-        for tile in (tile for batch in batches for tile in unpacked(batch)):
-            for fit in fits:
-                scaled = fit.scaled_residuals(tile)
-                yield {
-                    "phenotype": fit.phenotype,
-                    "sample_idx": tile.sample_idx[tile.has[:, fit.trait]],
-                    "residual": scaled * fit.scale,
-                    "scale": fit.scale,
-                    "scaled": scaled,
-                }
+    def residuals(tile: SimpleNamespace) -> Output:
+        for fit in fits:
+            scaled = fit.scaled_residuals(tile)
+            yield {
+                "phenotype": fit.phenotype,
+                "sample_idx": tile.sample_idx[tile.has[:, fit.trait]],
+                "residual": scaled * fit.scale,
+                "scale": fit.scale,
+                "scaled": scaled,
+            }
 
-    schema = "phenotype string, sample_idx bigint, residual double, scale double, scaled double"
-    return map_batches(tiles.table, residuals, schema)
+    return tiles.map(residuals, "phenotype string, sample_idx bigint, residual double, scale double, scaled double")
 
 
 def logistic_fits(tiles: CohortTiles, linear: Sequence[NullFit], firth: bool = False) -> list[NullFit]:
-    """Refit binary traits by maximum likelihood, in the coordinates of their least-squares bases.
-
-    A model is keyed by (trait, stratum, whether it is penalised).
-    """
+    """Refit binary traits by maximum likelihood, in the coordinates of their least-squares bases."""
     bases = {fit.trait: fit.basis[0] * np.sqrt(fit.n) for fit in linear}
     sizes = {fit.trait: fit.n for fit in linear}
-    inverses: dict[tuple, np.ndarray] = {}
+    last_inverses: dict[Model, np.ndarray] = {}
     n_bytes = 8 * len(tiles.terms) ** (3 if firth else 2)
 
-    def evaluate(points: dict[tuple, np.ndarray]) -> dict[tuple, Evaluation]:
-        sums = tiles.fold(lambda tile: _logistic_sums(tile, bases, points, inverses), len(points) * n_bytes)
-        return {key: _evaluation(key, sums[key], sizes[key[0]], inverses) for key in points}
+    def finish(model: Model, value: float, gradient: np.ndarray, information: np.ndarray, *penalty) -> Evaluation:
+        n = sizes[model[0]]
+        if penalty and np.linalg.eigvalsh(information)[0] <= n * LEAST_CURVATURE / 2:
+            value = -np.inf
+        elif penalty:
+            last_inverses[model] = invert(information)
+            value, gradient, information = penalised(value, gradient, information, *penalty)
+        return Evaluation(value / n, gradient / n, information / n)
+
+    def evaluate(points: dict[Model, np.ndarray]) -> dict[Model, Evaluation]:
+        sums = tiles.fold(lambda tile: _logistic_sums(tile, bases, points, last_inverses), len(points) * n_bytes)
+        return {model: finish(model, *sums[model]) for model in points}
 
     starts = _starting_points(tiles, linear, bases) if linear else {}
-    models = [(trait, stratum, penalty) for trait, stratum in starts for penalty in (False, True)[: 1 + firth]]
-    maxima: dict[tuple, Maximum] = {}
+    variants = (False, True) if firth else (False,)
+    models = [(trait, stratum, is_penalised) for trait, stratum in starts for is_penalised in variants]
+    maxima: dict[Model, Maximum] = {}
     for wave in in_waves(models, n_bytes, tiles.table):
-        maxima |= maximise({key: starts[key[:2]] for key in wave}, evaluate, LEAST_CURVATURE)
+        maxima |= maximise({model: starts[model[:2]] for model in wave}, evaluate, LEAST_CURVATURE)
     return [_as_logistic(fit, bases[fit.trait], maxima, firth) for fit in linear]
 
 
@@ -248,40 +252,31 @@ def _starting_points(tiles: CohortTiles, linear: Sequence[NullFit], bases: dict)
     return tiles.fold(fit_locally, 8 * len(linear) * tiles.strata * len(tiles.terms))
 
 
-def _logistic_sums(tile: SimpleNamespace, bases: dict, points: dict, inverses: dict) -> dict:
-    def of_rows(trait: int, rows: np.ndarray) -> dict:
+def _logistic_sums(tile: SimpleNamespace, bases: dict, points: dict, last_inverses: dict) -> dict[Model, tuple]:
+    def of_rows(trait: int, rows: np.ndarray) -> dict[Model, tuple]:
         x, y = tile.x[rows] @ bases[trait], tile.y[rows, trait]
-        keys = [key for key in points if key[0] == trait]
-        if any(penalty for _, _, penalty in keys):
+        models = [model for model in points if model[0] == trait]
+        if any(is_penalised for _, _, is_penalised in models):
             products = (x[:, :, None] * x[:, None, :]).reshape(len(x), x.shape[1] ** 2)
         sums = {}
-        for key in keys:
-            log_odds = tile.offsets[rows, trait, key[1]] + x @ points[key]
-            sums[key] = likelihood_sums(x, y, log_odds)
-            if key[2]:
-                sums[key] += penalty_sums(x, products, log_odds, inverses.get(key, np.zeros(x.shape[1] ** 2)))
+        for model in models:
+            _, stratum, is_penalised = model
+            log_odds = tile.offsets[rows, trait, stratum] + x @ points[model]
+            sums[model] = likelihood_sums(x, y, log_odds)
+            if is_penalised:
+                sums[model] += penalty_sums(x, products, log_odds, last_inverses.get(model, np.zeros(x.shape[1] ** 2)))
         return sums
 
     batches = parts_of(tile.x.size * tile.x.shape[1], _BATCH_NUMBERS)
     parts = (
         of_rows(trait, rows)
-        for trait in {key[0] for key in points}
+        for trait in {trait for trait, _, _ in points}
         for rows in np.array_split(np.flatnonzero(tile.has[:, trait]), batches)
     )
     return reduce(add_up, parts)
 
 
-def _evaluation(key: tuple, sums: tuple, n: int, inverses: dict) -> Evaluation:
-    """Finish one model's sums, noting its inverse information for the next step if it is penalised."""
-    if key[2]:
-        information = sums[2]
-        if np.linalg.eigvalsh(information)[0] <= n * LEAST_CURVATURE / 2:
-            return Evaluation(-np.inf, sums[1] / n, information / n)
-        inverses[key], sums = invert(information), penalised(*sums)
-    return Evaluation(*(part / n for part in sums))
-
-
-def _as_logistic(linear: NullFit, basis: np.ndarray, maxima: dict[tuple, Maximum], firth: bool) -> NullFit:
+def _as_logistic(linear: NullFit, basis: np.ndarray, maxima: dict[Model, Maximum], firth: bool) -> NullFit:
     def unknown(like: np.ndarray) -> np.ndarray:
         return np.full_like(like, np.nan)
 
@@ -296,8 +291,8 @@ def _as_logistic(linear: NullFit, basis: np.ndarray, maxima: dict[tuple, Maximum
     for stratum in range(len(fit.deviance)):
         if best := maxima.get((fit.trait, stratum, False)):
             fit.coefficients[stratum] = basis @ best.point
-            fit.basis[stratum] = basis @ inverse_root(best.at.curvature * fit.n).T
-            fit.deviance[stratum] = -2 * fit.n * best.at.value
+            fit.basis[stratum] = basis @ np.linalg.cholesky(best.inverse / fit.n)
+            fit.deviance[stratum] = -2 * fit.n * best.value
         if best := maxima.get((fit.trait, stratum, True)):
             fit.firth_coefficients[stratum] = basis @ best.point
     if failed := int(np.isnan(fit.deviance).sum()):

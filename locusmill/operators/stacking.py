@@ -3,61 +3,94 @@
 Quantitative traits use squared error. Binary traits use the logistic likelihood, with the covariates' log odds
 as an offset. Either way, one Newton step from the full fit gives each sample's leave-one-out weights: exactly
 for the first and approximately for the second.
+
+The passes run over *frames*. A frame holds all predictors of one trait for the samples of one tile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
 from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusmill.functions.identifiers import NUMBERED_CHROMOSOMES
-from locusmill.numerics.algebra import invert
-from locusmill.numerics.logistic import (
-    Evaluation,
-    Maximum,
-    bernoulli_variance,
-    expit,
-    likelihood_sums,
-    log_likelihood,
-    maximise,
-)
-from locusmill.operators.block_ridge import HERITABILITY_GRID, PREDICTION_COLUMNS, ridge_penalties
+from locusmill.numerics.logistic import bernoulli_variance, expit, likelihood_sums, log_likelihood, score_sums
+from locusmill.numerics.optimise import Evaluation, approach, maximise
+from locusmill.operators.block_ridge import HERITABILITY_GRID, PREDICTION_COLUMNS, ridge_penalty
 from locusmill.operators.cohort_tiles import CohortTiles
 from locusmill.operators.null_models import NullFit
 from locusmill.operators.tiles import Tiles
-from locusmill.runtime.arrow import Output, map_batches, map_cogroups, matrix, pack, unpacked, vector
+from locusmill.runtime.arrow import Output, map_cogroups, matrix, pack, unpacked, vector
 from locusmill.runtime.reports import LOG
 from locusmill.runtime.scratch import checkpointed
 from locusmill.runtime.sizing import in_waves, literal_table
 
 # The model holds matrices of this many predictors squared: 512 MiB each at the limit.
 MOST_PREDICTORS = 8192
+# The more predictors, the dearer an information matrix is next to a gradient: one gradient step is tried per this many.
+PREDICTORS_PER_GRADIENT_STEP = 32
 # One row per trait and sample, with an array over the numbered chromosomes.
 LOCO_TABLE = "sample_idx bigint, loco array<double>, phenotype string"
 
+# A trait at one heritability of the grid.
+type Candidate = tuple[str, float]
 
-class Stack(NamedTuple):
-    """One trait's fit at one penalty. ``inverse`` is that of the penalised information."""
 
+class Standard(NamedTuple):
+    """The number of training samples, and each predictor's mean and inverse deviation among them."""
+
+    n: int
     mean: np.ndarray
     scale: np.ndarray
+
+    @classmethod
+    def of(cls, n: int, sums: np.ndarray, squares: np.ndarray) -> Standard:
+        """A constant predictor gets a scale of 0."""
+        spread = squares - sums**2 / n
+        return cls(n, sums / n, np.sqrt((n - 1) / np.where(spread > 1e-12 * squares, spread, np.inf)))
+
+    def apply(self, predictors: np.ndarray) -> np.ndarray:
+        return (predictors - self.mean) * self.scale
+
+    def training_rows(self, frame: SimpleNamespace) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The standardised predictors, responses and offsets of a frame's training samples."""
+        return self.apply(frame.predictors[frame.training]), frame.y[frame.training], frame.offset[frame.training]
+
+
+class Quadratic(NamedTuple):
+    """A trait's unpenalised objective to second order around zero weights, which for squared error is all of it.
+
+    One eigendecomposition of the information serves every penalty.
+    """
+
+    gradient: np.ndarray
+    eigenvalues: np.ndarray
+    axes: np.ndarray
+
+    def inverse(self, h: float) -> np.ndarray:
+        return self.axes / (self.eigenvalues + ridge_penalty(len(self.axes), h)) @ self.axes.T
+
+    def solve(self, h: float, gradient: np.ndarray) -> np.ndarray:
+        return self.axes @ (gradient @ self.axes / (self.eigenvalues + ridge_penalty(len(self.axes), h)))
+
+
+class Stack(NamedTuple):
+    """One trait's fit at one penalty. ``inverse`` is that of the penalised information."""
+
+    standard: Standard
     weights: np.ndarray
     inverse: np.ndarray
 
-    def standardise(self, frame: SimpleNamespace) -> np.ndarray:
-        return (frame.predictors - self.mean) * self.scale
-
     def contributions(self, frame: SimpleNamespace) -> np.ndarray:
         """Each predictor's value times its weight: fitted without the sample, if the sample was fitted at all."""
-        z = self.standardise(frame)
+        z = self.standard.apply(frame.predictors)
         fitted, pull = frame.offset + z @ self.weights, z * (z @ self.inverse)
         mean, weight = (expit(fitted), bernoulli_variance(fitted)) if frame.binary else (fitted, 1.0)
         influence = frame.training * (frame.y - mean) / (1 - frame.training * weight * pull.sum(axis=1))
@@ -71,46 +104,37 @@ class Stack(NamedTuple):
 
 @dataclass(frozen=True)
 class StackedModel:
-    """The mean leave-one-out ``losses`` by (phenotype, h), and each trait's ``chosen`` h with its fit."""
+    """The mean leave-one-out ``losses`` by (phenotype, h), and each trait's ``chosen`` h with its fit.
 
-    frames: Tiles
+    Traits share their ``frames``, and so their passes, as far as their models fit the budget of one pass.
+    """
+
+    spark: SparkSession
     n_predictors: int
-    losses: dict[tuple[str, float], float | None]
-    chosen: dict[str, tuple[float, Stack]]
+    frames: dict[tuple[str, ...], Tiles] = field(default_factory=dict)
+    losses: dict[Candidate, float | None] = field(default_factory=dict)
+    chosen: dict[str, tuple[float, Stack]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, predictions: DataFrame, n_blocks: int, tiles: CohortTiles, fits: Sequence[NullFit]) -> StackedModel:
         """``fits`` are linear for quantitative traits and logistic for binary ones, both on ``tiles``."""
-        n_predictors = n_blocks * len(HERITABILITY_GRID)
-        if n_predictors > MOST_PREDICTORS:
+        model = cls(predictions.sparkSession, n_blocks * len(HERITABILITY_GRID))
+        if model.n_predictors > MOST_PREDICTORS:
             raise ValueError(f"{n_blocks} blocks give more than {MOST_PREDICTORS} predictors; choose larger blocks")
-        frames = _stack_frames(predictions, n_blocks, tiles, fits)
-        moments = frames.fold(_moments, 16 * n_predictors * len(fits))
-        standards = {phenotype: _standard(*sums) for phenotype, sums in moments.items() if sums[0] >= 2}
-        penalties = dict(zip(HERITABILITY_GRID, ridge_penalties(n_predictors), strict=True))
-        binary = {fit.phenotype for fit in fits if fit.deviance is not None}
-
-        losses, chosen = {}, {}
-        for wave in in_waves([(name, h) for name in standards for h in penalties], 8 * n_predictors**2, frames.table):
-            stacks = _fit_wave(frames, wave, standards, penalties, binary)
-            summed = frames.fold(lambda frame, stacks=stacks: _losses(frame, stacks), 8 * len(wave))
-            for phenotype, h in wave:
-                if (phenotype, h) not in stacks:
-                    LOG.warning("the stacked model of %s did not converge at h = %s", phenotype, h)
-                    losses[phenotype, h] = None
-                    continue
-                losses[phenotype, h] = loss = summed[phenotype, h] / standards[phenotype][0]
-                if phenotype not in chosen or loss < losses[phenotype, chosen[phenotype][0]]:
-                    chosen[phenotype] = h, stacks[phenotype, h]
-        return cls(frames, n_predictors, losses, chosen)
+        for fit_stacks, is_logistic in ((_linear_stacks, False), (_logistic_stacks, True)):
+            alike = [fit for fit in fits if fit.is_logistic == is_logistic]
+            for together in in_waves(alike, 8 * model.n_predictors**2 * len(HERITABILITY_GRID), predictions):
+                frames = _transpose(predictions, n_blocks, tiles, together)
+                model.frames[tuple(fit.phenotype for fit in together)] = frames
+                model._try_penalties(frames, fit_stacks)
+        return model
 
     def penalty_table(self) -> DataFrame:
         """Per trait and h: the penalty, the mean leave-one-out ``loss`` and whether it was ``chosen``."""
-        penalties = dict(zip(HERITABILITY_GRID, ridge_penalties(self.n_predictors), strict=True))
-        best = {(phenotype, h) for phenotype, (h, _) in self.chosen.items()}
-        rows = [(*key, self.n_predictors, penalties[key[1]], loss, key in best) for key, loss in self.losses.items()]
+        size, best = self.n_predictors, {(phenotype, h) for phenotype, (h, _) in self.chosen.items()}
+        rows = [(*key, size, ridge_penalty(size, key[1]), loss, key in best) for key, loss in self.losses.items()]
         schema = "phenotype string, h double, n_predictors int, penalty double, loss double, chosen boolean"
-        return literal_table(self.frames.table.sparkSession, rows, schema)
+        return literal_table(self.spark, rows, schema)
 
     def loco(self) -> DataFrame:
         """Each sample's prediction without each chromosome, in log odds or in the trait's rank-normal units."""
@@ -126,38 +150,56 @@ class StackedModel:
 
         def predict(frame: SimpleNamespace, h: float, stack: Stack) -> dict:
             unseen = ~frame.training
-            predicted = stack.standardise(frame)[unseen] @ stack.weights
+            predicted = stack.standard.apply(frame.predictors[unseen]) @ stack.weights
             return {"sample_idx": frame.sample_idx[unseen], "h": h, "observed": frame.y[unseen], "predicted": predicted}
 
         return self._apply(predict, "phenotype string, sample_idx bigint, h double, observed double, predicted double")
 
-    def _apply(self, work, schema: str) -> DataFrame:
-        def of_wave(phenotypes: Sequence[str]) -> DataFrame:
-            chosen = {phenotype: self.chosen[phenotype] for phenotype in phenotypes}
+    def _try_penalties(self, frames: Tiles, fit_stacks: Callable[..., dict[Candidate, Stack]]) -> None:
+        matrix_bytes = 8 * self.n_predictors**2
+        moments = frames.fold(_moments, 16 * self.n_predictors)
+        standards = {phenotype: Standard.of(*sums) for phenotype, sums in sorted(moments.items()) if sums[0] >= 2}
+        at_zero = frames.fold(partial(_sums_at_zero, standards=standards), matrix_bytes * len(standards))
+        quadratics = {name: Quadratic(gradient, *np.linalg.eigh(gram)) for name, (gradient, gram) in at_zero.items()}
 
-            def in_partition(batches) -> Output:
-                for frame in (frame for batch in batches for frame in unpacked(batch)):
+        for wave in in_waves([(name, h) for name in standards for h in HERITABILITY_GRID], matrix_bytes, frames.table):
+            stacks = fit_stacks(frames, wave, standards, quadratics)
+            summed = frames.fold(partial(_losses, stacks=stacks), 8 * len(wave))
+            for phenotype, h in wave:
+                if (phenotype, h) not in stacks:
+                    LOG.warning("the stacked model of %s did not converge at h = %s", phenotype, h)
+                    self.losses[phenotype, h] = None
+                    continue
+                self.losses[phenotype, h] = loss = summed[phenotype, h] / standards[phenotype].n
+                if phenotype not in self.chosen or loss < self.losses[phenotype, self.chosen[phenotype][0]]:
+                    self.chosen[phenotype] = h, stacks[phenotype, h]
+
+    def _apply(self, work: Callable[[SimpleNamespace, float, Stack], dict], schema: str) -> DataFrame:
+        def of_traits(phenotypes: Sequence[str], frames: Tiles) -> DataFrame:
+            chosen = {phenotype: self.chosen[phenotype] for phenotype in phenotypes if phenotype in self.chosen}
+
+            def of_frame(frame: SimpleNamespace) -> Output:
+                if frame.phenotype in chosen:
                     yield work(frame, *chosen[frame.phenotype]) | {"phenotype": frame.phenotype}
 
-            return map_batches(_of_traits(self.frames, phenotypes).table, in_partition, schema)
+            return frames.map(of_frame, schema)
 
-        waves = in_waves(list(self.chosen), 8 * self.n_predictors**2, self.frames.table)
-        return reduce(DataFrame.unionByName, map(of_wave, waves or [[]]))
+        parts = [of_traits(*entry) for entry in self.frames.items()]
+        return reduce(DataFrame.union, parts) if parts else literal_table(self.spark, [], schema)
 
 
-def _stack_frames(predictions: DataFrame, n_blocks: int, tiles: CohortTiles, fits: Sequence[NullFit]) -> Tiles:
-    """Transpose the block predictions: one *frame* per trait and tile, with all predictors of its samples."""
-    n_tiles = tiles.count
-    place = F.array_position(F.lit([fit.phenotype for fit in fits]).cast("array<string>"), F.col("phenotype")) - 1
-    blocks = predictions.where(place >= 0).withColumn("frame", place * n_tiles + F.col("tile")).drop("phenotype")
-    copies = tiles.table.selectExpr(
-        f"explode(slice(sequence(tile, {len(fits) * n_tiles} + tile, {n_tiles}), 1, {len(fits)})) AS frame", "packed"
-    )
+def _transpose(predictions: DataFrame, n_blocks: int, tiles: CohortTiles, fits: Sequence[NullFit]) -> Tiles:
+    """Regroup the predictions of some traits from blocks into frames."""
+    n_tiles, n_frames = tiles.count, len(fits) * tiles.count
+    phenotypes = [fit.phenotype for fit in fits]
+    frame_number = (F.array_position(F.lit(phenotypes), F.col("phenotype")) - 1) * n_tiles + F.col("tile")
+    blocks = predictions.where(F.col("phenotype").isin(phenotypes)).withColumn("frame", frame_number).drop("phenotype")
+    copies = tiles.table.selectExpr(f"explode(sequence(tile, {n_frames - 1}, {n_tiles})) AS frame", "packed")
 
     def assemble(number: int, rows: pa.Table, own_tile: pa.Table) -> Output:
+        fit, rows = fits[number // n_tiles], rows.sort_by([("chrom", "ascending"), ("block_id", "ascending")])
         for tile in unpacked(own_tile):
-            fit, rows = fits[number // n_tiles], rows.sort_by([("chrom", "ascending"), ("block_id", "ascending")])
-            has, binary = tile.has[:, fit.trait], fit.deviance is not None
+            has, binary = tile.has[:, fit.trait], fit.is_logistic
             sample_idx = tile.sample_idx[has]
             if len(rows) != n_blocks or not np.array_equal(rows["sample_idx"][0].values, sample_idx):
                 raise ValueError(f"the saved block predictions of {fit.phenotype} are of other samples or markers")
@@ -169,17 +211,12 @@ def _stack_frames(predictions: DataFrame, n_blocks: int, tiles: CohortTiles, fit
                 training=tile.training[has],
                 y=tile.y[has, fit.trait] if binary else fit.scaled_residuals(tile),
                 offset=tile.x[has] @ fit.coefficients[0] if binary else np.zeros(len(sample_idx)),
-                predictors=np.vstack([matrix(rows[name], len(sample_idx)) for name in PREDICTION_COLUMNS]).T,
+                predictors=np.vstack([matrix(rows[name], len(sample_idx)) for name in PREDICTION_COLUMNS]).T.copy(),
                 chrom=np.tile(vector(rows["chrom"]), len(PREDICTION_COLUMNS)),
             )
-            yield {"phenotype": fit.phenotype, "packed": pack(frame)}
-
-    frames = map_cogroups(blocks, copies, "frame", len(fits) * n_tiles, assemble, "phenotype string, packed binary")
-    return Tiles(checkpointed(frames), len(fits) * n_tiles)
-
+            yield {"packed": pack(frame)}
 
-def _of_traits(frames: Tiles, phenotypes: Sequence[str]) -> Tiles:
-    return Tiles(frames.table.where(F.col("phenotype").isin(list(phenotypes))), frames.count)
+    return Tiles(checkpointed(map_cogroups(blocks, copies, "frame", n_frames, assemble, "packed binary")), n_frames)
 
 
 def _moments(frame: SimpleNamespace) -> dict:
@@ -187,45 +224,59 @@ def _moments(frame: SimpleNamespace) -> dict:
     return {frame.phenotype: (len(seen), seen.sum(axis=0), (seen**2).sum(axis=0))}
 
 
-def _standard(n: int, sums: np.ndarray, squares: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
-    """The training samples' number, and each predictor's mean and inverse deviation; 0 if it is constant."""
-    spread = squares - sums**2 / n
-    return n, sums / n, np.sqrt((n - 1) / np.where(spread > 1e-12 * squares, spread, np.inf))
+def _sums_at_zero(frame: SimpleNamespace, standards: dict[str, Standard]) -> dict:
+    if frame.phenotype not in standards:
+        return {}
+    z, y, offset = standards[frame.phenotype].training_rows(frame)
+    return {frame.phenotype: likelihood_sums(z, y, offset)[1:] if frame.binary else (y @ z, z.T @ z)}
 
 
-def _losses(frame: SimpleNamespace, stacks: dict[tuple[str, float], Stack]) -> dict:
+def _losses(frame: SimpleNamespace, stacks: dict[Candidate, Stack]) -> dict:
     return {key: stack.loss(frame) for key, stack in stacks.items() if key[0] == frame.phenotype}
 
 
-def _fit_wave(
-    frames: Tiles, wave: Sequence[tuple], standards: dict, penalties: dict, binary: set[str]
-) -> dict[tuple, Stack]:
-    """Fit the (phenotype, h) of one wave in shared passes. Fits that don't converge are left out."""
-    size = len(standards[wave[0][0]][1])
-
-    def sum_up(frame: SimpleNamespace, points: dict) -> dict:
-        _, mean, scale = standards[frame.phenotype]
-        z, y = (frame.predictors[frame.training] - mean) * scale, frame.y[frame.training]
-        own = {key: point for key, point in points.items() if key[0] == frame.phenotype}
-        if not frame.binary:
-            return dict.fromkeys(own, (0.0, y @ z, z.T @ z))
-        return {key: likelihood_sums(z, y, frame.offset[frame.training] + z @ point) for key, point in own.items()}
-
-    def evaluate(points: dict) -> dict[tuple, Evaluation]:
-        needed = _of_traits(frames, {phenotype for phenotype, _ in points})
-        sums = needed.fold(lambda frame: sum_up(frame, points), 8 * size**2 * len(points)) if points else {}
-        evaluated = {}
-        for key, (value, gradient, information) in sums.items():
-            n, penalty, point = standards[key[0]][0], penalties[key[1]], points[key]
-            ridge = penalty * np.eye(size)
-            ridged = value - penalty * point @ point / 2, gradient - penalty * point, information + ridge
-            evaluated[key] = Evaluation(*(part / n for part in ridged))
-        return evaluated
-
-    solved = maximise({key: np.zeros(size) for key in wave if key[0] in binary}, evaluate)
-    for key, at in evaluate({key: np.zeros(size) for key in wave if key[0] not in binary}).items():
-        solved[key] = Maximum(invert(at.curvature) @ at.gradient, at)
+def _linear_stacks(
+    _: Tiles, wave: Sequence[Candidate], standards: dict[str, Standard], quadratics: dict[str, Quadratic]
+) -> dict[Candidate, Stack]:
+    inverses = {(name, h): quadratics[name].inverse(h) for name, h in wave}
     return {
-        key: Stack(*standards[key[0]][1:], point, invert(at.curvature * standards[key[0]][0]))
-        for key, (point, at) in solved.items()
+        (name, h): Stack(standards[name], inverse @ quadratics[name].gradient, inverse)
+        for (name, h), inverse in inverses.items()
     }
+
+
+def _logistic_stacks(
+    frames: Tiles, wave: Sequence[Candidate], standards: dict[str, Standard], quadratics: dict[str, Quadratic]
+) -> dict[Candidate, Stack]:
+    """Passes that sum only gradients come close, and Newton's method finishes. Failed fits are left out."""
+    size = len(standards[wave[0][0]].mean)
+
+    def sum_up(frame: SimpleNamespace, points: dict, sums_of: Callable) -> dict:
+        if not (own := [key for key in points if key[0] == frame.phenotype]):
+            return {}
+        z, y, offset = standards[frame.phenotype].training_rows(frame)
+        return {key: sums_of(z, y, offset + z @ points[key]) for key in own}
+
+    def evaluate(points: dict, sums_of: Callable, bytes_each: int) -> dict[Candidate, Evaluation]:
+        sums = frames.fold(partial(sum_up, points=points, sums_of=sums_of), bytes_each * len(points))
+        return {key: _ridged(points[key], ridge_penalty(size, key[1]), standards[key[0]].n, *sums[key]) for key in sums}
+
+    def precondition(candidate: Candidate, gradient: np.ndarray) -> np.ndarray:
+        name, h = candidate
+        return quadratics[name].solve(h, gradient * standards[name].n)
+
+    starts = {(name, h): quadratics[name].solve(h, quadratics[name].gradient) for name, h in wave}
+    gradients = partial(evaluate, sums_of=score_sums, bytes_each=8 * size)
+    near = approach(starts, gradients, precondition, size // PREDICTORS_PER_GRADIENT_STEP)
+    maxima = maximise(near, partial(evaluate, sums_of=likelihood_sums, bytes_each=8 * size**2))
+    return {
+        (name, h): Stack(standards[name], best.point, best.inverse / standards[name].n)
+        for (name, h), best in maxima.items()
+    }
+
+
+def _ridged(
+    point: np.ndarray, penalty: float, n: int, value: float, score: np.ndarray, information: np.ndarray | None = None
+) -> Evaluation:
+    curvature = None if information is None else (information + penalty * np.eye(len(point))) / n
+    return Evaluation((value - penalty * point @ point / 2) / n, (score - penalty * point) / n, curvature)

@@ -55,6 +55,16 @@ class Tiles:
     table: DataFrame
     count: int
 
+    def map(self, work: Callable[[Any], Output], schema: str) -> DataFrame:
+        """The rows that ``work`` makes of each tile."""
+
+        def in_partition(batches: Iterator[pa.RecordBatch]) -> Output:
+            for batch in batches:
+                for tile in unpacked(batch):
+                    yield from work(tile)
+
+        return map_batches(self.table, in_partition, schema)
+
     def fold(self, summarise: Callable[[Any], dict], bytes_each: int, combine: Callable = add_up) -> dict:
         """Combine a dict of summaries over all tiles, in as many steps as their number and size call for."""
 

@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from locusmill.numerics import algebra, cones, firth, kernel, logistic, normal
+from locusmill.numerics import algebra, cones, firth, kernel, logistic, normal, optimise
 
 
 def random_covariance(rng, size, shared):
@@ -133,3 +133,23 @@ def test_firth_maximum_outside_the_interval_is_reported():
 def test_inverse_of_a_positive_definite_matrix(size):
     matrix = random_covariance(np.random.default_rng(size), size, 1)
     np.testing.assert_allclose(algebra.invert(matrix) @ matrix, np.eye(size), atol=1e-8)
+
+
+def test_gradient_steps_leave_newton_only_a_check_to_make():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(500, 40)) + rng.normal(size=(500, 1))
+    y, passes = 1 * (rng.uniform(size=500) < logistic.expit(x[:, :6].sum(axis=1))), []
+
+    def evaluate(points):
+        passes.append(len(points))
+        sums = {ridge: logistic.likelihood_sums(x, y, x @ b) for ridge, b in points.items()}
+        penalties = {ridge: (-ridge * b @ b / 2, -ridge * b, ridge * np.eye(40)) for ridge, b in points.items()}
+        return {key: optimise.Evaluation(*((a + b) / 500 for a, b in zip(sums[key], penalties[key]))) for key in sums}
+
+    starts = {1.0: np.zeros(40), 300.0: np.zeros(40)}
+    at_zero, direct = evaluate(starts), optimise.maximise(starts, evaluate)
+    near = optimise.approach(starts, evaluate, lambda key, slope: algebra.invert(at_zero[key].curvature) @ slope, 100)
+    passes.clear()
+    for ridge, best in optimise.maximise(near, evaluate).items():
+        assert best.point == pytest.approx(direct[ridge].point, abs=1e-7)
+    assert passes == [2]
