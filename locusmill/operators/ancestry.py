@@ -19,7 +19,7 @@ from locusmill.operators.marker_qc import passing_frequencies, screen_markers, s
 from locusmill.operators.tiles import Tiles
 from locusmill.runtime.arrow import Output
 from locusmill.runtime.reports import LOG
-from locusmill.runtime.scratch import checkpointed
+from locusmill.runtime.scratch import checkpointed, materialize
 
 DEFAULT_COMPONENTS = 10
 EXTRA_DIRECTIONS = 54
@@ -63,7 +63,8 @@ def _iterated_scores(matrix: ArrayMatrix, frequencies: DataFrame, count: int) ->
     models = matrix.summarise(random_start, lambda loadings, aaf: (aaf, loadings, 0 * loadings), frequencies)
     earlier = np.zeros(count)
     for _ in range(MOST_ITERATIONS):
-        models = checkpointed(models)
+        # A checkpoint would keep Spark's size estimate, which compounds with every step until planning stalls.
+        models = materialize(models)
         lengths, axes = _principal_axes(Tiles(models, len(matrix.slabs)), lambda model: model[1])
         whitening = axes / np.sqrt(lengths)
         scores = _project(matrix, models, whitening)
