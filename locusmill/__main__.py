@@ -20,15 +20,18 @@ from locusmill.operators.scores import DEFAULT_THRESHOLDS
 from locusmill.operators.variant_qc import RARE_VARIANT_FILTER, SINGLE_VARIANT_FILTER, VariantFilter
 from locusmill.plans.from_files import StudyFiles
 from locusmill.plans.gene_study import GENE_TESTS, MASK_TESTS, GeneStudyOptions, run_gene_study
+from locusmill.plans.genotype_store import read_table
 from locusmill.plans.gwas import GwasOptions, run_gwas
 from locusmill.plans.merge import merge_results
 from locusmill.plans.regulatory_masks import build_interval_masks, build_intervals
 from locusmill.plans.score_masks import build_score_masks
 from locusmill.plans.study import StudyInputs
+from locusmill.plans.whole_genome import saved_loco
 from locusmill.runtime.reports import JobResult
 from locusmill.runtime.session import build_session
 from locusmill.sources import annotation_files as files
 from locusmill.sources.hard_calls import fileset_variants
+from locusmill.sources.loco_files import with_sample_names, write_wide_loco
 from locusmill.sources.manifests import (
     ChunkManifest,
     Fileset,
@@ -97,6 +100,13 @@ def gene_study(spark: SparkSession, given: argparse.Namespace) -> JobResult:
     return run_gene_study(*_study(spark, given), given.kind, bundle, chromosomes, given.out, options)
 
 
+def export_predictions(spark: SparkSession, given: argparse.Namespace) -> JobResult:
+    """Write a study's saved LOCO predictions as wide text with an index, for other studies and other software."""
+    samples = read_table(spark, given.genotype_store or f"{given.study}/genotypes", "samples")
+    loco = with_sample_names(saved_loco(spark, given.study), samples)
+    return JobResult(loco, {"index": write_wide_loco(loco, given.traits, given.out)})
+
+
 def merge(spark: SparkSession, given: argparse.Namespace) -> JobResult:
     """Gather folders of gzip result files into one Parquet table."""
     return merge_results(read_result_slices(spark, given.folders, given.kind), given.kind, given.out)
@@ -110,7 +120,6 @@ def _study(spark: SparkSession, given: argparse.Namespace) -> tuple[StudyInputs,
         Fileset(*given.array) if given.array else None,
         given.predictions,
         given.sheet_layout,
-        filter_field=given.filter_field,
     ).load(spark, given.genotype_store or f"{given.out}/genotypes")
     names = tuple(given.traits or inputs.phenotypes.columns[2:])
     traits = {"binary" if given.kind == BINARY else "quantitative": names}
@@ -167,6 +176,11 @@ def build_parser() -> argparse.ArgumentParser:
     option("--kernel-max-aaf", type=float, default=MaskRules.kernel_max_aaf, help="frequency bound of kernel tests")
     option("--tests", nargs="*", choices=(*MASK_TESTS, *GENE_TESTS), default=GeneStudyOptions.tests)
 
+    option = job(export_predictions)
+    option("--study", required=True, help="output folder of the study")
+    option("--traits", required=True, nargs="+")
+    option("--genotype-store", help="as given to the study")
+
     option = job(merge)
     option("--kind", required=True, choices=ALL_KINDS)
     option("--folders", required=True, nargs="+")
@@ -187,7 +201,6 @@ def _add_study_options(option: Callable[..., argparse.Action], manifest: str, va
     option("--block-size", type=int, default=DEFAULT_BLOCK_SIZE, help="markers per block of that model")
     option("--min-mac", type=int, default=variant_filter.min_mac, help="over all samples")
     option("--sheet-layout", choices=("headerless", "headered"), default="headerless", help="of the sequence samples")
-    option("--filter-field", type=int, default=6, help="place of FILTER in a variant record")
     option("--genotype-store", help="folder for the decoded calls, which studies can share")
     option("--merge", action="store_true", help="also write all results as one Parquet table")
 

@@ -27,7 +27,8 @@ FAR_TAIL = 15.0
 
 def _polynomial(coefficients: Sequence[float], at: Column) -> Column:
     literal = F.expr(f"array({', '.join(f'{value!r}D' for value in coefficients)})")
-    return F.aggregate(literal, F.lit(0.0), lambda total, coefficient: total * at + coefficient)
+    # Passing ``at`` through an array evaluates it once, and not once per coefficient.
+    return F.transform(F.array(at), lambda u: F.aggregate(literal, F.lit(0.0), lambda total, c: total * u + c))[0]
 
 
 def chi2_log10p(chisq: ColumnOrName) -> Column:

@@ -28,12 +28,11 @@ class StudyFiles:
     loco_index: str | None = None
     sequence_layout: SheetLayout = "headerless"
     array_layout: SheetLayout = "headered"
-    filter_field: int = 6
 
     def load(self, spark: SparkSession, store: str) -> StudyInputs:
         """Decode the sequence filesets into the genotype ``store``, unless it holds them, and read the rest."""
         if not holds_genotypes(spark, store):
-            files = HardCallFiles.open(spark, self.sequence, self.sequence_layout, self.filter_field)
+            files = HardCallFiles.open(spark, self.sequence, self.sequence_layout)
             store_genotypes(files.genotypes(), store)
         genotypes = read_genotypes(spark, store)
         people = read_person_table(spark, self.phenotypes), read_person_table(spark, self.covariates)

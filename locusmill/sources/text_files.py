@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from locusmill.functions.text import ColumnOrName, as_column
 from locusmill.runtime.files import published, published_as_one
-from locusmill.runtime.sizing import SINGLE_FILE_BYTES, literal_table
+from locusmill.runtime.scratch import materialize, materialize_counted
+from locusmill.runtime.sizing import SINGLE_FILE_BYTES, broadcast_if_small, literal_table
 
 type Paths = str | list[str]
 
@@ -26,19 +27,27 @@ def read_numbered_lines(spark: SparkSession, paths: Paths, keep: Column | None =
     """``file_path``, ``line`` and ``line_no``, which counts each file's lines that ``keep`` selects, from 1.
 
     Spark reads a split in order, so a line's number is its place in its split plus the sizes of the splits
-    before it. Those sizes come from a second scan; the lines themselves are never sorted.
+    before it; lines are neither sorted nor shuffled. They are stored first, because a second scan on a cluster
+    that has grown or shrunk could split the files differently.
     """
-    lines = spark.read.options(**options).text(paths).selectExpr(
-        "value AS line", "_metadata.file_path AS uri", "_metadata.file_block_start AS split_start"
-    )
-    placed = (lines if keep is None else lines.where(keep)).withColumn("place", F.monotonically_increasing_id())
+    text = spark.read.options(**options).text(paths)
+    lines = text.selectExpr("value AS line", "_metadata.file_path AS uri", "_metadata.file_block_start AS split_start")
+    kept = lines if keep is None else lines.where(keep)
+    placed = materialize(kept.withColumn("place", F.monotonically_increasing_id()))
     through_split = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split_start"))
     splits = (
         placed.groupBy("uri", "split_start")
         .agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
         .withColumns({"shift": through_split - F.col("last_place"), "file_path": unescape("uri")})
     )
-    return placed.join(splits, ["uri", "split_start"]).selectExpr("file_path", "place + shift AS line_no", "line")
+    numbered = placed.join(facts_about_files(splits), ["uri", "split_start"])
+    return numbered.selectExpr("file_path", "place + shift AS line_no", "line")
+
+
+def facts_about_files(facts: DataFrame) -> DataFrame:
+    """A table with a row per file or split, counted so that joining it to the lines need not shuffle them."""
+    stored, n_rows = materialize_counted(facts)
+    return broadcast_if_small(stored, 1024 * n_rows)
 
 
 def unescape(path: ColumnOrName) -> Column:
