@@ -6,27 +6,26 @@ matrix, then the predictions. Leave-one-out values follow from each sample's lev
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from locusmill.operators.array_matrix import MISSING_CODE, ArrayMatrix
 from locusmill.operators.markers import block_rows
 from locusmill.operators.null_models import NullFit
-from locusmill.runtime.arrow import Output
+from locusmill.runtime.arrow import Output, map_batches
 from locusmill.runtime.scratch import checkpointed
 
 # The heritabilities whose penalties are tried, at both levels, and the name of the prediction at each.
 HERITABILITY_GRID = (0.01, 0.25, 0.5, 0.75, 0.99)
 PREDICTION_COLUMNS = tuple(f"pred_{100 * h:02.0f}" for h in HERITABILITY_GRID)
-# One row per trait, block and tile, with arrays over the tile's samples.
-BLOCK_PREDICTIONS = (
-    "chrom string, block_id int, tile int, sample_idx array<bigint>, "
-    + "".join(f"{name} array<double>, " for name in PREDICTION_COLUMNS)
-    + "phenotype string"
-)
+# One row per trait, block and tile. ``samples`` holds the tile's sample indices as little-endian 64-bit integers,
+# and ``predictions`` holds as many doubles for each heritability in turn.
+BLOCK_PREDICTIONS = "chrom string, block_id int, tile int, samples binary, predictions binary, phenotype string"
+_INDEX_TYPE, _VALUE_TYPE = "<i8", "<f8"
 # A marker whose adjusted dosages have a smaller sum of squares counts as all zeros.
 LEAST_SQUARES = 1e-8
 
@@ -54,7 +53,7 @@ def block_predictions(matrix: ArrayMatrix, fits: Sequence[NullFit]) -> DataFrame
         for fit in fits:
             training = cell.training[cell.has[:, fit.trait]]
             y = fit.scaled_residuals(cell)[training]
-            for number, (_, g) in enumerate(_adjusted_blocks(cell, fit, *adjustments[fit.trait])):
+            for number, g in enumerate(_adjusted_blocks(cell, fit, *adjustments[fit.trait])):
                 seen = g if training.all() else g.compress(training, axis=1)
                 sums[fit.trait, number] = np.einsum("ij,ij->i", g, g), seen @ seen.T, seen @ y
         return sums
@@ -68,17 +67,18 @@ def block_predictions(matrix: ArrayMatrix, fits: Sequence[NullFit]) -> DataFrame
         for fit in fits:
             has = cell.has[:, fit.trait]
             y = fit.scaled_residuals(cell)
-            predictions = np.empty((len(penalties), len(cell.blocks), len(y)))
-            for number, (_, g) in enumerate(_adjusted_blocks(cell, fit, *adjustments[fit.trait])):
+            predictions = np.empty((len(cell.blocks), len(penalties), len(y)), _VALUE_TYPE)
+            for number, g in enumerate(_adjusted_blocks(cell, fit, *adjustments[fit.trait])):
                 rotation, shrinkage, response = systems[fit.trait, number]
                 rotated = rotation @ g
                 leverage = shrinkage @ rotated**2 * cell.training[has]
-                predictions[:, number] = ((shrinkage * response) @ rotated - leverage * y) / (1 - leverage)
-            yield dict(zip(PREDICTION_COLUMNS, predictions, strict=True)) | {
+                predictions[number] = ((shrinkage * response) @ rotated - leverage * y) / (1 - leverage)
+            yield {
                 "chrom": [block.chrom for block in cell.blocks],
                 "block_id": [block.block_id for block in cell.blocks],
                 "tile": cell.tile,
-                "sample_idx": np.tile(cell.sample_idx[has], (len(cell.blocks), 1)),
+                "samples": cell.sample_idx[has].astype(_INDEX_TYPE).tobytes(),
+                "predictions": [of_block.tobytes() for of_block in predictions],
                 "phenotype": fit.phenotype,
             }
 
@@ -86,11 +86,22 @@ def block_predictions(matrix: ArrayMatrix, fits: Sequence[NullFit]) -> DataFrame
     return matrix.apply(predict, BLOCK_PREDICTIONS, matrix.summarise(cross_multiply, solve, adjustments))
 
 
+def unpack_predictions(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A row's sample indices, and its predictions as heritabilities by samples."""
+    samples = np.frombuffer(row["samples"], _INDEX_TYPE)
+    return samples, np.frombuffer(row["predictions"], _VALUE_TYPE).reshape(len(HERITABILITY_GRID), len(samples))
+
+
 def by_sample(predictions: DataFrame) -> DataFrame:
     """Block predictions with one row per trait, block and sample."""
-    return predictions.selectExpr(
-        "phenotype", "chrom", "block_id", f"inline(arrays_zip(sample_idx, {', '.join(PREDICTION_COLUMNS)}))"
-    )
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Output:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            samples, values = unpack_predictions(row)
+            yield row | {"sample_idx": samples} | dict(zip(PREDICTION_COLUMNS, values, strict=True))
+
+    values = ", ".join(f"{name} double" for name in PREDICTION_COLUMNS)
+    return map_batches(predictions, expand, f"phenotype string, chrom string, block_id int, sample_idx long, {values}")
 
 
 def _marker_sums(cell: SimpleNamespace, fit: NullFit) -> tuple[int, np.ndarray, np.ndarray]:
@@ -107,15 +118,17 @@ def _mean_and_loadings(n: int, on_dosages: np.ndarray, on_missing: np.ndarray) -
     return mean, (on_dosages + mean * on_missing)[:, 1:]
 
 
-def _adjusted_blocks(cell: SimpleNamespace, fit: NullFit, mean: np.ndarray, loadings: np.ndarray):
+def _adjusted_blocks(
+    cell: SimpleNamespace, fit: NullFit, mean: np.ndarray, loadings: np.ndarray
+) -> Iterator[np.ndarray]:
     """Each block's mean-filled dosages less their fit on the design, as markers by the trait's samples."""
     has = cell.has[:, fit.trait]
     basis = (cell.x[has] @ fit.basis[0]).T
-    for block, rows in block_rows(cell.blocks):
+    for _, rows in block_rows(cell.blocks):
         codes = cell.codes[rows].compress(has, axis=1)
         adjusted = np.where(codes == MISSING_CODE, mean[rows], codes)
         adjusted -= loadings[rows] @ basis
-        yield block, adjusted
+        yield adjusted
 
 
 def _ridge_system(

@@ -140,7 +140,7 @@ def _all_samples(pending: DataFrame, n_pending: int, calls: DataFrame, n_calls:
             for request in requests.to_pylist():
                 own = slice(*(np.searchsorted(column_id, request["column_id"], side) for side in ("left", "right")))
                 g = -np.array(request["loadings"][: len(basis)]) @ basis
-                g[at[own]] += np.nan_to_num(dosage[own], nan=request["fill"]) * tile.has[at[own], trait]
+                g[at[own]] += np.where(np.isnan(dosage[own]), request["fill"], dosage[own]) * tile.has[at[own], trait]
                 scores.append(g @ residual)
                 series.append(information_series(g, offset, taylor, request["low"], request["high"]))
             yield {name: vector(requests[name]) for name in _INTERVAL} | {"score": scores, "series": series}

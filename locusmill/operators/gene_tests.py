@@ -45,8 +45,8 @@ class GeneScores:
         count = "ac" if rules.collapse == "sum" else "mac"
         return self.table.where(f"role = '{BURDEN}' AND {count} >= {rules.test_mac}")
 
-    def same_sign_tests(self, burdens: DataFrame) -> DataFrame:
-        """:func:`combine_burdens`, plus the joint test of a gene's burdens with effects of one sign (SBAT)."""
+    def same_sign_tests(self) -> DataFrame:
+        """Per trait and gene, the joint test of its burdens with all effects of one sign (SBAT)."""
         gene = Window.partitionBy(GENE_KEY)
         placement = {
             "family": F.min("column_id").over(gene),
@@ -56,8 +56,8 @@ class GeneScores:
             "coefficient": F.lit(1.0),
             "variance": F.col("information"),
         }
-        slots = burdens.where("log10p IS NOT NULL").withColumns(placement)
-        families = combine_burdens(burdens).withColumn("width", F.col("n_tests"))
+        slots = materialize(self.burden_tests().where("log10p IS NOT NULL").withColumns(placement))
+        families = slots.where("slot = 0").select(*GENE_KEY, "family", "width")
         outputs = "n_masks int, stat_up double, stat_down double, signed_log10p array<double>"
         tested = map_covariances(families, slots, self.columns.genotypes, self.null, _test_same_sign, outputs)
         return tested.withColumn("sbat_log10p", cauchy_combination("signed_log10p"))
@@ -68,10 +68,9 @@ def combine_burdens(burdens: DataFrame) -> DataFrame:
     return (
         burdens.where("log10p IS NOT NULL")
         .groupBy(GENE_KEY)
-        .agg(F.min("column_id").alias("family"), F.sort_array(F.collect_list("log10p")).alias("tests"))
+        .agg(F.sort_array(F.collect_list("log10p")).alias("tests"))
         .select(
             *GENE_KEY,
-            "family",
             F.size("tests").alias("n_tests"),
             F.array_max("tests").alias("best_log10p"),
             cauchy_combination("tests").alias("burden_log10p"),
@@ -175,7 +174,7 @@ def by_rho(kernel_tested: DataFrame) -> DataFrame:
     )
 
 
-def omnibus_tests(by_gene: DataFrame, by_mask: DataFrame) -> DataFrame:
+def omnibus_tests(burdens: DataFrame, same_sign: DataFrame, by_mask: DataFrame) -> DataFrame:
     """One ``log10p`` per trait and gene, from its burdens, its same-sign test, and ACAT-V and SKAT-O across masks."""
     across_masks = ("acatv_log10p", "skato_log10p")
     combined = (
@@ -184,7 +183,9 @@ def omnibus_tests(by_gene: DataFrame, by_mask: DataFrame) -> DataFrame:
         .withColumns({name: cauchy_combination(name) for name in across_masks})
     )
     return (
-        by_gene.join(combined, GENE_KEY, "left")
+        combine_burdens(burdens)
+        .join(same_sign, GENE_KEY)
+        .join(combined, GENE_KEY, "left")
         .withColumn("components", F.array_compact(F.array("burden_log10p", "sbat_log10p", *across_masks)))
         .withColumn("log10p", cauchy_combination("components"))
     )

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from locusmill.functions.identifiers import NUMBERED_CHROMOSOMES
 from locusmill.numerics.logistic import bernoulli_variance, expit, likelihood_sums, log_likelihood, score_sums
 from locusmill.numerics.optimise import Evaluation, approach, maximise
-from locusmill.operators.block_ridge import HERITABILITY_GRID, PREDICTION_COLUMNS, ridge_penalty
+from locusmill.operators.block_ridge import HERITABILITY_GRID, ridge_penalty, unpack_predictions
 from locusmill.operators.cohort_tiles import CohortTiles
 from locusmill.operators.null_models import NullFit
 from locusmill.operators.tiles import Tiles
-from locusmill.runtime.arrow import Output, map_cogroups, matrix, pack, unpacked, vector
+from locusmill.runtime.arrow import Output, map_cogroups, pack, unpacked, vector
 from locusmill.runtime.reports import LOG
 from locusmill.runtime.scratch import checkpointed
 from locusmill.runtime.sizing import in_waves, literal_table
@@ -198,10 +198,11 @@ def _transpose(predictions: DataFrame, n_blocks: int, tiles: CohortTiles, fits:
 
     def assemble(number: int, rows: pa.Table, own_tile: pa.Table) -> Output:
         fit, rows = fits[number // n_tiles], rows.sort_by([("chrom", "ascending"), ("block_id", "ascending")])
+        saved = [unpack_predictions(row) for row in rows.to_pylist()]
         for tile in unpacked(own_tile):
             has, binary = tile.has[:, fit.trait], fit.is_logistic
             sample_idx = tile.sample_idx[has]
-            if len(rows) != n_blocks or not np.array_equal(rows["sample_idx"][0].values, sample_idx):
+            if len(saved) != n_blocks or not all(np.array_equal(samples, sample_idx) for samples, _ in saved):
                 raise ValueError(f"the saved block predictions of {fit.phenotype} are of other samples or markers")
             frame = SimpleNamespace(
                 phenotype=fit.phenotype,
@@ -211,8 +212,8 @@ def _transpose(predictions: DataFrame, n_blocks: int, tiles: CohortTiles, fits:
                 training=tile.training[has],
                 y=tile.y[has, fit.trait] if binary else fit.scaled_residuals(tile),
                 offset=tile.x[has] @ fit.coefficients[0] if binary else np.zeros(len(sample_idx)),
-                predictors=np.vstack([matrix(rows[name], len(sample_idx)) for name in PREDICTION_COLUMNS]).T.copy(),
-                chrom=np.tile(vector(rows["chrom"]), len(PREDICTION_COLUMNS)),
+                predictors=np.vstack([values for _, values in saved]).T.copy(),
+                chrom=np.repeat(vector(rows["chrom"]), len(HERITABILITY_GRID)),
             )
             yield {"packed": pack(frame)}
 

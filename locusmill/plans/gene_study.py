@@ -114,24 +114,27 @@ def _run_tests(scores: GeneScores, kind: str, options: GeneStudyOptions) -> Data
         chosen = [f"struct('{name}' AS test, {tests[name]} AS log10p)" for name in tests if name in options.tests]
         return [tested.selectExpr(*GENE_KEY, *columns, f"inline(array({', '.join(chosen)}))")] if chosen else []
 
-    def test_burdens() -> tuple[DataFrame, DataFrame]:
-        burdens = scores.burden_tests()
-        if kind == BINARY:
-            burdens = with_firth_refit(burdens, scores.columns.genotypes.calls, scores.null, options.refit_below)
-        else:
-            burdens = burdens.withColumn("extra", F.lit(None).cast("string"))
-        jointly = options.needs("ADD-BURDEN-SBAT")
-        return burdens, materialize(scores.same_sign_tests(burdens)) if jointly else combine_burdens(burdens)
-
-    def test_masks() -> DataFrame | None:
-        return materialize(KernelSets.of(scores).all_tests()) if options.needs(*MASK_TESTS) else None
-
-    (burdens, by_gene), by_mask = concurrently(scores.table.sparkSession, test_burdens, test_masks)
+    def test_burdens() -> DataFrame:
+        if kind != BINARY:
+            return scores.burden_tests().withColumn("extra", F.lit(None).cast("string"))
+        return with_firth_refit(scores.burden_tests(), scores.columns.genotypes.calls, scores.null, options.refit_below)
+
+    burdens, same_sign, by_mask = concurrently(
+        scores.table.sparkSession,
+        test_burdens,
+        lambda: materialize(scores.same_sign_tests()) if options.needs("ADD-BURDEN-SBAT") else None,
+        lambda: materialize(KernelSets.of(scores).all_tests()) if options.needs(*MASK_TESTS) else None,
+    )
+    if options.needs("GENE_P"):
+        by_gene = omnibus_tests(burdens, same_sign, by_mask)
+    else:
+        by_gene = combine_burdens(burdens) if same_sign is None else combine_burdens(burdens).join(same_sign, GENE_KEY)
+
     labels = ("concat(mask_name, '.', aaf_bin) AS mask", "'ADD' AS test")
     parts = [
         burdens.selectExpr(*GENE_KEY, *labels, *CASE_CONTROL_COUNTS, *STATISTICS, "extra"),
         *rows(by_mask, MASK_TESTS, f"concat(mask_name, '.{bin_label(options.rules.kernel_max_aaf)}') AS mask"),
-        *rows(omnibus_tests(by_gene, by_mask) if options.needs("GENE_P") else by_gene, GENE_TESTS),
+        *rows(by_gene, GENE_TESTS),
     ]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 

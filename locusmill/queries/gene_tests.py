@@ -109,8 +109,7 @@ def burden_cauchy_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_sign_burden_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test a gene's burdens jointly, with all their effects held to one direction (SBAT)."""
-    scores = _scores(spark, data_dir)
-    tested = scores.same_sign_tests(scores.burden_tests())
+    tested = _scores(spark, data_dir).same_sign_tests()
     return tested.selectExpr(*_GENE, "n_masks", "stat_up", "stat_down", "sbat_log10p AS log10p")
 
 
@@ -149,7 +148,7 @@ def acato_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def gene_omnibus_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one p-value per gene and quantitative trait, across all masks and kinds of test."""
     scores = _scores(spark, data_dir, for_kernels=True)
-    tested = omnibus_tests(scores.same_sign_tests(scores.burden_tests()), KernelSets.of(scores).all_tests())
+    tested = omnibus_tests(scores.burden_tests(), scores.same_sign_tests(), KernelSets.of(scores).all_tests())
     return tested.select(*_GENE, "burden_log10p", "sbat_log10p", "acatv_log10p", "skato_log10p", "log10p")
 
 

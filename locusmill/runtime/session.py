@@ -16,12 +16,20 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# On one machine, inputs are small and files are cheap to open, so finer splits keep all cores busy.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("locusmill").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").startswith("local") else {}
+    chosen = {**RECOMMENDED_SETTINGS, **local, **(settings or {})}
+    builder = SparkSession.builder.appName("locusmill").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
