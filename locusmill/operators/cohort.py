@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from locusmill.functions.probability import normal_quantile
 from locusmill.functions.text import blank_separated_fields
 from locusmill.operators.ordering import running_total
-from locusmill.runtime.scratch import materialize
+from locusmill.runtime.scratch import materialize_measured
 from locusmill.runtime.sizing import collect_bounded, literal_table
 
 type SheetLayout = Literal["headerless", "headered"]
@@ -87,21 +87,27 @@ def conflicting_ids(phenotypes: DataFrame, covariates: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Cohort:
-    """The analysed samples, stored once, with their number and the levels of their categorical covariates."""
+    """The analysed samples, stored once, with their number and the levels of their categorical covariates.
+
+    ``excluded`` counts the other samples by reason. ``fingerprint`` changes with any sample's traits or covariates.
+    """
 
     table: DataFrame
     design: StudyDesign
     size: int
     levels: dict[str, list[str]]
     excluded: dict[str, int]
+    fingerprint: int | None
 
     @classmethod
     def assemble(cls, samples: DataFrame, phenotypes: DataFrame, covariates: DataFrame, design: StudyDesign) -> Cohort:
         """``samples`` has a raw ``psam_line`` or an ``iid``."""
         sheet = repair_sample_sheet(samples) if "psam_line" in samples.columns else samples
-        aligned = materialize(align_samples(sheet, phenotypes, covariates, design))
+        aligned, (fingerprint,) = materialize_measured(
+            align_samples(sheet, phenotypes, covariates, design), "bit_xor(xxhash64(sample_idx, traits, covariates))"
+        )
         levels = (f"if(exclusion IS NULL, string({_covariate(name)}), NULL)" for name in design.categorical)
-        labels = aligned.selectExpr(f"posexplode(array({', '.join(['coalesce(exclusion, \'\')', *levels])}))")
+        labels = aligned.select(F.posexplode(F.array(*map(F.expr, ["coalesce(exclusion, '')", *levels]))))
         tallies = labels.where("col IS NOT NULL").groupBy("pos", "col").count()
         found = sorted(collect_bounded(tallies, 3 * MOST_TERMS, "levels of categorical covariates"))
         by_exclusion = {label: count for at, label, count in found if at == 0}
@@ -111,6 +117,7 @@ class Cohort:
             by_exclusion.pop("", 0),
             {name: [label for at, label, _ in found if at == own] for own, name in enumerate(design.categorical, 1)},
             by_exclusion,
+            fingerprint,
         )
         if len(cohort.terms) > MOST_TERMS:
             raise ValueError(f"the design has {len(cohort.terms)} terms, and at most {MOST_TERMS} are supported")

@@ -29,7 +29,7 @@ from locusmill.operators.null_models import NullFit, NullModels
 from locusmill.operators.results import STATISTICS
 from locusmill.operators.tiles import hashed_tile, locate
 from locusmill.runtime.arrow import Output, map_batches, matrix, vector
-from locusmill.runtime.scratch import materialize_measured
+from locusmill.runtime.scratch import materialize, materialize_measured
 from locusmill.runtime.sizing import DENSE_REFIT, MODEL_BYTES, broadcast_if_small
 
 DEFAULT_REFIT_BELOW = 0.05
@@ -82,6 +82,8 @@ def _refit(pending: DataFrame, calls: DataFrame, null: NullModels) -> DataFrame:
     moment_bytes = 8 * len(_models(null)) * len(null.tiles.terms) ** 3
     is_large = n_pending * max((fit.n for fit in null.fits), default=0) > DENSE_REFIT.of(calls)
     moments = _design_moments(null, moment_bytes) if is_large and moment_bytes <= MODEL_BYTES.of(calls) else None
+    if is_large:
+        calls = materialize(_calls_of(pending, n_pending, calls))
 
     refits = []
     for widenings in range(MOST_WIDENINGS + 1):
@@ -101,6 +103,10 @@ def _refit(pending: DataFrame, calls: DataFrame, null: NullModels) -> DataFrame:
     return reduce(DataFrame.union, refits, attempt)
 
 
+def _calls_of(pending: DataFrame, n_pending: int, calls: DataFrame) -> DataFrame:
+    return calls.join(broadcast_if_small(pending.select("column_id"), 48 * n_pending), "column_id", "left_semi")
+
+
 def _models(null: NullModels, converged: bool = True) -> dict[Model, NullFit]:
     """The fit of each (trait, stratum) whose penalised null model has, or has not, converged."""
     return {
@@ -145,8 +151,7 @@ def _all_samples(pending: DataFrame, n_pending: int, calls: DataFrame, n_calls:
                 series.append(information_series(g, offset, taylor, request["low"], request["high"]))
             yield {name: vector(requests[name]) for name in _INTERVAL} | {"score": scores, "series": series}
 
-    wanted = broadcast_if_small(pending.select("column_id"), 48 * n_pending)
-    carriers = calls.join(wanted, "column_id", "left_semi").withColumn("tile", hashed_tile(tiles.count))
+    carriers = _calls_of(pending, n_pending, calls).withColumn("tile", hashed_tile(tiles.count))
     requests = pending.withColumn("tile", F.expr(f"explode(sequence(0, {tiles.count - 1}))"))
     shards = tiles.shards(n_calls + 20 * n_pending * tiles.count)
     return tiles.meet(carriers.unionByName(requests, True), F.xxhash64("column_id"), shards, summarise, _PARTS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from locusmill.functions.identifiers import DEFAULT_ID_PREFIX, is_variant_id, variant_id
 from locusmill.operators.gene_maps import GeneMap
 from locusmill.operators.masks import Masks
+from locusmill.runtime.scratch import materialize_measured
 
 # Lower bounds of the score classes "ambiguous" and "likely pathogenic".
 DEFAULT_THRESHOLDS = (0.34, 0.564)
@@ -82,37 +83,33 @@ def annotate_scores(
 
 
 def summarise_routes(scores: DataFrame, gene_maps: Sequence[GeneMap]) -> DataFrame:
-    """How many score rows, map keys, (variant, gene) pairs, variants and genes each way of mapping sees."""
-    tallies = [_route_tallies(scores, gene_map).withColumn("route", F.lit(gene_map.route)) for gene_map in gene_maps]
-    counts = ("n_map_keys", "n_pairs", "n_variants", "n_genes")
-    return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tallies)
-        .groupBy("route")
-        .agg(F.lit(scores.count()).cast("bigint").alias("n_score_rows"), *(F.sum(name).alias(name) for name in counts))
-    )
-
+    """How many score rows, map keys, (variant, gene) pairs, variants and genes each way of mapping sees.
 
-def _route_tallies(scores: DataFrame, gene_map: GeneMap) -> DataFrame:
-    """Rows of partial counts for one route. A variant is counted with the first of its genes."""
-    pairs = (
-        gene_map.assign(scores)
-        .select(variant_id("", "chrom", "pos", "ref", "alt").alias("variant_id"), "gene")
-        .distinct()
-        .selectExpr("gene", "row_number() OVER (PARTITION BY variant_id ORDER BY gene) = 1 AS is_first")
+    Variants that are scored on the same accessions and transcripts fare alike under every map. One pass counts the
+    variants of each such combination, and the maps then meet only those few rows.
+    """
+    combinations, (n_score_rows,) = materialize_measured(
+        scores.groupBy("chrom", "pos", "ref", "alt")
+        .agg(F.expr("sort_array(collect_set(struct(uniprot_id, transcript_id))) AS keys"), F.count("*").alias("n_rows"))
+        .groupBy("keys")
+        .agg(F.count("*").alias("size"), F.sum("n_rows").alias("n_rows")),
+        "zeroifnull(sum(n_rows))",
     )
-    tallies = (
-        pairs.groupBy("gene")
-        .agg(F.count("*").alias("n_pairs"), F.count_if("is_first").alias("n_variants"))
-        .selectExpr(
-            "zeroifnull(sum(n_pairs)) AS n_pairs",
-            "zeroifnull(sum(n_variants)) AS n_variants",
-            "count(*) AS n_genes",
-            "bigint(NULL) AS n_map_keys",
+    keyed = combinations.selectExpr("keys", "size", "inline(keys)")
+
+    def summarise(gene_map: GeneMap) -> DataFrame:
+        n_map_keys = None if gene_map.entries is None else gene_map.entries.select("map_key").distinct().count()
+        pairs = gene_map.assign(keyed).select("keys", "size", "gene").distinct()
+        return pairs.withColumn("gene_no", F.expr("row_number() OVER (PARTITION BY keys ORDER BY gene)")).agg(
+            F.lit(gene_map.route).alias("route"),
+            F.lit(n_score_rows).cast("bigint").alias("n_score_rows"),
+            F.lit(n_map_keys).cast("bigint").alias("n_map_keys"),
+            F.expr("zeroifnull(sum(size)) AS n_pairs"),
+            F.expr("zeroifnull(sum(size) FILTER (WHERE gene_no = 1)) AS n_variants"),
+            F.count_distinct("gene").alias("n_genes"),
         )
-    )
-    if gene_map.entries is None:
-        return tallies
-    return tallies.unionByName(gene_map.entries.selectExpr("count(DISTINCT map_key) AS n_map_keys"), True)
+
+    return reduce(DataFrame.union, map(summarise, gene_maps))
 
 
 def profile_scores(scores: DataFrame, gene_map: GeneMap) -> DataFrame:

@@ -103,7 +103,7 @@ class WholeGenomeModel:
 
 def model_settings(cohort: Cohort, block_size: int) -> dict:
     """What saved predictions must agree on to be reused."""
-    return {"terms": cohort.terms, "samples": cohort.size, "block_size": block_size}
+    return {"terms": cohort.terms, "cohort": cohort.fingerprint, "block_size": block_size}
 
 
 def fit_loco(

@@ -8,6 +8,7 @@ is ever deleted or overwritten. One job writes to a folder at a time.
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -67,6 +68,12 @@ class CommittedFolder:
         return self.spark.read.load(paths, file_format, schema, basePath=f"{self.root}/{table}", **options)
 
 
+def committed_parts(spark: SparkSession, folder: str) -> list[str]:
+    """If ``folder`` is a table of a :class:`CommittedFolder`, its current parts; otherwise just the folder."""
+    root, table = posixpath.split(folder.rstrip("/"))
+    return [commit.path(table) for commit in CommittedFolder(spark, root or ".").commits()] or [folder]
+
+
 class ResumableOutput(CommittedFolder):
     """The output of a job made of named units of work, such as chunks, chromosomes or traits."""
 

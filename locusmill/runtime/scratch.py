@@ -43,8 +43,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_measured(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, tuple]:
     """:func:`materialize`, evaluating SQL ``aggregates`` over the rows as they are written."""
     written = Observation()
-    measures = (F.expr(aggregate).alias(f"measure{at}") for at, aggregate in enumerate(aggregates))
-    return materialize(frame.observe(written, *measures)), tuple(written.get.values())
+    stored = materialize(frame.observe(written, *(F.expr(aggregate).alias(aggregate) for aggregate in aggregates)))
+    return stored, tuple(written.get[aggregate] for aggregate in aggregates)
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
