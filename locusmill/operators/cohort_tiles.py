@@ -14,13 +14,14 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusmill.functions.identifiers import NUMBERED_CHROMOSOMES
 from locusmill.operators.cohort import Cohort
 from locusmill.operators.tiles import Tiles, hashed_tile, locate
-from locusmill.runtime.arrow import Output, map_cogroups, matrix, pack, vector
+from locusmill.runtime.arrow import Output, map_cogroups, matrix, no_numbers, pack, vector
 from locusmill.runtime.scratch import checkpointed
 from locusmill.runtime.sizing import TILE_BYTES, TILE_SAMPLES, cores, parts_of
 
@@ -44,7 +45,7 @@ class CohortTiles(Tiles):
         table = cohort.table
         n_bytes = 8 * cohort.size * (len(cohort.terms) + len(traits) * (2 if loco is None else 1 + OFFSET_STRATA))
         spread = min(parts_of(cohort.size, TILE_SAMPLES.of(table)), cores(table), PARALLEL_TILES)
-        count = max(spread, parts_of(n_bytes, TILE_BYTES.of(table)))
+        count = spread * parts_of(n_bytes, spread * TILE_BYTES.of(table))
         tiled = replace(cohort, table=table.withColumn("tile", hashed_tile(count)))
         offsets = None if loco is None else loco.withColumn("tile", hashed_tile(count))
         return cls.pack(tiled, traits, count, loco=offsets)
@@ -59,7 +60,7 @@ class CohortTiles(Tiles):
         if loco is not None:
             trait = (F.array_position(F.lit(list(traits)), F.col("phenotype")) - 1).cast("int").alias("trait")
             wanted = loco.where(F.col("phenotype").isin(*traits)).select("tile", "sample_idx", trait, "loco")
-            values = values.unionByName(wanted, allowMissingColumns=True)
+            values = values.withColumn("loco", no_numbers()).unionByName(wanted, allowMissingColumns=True)
 
         def assemble(number: int, samples: pa.Table, rows: pa.Table) -> Output:
             if not len(samples):
@@ -67,11 +68,12 @@ class CohortTiles(Tiles):
             samples = samples.sort_by("sample_idx")
             tile = SimpleNamespace(**{name: vector(samples[name]) for name in ("sample_idx", *extra)})
             tile.x = matrix(samples["x"])
-            tile.y = _by_sample_and_trait(rows, "y", tile.sample_idx, n_traits)
+            tile.y = _by_sample_and_trait(rows.filter(rows["y"].is_valid()), "y", tile.sample_idx, n_traits)
             tile.has = ~np.isnan(tile.y)
             offsets = np.zeros((*tile.y.shape, 1))
             if strata > 1:
-                left_out = _by_sample_and_trait(rows, "loco", tile.sample_idx, n_traits, strata - 1)
+                predicted = rows.filter(pc.and_(rows["y"].is_null(), rows["loco"].is_valid()))
+                left_out = _by_sample_and_trait(predicted, "loco", tile.sample_idx, n_traits, strata - 1)
                 # Each chromosome's part is in all predictions but one, so their sum gives the whole genome's.
                 offsets = np.dstack([left_out, left_out.sum(axis=2) / (strata - 2)])
             tile.has_offsets = np.isfinite(offsets).all(axis=2)
@@ -90,9 +92,8 @@ class CohortTiles(Tiles):
 
 
 def _by_sample_and_trait(rows: pa.Table, name: str, sample_idx: np.ndarray, n_traits: int, *width: int) -> np.ndarray:
-    given = rows.filter(rows[name].is_valid())
-    found, at = locate(sample_idx, vector(given["sample_idx"]))
-    values = matrix(given[name], *width) if width else vector(given[name])
+    found, at = locate(sample_idx, vector(rows["sample_idx"]))
+    values = matrix(rows[name], *width) if width else vector(rows[name])
     table = np.full((len(sample_idx), n_traits, *width), np.nan)
-    table[at, vector(given["trait"])[found]] = values[found]
+    table[at, vector(rows["trait"])[found]] = values[found]
     return table

@@ -28,7 +28,7 @@ from locusmill.numerics.logistic import bernoulli_variance, expit
 from locusmill.operators.null_models import NullFit, NullModels
 from locusmill.operators.results import STATISTICS
 from locusmill.operators.tiles import hashed_tile, locate
-from locusmill.runtime.arrow import Output, map_batches, matrix, vector
+from locusmill.runtime.arrow import Output, map_batches, matrix, no_numbers, vector
 from locusmill.runtime.scratch import materialize, materialize_measured
 from locusmill.runtime.sizing import DENSE_REFIT, MODEL_BYTES, broadcast_if_small
 
@@ -151,7 +151,8 @@ def _all_samples(pending: DataFrame, n_pending: int, calls: DataFrame, n_calls:
                 series.append(information_series(g, offset, taylor, request["low"], request["high"]))
             yield {name: vector(requests[name]) for name in _INTERVAL} | {"score": scores, "series": series}
 
-    carriers = _calls_of(pending, n_pending, calls).withColumn("tile", hashed_tile(tiles.count))
+    padding = {"tile": hashed_tile(tiles.count), "loadings": no_numbers()}
+    carriers = _calls_of(pending, n_pending, calls).withColumns(padding)
     requests = pending.withColumn("tile", F.expr(f"explode(sequence(0, {tiles.count - 1}))"))
     shards = tiles.shards(n_calls + 20 * n_pending * tiles.count)
     return tiles.meet(carriers.unionByName(requests, True), F.xxhash64("column_id"), shards, summarise, _PARTS)

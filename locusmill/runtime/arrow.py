@@ -14,7 +14,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,11 @@ def matrix(column: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
     return vector(pc.list_flatten(column)).reshape(len(column), width)
 
 
+def no_numbers() -> Column:
+    """The filler for an array that some rows lack. Spark's Arrow writer is quadratic in a run of null arrays."""
+    return F.array().cast("array<double>")
+
+
 def runs_of_equal(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The runs of consecutive rows with the same ``key``, whichever batches they span."""
 
