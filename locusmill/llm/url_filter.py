@@ -39,7 +39,7 @@ def judge_urls(
         _hashed_rules(rules),
         "count(1)",
         "coalesce(max(octet_length(ranked.rule)), 0)",
-        f"count_if(ranked.verdict IS NULL OR ranked.verdict NOT IN {VERDICTS})",
+        "count_if(NOT is_valid)",
     )
     if n_unknown or default not in VERDICTS:
         raise ValueError(f"a verdict must be one of {VERDICTS}")
@@ -59,16 +59,19 @@ def judge_urls(
     winners, (n_winners,) = materialize_measured(winners, "count(1)")
 
     results = {"rule": F.col(best)["rule"], "verdict": F.coalesce(F.col(best)["verdict"], F.lit(default))}
-    return join_lookup(parsed, winners, key, n_winners, how="left", row_bytes=row_bytes).withColumns(results).drop(best)
+    judged = join_lookup(parsed, winners, key, n_winners, how="left", row_bytes=row_bytes)
+    return judged.withColumns(results).drop(key, best)
 
 
 def _hashed_rules(rules: DataFrame) -> DataFrame:
     """Each rule's digest and its prefix, and the struct ``ranked``, which sorts by precedence."""
     host, path = ascii_lower(text_or_empty("host")), text_or_empty("path")
     name = F.concat(host, path)
-    ranked = F.struct(F.length(name).alias("length"), F.length(host).alias("host_length"), "verdict", name.alias("rule"))
+    lengths = F.length(name).alias("length"), F.length(host).alias("host_length")
+    ranked = F.struct(*lengths, "verdict", name.alias("rule"))
     hashed = rules.where(host != "").select(_digest(host, path).alias("rule_digest"), ranked.alias("ranked"))
-    distinct = hashed.groupBy("rule_digest").agg(F.max("ranked").alias("ranked"))
+    is_valid = F.expr(f"bool_and((ranked.verdict IN {VERDICTS}) IS TRUE) AS is_valid")
+    distinct = hashed.groupBy("rule_digest").agg(F.max("ranked").alias("ranked"), is_valid)
     return distinct.withColumn("prefix", _prefix(F.col("rule_digest")))
 
 
