@@ -40,7 +40,10 @@ SMOOTHING = 0.02
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row for each piece of ``trie`` and a column for each of the sorted ``languages``."""
+    """``log_probabilities`` has a row for each piece of ``trie`` and a column for each of the sorted ``languages``.
+
+    A last column, in which all pieces are alike, stands for any language that was not learned.
+    """
 
     trie: PieceTrie
     languages: list[str]
@@ -48,10 +51,10 @@ class LanguageModel:
     cache: WordCache = field(default_factory=WordCache)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A row per text and a column per language."""
+        """A row per text, with the columns of ``log_probabilities``."""
         words = _words_of(texts)
         distinct, which = words.distinct()
-        scores = np.frombuffer(b"".join(self.cache.get(distinct, self._score))).reshape(-1, len(self.languages))
+        scores = np.frombuffer(b"".join(self.cache.get(distinct, self._score))).reshape(-1, len(self.languages) + 1)
         owners = words.owners()
         return np.column_stack([np.bincount(owners, column[which], len(texts)) for column in scores.T])
 
@@ -60,7 +63,7 @@ class LanguageModel:
         if self.languages:
             lettered = vector(pc.match_substring_regex(texts, LETTER))
             evidence = self.log_likelihoods(texts)[lettered]
-            names[lettered] = np.array(self.languages, object)[evidence.argmax(axis=1)]
+            names[lettered] = np.array(self.languages, object)[evidence[:, :-1].argmax(axis=1)]
             scores[lettered] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         return {"lang_pred": names, "score": scores}
 
@@ -101,16 +104,20 @@ def train_language_model(
     for _ in range(iterations):
         counts = _expected_counts(words, trie, _smoothed_logs(counts))
     learned = np.flatnonzero(counts.any(axis=0))
-    return LanguageModel(trie, [sizes[number].lang for number in learned], _smoothed_logs(counts[:, learned]))
+    columns = np.column_stack([_smoothed_logs(counts[:, learned]), np.full(len(counts), -np.log(len(counts)))])
+    return LanguageModel(trie, [sizes[number].lang for number in learned], columns)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
 
-    All languages are equally likely beforehand, and a tie goes to the first in name order. A text that is null or
-    has no letter is ``und`` with score 0, as is every text if the model knows no language. Each row is judged by
-    its text alone, without a shuffle, so other columns may be null and repeated rows get equal results. An empty
-    table gives an empty table, and result columns replace input columns of their names.
+    All languages are equally likely beforehand, and so is one that was not learned: a text in a strange script
+    therefore scores near 0. A tie goes to the first language in name order.
+
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
+    Each row is judged by its text alone, however long, without a shuffle, so other columns may be null and repeated
+    rows get equal results. An empty table gives an empty table, and result columns replace input columns of their
+    names.
     """
     shared = Shared(documents.sparkSession, model)
     predicted = map_texts(lambda texts: shared.get().predict(texts), "lang_pred string, score double", valid_text(text))
