@@ -1,26 +1,41 @@
 """The test of several scores whose effects share a sign (Ziyatdinov et al. 2024).
 
-Its statistic is a non-negative least-squares fit, and its null is a mixture of chi-squared laws (Kudo 1963).
+Its statistic is a non-negative least-squares fit, and its null is a mixture of chi-squared laws (Kudo 1963). The
+weight of k degrees of freedom is the chance that just k effects are positive: a sum, over the sets of k effects, of
+orthant probabilities. Each weight is integrated on its own, over evenly spread sets and by Genz's (1992) separation
+of variables, so one of 2^-20 is known to the same relative error as one of 1/2. Points are added until the p-value
+itself has settled. For independent scores the result is exact.
+
 Arrays run over genes along their first axis.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
-from locusmill.numerics.normal import log_chi2_tails
+from locusmill.numerics.normal import LN10, log_chi2_tails, log_normal_tail, upper_quantile
 
 # A score is kept if it retains this share of its variance after a fit on those kept before it.
 INDEPENDENT_SHARE = 1e-8
-# Mixture weights are integrated over all subsets of up to this many scores, and simulated for more.
-MOST_INTEGRATED = 10
-PATH_STEPS = 20
-SIMULATIONS = 20_000
+# Integration ends once the standard error of -log10 p is below the first number plus the second times its value.
+STANDARD_ERROR = (0.01, 0.005)
+# The error is the spread of independent replicates. The points of each double from the first number to the second.
+REPLICATES, FIRST_POINTS, MOST_POINTS = 8, 32, 1 << 14
+# The least variance of any combination of standardised scores, so that all faces can be factorised.
+LEAST_VARIANCE = 1e-10
 # Numbers that one batch of intermediate matrices may hold.
-_BATCH_NUMBERS = 2_000_000
+_BATCH_NUMBERS = 1_000_000
+
+
+class SameSignTest(NamedTuple):
+    """The ``statistics`` for upward and downward effects, their combined ``log10p`` and its standard ``error``."""
+
+    statistics: np.ndarray
+    log10p: np.ndarray
+    error: np.ndarray
 
 
 def independent_scores(covariance: np.ndarray) -> np.ndarray:
@@ -33,14 +48,26 @@ def independent_scores(covariance: np.ndarray) -> np.ndarray:
     return kept
 
 
-def same_sign_tails(scores: np.ndarray, covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The statistics for upward and downward effects, and the log chance of exceeding each: two columns each."""
+def same_sign_test(scores: np.ndarray, covariance: np.ndarray) -> SameSignTest:
+    """Test genes with equally many independent scores. A gene's result does not depend on the others."""
     spread = np.sqrt(np.diagonal(covariance, axis1=1, axis2=2))
     scores, correlation = scores / spread, covariance / spread[:, :, None] / spread[:, None, :]
     statistics = np.stack([(signed * nonnegative_fit(signed, correlation)).sum(1) for signed in (scores, -scores)], 1)
-    statistics = np.abs(statistics)
-    log_weights = np.log(np.maximum(mixture_weights(correlation)[:, None, 1:], 1e-300))
-    return statistics, np.logaddexp.reduce(log_weights + log_chi2_tails(statistics, scores.shape[1]), axis=2)
+    test = SameSignTest(np.abs(statistics), *np.zeros((2, len(scores))))
+    log_tails = log_chi2_tails(test.statistics, scores.shape[1])
+
+    sums, n_points = np.zeros((len(scores), REPLICATES, scores.shape[1] + 1)), 0
+    unsettled = np.arange(len(scores))
+    while len(unsettled) and n_points < MOST_POINTS:
+        added = n_points or FIRST_POINTS
+        sums[unsettled] += added * mixture_weights(correlation[unsettled], added, seed=n_points)
+        n_points += added
+        replicated = _combined_log10p(sums[unsettled], log_tails[unsettled, None])
+        test.log10p[unsettled] = _combined_log10p(sums[unsettled].sum(axis=1), log_tails[unsettled])
+        squares = ((replicated - test.log10p[unsettled, None]) ** 2).sum(axis=1)
+        test.error[unsettled] = np.sqrt(squares / (REPLICATES * (REPLICATES - 1)))
+        unsettled = np.flatnonzero(test.error > STANDARD_ERROR[0] + STANDARD_ERROR[1] * test.log10p)
+    return test
 
 
 def nonnegative_fit(scores: np.ndarray, correlation: np.ndarray) -> np.ndarray:
@@ -59,75 +86,77 @@ def nonnegative_fit(scores: np.ndarray, correlation: np.ndarray) -> np.ndarray:
     return effects
 
 
-def mixture_weights(correlation: np.ndarray) -> np.ndarray:
-    """The null chance that the fit has 0, 1, 2, ... positive effects."""
+def mixture_weights(correlation: np.ndarray, n_points: int, seed: int = 0) -> np.ndarray:
+    """Unbiased estimates of the null chance of 0, 1, 2, ... positive effects, as genes by replicates by counts."""
     size = correlation.shape[1]
-    if size > MOST_INTEGRATED:
-        weights = np.stack([_simulated_weights(matrix) for matrix in correlation])
-    else:
-        batches = min(len(correlation), 1 + correlation.size * PATH_STEPS * 2**size // _BATCH_NUMBERS)
-        weights = np.concatenate([_integrated_weights(batch) for batch in np.array_split(correlation, batches)])
-    weights = np.maximum(weights, 1e-12)
-    return weights / weights.sum(axis=1, keepdims=True)
-
-
-def _simulated_weights(correlation: np.ndarray) -> np.ndarray:
-    size = len(correlation)
     variances, axes = np.linalg.eigh(correlation)
-    draws = np.random.default_rng(0).standard_normal((SIMULATIONS, size)) * np.sqrt(variances.clip(0)) @ axes.T
-    positives = [
-        (nonnegative_fit(batch, np.broadcast_to(correlation, (len(batch), size, size))) > 0).sum(axis=1)
-        for batch in np.array_split(draws, 1 + SIMULATIONS * size * size // _BATCH_NUMBERS)
-    ]
-    return np.bincount(np.concatenate(positives), minlength=size + 1) + 0.5 * (np.arange(size + 1) == 0)
+    own, inverse = (axes * variances.clip(LEAST_VARIANCE)[:, None] ** power @ axes.mT for power in (1, -1))
+    random = np.random.default_rng([size, seed])
+    weights = np.empty((len(correlation), REPLICATES, size + 1))
+    for count in range(size + 1):
+        points = _latin_hypercubes(random, n_points, size + 1)
+        faces, face_of = _subsets(points[0], size, count)
+        both, neither = faces[:, :, None] & faces[:, None, :], ~(faces[:, :, None] | faces[:, None, :])
+        step = max(1, _BATCH_NUMBERS // max(both.size, points.size))
+        for genes in (slice(start, start + step) for start in range(0, len(correlation), step)):
+            # The positive effects, and the slopes that hold the others at zero, are independent of each other.
+            precision = own[genes, None] * both + inverse[genes, None] * neither
+            chances = _orthant_terms(np.linalg.cholesky(precision), face_of, points[1:])
+            weights[genes, :, count] = math.comb(size, count) * chances.reshape(-1, REPLICATES, n_points).mean(axis=2)
+    return weights
+
+
+def _latin_hypercubes(random: np.random.Generator, n_points: int, dimensions: int) -> np.ndarray:
+    """Dimensions by points. In each dimension, each replicate has one point in each of ``n_points`` equal parts."""
+    parts = random.permuted(np.broadcast_to(np.arange(n_points), (dimensions, REPLICATES, n_points)), axis=2)
+    return ((parts + random.random(parts.shape)) / n_points).reshape(dimensions, -1)
+
+
+def _subsets(ranks: np.ndarray, size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of ``count`` among ``size`` that lie these shares of the way through the ordered list of all.
+
+    The result is the distinct sets, and which of them each rank has.
+    """
+    ranks, place = np.unique(ranks, return_inverse=True)
+    chosen, needed = np.zeros((len(ranks), size), bool), np.full(len(ranks), count)
+    for at in range(size):
+        share = needed / (size - at)
+        chosen[:, at] = taken = (ranks < share) | (share == 1)
+        ranks, needed = np.where(taken, ranks, ranks - share) / np.where(taken, share, 1 - share), needed - taken
+    is_new = np.append(True, (chosen[1:] != chosen[:-1]).any(axis=1))
+    return chosen[is_new], is_new.cumsum()[place] - 1
 
 
-def _integrated_weights(correlation: np.ndarray) -> np.ndarray:
-    """Sum, over the sets of positive effects, the chance that those are positive and the rest stay at zero.
+def _orthant_terms(factors: np.ndarray, face_of: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Genes by points: terms whose mean is the chance that a normal vector is positive.
 
-    Both chances are orthant probabilities. They are known for independent scores, and are followed from there
-    along the path R + ridge * I as the ridge shrinks to zero.
-    """
-    size = correlation.shape[1]
-    variances, axes = np.linalg.eigh(correlation)
-    variances = variances.clip(1e-14)
-    least, most = variances[:, :1], variances[:, -1:] * (1 + 1e-9)
-    # Steps are even in the logarithm of the condition number.
-    condition = (most / least) ** np.linspace(0, 1, PATH_STEPS + 1)
-    along_path = 1 + (condition - 1)[:, :, None] * ((variances - least) / (most - least))[:, None, :]
-    at_zero, positive = (
-        _conditional_orthants(np.einsum("gik,gtk,gjk->ijgt", axes, along_path**power, axes)) for power in (1, -1)
-    )
-    counts = np.array([subset.bit_count() for subset in range(2**size)])
-    return (at_zero * positive[::-1]).T @ (counts[:, None] == np.arange(size + 1))
-
-
-def _conditional_orthants(path: np.ndarray) -> np.ndarray:
-    """For each subset, as a bit mask, the chance that all other variables are positive given that it is zero.
-
-    ``path[i, j, gene, step]`` leads from the identity to the covariance wanted. By Plackett's identity each chance
-    changes with the arcsine of every partial correlation, in proportion to the chance given that pair as well.
+    ``factors`` are the Cholesky factors of each gene's and face's precision. Each coordinate in turn is drawn from
+    its positive part given the later ones, and the term is the product of those parts' probabilities.
     """
-    size = len(path)
-    given = np.empty((2**size, *path.shape))
-    given[0] = path
-    for at in range(size):
-        known = given[: 1 << at]
-        given[1 << at : 2 << at] = known - known[:, :, at, None] * (known[:, at] / known[:, at, at, None])[:, None]
-
-    subsets = np.arange(2**size)
-    outside = (subsets[:, None] >> np.arange(size) & 1) == 0
-    fine = np.broadcast_to(0.5 ** outside.sum(axis=1)[:, None, None], (2**size, *path.shape[2:])).copy()
-    coarse = fine[..., ::2].copy()
-    for count in range(2, size + 1):
-        level = subsets[outside.sum(axis=1) == count, None]
-        others = np.nonzero(outside[level[:, 0]])[1].reshape(-1, count)
-        i, j = (others[:, side] for side in np.array(list(combinations(range(count), 2))).T)
-        partial = given[level, i, j] / np.sqrt(np.abs(given[level, i, i] * given[level, j, j]) + 1e-300)
-        angles = np.arcsin(partial.clip(-1, 1))
-        for chances, turns in ((fine, np.diff(angles)), (coarse, np.diff(angles[..., ::2]))):
-            inner = chances[level | 1 << i | 1 << j]
-            gains = (turns * (inner[..., 1:] + inner[..., :-1])).sum(axis=1) / (4 * math.pi)
-            chances[level[:, 0], :, 1:] += gains.cumsum(axis=-1)
-    # Richardson extrapolation of the trapezoid rule.
-    return (4 * fine[..., -1] - coarse[..., -1]) / 3
+    drawn = np.zeros((len(factors), len(face_of), len(points)))
+    log_terms = np.zeros(drawn.shape[:2])
+    for at in reversed(range(len(points))):
+        column = factors[:, :, at:, at][:, face_of]
+        bound = np.einsum("gpi,gpi->gp", column[:, :, 1:], drawn[:, :, at + 1 :])
+        log_chance = log_normal_tail(bound)
+        log_terms += log_chance
+        drawn[:, :, at] = (upper_quantile(points[at] * np.exp(log_chance)) - bound).clip(0) / column[:, :, 0]
+    return np.exp(log_terms)
+
+
+def _combined_log10p(weights: np.ndarray, log_tails: np.ndarray) -> np.ndarray:
+    """The Cauchy combination of both signs' p-values, which depends on p and on 1 - p in relative terms."""
+    weights = weights.clip(np.finfo(float).tiny)
+    # The weights of the even degrees sum to one half, as do those of the odd ones.
+    for alternate in (weights[..., ::2], weights[..., 1::2]):
+        alternate /= 2 * alternate.sum(axis=-1, keepdims=True)
+    log_p = np.logaddexp.reduce(np.log(weights[..., None, 1:]) + log_tails, axis=-1)
+    rest = weights[..., None, 0] - (weights[..., None, 1:] * np.expm1(log_tails.clip(max=0))).sum(axis=-1)
+
+    # Cotangents are taken relative to that of the smaller p, so that nothing underflows.
+    least = log_p.min(axis=-1, keepdims=True)
+    p = np.exp(log_p).clip(max=0.5)
+    of_small = np.exp(least - log_p) * np.cos(np.pi * p) / (np.pi * np.sinc(p))
+    mean = np.where(rest > 0.5, of_small, -np.exp(least) / np.tan(np.pi * rest)).mean(axis=-1)
+    reachable = least[..., 0].clip(-200)
+    return np.abs(np.log(np.arctan2(np.exp(reachable), mean) / np.pi) + least[..., 0] - reachable) / LN10

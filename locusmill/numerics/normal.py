@@ -61,6 +61,14 @@ def log_normal_tail(z: np.ndarray) -> np.ndarray:
     return np.where(z > 0, outer, np.log1p(-np.exp(outer)))
 
 
+def upper_quantile(tail: np.ndarray) -> np.ndarray:
+    """The z with P(Z > z) = ``tail``, for tails down to 1e-15."""
+    tail = tail.clip(1e-15, 1 - 1e-15)
+    w = QUANTILE_SHIFT - np.log(4 * tail * (1 - tail))
+    u = 2 * np.log(w / QUANTILE_SHIFT) / QUANTILE_SPAN - 1
+    return (1 - 2 * tail) * np.sqrt(w) * np.polyval(QUANTILE_POLYNOMIAL, u)
+
+
 def log_chi2_tails(chisq: np.ndarray, most: int) -> np.ndarray:
     """ln P(X > chisq) for 1 to ``most`` degrees of freedom, along a new last axis."""
     half = np.maximum(chisq / 2, np.finfo(float).tiny)

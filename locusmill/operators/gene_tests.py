@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusmill.functions.probability import cauchy_combination, cauchy_log10p, cauchy_term
-from locusmill.numerics.cones import independent_scores, same_sign_tails
+from locusmill.numerics.cones import independent_scores, same_sign_test
 from locusmill.numerics.kernel import RHO_GRID, exact_spectrum, kernel_tails, sketched_spectrum
 from locusmill.numerics.normal import LN10
 from locusmill.operators.association import score_columns, with_score_test
@@ -58,9 +58,8 @@ class GeneScores:
         }
         slots = materialize(self.burden_tests().where("log10p IS NOT NULL").withColumns(placement))
         families = slots.where("slot = 0").select(*GENE_KEY, "family", "width")
-        outputs = "n_masks int, stat_up double, stat_down double, signed_log10p array<double>"
-        tested = map_covariances(families, slots, self.columns.genotypes, self.null, _test_same_sign, outputs)
-        return tested.withColumn("sbat_log10p", cauchy_combination("signed_log10p"))
+        outputs = "n_masks int, stat_up double, stat_down double, sbat_log10p double, sbat_error double"
+        return map_covariances(families, slots, self.columns.genotypes, self.null, _test_same_sign, outputs)
 
 
 def combine_burdens(burdens: DataFrame) -> DataFrame:
@@ -81,14 +80,14 @@ def combine_burdens(burdens: DataFrame) -> DataFrame:
 def _test_same_sign(_: pa.RecordBatch, scores: np.ndarray, covariance: np.ndarray) -> dict:
     kept = independent_scores(covariance)
     n_masks = kept.sum(axis=1)
-    statistics, tails = np.zeros((2, len(scores), 2))
+    statistics, (log10p, error) = np.zeros((len(scores), 2)), np.zeros((2, len(scores)))
     for size in np.unique(n_masks):
         genes = np.flatnonzero(n_masks == size)
         at = np.nonzero(kept[genes])[1].reshape(-1, size)
         reduced = covariance[genes[:, None, None], at[:, :, None], at[:, None, :]]
-        statistics[genes], tails[genes] = same_sign_tails(scores[genes[:, None], at], reduced)
+        statistics[genes], log10p[genes], error[genes] = same_sign_test(scores[genes[:, None], at], reduced)
     up, down = statistics.T
-    return {"n_masks": n_masks, "stat_up": up, "stat_down": down, "signed_log10p": np.abs(tails) / LN10}
+    return {"n_masks": n_masks, "stat_up": up, "stat_down": down, "sbat_log10p": log10p, "sbat_error": error}
 
 
 @dataclass(frozen=True)

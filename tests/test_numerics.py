@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from locusmill.numerics import algebra, cones, firth, kernel, logistic, normal, optimise
+from tests.dense_study import cauchy, chi2_log10p
 
 
 def random_covariance(rng, size, shared):
@@ -71,11 +72,48 @@ def test_nonnegative_fit_beats_every_subset():
         assert b @ s == pytest.approx(max(fit @ part for fit, part in fits if (fit >= 0).all()))
 
 
-@pytest.mark.parametrize("size", [1, 4, 9, 11])
+@pytest.mark.parametrize("size", [1, 4, 9, 11, 20, 40])
 def test_independent_scores_have_binomial_mixture_weights(size):
     expected = [math.comb(size, count) / 2**size for count in range(size + 1)]
-    tolerance = 1e-9 if size <= cones.MOST_INTEGRATED else 0.01
-    assert cones.mixture_weights(np.eye(size)[None])[0] == pytest.approx(expected, abs=tolerance)
+    assert cones.mixture_weights(np.eye(size)[None], 4)[0, 0] == pytest.approx(expected, rel=1e-9, abs=0)
+
+
+def equicorrelated_orthant(size, correlation):
+    """By Plackett's identity, integrated from independence. A pair's partial correlations are r / (1 + 2r)."""
+    if size < 2:
+        return 0.5**size
+    path = np.linspace(0, correlation, 4001)
+    chances = np.full(len(path), 0.5 ** (size % 2))
+    for own in range(2 + size % 2, size + 1, 2):
+        turns = np.diff(np.arcsin(path / (1 + (size - own) * path)))
+        gains = math.comb(own, 2) * turns * (chances[1:] + chances[:-1]) / (4 * math.pi)
+        chances = 0.5**own + np.append(0, gains.cumsum())
+    return chances[-1]
+
+
+@pytest.mark.parametrize("correlation", [0, 0.1, 0.5])
+@pytest.mark.parametrize("size", [2, 10, 11, 12, 15, 20])
+def test_same_sign_p_values_hold_through_the_band_where_both_signs_cancel(size, correlation):
+    weights = [
+        math.comb(size, count)
+        * equicorrelated_orthant(count, -correlation / (1 + max(count - 2, 0) * correlation))
+        * equicorrelated_orthant(size - count, correlation / (1 + count * correlation))
+        for count in range(size + 1)
+    ]
+    levels = np.arange(0.8, 2.31, 0.05)
+    statistics = size * levels**2 / (1 + (size - 1) * correlation)
+    upward = np.exp(normal.log_chi2_tails(statistics, size)) @ weights[1:]
+    expected = [cauchy([-math.log10(p), -math.log1p(-weights[0]) / normal.LN10]) for p in upward]
+
+    covariance = np.broadcast_to(correlation + (1 - correlation) * np.eye(size), (len(levels), size, size))
+    tested = cones.same_sign_test(np.outer(levels, np.ones(size)), covariance)
+    np.testing.assert_allclose(tested.statistics, np.column_stack([statistics, 0 * statistics]))
+    np.testing.assert_allclose(tested.log10p, expected, atol=0.05, rtol=0.025)
+
+
+def test_same_sign_p_values_do_not_underflow():
+    (log10p,) = cones.same_sign_test(np.array([[100.0]]), np.ones((1, 1, 1))).log10p
+    assert log10p == pytest.approx(chi2_log10p(100.0**2))
 
 
 @pytest.mark.parametrize(("size", "rank"), [(3, 3), (6, 6), (7, 4), (9, 6)])
@@ -87,7 +125,7 @@ def test_mixture_weights_match_simulation_even_when_nearly_singular(size, rank):
     draws = rng.normal(size=(60_000, size + rank)) @ loadings.T
     positives = (cones.nonnegative_fit(draws, np.broadcast_to(correlation, (len(draws), size, size))) > 0).sum(1)
     simulated = np.bincount(positives, minlength=size + 1) / len(draws)
-    assert cones.mixture_weights(correlation[None])[0] == pytest.approx(simulated, abs=0.007)
+    assert cones.mixture_weights(correlation[None], cones.MOST_POINTS)[0].mean(0) == pytest.approx(simulated, abs=0.007)
 
 
 def test_dependent_scores_are_skipped_in_order():
