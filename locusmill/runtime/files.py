@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
-COPY_BUFFER_BYTES = 1 << 20
+COPY_BUFFER_BYTES = 8 << 20
+# What a Hadoop file system reports if it can join files without copying them.
+CAN_CONCATENATE = "fs.capability.paths.concat"
 
 
 class StoredPath:
@@ -59,12 +64,26 @@ class StoredPath:
         with closing(self._system.create(self._path, False)) as stream:
             stream.write(text.encode())
 
-    def write_concatenation(self, parts: Sequence[StoredPath]) -> None:
-        copy = self._java("org.apache.hadoop.io.IOUtils").copyBytes
-        with closing(self._system.create(self._path, False)) as target:
-            for part in parts:
-                with closing(self._system.open(part._path)) as source:
-                    copy(source, target, COPY_BUFFER_BYTES)
+    def join_files(self) -> StoredPath:
+        """One file in this folder with the content of all its files in name order.
+
+        The file system joins them where it can. Otherwise a task copies them, so no byte passes the application.
+        """
+        first, *rest = map(self.child, self.sizes())
+        if not rest:
+            return first
+        if self._system.getScheme() == "file" or not self._system.hasPathCapability(self._path, CAN_CONCATENATE):
+            return self.child(_copied_together(self._spark, self.qualified(), list(self.sizes())))
+        sources = self._spark.sparkContext._gateway.new_array(self._java("org.apache.hadoop.fs.Path"), len(rest))
+        for place, part in enumerate(rest):
+            sources[place] = part._path
+        self._system.concat(first._path, sources)
+        return first
+
+    def discard(self) -> None:
+        """Delete a path that this run made itself."""
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
 
     def rename(self, target: StoredPath) -> None:
         target.require_absent()
@@ -83,17 +102,37 @@ def published(spark: SparkSession, location: str) -> Iterator[StoredPath]:
 
 
 @contextmanager
-def published_as_one(spark: SparkSession, location: str, most_bytes: int) -> Iterator[StoredPath]:
-    """As :func:`published`, for a folder of ordered parts that become one file if they are small enough."""
+def published_as_one(spark: SparkSession, location: str) -> Iterator[StoredPath]:
+    """As :func:`published`, for a folder of ordered parts that become one file."""
     with published(spark, location) as staging:
         parts = staging.hidden_sibling()
         yield parts
-        sizes = parts.sizes()
-        if sum(sizes.values()) > most_bytes:
-            parts.rename(staging)
-        else:
-            staging.write_concatenation([parts.child(name) for name in sizes])
-            parts._system.delete(parts._path, True)
+        parts.join_files().rename(staging)
+        parts.discard()
+
+
+def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """A task's way to a path that Spark can read."""
+    if ":/" not in path or path.startswith("file:"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
+def _copied_together(spark: SparkSession, folder: str, names: Sequence[str]) -> str:
+    """The name of a new file that a task has copied the others into. A retried task takes another name."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_file_system(folder)
+        for _ in batches:
+            joined = f"_joined-{uuid.uuid4().hex}"
+            with system.open_output_stream(f"{root}/{joined}", compression=None) as target:
+                for name in names:
+                    with system.open_input_stream(f"{root}/{name}", compression=None) as source:
+                        shutil.copyfileobj(source, target, COPY_BUFFER_BYTES)
+            yield pa.record_batch({"name": [joined]})
+
+    (row,) = spark.range(1, numPartitions=1).mapInArrow(copy, "name string").collect()
+    return row.name
 
 
 def temporary_folder(spark: SparkSession, parent: str) -> StoredPath:

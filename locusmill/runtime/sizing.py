@@ -39,8 +39,6 @@ BROADCAST_BYTES = Budget("spark.locusmill.broadcastBytes", 256 << 20)
 DENSE_REFIT = Budget("spark.locusmill.denseRefit", 100_000_000)
 # Calls that a study tests before it records its progress.
 COMMIT_CALLS = Budget("spark.locusmill.commitCalls", 200_000_000_000)
-# Bytes up to which the ordered parts of a text output are joined into a single file.
-SINGLE_FILE_BYTES = Budget("spark.locusmill.singleFileBytes", 1 << 30)
 
 
 def collect_bounded(frame: DataFrame, most: int, what: str) -> list[Row]:

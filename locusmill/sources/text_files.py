@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from locusmill.functions.text import ColumnOrName, as_column
 from locusmill.runtime.files import published, published_as_one
 from locusmill.runtime.scratch import materialize, materialize_counted
-from locusmill.runtime.sizing import SINGLE_FILE_BYTES, broadcast_if_small, literal_table
+from locusmill.runtime.sizing import broadcast_if_small, literal_table
 
 type Paths = str | list[str]
 
@@ -69,13 +69,12 @@ def read_named_columns(spark: SparkSession, path: str, names: Mapping[str, str])
 
 
 def write_lines(rows: DataFrame, path: str, fields: Sequence[ColumnOrName], separator: str = "\t") -> None:
-    """Write ``fields`` of the rows, in their order, as text; gzip if the name ends in ``.gz``.
+    """Write ``fields`` of the rows, in their order, as one text file; gzip if the name ends in ``.gz``.
 
-    Tasks write the parts in parallel. Up to a checked size the parts are joined into one file; beyond it,
-    ``path`` is a folder whose parts continue one another in name order.
+    Tasks sort, format and compress the parts in parallel, and only the finished bytes are joined.
     """
     line = F.concat_ws(separator, *(as_column(field).cast("string") for field in fields))
-    with published_as_one(rows.sparkSession, path, SINGLE_FILE_BYTES.of(rows)) as parts:
+    with published_as_one(rows.sparkSession, path) as parts:
         rows.select(line).write.text(parts.location, compression="gzip" if path.endswith(".gz") else "none")
 
 

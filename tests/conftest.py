@@ -18,7 +18,6 @@ TINY_BUDGETS = {
     sizing.MODEL_BYTES: 400_000,
     sizing.BROADCAST_BYTES: 0,
     sizing.DENSE_REFIT: 0,
-    sizing.SINGLE_FILE_BYTES: 100,
 }
 
 

@@ -59,10 +59,9 @@ def selected(request, test):
 
 
 def lines_of(path):
-    """The lines of a text output, whether it is one file or a folder of ordered parts."""
-    parts = sorted(Path(path).glob("part-*")) if Path(path).is_dir() else [Path(path)]
-    content = b"".join(part.read_bytes() for part in parts)
-    return (gzip.decompress(content) if parts[0].suffix == ".gz" else content).decode().splitlines()
+    """The lines of a text output, which must be a single file."""
+    content = Path(path).read_bytes()
+    return (gzip.decompress(content) if Path(path).suffix == ".gz" else content).decode().splitlines()
 
 
 def text_file(path, *lines):

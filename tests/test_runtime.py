@@ -27,12 +27,11 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_text_is_one_file_when_small_and_ordered_parts_when_large(spark, splitting_spark, tmp_path):
-    for session, path, is_file in ((spark, tmp_path / "one.gz", True), (splitting_spark, tmp_path / "many.gz", False)):
-        write_lines(session.range(500, numPartitions=12), str(path), ["id"])
-        assert path.is_file() == is_file
-        assert lines_of(path) == [str(number) for number in range(500)]
-    assert not list(tmp_path.glob("_staging*"))
+@pytest.mark.parametrize(("name", "n_lines", "n_parts"), [("a b.gz", 500, 12), ("b%.txt", 500, 120), ("c.gz", 0, 3)])
+def test_text_is_one_file_however_many_tasks_wrote_it(spark, tmp_path, name, n_lines, n_parts):
+    write_lines(spark.range(n_lines, numPartitions=n_parts), f"{tmp_path}/my folder/{name}", ["id"])
+    assert lines_of(tmp_path / "my folder" / name) == [str(number) for number in range(n_lines)]
+    assert not list(tmp_path.rglob("_staging*"))
 
 
 def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
