@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusmill.llm.bpe import decode_tokens, encode_texts
+from locusmill.llm.bpe import encode_texts
 from locusmill.llm.corpus import learn_languages, prefer_small_batches, read_table, word_tokenizer
 from locusmill.llm.decontamination import decontaminate
 from locusmill.llm.language import UNDETERMINED, identify_languages
@@ -51,9 +51,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids``, their ``decoded_text`` and ``n_tokens``. A null text has no tokens."""
     prefer_small_batches(spark)
-    tokenizer = word_tokenizer()
-    decoded = decode_tokens(encode_texts(docs, tokenizer), tokenizer)
-    return decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return encode_texts(docs, word_tokenizer(), ("n_tokens", "token_ids", "decoded_text"))
 
 
 STAGES = [

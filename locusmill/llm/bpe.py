@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,7 @@ UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_mer
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # No word holds a space, so one marks the end of a word, and a byte that is never UTF-8 stands for a real one.
 WORD_END, UNUSED_BYTE = b" ", b"\xff"
+RESULT_TYPES = {"token_ids": "array<int>", "n_tokens": "long", "packed_ids": "binary", "decoded_text": "string"}
 
 
 class BpeTokenizer:
@@ -67,19 +69,32 @@ class BpeTokenizer:
         return [array("i", self._automaton.encode(word + WORD_END)).tobytes() for word in words]
 
 
-def encode_texts(documents: DataFrame, tokenizer: BpeTokenizer, text: str = "text") -> DataFrame:
-    """Add ``token_ids``, as the ``tokenizers`` library gives them without added tokens, truncation or padding.
+def encode_texts(
+    documents: DataFrame, tokenizer: BpeTokenizer, results: Sequence[str] = ("token_ids",), text: str = "text"
+) -> DataFrame:
+    """Encode as the ``tokenizers`` library does without added tokens, truncation or padding, and add ``results``.
+
+    They may be ``token_ids``; ``n_tokens``; ``packed_ids``, as little-endian 32-bit integers; and ``decoded_text``,
+    which is what :func:`decode_tokens` would give, without sending the ids to Python a second time.
 
     A null or empty text has no tokens; texts and words of any length are encoded whole. Each row is encoded by its
     text alone, without a shuffle, so other columns may be null and repeated rows get equal results. An empty table
-    gives an empty table, and the result replaces an input column of its name.
+    gives an empty table, and result columns replace input columns of their names.
     """
     shared = Shared(documents.sparkSession, tokenizer)
 
     def encode(texts: pa.Array) -> dict:
-        return {"token_ids": shared.get().encode(texts)}
+        ids = shared.get().encode(texts)
+        columns = {
+            "token_ids": lambda: ids,
+            "n_tokens": ids.value_lengths,
+            "packed_ids": lambda: [own.values.to_numpy().astype("<u4").tobytes() for own in ids],
+            "decoded_text": lambda: _emitted_labels(ids, shared.get().labels),
+        }
+        return {name: columns[name]() for name in results}
 
-    return with_fields(documents, map_texts(encode, "token_ids array<int>", valid_text(text)))
+    schema = ", ".join(f"{name} {RESULT_TYPES[name]}" for name in results)
+    return with_fields(documents, map_texts(encode, schema, valid_text(text)))
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: BpeTokenizer, token_ids: str = "token_ids") -> DataFrame:
@@ -89,16 +104,16 @@ def decode_tokens(encoded: DataFrame, tokenizer: BpeTokenizer, token_ids: str =
     null and unknown ids are skipped. Rows and other columns are treated as by :func:`encode_texts`.
     """
     shared = Shared(encoded.sparkSession, tokenizer.labels)
+    decode = F.arrow_udf(lambda lists: _emitted_labels(lists, shared.get()), "string")
+    return encoded.withColumn("decoded_text", decode(F.coalesce(token_ids, F.array())))
 
-    def decode(lists):
-        labels, ids = shared.get(), lists.flatten().fill_null(-1).to_numpy()
-        bounds = bounds_of(lists.value_lengths().to_numpy())
-        emitted = labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(labels))))
-        if emitted.null_count:
-            bounds, emitted = bounds_of(emitted.is_valid().to_numpy(zero_copy_only=False))[bounds], emitted.drop_null()
-        return pc.binary_join(list_array(bounds, emitted), " ")
 
-    return encoded.withColumn("decoded_text", F.arrow_udf(decode, "string")(F.coalesce(token_ids, F.array())))
+def _emitted_labels(lists: pa.ListArray, labels: pa.Array) -> pa.Array:
+    ids, bounds = lists.flatten().fill_null(-1).to_numpy(), bounds_of(lists.value_lengths().to_numpy())
+    emitted = labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(labels))))
+    if emitted.null_count:
+        bounds, emitted = bounds_of(emitted.is_valid().to_numpy(zero_copy_only=False))[bounds], emitted.drop_null()
+    return pc.binary_join(list_array(bounds, emitted), " ")
 
 
 def _require_supported(description: dict) -> None:

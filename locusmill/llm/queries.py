@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusmill.llm.bpe import decode_tokens, encode_texts
+from locusmill.llm.bpe import encode_texts
 from locusmill.llm.columns import text_or_empty
 from locusmill.llm.corpus import PIECE_TOKENIZER, held_out, learn_languages, read_table, word_tokenizer
 from locusmill.llm.decontamination import decontaminate
@@ -71,14 +67,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document into BPE tokens and decode them again."""
-    tokenizer = word_tokenizer()
-    decoded = decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_digest(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2("decoded_text", 256).alias("decoded_sha256"),
-    )
+    results = ("n_tokens", "packed_ids", "decoded_text")
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), word_tokenizer(), results)
+    digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +105,3 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     folder = out_dir or temporary_folder(spark, shared_folder(spark)).location
     write_warc(read_table(spark, data_dir, "pages"), folder)
     return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-
-
-def _ids_digest(token_ids: Column) -> Column:
-    """The SHA-256, in hex, of the ids as little-endian unsigned 32-bit integers."""
-
-    def digests(lists):
-        ids = lists.values.to_numpy().astype("<u4")
-        bounds = pairwise(lists.offsets.to_pylist())
-        return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in bounds], pa.string())
-
-    return F.arrow_udf(digests, "string")(token_ids)
