@@ -92,7 +92,7 @@ class _Candidates:
     @classmethod
     def of(cls, nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> _Candidates:
         """A node rests with others of its largest bucket, and is central if its buckets are large."""
-        entries = nodes.select("node", "n_shingles", F.hash("digest").alias("check"), F.explode("buckets").alias("bucket"))
+        entries = nodes.selectExpr("node", "n_shingles", "hash(digest) AS check", "explode(buckets) AS bucket")
         shared, n_buckets = materialize_counted(entries.groupBy("bucket").count().where("count > 1"))
         per_node = join_lookup(entries, shared, "bucket", n_buckets, "node").groupBy("node", "n_shingles", "check")
         placed = per_node.agg(

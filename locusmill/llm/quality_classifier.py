@@ -33,7 +33,7 @@ TOLERANCE, MOST_PASSES = 0.1, 30
 
 # A word's shape is the set of these kinds of character in it. A word that repeats the one before has its own.
 KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation)
-KIND_BITS = np.array([sum(1 << bit for bit, kind in enumerate(KINDS) if chr(byte) in kind) for byte in range(256)], "u8")
+KIND_BITS = np.uint64([sum(1 << bit for bit, kind in enumerate(KINDS) if chr(byte) in kind) for byte in range(256)])
 REPEATED_SHAPE = 1 << len(KINDS)
 
 

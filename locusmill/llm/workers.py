@@ -48,7 +48,8 @@ def map_texts(work: Callable[..., dict[str, Any]], schema: str, text: Column, *m
     fields = list(to_arrow_type(columns))
 
     def as_struct(results: dict[str, Any]) -> pa.Array:
-        return pa.StructArray.from_arrays([pa.array(results[field.name], field.type) for field in fields], fields=fields)
+        arrays = [pa.array(results[field.name], field.type) for field in fields]
+        return pa.StructArray.from_arrays(arrays, fields=fields)
 
     def apply(*arrays):
         parts = [as_struct(work(*(array[rows] for array in arrays))) for rows in slices_of(arrays[0])]
