@@ -7,7 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from locusmill.functions.identifiers import DEFAULT_ID_PREFIX
 from locusmill.operators.burden import MaskRules
@@ -38,6 +38,7 @@ from locusmill.sources.manifests import (
     catalog_filesets,
     listed_chromosomes,
     listed_filesets,
+    listed_regions,
     write_catalog,
 )
 from locusmill.sources.mask_files import BundleFiles
@@ -87,8 +88,9 @@ def catalog(spark: SparkSession, given: argparse.Namespace) -> JobResult:
 def gwas(spark: SparkSession, given: argparse.Namespace) -> JobResult:
     """Test every sequenced variant in the regions of a chunk manifest against every trait."""
     options = GwasOptions(block_size=given.block_size, merge=given.merge, min_mac=given.min_mac, strict=given.strict)
-    manifest = ChunkManifest.parse(read_whole_text(spark, given.manifest))
-    return run_gwas(*_study(spark, given), given.kind, manifest, given.out, options)
+    text = read_whole_text(spark, given.manifest)
+    inputs, design = _study(spark, given, listed_regions(text))
+    return run_gwas(inputs, design, given.kind, ChunkManifest.parse(text), given.out, options)
 
 
 def gene_study(spark: SparkSession, given: argparse.Namespace) -> JobResult:
@@ -103,7 +105,7 @@ def gene_study(spark: SparkSession, given: argparse.Namespace) -> JobResult:
 def export_predictions(spark: SparkSession, given: argparse.Namespace) -> JobResult:
     """Write a study's saved LOCO predictions as wide text with an index, for other studies and other software."""
     samples = read_table(spark, given.genotype_store or f"{given.study}/genotypes", "samples")
-    loco = with_sample_names(saved_loco(spark, given.study), samples)
+    loco = with_sample_names(saved_loco(spark, given.study), samples, given.traits)
     return JobResult(loco, {"index": write_wide_loco(loco, given.traits, given.out)})
 
 
@@ -112,7 +114,9 @@ def merge(spark: SparkSession, given: argparse.Namespace) -> JobResult:
     return merge_results(read_result_slices(spark, given.folders, given.kind), given.kind, given.out)
 
 
-def _study(spark: SparkSession, given: argparse.Namespace) -> tuple[StudyInputs, StudyDesign]:
+def _study(
+    spark: SparkSession, given: argparse.Namespace, regions: DataFrame | None = None
+) -> tuple[StudyInputs, StudyDesign]:
     inputs = StudyFiles(
         listed_filesets(read_whole_text(spark, given.manifest)),
         given.phenotypes,
@@ -120,7 +124,7 @@ def _study(spark: SparkSession, given: argparse.Namespace) -> tuple[StudyInputs,
         Fileset(*given.array) if given.array else None,
         given.predictions,
         given.sheet_layout,
-    ).load(spark, given.genotype_store or f"{given.out}/genotypes")
+    ).load(spark, given.genotype_store or f"{given.out}/genotypes", regions)
     names = tuple(given.traits or inputs.phenotypes.columns[2:])
     traits = {"binary" if given.kind == BINARY else "quantitative": names}
     terms = {"covariates": tuple(given.adjust_for), "categorical": tuple(given.categorical)}

@@ -20,19 +20,23 @@ type Points = dict[Hashable, np.ndarray]
 
 
 class Evaluation(NamedTuple):
-    """An objective, per sample, at one point. ``curvature`` is minus its Hessian."""
+    """An objective, per sample, at one point. ``curvature`` is minus its Hessian.
+
+    Where that is too large to hand over, the Newton ``step`` is given instead.
+    """
 
     value: float
     gradient: np.ndarray
     curvature: np.ndarray | None = None
+    step: np.ndarray | None = None
 
 
 class Maximum(NamedTuple):
-    """A converged point, with the objective and the inverse of its curvature there."""
+    """A converged point, with the objective and the inverse of its curvature there, if that was given."""
 
     point: np.ndarray
     value: float
-    inverse: np.ndarray
+    inverse: np.ndarray | None
 
 
 def maximise(
@@ -53,8 +57,9 @@ def maximise(
             if before and not here.value >= before.value - NOISE:
                 trials[key] = (point + before.point) / 2
             elif not least_curvature or np.linalg.eigvalsh(here.curvature)[0] >= least_curvature:
-                reached[key] = Maximum(point, here.value, invert(here.curvature))
-                step = reached[key].inverse @ here.gradient
+                inverse = invert(here.curvature) if here.step is None else None
+                reached[key] = Maximum(point, here.value, inverse)
+                step = here.step if inverse is None else inverse @ here.gradient
                 if step @ here.gradient < NEGLIGIBLE_GAIN:
                     converged[key] = reached[key]
                 else:

@@ -1,106 +1,125 @@
-"""Genetic principal components of the array matrix.
+"""Genetic principal components of the array matrix, by subspace iteration with Chebyshev acceleration.
 
-A panel that fits one slab is solved exactly from its Gram matrix. A larger one is solved by subspace iteration
-with Chebyshev acceleration, in which loadings stay with their slabs and scores with their tiles; only matrices
-of the subspace's width squared leave the executors.
+Loadings stay with their slabs and scores with their tiles; only matrices of the subspace's width squared leave the
+executors. The subspace is as wide as memory allows, so a short panel needs a single iteration.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 from types import SimpleNamespace
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from locusmill.operators.array_matrix import ArrayMatrix
 from locusmill.operators.marker_qc import passing_frequencies, screen_markers, standardised
 from locusmill.operators.tiles import Tiles
-from locusmill.runtime.arrow import Output
-from locusmill.runtime.reports import LOG
-from locusmill.runtime.scratch import checkpointed, materialize
+from locusmill.runtime.arrow import Output, map_batches, pack, unpacked
+from locusmill.runtime.scratch import materialize
+from locusmill.runtime.sizing import TILE_BYTES
 
 DEFAULT_COMPONENTS = 10
 EXTRA_DIRECTIONS = 54
-MOST_ITERATIONS = 50
-# Iteration stops once no wanted eigenvalue has grown by more than this share.
-SETTLED_GROWTH = 1e-3
+MOST_ITERATIONS = 200
+# Iteration stops once each wanted residual is at most this share of its value, which is then that near an eigenvalue.
+RESIDUAL_SHARE = 0.01
 # Directions with less than this share of the largest eigenvalue lie beyond the matrix's rank.
 LEAST_SHARE = 1e-12
 
 
 def principal_components(matrix: ArrayMatrix, count: int = DEFAULT_COMPONENTS) -> DataFrame:
-    """Each sample's ``score`` on each ``component``, from 1, of the standardised markers that pass the screen."""
-    frequencies = checkpointed(passing_frequencies(matrix, screen_markers(matrix)))
-    solve = _exact_scores if len(matrix.slabs) <= 1 else _iterated_scores
-    scores = solve(matrix, frequencies, count)
-    rotation = _principal_axes(scores, lambda tile: tile.total)[1][:, :count]
+    """Each sample's ``score`` on each ``component``, from 1, of the standardised markers that pass the screen.
+
+    The job fails if the components don't reach ``RESIDUAL_SHARE``.
+    """
+    with matrix.kept_by_band() as resident:
+        scores = _project(resident, *_leading_directions(resident, count))
 
     def as_rows(tile: SimpleNamespace) -> Output:
-        for component, score in enumerate(rotation.T @ tile.total.T, 1):
+        for component, score in enumerate(tile.total.T, 1):
             yield {"sample_idx": tile.sample_idx, "component": component, "score": score}
 
     return scores.map(as_rows, "sample_idx bigint, component int, score double")
 
 
-def _exact_scores(matrix: ArrayMatrix, frequencies: DataFrame, count: int) -> Tiles:
-    def gram(cell: SimpleNamespace, aaf: np.ndarray) -> np.ndarray:
-        z = standardised(cell.codes, aaf)
-        return z @ z.T
+def _leading_directions(matrix: ArrayMatrix, count: int) -> tuple[DataFrame, np.ndarray]:
+    """The slabs' models, and the combinations of their ``current`` loadings that are the leading unit eigenvectors."""
+    n_markers = max(1, matrix.panel.size)
+    width = max(count, min(n_markers, TILE_BYTES.of(matrix.cells) // (16 * n_markers))) + EXTRA_DIRECTIONS
+
+    def random_start(slab: int, aaf: np.ndarray) -> SimpleNamespace:
+        loadings = np.random.default_rng(slab).standard_normal((len(aaf), width)) * (aaf > 0)
+        return SimpleNamespace(aaf=aaf, current=loadings, previous=0 * loadings)
 
-    models = matrix.summarise(gram, lambda total, aaf: (aaf, np.linalg.eigh(total)[1][:, -count:]), frequencies)
-    return matrix.sum_over_slabs(lambda cell, model: standardised(cell.codes, model[0]).T @ model[1], models)
+    models = _changed(passing_frequencies(matrix, screen_markers(matrix)), random_start)
+    for _ in range(MOST_ITERATIONS):
+        lengths, axes = _eigenpairs(_summed(matrix, models, lambda model: model.current.T @ model.current))
+        models = _multiplied(matrix, models, axes / np.sqrt(lengths))
+        values, axes = _eigenpairs(_summed(matrix, models, lambda model: model.current.T @ model.product))
+        leading, wanted = axes[:, :count], values[:count]
+        squares = _summed(matrix, models, partial(_squared_residuals, leading, wanted))
+        if (squares <= (RESIDUAL_SHARE * wanted) ** 2).all():
+            return models, leading
+        models = _changed(models, partial(_advanced, values[-1] if len(values) > count else 0.0))
+    raise ArithmeticError(f"the principal components had not settled after {MOST_ITERATIONS} iterations")
 
 
-def _iterated_scores(matrix: ArrayMatrix, frequencies: DataFrame, count: int) -> Tiles:
-    """A slab's model is its frequencies with its current and previous loadings."""
+def _squared_residuals(axes: np.ndarray, values: np.ndarray, model: SimpleNamespace) -> np.ndarray:
+    return ((model.product @ axes - model.current @ axes * values) ** 2).sum(axis=0)
 
-    def random_start(cell: SimpleNamespace, aaf: np.ndarray) -> np.ndarray:
-        shape = len(cell.sample_idx), count + EXTRA_DIRECTIONS
-        return standardised(cell.codes, aaf) @ np.random.default_rng(cell.tile).standard_normal(shape)
 
-    models = matrix.summarise(random_start, lambda loadings, aaf: (aaf, loadings, 0 * loadings), frequencies)
-    earlier = np.zeros(count)
-    for _ in range(MOST_ITERATIONS):
-        # A checkpoint would keep Spark's size estimate, which compounds with every step until planning stalls.
-        models = materialize(models)
-        lengths, axes = _principal_axes(Tiles(models, len(matrix.slabs)), lambda model: model[1])
-        whitening = axes / np.sqrt(lengths)
-        scores = _project(matrix, models, whitening)
-        eigenvalues, _ = _principal_axes(scores, lambda tile: tile.total)
-        leading = np.pad(eigenvalues, (0, count))[:count]
-        if (leading <= earlier * (1 + SETTLED_GROWTH)).all():
-            return scores
-        damped = eigenvalues[-1] if len(eigenvalues) > count else 0.0
-        earlier, models = leading, _advance(matrix, models, whitening, scores, damped)
-    LOG.warning("the principal components had not settled after %d iterations", MOST_ITERATIONS)
-    return scores
-
-
-def _project(matrix: ArrayMatrix, models: DataFrame, whitening: np.ndarray) -> Tiles:
-    def project(cell: SimpleNamespace, model: tuple) -> np.ndarray:
-        return standardised(cell.codes, model[0]).T @ (model[1] @ whitening)
+def _advanced(damped: float, _: int, model: SimpleNamespace) -> SimpleNamespace:
+    """One step of the recurrence that damps all eigenvalues below ``damped``."""
+    following = model.product - damped / 2 * model.current - (damped / 4) ** 2 * model.previous
+    return SimpleNamespace(aaf=model.aaf, current=following, previous=model.current)
+
+
+def _multiplied(matrix: ArrayMatrix, models: DataFrame, whitening: np.ndarray) -> DataFrame:
+    """Whiten the loadings, and add their ``product`` with the Gram matrix of all markers.
+
+    The scores are summed over slabs first, unless there is just one.
+    """
+    scores = _project(matrix, models, whitening) if len(matrix.slabs) > 1 else None
+
+    def project_back(cell: SimpleNamespace, model: SimpleNamespace) -> np.ndarray:
+        z = standardised(cell.codes, model.aaf)
+        return z @ cell.total if hasattr(cell, "total") else z @ z.T @ (model.current @ whitening)
+
+    def whitened(product: np.ndarray, model: SimpleNamespace) -> SimpleNamespace:
+        current, previous = model.current @ whitening, model.previous @ whitening
+        return SimpleNamespace(aaf=model.aaf, current=current, previous=previous, product=product)
+
+    # A checkpoint would keep Spark's size estimate, which compounds with every step until planning stalls.
+    return materialize(matrix.summarise(project_back, whitened, models, scores))
+
+
+def _project(matrix: ArrayMatrix, models: DataFrame, combinations: np.ndarray) -> Tiles:
+    def project(cell: SimpleNamespace, model: SimpleNamespace) -> np.ndarray:
+        return standardised(cell.codes, model.aaf).T @ (model.current @ combinations)
 
     return matrix.sum_over_slabs(project, models)
 
 
-def _advance(matrix: ArrayMatrix, models: DataFrame, whitening: np.ndarray, scores: Tiles, damped: float) -> DataFrame:
-    """One step of the recurrence that damps all eigenvalues below ``damped``."""
+def _changed(models: DataFrame, change: Callable[[int, Any], SimpleNamespace]) -> DataFrame:
+    def in_partition(batches: Iterator[pa.RecordBatch]) -> Output:
+        for batch in batches:
+            for slab, model in zip(batch["slab"].to_pylist(), unpacked(batch), strict=True):
+                yield {"slab": slab, "packed": pack(change(slab, model))}
 
-    def project_back(cell: SimpleNamespace, model: tuple) -> np.ndarray:
-        return standardised(cell.codes, model[0]) @ cell.total
+    return materialize(map_batches(models, in_partition, "slab int, packed binary"))
 
-    def combine(product: np.ndarray, model: tuple) -> tuple:
-        current, previous = model[1] @ whitening, model[2] @ whitening
-        return model[0], product - damped / 2 * current - (damped / 4) ** 2 * previous, current
 
-    return matrix.with_tiles(scores).summarise(project_back, combine, models)
+def _summed(matrix: ArrayMatrix, models: DataFrame, measure: Callable[[SimpleNamespace], np.ndarray]) -> np.ndarray:
+    sums = Tiles(models, len(matrix.slabs)).fold(lambda model: {"total": measure(model)}, bytes_each=1 << 20)
+    return sums.get("total", np.zeros((0, 0)))
 
 
-def _principal_axes(parts: Tiles, rows_of: Callable[[Any], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The squared singular values, largest first, and right singular vectors of a tall matrix held in parts."""
-    sums = parts.fold(lambda part: {"gram": rows_of(part).T @ rows_of(part)}, bytes_each=1 << 16)
-    eigenvalues, axes = np.linalg.eigh(sums.get("gram", np.zeros((0, 0))))
-    kept = np.flatnonzero(eigenvalues > LEAST_SHARE * eigenvalues.max(initial=0))[::-1]
-    return eigenvalues[kept], axes[:, kept]
+def _eigenpairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues within the rank, largest first, and their vectors."""
+    values, axes = np.linalg.eigh(gram)
+    kept = np.flatnonzero(values > LEAST_SHARE * values.max(initial=0))[::-1]
+    return values[kept], axes[:, kept]

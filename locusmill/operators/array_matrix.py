@@ -7,6 +7,7 @@ which is copied to the slab's cells by a shuffle, so nothing that grows with the
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from types import SimpleNamespace
@@ -20,19 +21,17 @@ from pyspark.sql import functions as F
 
 from locusmill.operators.markers import MarkerPanel, Slab
 from locusmill.operators.ordering import running_total
-from locusmill.operators.tiles import FAN_IN, Tiles, add_up
-from locusmill.runtime.arrow import Output, map_cogroups, map_groups, pack, unpacked, vector
+from locusmill.operators.tiles import Tiles, add_up, reduce_units
+from locusmill.runtime.arrow import Dealt, Output, dealt_once, map_cogroups, map_groups, pack, unpacked, vector
 from locusmill.runtime.parallel import concurrently
 from locusmill.runtime.scratch import checkpointed, materialize_measured
-from locusmill.runtime.sizing import SLAB_MARKERS, TILE_SAMPLES, cores, parts_of
+from locusmill.runtime.sizing import BAND_TILES, SLAB_MARKERS, TILE_SAMPLES, cores, parts_of
 
 MISSING_CODE = 3
 # A batch's slots are handled in strips of this many, so a batch of any length can be split between tiles.
 STRIP_SLOTS = 256
 # The columns that place a sample in the packed rows. A sample without a place has strip -1.
 PLACE_COLUMNS = ("array_batch", "strip", "strip_slot")
-# Most tiles of one slab that a task sums before it shuffles the result.
-BAND_TILES = 16
 
 _STRIP = ["array_batch", "strip"]
 _CELL_TABLE = "slab int, tile int, packed binary"
@@ -106,6 +105,7 @@ class ArrayMatrix:
     slabs: list[Slab]
     n_samples: int
     n_tiles: int
+    resident: Dealt | None = None
 
     @classmethod
     def of_all_samples(
@@ -157,6 +157,12 @@ class ArrayMatrix:
         )
         return cls(checkpointed(cells), panel, slabs, layout.n_samples, n_tiles)
 
+    @contextmanager
+    def kept_by_band(self) -> Iterator[ArrayMatrix]:
+        """The same matrix for several passes: its cells are shuffled once, and after that only the models move."""
+        with dealt_once(self._banded(), "unit", len(self.slabs) * self._bands) as resident:
+            yield replace(self, resident=resident)
+
     def apply(
         self, work: Callable[[SimpleNamespace, Any], Output], schema: str, models: DataFrame | None = None
     ) -> DataFrame:
@@ -173,8 +179,12 @@ class ArrayMatrix:
         measure: Callable[[SimpleNamespace, Any], Any],
         finish: Callable[[Any, Any], Any],
         models: DataFrame | None = None,
+        tiles: Tiles | None = None,
     ) -> DataFrame:
-        """New models: per slab, ``finish`` of the sum of ``measure`` over its cells. Both also get its old model."""
+        """New models: per slab, ``finish`` of the sum of ``measure`` over its cells. Both also get its old model.
+
+        Given other ``tiles`` of the same samples, which need ``models``, the cells have the fields of those.
+        """
 
         def measure_band(unit: int, cells: Iterator[SimpleNamespace], model: Any) -> Output:
             yield {"unit": unit, "packed": pack(reduce(add_up, (measure(cell, model) for cell in cells)))}
@@ -183,8 +193,8 @@ class ArrayMatrix:
             old = None if model is None else next(unpacked(model))
             yield {"slab": slab, "packed": pack(finish(reduce(add_up, unpacked(sums)), old))}
 
-        partial = self._by_band(measure_band, "unit int, packed binary", models)
-        sums = _reduce_units(partial, len(self.slabs), self._bands).withColumnRenamed("group", "slab")
+        partial = self._by_band(measure_band, "unit int, packed binary", models, tiles)
+        sums = reduce_units(partial, len(self.slabs), self._bands).withColumnRenamed("group", "slab")
         arguments = ("slab", len(self.slabs), finish_slab, "slab int, packed binary")
         return map_groups(sums, *arguments) if models is None else map_cogroups(sums, models, *arguments)
 
@@ -199,58 +209,43 @@ class ArrayMatrix:
         def finish_tile(tile: int, sums: pa.Table) -> Output:
             yield {"tile": tile, "packed": pack(SimpleNamespace(**reduce(add_up, unpacked(sums))))}
 
-        sums = _reduce_units(self.apply(measure_cell, "unit int, packed binary", models), self.n_tiles, n_slabs)
+        sums = reduce_units(self.apply(measure_cell, "unit int, packed binary", models), self.n_tiles, n_slabs)
         totals = map_groups(sums, "group", self.n_tiles, finish_tile, "tile int, packed binary")
         return Tiles(checkpointed(totals), self.n_tiles)
 
-    def with_tiles(self, tiles: Tiles) -> ArrayMatrix:
-        """The same calls beside other fields of the same samples."""
-        n_tiles, n_cells = self.n_tiles, self.n_tiles * len(self.slabs)
-
-        def swap(cell: int, stored: pa.Table, own_tile: pa.Table) -> Output:
-            for (_, codes), tile in zip(unpacked(stored), unpacked(own_tile), strict=True):
-                yield {"slab": cell // n_tiles, "tile": cell % n_tiles, "packed": pack((tile, codes))}
-
-        numbered = self.cells.selectExpr(f"slab * {n_tiles} + tile AS cell", "packed")
-        copies = tiles.table.selectExpr(f"explode(sequence(tile, {n_cells - 1}, {n_tiles})) AS cell", "packed")
-        return replace(self, cells=map_cogroups(numbered, copies, "cell", n_cells, swap, _CELL_TABLE))
-
     @property
     def _bands(self) -> int:
         """Enough bands of tiles to bound a task's share of a slab, and to use the cluster when slabs are few."""
-        wanted = max(parts_of(self.n_tiles, BAND_TILES), parts_of(cores(self.cells), max(1, len(self.slabs))))
-        return min(wanted, self.n_tiles)
-
-    def _by_band(self, work: Callable, schema: str, models: DataFrame | None) -> DataFrame:
-        bands, slabs = self._bands, self.slabs
+        for_cluster = parts_of(cores(self.cells), max(1, len(self.slabs)))
+        return min(max(parts_of(self.n_tiles, BAND_TILES.of(self.cells)), for_cluster), self.n_tiles)
 
-        def in_band(unit: int, stored: pa.Table, model: pa.Table | None = None) -> Output:
-            slab = {"slab": unit // bands, "blocks": slabs[unit // bands]}
-            cells = (
-                SimpleNamespace(**vars(tile), **slab, tile=number, codes=unpack_codes(codes, len(tile.sample_idx)))
-                for number, (tile, codes) in zip(stored["tile"].to_pylist(), unpacked(stored), strict=True)
-            )
-            return work(unit, cells, None if model is None else next(unpacked(model))) if len(stored) else ()
+    def _banded(self) -> DataFrame:
+        return self.cells.selectExpr(f"slab * {self._bands} + tile % {self._bands} AS unit", "tile", "packed")
 
-        banded = self.cells.selectExpr(f"slab * {bands} + tile % {bands} AS unit", "tile", "packed")
-        arguments = ("unit", len(slabs) * bands, in_band, schema)
-        if models is None:
-            return map_groups(banded, *arguments)
-        copies = models.selectExpr(f"explode(sequence(slab * {bands}, (slab + 1) * {bands} - 1)) AS unit", "packed")
-        return map_cogroups(banded, copies, *arguments)
+    def _by_band(self, work: Callable, schema: str, models: DataFrame | None, tiles: Tiles | None = None) -> DataFrame:
+        bands, slabs = self._bands, self.slabs
 
+        def in_band(unit: int, stored: pa.Table, sent: pa.Table | None = None) -> Output:
+            """What is sent to a band is its model, under tile -1, and any other tiles."""
+            others = {} if sent is None else dict(zip(sent["tile"].to_pylist(), unpacked(sent), strict=True))
 
-def _reduce_units(partial: DataFrame, groups: int, units: int) -> DataFrame:
-    """Add up ``packed`` sums, numbered ``unit`` = group * units + part, until each ``group`` has only a few."""
+            def cells() -> Iterator[SimpleNamespace]:
+                for number, (tile, codes) in zip(stored["tile"].to_pylist(), unpacked(stored), strict=True):
+                    place = {"slab": unit // bands, "blocks": slabs[unit // bands], "tile": number}
+                    codes = unpack_codes(codes, len(tile.sample_idx))
+                    yield SimpleNamespace(**vars(others.get(number, tile)), **place, codes=codes)
 
-    def add_parts(unit: int, sums: pa.Table) -> Output:
-        yield {"unit": unit, "packed": pack(reduce(add_up, unpacked(sums)))}
+            return work(unit, cells(), others.get(-1)) if len(stored) else ()
 
-    while units > FAN_IN:
-        fewer = parts_of(units, FAN_IN)
-        renumbered = partial.selectExpr(f"unit div {units} * {fewer} + unit % {units} % {fewer} AS unit", "packed")
-        partial, units = map_groups(renumbered, "unit", groups * fewer, add_parts, "unit int, packed binary"), fewer
-    return partial.selectExpr(f"unit div {units} AS group", "packed")
+        banded, arguments = self.resident or self._banded(), ("unit", len(slabs) * bands, in_band, schema)
+        if models is None:
+            return map_groups(banded, *arguments)
+        units = f"sequence(slab * {bands}, (slab + 1) * {bands} - 1)"
+        sent = models.selectExpr(f"explode({units}) AS unit", "-1 AS tile", "packed")
+        if tiles is not None:
+            units = f"sequence(tile % {bands}, {len(slabs) * bands - 1}, {bands})"
+            sent = sent.union(tiles.table.selectExpr(f"explode({units})", "tile", "packed"))
+        return map_cogroups(banded, sent, *arguments)
 
 
 def _gather_codes(rows: pa.Table, tile: SimpleNamespace, n_markers: int) -> np.ndarray:

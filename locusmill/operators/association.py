@@ -6,7 +6,7 @@ grows with the number of calls alone. Missing calls are summed apart and filled
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from types import SimpleNamespace
@@ -21,10 +21,12 @@ from locusmill.functions.probability import chi2_log10p
 from locusmill.operators.cohort import Cohort, trait_name
 from locusmill.operators.null_models import NullFit, NullModels
 from locusmill.operators.results import CASE_CONTROL_COUNTS
-from locusmill.operators.tiles import FAN_IN, hashed_tile, locate
+from locusmill.operators.tiles import Cells, hashed_tile, locate
 from locusmill.operators.variant_qc import Genotypes
-from locusmill.runtime.arrow import Output, map_groups, pack, unpacked, vector
-from locusmill.runtime.sizing import broadcast_if_small
+from locusmill.runtime.arrow import Output, map_groups, matrix, vector
+from locusmill.runtime.joins import join_lookup, join_samples, join_variants
+from locusmill.runtime.scratch import materialize_counted
+from locusmill.runtime.sizing import CELL_CALLS, MODEL_BYTES, cores, parts_of
 
 # Columns with fewer minor alleles among a trait's samples are not tested.
 DEFAULT_TEST_MAC = 5
@@ -45,22 +47,27 @@ _SCORED = (
     "ac_cases bigint, n_missing bigint, missing_cases bigint, score double, information double, dispersion double, "
     "loadings array<double>"
 )
-# Taken modulo this first, column ids with any common stride still spread evenly over a few parts.
-_SCATTERING_PRIME = 1021
+# A column's sums over its called or over its missing calls, as :func:`_sum_calls` describes them.
+_KEYS = ("column_id", "stratum", "missing")
+_SUMS = "trait int, column_id bigint, stratum int, missing int, sums array<double>"
 
 
 @dataclass(frozen=True)
 class SparseColumns:
-    """Genotype columns, as about ``n_calls`` rows of ``column_id``, ``chrom``, ``sample_idx`` and ``dosage``."""
+    """Up to ``n_columns`` genotype columns, in about ``n_calls`` rows.
+
+    A row has ``column_id``, ``chrom``, ``sample_idx`` and ``dosage``.
+    """
 
     calls: DataFrame
     n_calls: int
+    n_columns: int
 
     @classmethod
     def of_variants(cls, calls: DataFrame, variants: DataFrame, n_variants: int, n_calls: int) -> SparseColumns:
         """The calls of ``variants``, each column being known by its ``variant_idx``."""
-        chosen = broadcast_if_small(variants.select("variant_idx", "chrom"), 64 * n_variants)
-        return cls(calls.join(chosen, "variant_idx").withColumnRenamed("variant_idx", "column_id"), n_calls)
+        chosen = join_variants(calls, variants.select("variant_idx", "chrom"), n_variants)
+        return cls(chosen.withColumnRenamed("variant_idx", "column_id"), n_calls, n_variants)
 
 
 def score_columns(columns: SparseColumns, null: NullModels) -> DataFrame:
@@ -70,26 +77,80 @@ def score_columns(columns: SparseColumns, null: NullModels) -> DataFrame:
     the model's ``dispersion`` and the column's ``loadings`` on the model's basis. ``information`` is null where
     no test is possible.
     """
-    tiles, fits = null.tiles, null.fits
-    shards, parts = tiles.shards(columns.n_calls), min(tiles.count, FAN_IN)
+    if null.tiles.bands == 1:
+        return _with_frequencies(_summed(columns, null, _finish, _SCORED))
+    return _score_sums(_summed(columns, null, _as_rows, _SUMS), columns.n_columns * null.tiles.bands, null)
 
-    def sum_cell(tile: SimpleNamespace, calls: pa.Table) -> Output:
-        """A cell's sums go, packed, to a few tasks that each finish a part of its shard's columns."""
-        first_part = calls["shard"][0].as_py() * parts
-        for trait, keys, sums in _sum_calls(tile, calls, fits):
-            part = keys[:, 0] % _SCATTERING_PRIME % parts
-            packed = [pack((keys[part == own], sums[part == own])) for own in range(parts)]
-            yield {"part": first_part + np.arange(parts), "trait": trait, "packed": packed}
 
-    def finish_part(_: int, partial: pa.Table) -> Output:
-        for fit in fits:
-            keys, sums = zip(*unpacked(partial.filter(pc.equal(partial["trait"], fit.trait))), strict=True)
-            yield _finish(np.concatenate(keys), np.concatenate(sums), fit)
+def score_combinations(columns: SparseColumns, terms: DataFrame, n_terms: int, null: NullModels) -> DataFrame:
+    """As :func:`score_columns`, for columns that are given as others with some calls taken out and put in.
+
+    Each of the ``terms`` adds the calls of a ``column_id`` to a ``combination``, or with ``sign`` -1 removes them.
+    A sample must be left with one call at most. A column that many combinations share is summed only once.
+    """
+    sums, n_sums = materialize_counted(_summed(columns, null, _as_rows, _SUMS))
+    signed = join_lookup(terms, sums, "column_id", n_sums, "combination", row_bytes=_sum_bytes(null)).selectExpr(
+        "trait", "combination AS column_id", "stratum", "missing", "transform(sums, total -> sign * total) AS sums"
+    )
+    return _score_sums(signed, n_terms, null)
+
+
+def _sum_bytes(null: NullModels) -> int:
+    return 8 * (len(null.tiles.terms) + 12)
+
+
+def _parts_for(n_columns: int, null: NullModels) -> int:
+    """Into how many parts to cut columns, so that a task can hold a few copies of their sums for all traits."""
+    return parts_of(4 * n_columns * len(null.fits) * _sum_bytes(null), MODEL_BYTES.of(null.tiles.table))
+
+
+def _summed(columns: SparseColumns, null: NullModels, finish: Callable[..., dict], schema: str) -> DataFrame:
+    """What ``finish`` makes of each trait's sums over a shard of the columns and a band of the tiles."""
+    tiles, fits = null.tiles, null.fits
+    full_cells = parts_of(columns.n_calls, CELL_CALLS.of(tiles.table))
+    shards = max(parts_of(full_cells, tiles.count), min(full_cells, parts_of(cores(tiles.table), tiles.bands)))
+
+    def sum_band(cells: Cells) -> Output:
+        totals: dict[int, list[tuple]] = {}
+        for tile, calls in cells:
+            for trait, *part in _sum_calls(tile, calls, fits):
+                totals[trait] = [_added([*totals.get(trait, []), part])]
+        return (finish(*total, fit) for fit in fits for total in totals.get(fit.trait, []))
 
     tile = hashed_tile(tiles.count).alias("tile")
     rows = columns.calls.select("column_id", tiles.stratum(), "sample_idx", "dosage", tile)
-    partial = tiles.meet(rows, F.xxhash64("column_id"), shards, sum_cell, "part int, trait int, packed binary")
-    return map_groups(partial, "part", shards * parts, finish_part, _SCORED).selectExpr(
+    shards = max(shards, _parts_for(columns.n_columns, null))
+    return tiles.sweep(rows, F.xxhash64("column_id"), shards, sum_band, schema)
+
+
+def _added(parts: Iterable[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and sums in which each key comes once."""
+    keys, sums = map(np.concatenate, zip(*parts, strict=True))
+    order = np.lexsort((keys[:, 2], keys[:, 0]))
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, axis=0, prepend=keys[:1] + 1).any(axis=1))
+    return keys[starts], np.add.reduceat(sums[order], starts)
+
+
+def _as_rows(keys: np.ndarray, sums: np.ndarray, fit: NullFit) -> dict:
+    return {"trait": fit.trait, "sums": sums} | dict(zip(_KEYS, keys.T, strict=True))
+
+
+def _score_sums(sums: DataFrame, n_rows: int, null: NullModels) -> DataFrame:
+    """Add up and finish about ``n_rows`` rows of sums per trait."""
+    fits, parts = null.fits, _parts_for(n_rows, null)
+
+    def finish_part(_: int, rows: pa.Table) -> Output:
+        for fit in fits:
+            if len(own := rows.filter(pc.equal(rows["trait"], fit.trait))):
+                yield _finish(np.column_stack([vector(own[name]) for name in _KEYS]), matrix(own["sums"]), fit)
+
+    dealt = sums.withColumn("part", F.pmod(F.xxhash64("column_id"), F.lit(parts)))
+    return _with_frequencies(map_groups(dealt, "part", parts, finish_part, _SCORED))
+
+
+def _with_frequencies(finished: DataFrame) -> DataFrame:
+    return finished.selectExpr(
         "* EXCEPT (n_samples, all_cases, n_missing, missing_cases, ac_cases)",
         *_FREQUENCIES,
         "least(ac, 2 * n - ac) AS mac",
@@ -116,7 +177,7 @@ def _sum_calls(tile: SimpleNamespace, calls: pa.Table, fits: Sequence[NullFit])
 
 
 def _finish(keys: np.ndarray, sums: np.ndarray, fit: NullFit) -> dict:
-    """Add up the tiles' sums, fill the missing calls with the mean, and adjust for the covariates."""
+    """Add up each column's sums, fill the missing calls with the mean, and adjust for the covariates."""
     column_id, first, column = np.unique(keys[:, 0], return_index=True, return_inverse=True)
     stratum, place = keys[first, 1], keys[:, 2] * len(first) + column
     called, missing = np.split(np.stack([np.bincount(place, part, 2 * len(first)) for part in sums.T]), 2, axis=1)
@@ -170,7 +231,7 @@ def case_control_counts(genotypes: Genotypes, cohort: Cohort, traits: Sequence[s
         "missing_cases": "count_if({} = 1 AND dosage IS NULL)",
     }
     by_variant = (
-        genotypes.calls.join(statuses, "sample_idx")
+        join_samples(genotypes.calls, statuses, cohort.size)
         .groupBy("variant_idx")
         .agg(*(F.expr(f"{rule.format(f'y{at}')} AS {name}{at}") for at in numbers for name, rule in tallies.items()))
     )

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusmill.operators.association import DEFAULT_TEST_MAC, SparseColumns
@@ -19,8 +19,8 @@ from locusmill.operators.variant_qc import (
     on_chromosomes,
     with_frequencies,
 )
-from locusmill.runtime.scratch import materialize, materialize_counted
-from locusmill.runtime.sizing import broadcast_if_small
+from locusmill.runtime.joins import join_lookup, join_samples, join_variants
+from locusmill.runtime.scratch import materialize_counted
 
 SET = ("gene", "chrom")
 MASK_BIN = (*SET, "mask_name", "aaf_bin")
@@ -33,9 +33,8 @@ BURDEN, SINGLE, POOLED = "burden", "single", "pooled"
 class MaskRules:
     """How a mask's variants are chosen, binned and collapsed.
 
-    Kernel tests use the members up to ``kernel_max_aaf``, which is always one of the bins, and pool those with
-    at most ``pool_mac`` minor alleles. Sets with more than ``exact_columns`` columns keep exact statistics but
-    take their null law from a sketch of the covariance.
+    Burdens are tested in ``aaf_bins`` and for singletons. Kernel tests use the members up to ``kernel_max_aaf``, and
+    pool those with at most ``pool_mac`` minor alleles.
     """
 
     variant_filter: VariantFilter = RARE_VARIANT_FILTER
@@ -44,7 +43,6 @@ class MaskRules:
     test_mac: int = DEFAULT_TEST_MAC
     kernel_max_aaf: float = 0.01
     pool_mac: int = 10
-    exact_columns: int = 512
 
     def __post_init__(self) -> None:
         if self.collapse not in ("max", "sum"):
@@ -52,6 +50,14 @@ class MaskRules:
         if not all(0 < bound <= 1 for bound in (*self.aaf_bins, self.kernel_max_aaf)):
             raise ValueError("allele frequency bins must lie above 0 and at most at 1")
 
+    @property
+    def bin_labels(self) -> list[str]:
+        return [SINGLETON, *map(bin_label, self.aaf_bins)]
+
+    def with_kernel_bin(self) -> MaskRules:
+        """The rules for choosing members if kernel tests are to run too."""
+        return replace(self, aaf_bins=(*self.aaf_bins, self.kernel_max_aaf))
+
 
 def bin_label(bound: float) -> str:
     return repr(float(bound))
@@ -61,13 +67,17 @@ def mask_members(genotypes: Genotypes, cohort: Cohort, bundle: MaskBundle, rules
     """One row per set, mask, bin and member, with its ``aaf`` and ``mac`` among the analysed samples.
 
     The variant filter is judged over all samples, and ``passes_quantitative`` adds the call-quality rules to it.
-    One pass over the calls tallies both groups of samples.
+    One pass over the calls of the annotated variants tallies both groups of samples.
     """
+    in_a_mask = F.col("category").isin(list({category for held in bundle.masks.values() for category in held}))
+    annotated, n_annotated = materialize_counted(
+        genotypes.variants.join(bundle.listed.where(in_a_mask), ["chrom", "variant_id"])
+    )
     analysed = cohort.table.selectExpr("sample_idx", "true AS analysed")
-    samples = genotypes.samples.select("sample_idx").join(analysed, "sample_idx", "left")
+    samples = join_lookup(genotypes.samples.select("sample_idx"), analysed, "sample_idx", cohort.size, how="left")
     n_samples = cohort.size + sum(cohort.excluded.values())
     tallies = (
-        genotypes.calls.join(broadcast_if_small(samples, 48 * n_samples), "sample_idx")
+        join_samples(genotypes.only(annotated, n_annotated).calls, samples, n_samples)
         .groupBy("variant_idx")
         .agg(
             F.expr("zeroifnull(sum(dosage)) AS ac"),
@@ -77,80 +87,100 @@ def mask_members(genotypes: Genotypes, cohort: Cohort, bundle: MaskBundle, rules
         )
     )
     passing = (
-        with_frequencies(genotypes.variants.join(tallies, "variant_idx"), n_samples)
+        with_frequencies(join_lookup(annotated, tallies, "variant_idx", n_annotated), n_samples)
         .where(rules.variant_filter.holds())
         .withColumn("passes_quantitative", rules.variant_filter.with_call_quality().holds())
         .withColumns({"ac": F.col("analysed_ac"), "n_missing": F.col("analysed_missing")})
     )
-    bounds = sorted({*rules.aaf_bins, rules.kernel_max_aaf})
-    bins = [f"if(aaf <= {bin_label(bound)}D, '{bin_label(bound)}', NULL)" for bound in bounds]
+    bins = [f"if(aaf <= {bin_label(bound)}D, '{bin_label(bound)}', NULL)" for bound in sorted({*rules.aaf_bins})]
+    bins.append(f"if(mac = 1, '{SINGLETON}', NULL)")
     member = ("variant_idx", "aaf", "mac", "passes_quantitative")
-    annotated = with_frequencies(passing, cohort.size).where("mac > 0").join(bundle.listed, ["chrom", "variant_id"])
+    carried = with_frequencies(passing, cohort.size).where("mac > 0")
     return (
-        with_mask_names(annotated.select(*SET, "category", *member), bundle.masks)
+        with_mask_names(carried.select(*SET, "category", *member), bundle.masks)
         .distinct()
-        .withColumn("aaf_bin", F.expr(f"explode(array({', '.join(bins)}, if(mac = 1, '{SINGLETON}', NULL)))"))
+        .withColumn("aaf_bin", F.expr(f"explode(array({', '.join(bins)}))"))
         .where("aaf_bin IS NOT NULL")
         .select(*MASK_BIN, *member)
     )
 
 
-def collapse_calls(calls: DataFrame, membership: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per ``keys`` and sample, the ``max_dosage`` and ``sum_dosage`` of a group of ``n_variants`` members.
+def collapse_calls(calls: DataFrame, membership: DataFrame, n_memberships: int, keys: Sequence[str]) -> DataFrame:
+    """Per set, ``keys`` and sample, the ``max_dosage`` and ``sum_dosage`` of a group of ``n_variants`` members.
 
-    Both are null only if every member's call is missing. Zeros have no row.
+    Both are null only if every member's call is missing. Zeros have no row. A call is shuffled once per set, by set
+    and sample, and only then copied to the set's groups.
     """
+    groups = F.collect_set(F.struct(*keys, "n_variants")).alias("groups")
+    placed = membership.groupBy(*SET, "variant_idx").agg(groups)
     return (
-        calls.join(membership, "variant_idx")
-        .groupBy(*keys, "n_variants", "sample_idx")
+        join_variants(calls, placed, n_memberships, row_bytes=96)
+        .repartition(*SET, "sample_idx")
+        .select(*SET, "sample_idx", "dosage", F.inline("groups"))
+        .groupBy(*SET, *keys, "n_variants", "sample_idx")
         .agg(F.max("dosage").alias("max_dosage"), F.sum("dosage").alias("sum_dosage"), F.count("*").alias("n_calls"))
         .where("coalesce(max_dosage > 0, n_calls = n_variants)")
-        .select(*keys, "sample_idx", "max_dosage", "sum_dosage")
+        .select(*SET, *keys, "sample_idx", "max_dosage", "sum_dosage")
     )
 
 
 def burden_dosages(calls: DataFrame, members: DataFrame, cohort: Cohort) -> DataFrame:
     """Each analysed sample's burden genotype in every set, mask and bin."""
-    members = materialize(members.select(*MASK_BIN, "variant_idx"))
+    members, n_members = materialize_counted(members.select(*MASK_BIN, "variant_idx"))
     sizes = members.groupBy(*MASK_BIN).agg(F.count("*").alias("n_variants"))
-    analysed = calls.join(cohort.table.select("sample_idx"), "sample_idx", "left_semi")
-    return collapse_calls(analysed, members.join(sizes, list(MASK_BIN)), MASK_BIN)
+    analysed = join_samples(calls, cohort.table.select("sample_idx"), cohort.size, "left_semi")
+    sized = join_lookup(members, sizes, MASK_BIN, n_members, "variant_idx")
+    return collapse_calls(analysed, sized, n_members, ["mask_name", "aaf_bin"])
 
 
 @dataclass(frozen=True)
 class GeneColumns:
-    """Collapsed genotypes, stored once for all traits. ``index`` says what each ``column_id`` stands for."""
+    """Collapsed genotypes, stored once for all traits.
+
+    ``index`` gives the ``column_id`` of each mask, bin and role, and ``membership`` does so for each of their
+    variants. Those of a set that have the same members share one column.
+    """
 
     index: DataFrame
+    membership: DataFrame
     genotypes: SparseColumns
     rules: MaskRules
 
     @classmethod
     def collapse(cls, calls: DataFrame, members: DataFrame, rules: MaskRules, for_kernels: bool) -> GeneColumns:
+        """For kernel tests, ``members`` must have been chosen with the kernel's bin."""
         roles = [f"struct('{BURDEN}' AS role, 0L AS member)"]
         if for_kernels:
             alone = f"struct('{SINGLE}' AS role, variant_idx AS member)"
             roles.append(f"if(mac > {rules.pool_mac}, {alone}, struct('{POOLED}' AS role, 0L AS member))")
         membership, n_memberships = materialize_counted(
-            members.selectExpr(*MASK_BIN, "variant_idx", f"inline(array({', '.join(roles)}))").where(
+            members.selectExpr(*MASK_BIN, "variant_idx", "mac", f"inline(array({', '.join(roles)}))").where(
                 f"role = '{BURDEN}' OR aaf_bin = '{bin_label(rules.kernel_max_aaf)}'"
             )
         )
-        column = [*MASK_BIN, "role", "member"]
-        sizes = membership.groupBy(column).agg(F.count("*").alias("n_variants"))
-        index = materialize(sizes.withColumn("column_id", F.monotonically_increasing_id()))
-
-        summed = F.expr(f"role = '{BURDEN}' AND {rules.collapse == 'sum'} AS summed")
-        placed = membership.join(index, column).select("variant_idx", "column_id", "chrom", "n_variants", summed)
-        keys = ["column_id", "chrom", "summed"]
-        dosages = collapse_calls(calls, broadcast_if_small(placed, 96 * n_memberships), keys).selectExpr(
+        entry = [*MASK_BIN, "role", "member"]
+        entries = membership.groupBy(entry).agg(
+            F.expr("count(*) AS n_variants"),
+            F.expr("bit_xor(xxhash64(variant_idx)) AS signature"),
+            F.expr(f"role = '{BURDEN}' AND {rules.collapse == 'sum'} AND count(*) > 1 AS summed"),
+        )
+        alleles = membership.groupBy(*SET).agg(F.sum("mac").alias("set_alleles"))
+        equal = Window.partitionBy(*SET, "n_variants", "signature", "summed")
+        index, n_entries = materialize_counted(
+            join_lookup(entries, alleles, SET, n_memberships, "member")
+            .withColumn("column_id", F.min(F.xxhash64(*entry)).over(equal))
+            .drop("signature")
+        )
+
+        placed = join_lookup(membership, index, entry, n_entries, "variant_idx", row_bytes=192)
+        dosages = collapse_calls(calls, placed, n_memberships, ["column_id", "summed"]).selectExpr(
             "column_id", "chrom", "sample_idx", "if(summed, int(sum_dosage), max_dosage) AS dosage"
         )
-        return cls(index, SparseColumns(*materialize_counted(dosages)), rules)
+        return cls(index, placed, SparseColumns(*materialize_counted(dosages), n_entries), rules)
 
     def on_chromosomes(self, chromosomes: Sequence[str]) -> GeneColumns:
-        calls = SparseColumns(on_chromosomes(self.genotypes.calls, chromosomes), self.genotypes.n_calls)
-        return GeneColumns(on_chromosomes(self.index, chromosomes), calls, self.rules)
+        calls = replace(self.genotypes, calls=on_chromosomes(self.genotypes.calls, chromosomes))
+        return replace(self, index=on_chromosomes(self.index, chromosomes), genotypes=calls)
 
 
 def estimate_carriers(genotypes: Genotypes, annotations: DataFrame, masks: Masks) -> DataFrame:

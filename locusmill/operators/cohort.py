@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +13,22 @@ from pyspark.sql import functions as F
 from locusmill.functions.probability import normal_quantile
 from locusmill.functions.text import blank_separated_fields
 from locusmill.operators.ordering import running_total
+from locusmill.runtime.joins import join_lookup
 from locusmill.runtime.scratch import materialize_measured
-from locusmill.runtime.sizing import collect_bounded, literal_table
+from locusmill.runtime.sizing import literal_table
 
 type SheetLayout = Literal["headerless", "headered"]
 # The field of a sample sheet that holds the sex, counted from 0.
 _SEX_FIELD = {"headerless": 4, "headered": 1}
 
-# Every model holds matrices of this many terms squared or cubed.
-MOST_TERMS = 128
+# Why a sample may be left out, with the condition of each. The first that holds is its reason.
+_EXCLUSIONS = {
+    "no phenotype row": "traits_conflict IS NULL",
+    "no covariate row": "covariates_conflict IS NULL",
+    "conflicting phenotype rows": "traits_conflict",
+    "conflicting covariate rows": "covariates_conflict",
+    "incomplete covariates": "NOT covariates_complete",
+}
 # Blom's offset for rank-based normal scores.
 RANK_OFFSET = 3 / 8
 
@@ -61,18 +69,13 @@ def align_samples(samples: DataFrame, phenotypes: DataFrame, covariates: DataFra
     _require_columns(covariates, (*design.numeric, *design.categorical), "covariates")
     usable = [f"{_finite(_covariate(name))} IS NOT NULL" for name in design.numeric]
     usable += [f"{_covariate(name)} IS NOT NULL" for name in design.categorical]
-    exclusion = f"""CASE
-        WHEN traits_conflict IS NULL THEN 'no phenotype row'
-        WHEN covariates_conflict IS NULL THEN 'no covariate row'
-        WHEN traits_conflict THEN 'conflicting phenotype rows'
-        WHEN covariates_conflict THEN 'conflicting covariate rows'
-        WHEN NOT ({" AND ".join(usable) or "true"}) THEN 'incomplete covariates'
-    END"""
+    reasons = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in _EXCLUSIONS.items())
     return (
         samples.join(_row_per_person(phenotypes, "traits"), "iid", "left")
         .join(_row_per_person(covariates, "covariates"), "iid", "left")
-        .withColumn("exclusion", F.expr(exclusion))
-        .drop("traits_conflict", "covariates_conflict")
+        .withColumn("covariates_complete", F.expr(" AND ".join(usable) or "true"))
+        .withColumn("exclusion", F.expr(f"CASE {reasons} END"))
+        .drop("traits_conflict", "covariates_conflict", "covariates_complete")
     )
 
 
@@ -87,7 +90,7 @@ def conflicting_ids(phenotypes: DataFrame, covariates: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Cohort:
-    """The analysed samples, stored once, with their number and the levels of their categorical covariates.
+    """The analysed samples, stored once, with their number.
 
     ``excluded`` counts the other samples by reason. ``fingerprint`` changes with any sample's traits or covariates.
     """
@@ -95,7 +98,6 @@ class Cohort:
     table: DataFrame
     design: StudyDesign
     size: int
-    levels: dict[str, list[str]]
     excluded: dict[str, int]
     fingerprint: int | None
 
@@ -103,25 +105,21 @@ class Cohort:
     def assemble(cls, samples: DataFrame, phenotypes: DataFrame, covariates: DataFrame, design: StudyDesign) -> Cohort:
         """``samples`` has a raw ``psam_line`` or an ``iid``."""
         sheet = repair_sample_sheet(samples) if "psam_line" in samples.columns else samples
-        aligned, (fingerprint,) = materialize_measured(
-            align_samples(sheet, phenotypes, covariates, design), "bit_xor(xxhash64(sample_idx, traits, covariates))"
+        aligned, (fingerprint, size, *counts) = materialize_measured(
+            align_samples(sheet, phenotypes, covariates, design),
+            "bit_xor(xxhash64(sample_idx, to_json(traits), to_json(covariates)))",
+            "count_if(exclusion IS NULL)",
+            *(f"count_if(exclusion = '{reason}')" for reason in _EXCLUSIONS),
         )
-        levels = (f"if(exclusion IS NULL, string({_covariate(name)}), NULL)" for name in design.categorical)
-        labels = aligned.select(F.posexplode(F.array(*map(F.expr, ["coalesce(exclusion, '')", *levels]))))
-        tallies = labels.where("col IS NOT NULL").groupBy("pos", "col").count()
-        found = sorted(collect_bounded(tallies, 3 * MOST_TERMS, "levels of categorical covariates"))
-        by_exclusion = {label: count for at, label, count in found if at == 0}
-        cohort = cls(
-            aligned.where("exclusion IS NULL").drop("exclusion"),
-            design,
-            by_exclusion.pop("", 0),
-            {name: [label for at, label, _ in found if at == own] for own, name in enumerate(design.categorical, 1)},
-            by_exclusion,
-            fingerprint,
-        )
-        if len(cohort.terms) > MOST_TERMS:
-            raise ValueError(f"the design has {len(cohort.terms)} terms, and at most {MOST_TERMS} are supported")
-        return cohort
+        excluded = {reason: count for reason, count in sorted(zip(_EXCLUSIONS, counts, strict=True)) if count}
+        return cls(aligned.where("exclusion IS NULL").drop("exclusion"), design, size, excluded, fingerprint)
+
+    @cached_property
+    def levels(self) -> dict[str, list[str]]:
+        """The sorted values of each categorical covariate. They are a model's dimensions, so only models ask."""
+        names = self.design.categorical
+        values = [f"sort_array(collect_set(string({_covariate(name)})))" for name in names]
+        return dict(zip(names, self.table.selectExpr(*values).first(), strict=True)) if names else {}
 
     @property
     def terms(self) -> list[str]:
@@ -153,18 +151,21 @@ class Cohort:
         values = F.posexplode(F.array(*map(self.trait_value, traits))).alias("trait", "raw_value")
         present = self.table.select("sample_idx", *carried, values).where("raw_value IS NOT NULL")
         quantitative = [at for at, name in enumerate(traits) if name not in self.design.binary]
+        is_ranked = F.col("trait").isin(quantitative)
+        ranked, unranked = present.where(is_ranked), present.where(~is_ranked).withColumn("y", F.col("raw_value"))
         if not quantitative:
-            return present.withColumn("y", F.col("raw_value"))
+            return unranked
 
-        tallies = present.where(F.col("trait").isin(quantitative)).groupBy("trait", "raw_value").count()
+        tallies = ranked.groupBy("trait", "raw_value").count()
         ranks = running_total(tallies, ["trait"], ["raw_value"], self.size, weight="count").selectExpr(
             "trait",
             "raw_value",
             "running - (count - 1) / 2 AS avg_rank",
             f"(avg_rank - {RANK_OFFSET}D) / (overall + 1 - 2 * {RANK_OFFSET}D) AS share",
         )
-        scored = present.join(ranks.withColumn("z", normal_quantile("share")), ["trait", "raw_value"], "left")
-        return scored.select(*present.columns, "avg_rank", F.coalesce("z", "raw_value").alias("y"))
+        scores = ranks.withColumn("y", normal_quantile("share")).drop("share")
+        scored = join_lookup(ranked, scores, ["trait", "raw_value"], self.size * len(quantitative), "sample_idx")
+        return scored if len(quantitative) == len(traits) else scored.unionByName(unranked, allowMissingColumns=True)
 
     def validate_traits(self, traits: Sequence[str] | None = None) -> DataFrame:
         """Per trait, by default every column of the phenotypes, what its raw values look like."""

@@ -20,12 +20,13 @@ from locusmill.operators.association import SparseColumns
 from locusmill.operators.null_models import NullFit, NullModels
 from locusmill.operators.tiles import hashed_tile, locate
 from locusmill.runtime.arrow import Output, map_batches, matrix, vector
-from locusmill.runtime.sizing import CELL_CALLS, cores, parts_of
+from locusmill.runtime.joins import join_lookup
+from locusmill.runtime.sizing import BROADCAST_BYTES, CELL_CALLS, cores, parts_of
 
 FAMILY = ["trait", "family"]
 # Families up to this wide are multiplied out together; wider ones go through dense matrices one by one.
 NARROW = 16
-# Alleles of one family in one tile beyond which its samples are spread over several tasks.
+# Alleles of one gene in one tile beyond which its families' samples are spread over several tasks.
 FAMILY_ALLELES = 20_000
 # Numbers that one batch of dense matrices may hold.
 _BATCH_NUMBERS = 500_000
@@ -38,7 +39,7 @@ def map_covariances(
 ) -> DataFrame:
     """Add ``outputs`` to the families by ``test(families, scores, covariances)`` on batches of equal ``width``.
 
-    ``slots`` are scored columns with their family's key, ``width`` and ``n_alleles``. Each adds ``coefficient``
+    ``slots`` are scored columns with their family's key, ``width`` and ``set_alleles``. Each adds ``coefficient``
     times itself to one ``slot`` of the family. A slot's variance is the mean of its columns' ``variance``; the
     last slot of a family wider than :data:`NARROW` may leave that null to have its true variance computed.
     """
@@ -105,37 +106,39 @@ def _linkage(columns: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def _products(slots: DataFrame, columns: SparseColumns, null: NullModels) -> DataFrame:
-    """Parts of each family's weighted products above the diagonal, by ``cell`` = row * width + column."""
+    """Parts of each family's weighted products above the diagonal, by ``cell`` = row * width + column.
+
+    A family has the same key for all traits, so a call is shuffled once for it, with the ``uses`` of its column.
+    """
     tiles, fits = null.tiles, null.fits
-    salts = F.expr(f"1 + n_alleles div {FAMILY_ALLELES * tiles.count} AS salts")
-    placed = slots.where("width > 1").select("*", salts)
-    entries = columns.calls.join(placed, "column_id").select(
-        *FAMILY,
-        "width",
-        "slot",
-        "sample_idx",
-        "stratum",
-        F.expr("coefficient * coalesce(dosage, 2 * a1freq) AS value"),
+    salts = F.expr(f"1 + set_alleles div {FAMILY_ALLELES * tiles.count} AS salts")
+    uses = F.expr("collect_list(struct(trait, width, slot, coefficient, 2 * a1freq AS fill)) AS uses")
+    placed = slots.where("width > 1").groupBy("family", "column_id", "stratum", salts).agg(uses)
+    size = {"row_bytes": 96 + 56 * len(fits), "budget": BROADCAST_BYTES}
+    entries = join_lookup(columns.calls, placed, "column_id", columns.n_columns, "sample_idx", **size).select(
+        *("family", "sample_idx", "stratum", "dosage", "uses"),
         F.expr("int(pmod(hash(sample_idx), salts)) AS salt"),
         hashed_tile(tiles.count).alias("tile"),
     )
     return tiles.meet(
         entries,
-        F.xxhash64(*FAMILY, "salt"),
+        F.xxhash64("family", "salt"),
         tiles.shards(columns.n_calls * len(fits)),
         lambda tile, rows: _multiply_out(tile, rows, fits),
         "trait int, family bigint, cell int, product double",
     )
 
 
-def _multiply_out(tile: SimpleNamespace, entries: pa.Table, fits: Sequence[NullFit]) -> Output:
+def _multiply_out(tile: SimpleNamespace, calls: pa.Table, fits: Sequence[NullFit]) -> Output:
+    repeated = calls.drop_columns("uses").take(pc.list_parent_indices(calls["uses"]))
+    entries = repeated.append_column("use", pc.list_flatten(calls["uses"])).flatten()
+    names = ("family", "stratum", "dosage", "use.width", "use.slot", "use.coefficient", "use.fill")
     for fit in fits:
-        own = entries.filter(pc.equal(entries["trait"], fit.trait))
+        own = entries.filter(pc.equal(entries["use.trait"], fit.trait))
         found, at = locate(tile.sample_idx, vector(own["sample_idx"]))
-        family, width, slot, stratum, value = (
-            vector(own[name])[found] for name in ("family", "width", "slot", "stratum", "value")
-        )
-        value = value * np.sqrt(fit.weights_and_residuals(tile)[0][at, stratum])
+        family, stratum, dosage, width, slot, coefficient, fill = (vector(own[name])[found] for name in names)
+        weight = fit.weights_and_residuals(tile)[0][at, stratum]
+        value = coefficient * np.where(np.isnan(dosage), fill, dosage) * np.sqrt(weight)
         families, family = np.unique(family, return_inverse=True)
         carrier = family * len(tile.sample_idx) + at
         order = np.argsort(carrier * width.max(initial=1) + slot)

@@ -1,0 +1,86 @@
+"""The variants that drive a burden signal, found by testing each promising mask without each of its members.
+
+Leaving a member out changes a sample's highest dosage only if that member alone has it, or is the only one called.
+So a sample matters to one member at most, and each retest is the full burden with a few calls exchanged. The work
+grows with a mask's calls, not with its calls times its members.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from locusmill.operators.association import SparseColumns, score_combinations, with_score_test
+from locusmill.operators.burden import MASK_BIN
+from locusmill.operators.gene_tests import GeneScores
+from locusmill.operators.results import STATISTICS
+from locusmill.runtime.joins import join_lookup, join_variants
+from locusmill.runtime.scratch import materialize_counted
+
+DEFAULT_RETEST_BELOW = 0.05
+
+
+def leave_one_out(scores: GeneScores, calls: DataFrame, retest_below: float = DEFAULT_RETEST_BELOW) -> DataFrame:
+    """A row per burden test of several members with p below ``retest_below``, and per ``variant_idx`` left out.
+
+    The statistics are null where too few alleles remain. Burdens must have been collapsed by their maximum.
+    """
+    columns = scores.columns
+    if columns.rules.collapse != "max":
+        raise ValueError("members can be left out only of burdens that take the highest dosage")
+    promising = scores.burden_tests().where((F.col("log10p") > -math.log10(retest_below)) & (F.col("n_variants") > 1))
+    promising, n_promising = materialize_counted(
+        promising.selectExpr("trait", "column_id", *MASK_BIN, "n_variants", "log10p AS full_log10p")
+    )
+
+    def of_promising(rows: DataFrame, spread: str) -> DataFrame:
+        return join_lookup(rows, promising.select("column_id"), "column_id", n_promising, spread, "left_semi")
+
+    members = of_promising(columns.membership, "variant_idx").select("column_id", "chrom", "n_variants", "variant_idx")
+    trial = F.xxhash64("column_id", "variant_idx")
+    trials, n_trials = materialize_counted(members.distinct().withColumn("combination", trial))
+    exchanged = _exchanged_calls(calls, trials, n_trials)
+    parts = of_promising(columns.genotypes.calls, "sample_idx").unionByName(exchanged)
+    terms = trials.selectExpr(
+        "combination",
+        "stack(3, column_id, 1, xxhash64(combination, 'out'), -1, xxhash64(combination, 'in'), 1) AS (column_id, sign)",
+    )
+    stored = SparseColumns(*materialize_counted(parts), n_promising + 2 * n_trials)
+    retested = with_score_test(score_combinations(stored, terms, 3 * n_trials, scores.null))
+
+    testable = (f"if(mac >= {columns.rules.test_mac}, {name}, NULL) AS {name}" for name in STATISTICS)
+    retested = retested.selectExpr("phenotype", "trait", "column_id AS combination", "mac", "n", "a1freq", *testable)
+    named = join_lookup(retested, trials.drop("chrom", "n_variants"), "combination", n_trials)
+    return join_lookup(named, promising, ["trait", "column_id"], n_promising, "variant_idx", row_bytes=192)
+
+
+def _exchanged_calls(calls: DataFrame, trials: DataFrame, n_trials: int) -> DataFrame:
+    """For each trial, a column of the burden's calls that go out and a column of those that come in instead."""
+    all_trials = trials.groupBy("column_id").agg(F.bit_xor("combination").alias("all_trials"))
+    by_sample = (
+        join_variants(calls, trials, n_trials, row_bytes=96)
+        .groupBy("column_id", "chrom", "n_variants", "sample_idx")
+        .agg(
+            F.expr("zeroifnull(max(dosage)) AS highest"),
+            F.expr("max_by(combination, dosage) AS of_highest"),
+            F.expr("count_if(dosage = 1) AS n_het"),
+            F.expr("count_if(dosage = 2) AS n_hom"),
+            F.expr("count_if(dosage IS NULL) = n_variants - 1 AS one_is_called"),
+            F.expr("bit_xor(if(dosage IS NULL, combination, 0)) AS missing_trials"),
+        )
+        .where("one_is_called OR if(highest = 2, n_hom, n_het) = 1")
+    )
+    # The one called member may have no row, as its dosage is 0. It is what the missing ones leave of all.
+    return (
+        join_lookup(by_sample, all_trials, "column_id", n_trials, "sample_idx")
+        .withColumn("trial", F.expr("if(one_is_called, all_trials ^ missing_trials, of_highest)"))
+        .withColumn("remaining", F.expr("if(one_is_called, NULL, int(highest = 2 AND n_het > 0))"))
+        .selectExpr(
+            "chrom",
+            "sample_idx",
+            "stack(2, xxhash64(trial, 'out'), highest, xxhash64(trial, 'in'), remaining) AS (column_id, dosage)",
+        )
+        .where("dosage IS DISTINCT FROM 0")
+    )

@@ -6,13 +6,14 @@ Only a column whose maximum lies outside its interval takes a second pass, on a
 
 An adjusted column is not zero where its dosage is, so every sample has a part in every fit. For a rare column in
 a large cohort, though, the part of the non-carriers is so nearly flat that a few moments of the design give it.
-Such columns are refitted from their calls alone, and the work no longer grows with samples times columns.
+Each column whose error bound allows it is refitted from its calls alone, whatever the size of the study, so the
+work does not grow with samples times columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, partial, reduce
 from itertools import groupby
 from types import SimpleNamespace
 
@@ -30,7 +31,7 @@ from locusmill.operators.results import STATISTICS
 from locusmill.operators.tiles import hashed_tile, locate
 from locusmill.runtime.arrow import Output, map_batches, matrix, no_numbers, vector
 from locusmill.runtime.scratch import materialize, materialize_measured
-from locusmill.runtime.sizing import DENSE_REFIT, MODEL_BYTES, broadcast_if_small
+from locusmill.runtime.sizing import broadcast_if_small, in_waves, parts_of
 
 DEFAULT_REFIT_BELOW = 0.05
 # The first interval reaches this many times the score test's estimate, but no further than the second number.
@@ -47,6 +48,8 @@ _PARTS = "trait int, column_id bigint, low double, high double, score double, se
 # The sum of this power of the samples' squared lengths bounds the longest, and unlike a maximum it adds.
 _NORM_POWER = 8
 _BATCH_CALLS = 1000
+# Adjusted dosages that are refitted together. So few stay in the processor's cache.
+_BATCH_NUMBERS = 1 << 16
 
 type Model = tuple[int, int]
 
@@ -60,15 +63,14 @@ def with_firth_refit(
     ``score_log10p``, and in ``extra`` the reason for a failed fit.
     """
     is_promising = F.expr(f"(chisq > {chi2_at(refit_below)!r}D) IS TRUE")
-    unfitted = [f"trait = {trait} AND stratum = {stratum}" for trait, stratum in _models(null, converged=False)]
     reach = f"least({FIRST_REACH} * abs(beta), {MOST_FIRST_REACH})"
-    pending = tested.where(is_promising & ~F.expr(" OR ".join(unfitted) or "false")).selectExpr(
+    pending = tested.where(is_promising & ~_is_among(_models(null, converged=False))).selectExpr(
         *(*_KEY, "stratum", "loadings", "information", "ac"),
         "2 * a1freq AS fill",
         f"{reach} * if(beta > 0, -0.125D, -1D) AS low",
         f"{reach} * if(beta > 0, 1D, 0.125D) AS high",
     )
-    refit = _refit(pending, calls.select("column_id", "sample_idx", "dosage"), null).select(
+    refit = _refit(pending.distinct(), calls.select("column_id", "sample_idx", "dosage"), null).select(
         *_KEY, F.struct("beta", "se", "chisq", chi2_log10p("chisq").alias("log10p")).alias("refit")
     )
     chosen = {name: F.expr(f"if(refitted, refit.{name}, {name})") for name in STATISTICS}
@@ -78,24 +80,23 @@ def with_firth_refit(
 
 
 def _refit(pending: DataFrame, calls: DataFrame, null: NullModels) -> DataFrame:
-    n_pending, n_calls = pending.selectExpr("count(*)", "zeroifnull(sum(ac))").first()
-    moment_bytes = 8 * len(_models(null)) * len(null.tiles.terms) ** 3
-    is_large = n_pending * max((fit.n for fit in null.fits), default=0) > DENSE_REFIT.of(calls)
-    moments = _design_moments(null, moment_bytes) if is_large and moment_bytes <= MODEL_BYTES.of(calls) else None
-    if is_large:
-        calls = materialize(_calls_of(pending, n_pending, calls))
-
-    refits = []
+    is_flat, refits = _has_flat_baseline(null), []
+    moments = cache(partial(_design_moments, null))
     for widenings in range(MOST_WIDENINGS + 1):
-        is_flat = _has_flat_baseline(moments, len(null.tiles.traits)) if moments else F.lit(False)
-        parts = _all_samples(pending.where(~is_flat), n_pending, calls, n_calls, null)
-        if moments:
-            flat = pending.where(is_flat)
-            parts = parts.union(_carriers(flat, n_pending, calls, n_calls, null)).union(_baselines(flat, moments))
-        whole = parts.groupBy(_INTERVAL).agg(F.sum("score").alias("score"), F.collect_list("series").alias("series"))
+        pending, (n_pending, n_calls, n_flat) = materialize_measured(
+            pending.withColumn("is_flat", is_flat), "count(1)", "zeroifnull(sum(ac))", "count_if(is_flat)"
+        )
+        if n_flat and not widenings:
+            calls = materialize(_calls_of(pending, n_pending, calls))
+        parts = [_all_samples(pending.where("NOT is_flat"), n_pending - n_flat, calls, n_calls, null)]
+        if n_flat:
+            parts.append(_carriers(pending.where("is_flat"), n_flat, calls, n_calls, null))
+            parts.extend(_baselines(pending.where("is_flat"), wave) for wave in moments())
+        summed = F.sum("score").alias("score"), F.collect_list("series").alias("series")
+        whole = reduce(DataFrame.union, parts).groupBy(_INTERVAL).agg(*summed)
         attempt = map_batches(whole, _maximise, "trait int, column_id bigint, beta double, se double, chisq double")
-        attempt, (n_pending,) = materialize_measured(attempt, "count_if(beta IS NULL)")
-        if not n_pending or widenings == MOST_WIDENINGS:
+        attempt, (n_failed,) = materialize_measured(attempt, "count_if(beta IS NULL)")
+        if not n_failed or widenings == MOST_WIDENINGS:
             break
         refits.append(attempt.where("beta IS NOT NULL"))
         wider = F.expr(f"{WIDENING} * greatest(-low, high)")
@@ -103,6 +104,10 @@ def _refit(pending: DataFrame, calls: DataFrame, null: NullModels) -> DataFrame:
     return reduce(DataFrame.union, refits, attempt)
 
 
+def _is_among(models: Iterable[Model]) -> Column:
+    return F.expr("concat(trait, '/', stratum)").isin([f"{trait}/{stratum}" for trait, stratum in models])
+
+
 def _calls_of(pending: DataFrame, n_pending: int, calls: DataFrame) -> DataFrame:
     return calls.join(broadcast_if_small(pending.select("column_id"), 48 * n_pending), "column_id", "left_semi")
 
@@ -142,14 +147,16 @@ def _all_samples(pending: DataFrame, n_pending: int, calls: DataFrame, n_calls:
         column_id, dosage = (vector(own_calls[name])[found] for name in ("column_id", "dosage"))
         for (trait, stratum), requests in _by_model(rows.filter(rows["trait"].is_valid())):
             basis, offset, residual = _under_model(tile, models[trait, stratum], stratum, slice(None))
-            taylor, scores, series = variance_series(offset), [], []
-            for request in requests.to_pylist():
-                own = slice(*(np.searchsorted(column_id, request["column_id"], side) for side in ("left", "right")))
-                g = -np.array(request["loadings"][: len(basis)]) @ basis
-                g[at[own]] += np.where(np.isnan(dosage[own]), request["fill"], dosage[own]) * tile.has[at[own], trait]
-                scores.append(g @ residual)
-                series.append(information_series(g, offset, taylor, request["low"], request["high"]))
-            yield {name: vector(requests[name]) for name in _INTERVAL} | {"score": scores, "series": series}
+            taylor, has = variance_series(offset), tile.has[:, trait]
+            # Columns with intervals of like width need equally long series, so they are batched together.
+            by_width = requests.take(np.argsort(vector(requests["high"]) - vector(requests["low"])))
+            for batch in by_width.to_batches(parts_of(_BATCH_NUMBERS, len(offset))):
+                g = -matrix(batch["loadings"])[:, : len(basis)] @ basis
+                row, own = _matches(vector(batch["column_id"]), column_id)
+                filled = np.where(np.isnan(dosage[own]), vector(batch["fill"])[row], dosage[own])
+                g[row, at[own]] += filled * has[at[own]]
+                series = information_series(g, offset, taylor, vector(batch["low"]), vector(batch["high"]))
+                yield {name: batch[name] for name in _INTERVAL} | {"score": g @ residual, "series": series}
 
     padding = {"tile": hashed_tile(tiles.count), "loadings": no_numbers()}
     carriers = _calls_of(pending, n_pending, calls).withColumns(padding)
@@ -158,34 +165,46 @@ def _all_samples(pending: DataFrame, n_pending: int, calls: DataFrame, n_calls:
     return tiles.meet(carriers.unionByName(requests, True), F.xxhash64("column_id"), shards, summarise, _PARTS)
 
 
-def _design_moments(null: NullModels, n_bytes: int) -> dict[Model, dict]:
-    """Per model, the sums over samples that give a baseline's score and information, and that bound the rest."""
-    models = _models(null)
+def _matches(wanted: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in both arrays of every pair of equal values."""
+    starts, ends = (np.searchsorted(ordered, wanted, side) for side in ("left", "right"))
+    row = np.repeat(np.arange(len(wanted)), ends - starts)
+    return row, (ends - np.cumsum(ends - starts))[row] + np.arange(len(row))
+
+
+def _summed_by_model(null: NullModels, measure: Callable[..., tuple], order: int) -> Iterator[dict[Model, tuple]]:
+    """Each model's sums over all samples, which hold the terms to the power ``order``, in waves that fit a pass."""
+    models, bytes_each = _models(null), 8 * len(null.tiles.terms) ** order
+
+    def of_tile(wave: Sequence[Model], tile: SimpleNamespace) -> dict:
+        return {model: measure(*_under_model(tile, models[model], model[1], slice(None))) for model in wave}
 
-    def measure(tile: SimpleNamespace) -> dict:
-        sums = {}
-        for (trait, stratum), fit in models.items():
-            basis, offset, residual = _under_model(tile, fit, stratum, slice(None))
-            weight, squared_length = bernoulli_variance(offset), (basis**2).sum(axis=0)
-            sloped = basis * (weight * (1 - 2 * expit(offset)))
-            sums[trait, stratum] = {
-                "first": basis @ residual,
-                "second": (basis * weight) @ basis.T,
-                "third": np.stack([(basis * term) @ sloped.T for term in basis]),
-                "fourth": (basis * (weight * squared_length)) @ basis.T,
-                "lengths": (squared_length**_NORM_POWER).sum(),
-            }
-        return sums
+    for wave in in_waves(list(models), bytes_each, null.tiles.table):
+        yield null.tiles.fold(partial(of_tile, wave), bytes_each * len(wave))
 
-    return null.tiles.fold(measure, n_bytes)
 
+def _design_moments(null: NullModels) -> list[dict[Model, tuple]]:
+    """The first three moments, which give a baseline's score, its information and the slope of that."""
 
-def _has_flat_baseline(moments: dict[Model, dict], n_traits: int) -> Column:
+    def measure(basis: np.ndarray, offset: np.ndarray, residual: np.ndarray) -> tuple:
+        weighted = basis * bernoulli_variance(offset)
+        sloped = weighted * (1 - 2 * expit(offset))
+        return basis @ residual, weighted @ basis.T, np.stack([(basis * term) @ sloped.T for term in basis])
+
+    return list(_summed_by_model(null, measure, 3))
+
+
+def _has_flat_baseline(null: NullModels) -> Column:
     """Whether no non-carrier's log odds move much, and the quadratic term of their information is negligible."""
-    bounds = np.zeros((n_traits, 2))
-    for (trait, _), sums in moments.items():
-        own = sums["lengths"] ** (1 / _NORM_POWER), np.linalg.eigvalsh(sums["fourth"])[-1]
-        bounds[trait] = np.maximum(bounds[trait], own)
+
+    def measure(basis: np.ndarray, offset: np.ndarray, _: np.ndarray) -> tuple:
+        squared_length = (basis**2).sum(axis=0)
+        return (squared_length**_NORM_POWER).sum(), (basis * (bernoulli_variance(offset) * squared_length)) @ basis.T
+
+    bounds = np.zeros((len(null.tiles.traits), 2))
+    for wave in _summed_by_model(null, measure, 2):
+        for (trait, _), (lengths, moment) in wave.items():
+            bounds[trait] = np.maximum(bounds[trait], (lengths ** (1 / _NORM_POWER), np.linalg.eigvalsh(moment)[-1]))
     longest, fourth = (F.lit(by_trait)[F.col("trait")] for by_trait in bounds.T.tolist())
     explained = F.expr("aggregate(loadings, 0D, (total, loading) -> total + loading * loading)")
     movement = F.expr("pow(greatest(-low, high), 2)") * explained
@@ -193,12 +212,12 @@ def _has_flat_baseline(moments: dict[Model, dict], n_traits: int) -> Column:
     return (movement * longest <= 1) & (quadratic_term <= MOMENT_TOLERANCE * F.col("information"))
 
 
-def _baselines(pending: DataFrame, moments: dict[Model, dict]) -> DataFrame:
+def _baselines(pending: DataFrame, moments: dict[Model, tuple]) -> DataFrame:
     """The part that all samples would have if none carried the column."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Output:
         for model, rows in (group for batch in batches for group in _by_model(batch)):
-            gradient, second, third = (moments[model][order] for order in ("first", "second", "third"))
+            gradient, second, third = moments[model]
             loadings = matrix(rows["loadings"])[:, : len(gradient)]
             low, high = vector(rows["low"]), vector(rows["high"])
             level = (loadings @ second * loadings).sum(axis=1)
@@ -206,7 +225,7 @@ def _baselines(pending: DataFrame, moments: dict[Model, dict]) -> DataFrame:
             series = np.column_stack([level + slope * (low + high) / 2, slope * (high - low) / 2])
             yield {name: vector(rows[name]) for name in _INTERVAL} | {"score": -loadings @ gradient, "series": series}
 
-    return map_batches(pending, summarise, _PARTS)
+    return map_batches(pending.where(_is_among(moments)), summarise, _PARTS)
 
 
 def _carriers(pending: DataFrame, n_pending: int, calls: DataFrame, n_calls: int, null: NullModels) -> DataFrame:

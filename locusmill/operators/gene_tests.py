@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,20 +12,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusmill.functions.probability import cauchy_combination, cauchy_log10p, cauchy_term
-from locusmill.numerics.cones import independent_scores, same_sign_test
+from locusmill.numerics.cones import STANDARD_ERROR, independent_scores, same_sign_test
 from locusmill.numerics.kernel import RHO_GRID, exact_spectrum, kernel_tails, sketched_spectrum
 from locusmill.numerics.normal import LN10
 from locusmill.operators.association import score_columns, with_score_test
 from locusmill.operators.burden import BURDEN, SET, GeneColumns, bin_label
 from locusmill.operators.covariance import FAMILY, NARROW, map_covariances, own_slots, sketch_slots
 from locusmill.operators.null_models import NullModels
-from locusmill.runtime.arrow import vector
+from locusmill.runtime.arrow import matrix, no_numbers, vector
+from locusmill.runtime.joins import join_lookup
 from locusmill.runtime.scratch import materialize, materialize_measured
+from locusmill.runtime.sizing import KERNEL_SLOTS
 
 GENE_KEY = ["phenotype", "trait", *SET]
 MASK_KEY = [*GENE_KEY, "mask_name"]
 # A column's weight is the Beta(1, 25) density at its minor allele frequency.
 WEIGHT_SHAPE = 25
+# A kernel test is refined until it is this settled, or until its covariance matrix would pass 128 MiB.
+KERNEL_TOLERANCE, MOST_SLOTS = 0.01, 4096
+# Conditions on tested rows whose p-value is not as precise as was asked for.
+KERNEL_UNSETTLED = f"kernel_error > {KERNEL_TOLERANCE}"
+SBAT_UNSETTLED = f"sbat_error > {STANDARD_ERROR[0]} + {STANDARD_ERROR[1]} * sbat_log10p"
 
 
 @dataclass(frozen=True)
@@ -37,26 +46,30 @@ class GeneScores:
     @classmethod
     def compute(cls, columns: GeneColumns, null: NullModels) -> GeneScores:
         scored = with_score_test(score_columns(columns.genotypes, null))
-        return cls(materialize(scored.join(columns.index, "column_id")), columns, null)
+        described = join_lookup(scored, columns.index, "column_id", columns.genotypes.n_columns, row_bytes=192)
+        return cls(materialize(described), columns, null)
 
-    def burden_tests(self) -> DataFrame:
+    def burden_tests(self, bins: Sequence[str] | None = None) -> DataFrame:
         """The score test of each burden that has enough alleles among a trait's samples."""
         rules = self.columns.rules
         count = "ac" if rules.collapse == "sum" else "mac"
-        return self.table.where(f"role = '{BURDEN}' AND {count} >= {rules.test_mac}")
+        in_bins = self.table.where(F.col("aaf_bin").isin(*bins or rules.bin_labels))
+        return in_bins.where(f"role = '{BURDEN}' AND {count} >= {rules.test_mac}")
 
     def same_sign_tests(self) -> DataFrame:
         """Per trait and gene, the joint test of its burdens with all effects of one sign (SBAT)."""
         gene = Window.partitionBy(GENE_KEY)
         placement = {
-            "family": F.min("column_id").over(gene),
+            "family": F.xxhash64(*SET),
             "width": F.count("*").over(gene).cast("int"),
-            "n_alleles": F.sum("ac").over(gene),
             "slot": F.row_number().over(gene.orderBy("mask_name", "aaf_bin")) - 1,
             "coefficient": F.lit(1.0),
             "variance": F.col("information"),
         }
-        slots = materialize(self.burden_tests().where("log10p IS NOT NULL").withColumns(placement))
+        # A burden that equals an earlier one adds nothing to the joint test.
+        copy = F.row_number().over(Window.partitionBy(*GENE_KEY, "column_id").orderBy("mask_name", "aaf_bin"))
+        burdens = self.burden_tests().where("log10p IS NOT NULL").repartition(*GENE_KEY).withColumn("copy", copy)
+        slots = materialize(burdens.where("copy = 1").withColumns(placement))
         families = slots.where("slot = 0").select(*GENE_KEY, "family", "width")
         outputs = "n_masks int, stat_up double, stat_down double, sbat_log10p double, sbat_error double"
         return map_covariances(families, slots, self.columns.genotypes, self.null, _test_same_sign, outputs)
@@ -111,7 +124,7 @@ class KernelSets:
             "coefficient * coefficient * information AS variance",
         )
         totals = weighted.groupBy(MASK_KEY).agg(
-            F.expr("min(column_id) AS family"),
+            F.xxhash64(*SET, "mask_name").alias("family"),
             F.expr("int(count(*)) AS n_columns"),
             F.expr("sum(pow(coefficient * score, 2) / dispersion) AS q_skat"),
             F.expr("pow(sum(coefficient * score / sqrt(dispersion)), 2) AS q_burden"),
@@ -120,7 +133,7 @@ class KernelSets:
             F.expr("sum(ac) AS n_alleles"),
             F.expr("max(log10p) AS strongest"),
         )
-        tested = scores.burden_tests().where(F.col("aaf_bin") == bin_label(scores.columns.rules.kernel_max_aaf))
+        tested = scores.burden_tests([bin_label(scores.columns.rules.kernel_max_aaf)])
         sets = totals.join(tested.select(*MASK_KEY, "n_variants"), MASK_KEY)
         sets, (widest,) = materialize_measured(sets, "max(n_columns)")
         return cls(sets, weighted, widest or 0, scores)
@@ -134,7 +147,12 @@ class KernelSets:
         return self.sets.join(means, FAMILY).withColumn("acatv_log10p", combined).drop("mean_term")
 
     def kernel_tests(self) -> DataFrame:
-        """The sets with ``kernel_log10p``, an array over the grid of rho, and ``skato_log10p``."""
+        """The sets with ``kernel_log10p``, an array over the grid of rho, ``skato_log10p`` and ``kernel_error``.
+
+        A set's null law comes from the covariance of a number of slots, into which all its columns are fitted. The
+        number doubles until ``kernel_error``, the largest change of a log10p as a share of 1 + log10p, is within
+        ``KERNEL_TOLERANCE``. The error is 0 as soon as each column has a slot of its own.
+        """
         return self._with_kernel_tails(self.sets)
 
     def all_tests(self) -> DataFrame:
@@ -143,25 +161,41 @@ class KernelSets:
         return self._with_kernel_tails(self.acatv_tests()).withColumn("acato_log10p", cauchy_combination(every_test))
 
     def _with_kernel_tails(self, sets: DataFrame) -> DataFrame:
+        size, settled = max(KERNEL_SLOTS.of(sets), NARROW), []
+        tested = self._tails_from_slots(sets.withColumn("earlier", no_numbers()), self.sets, size)
+        while size < min(self.widest, MOST_SLOTS):
+            tested, (n_open,) = materialize_measured(tested, f"count_if({KERNEL_UNSETTLED})")
+            if not n_open:
+                break
+            settled.append(tested.where(f"NOT {KERNEL_UNSETTLED}"))
+            earlier = F.expr("array_append(kernel_log10p, skato_log10p) AS earlier")
+            unsettled, size = tested.where(KERNEL_UNSETTLED).select(*sets.columns, earlier), 2 * size
+            tested = self._tails_from_slots(unsettled, unsettled.select(self.sets.columns), size)
+        return reduce(DataFrame.union, settled, tested)
+
+    def _tails_from_slots(self, sets: DataFrame, stored: DataFrame, size: int) -> DataFrame:
+        """Test ``sets`` with ``size`` slots each. ``stored`` has the same sets, with the columns of ``self.sets``."""
         columns, null = self.scores.columns, self.scores.null
-        exact = max(columns.rules.exact_columns, NARROW)
-        width = F.least("n_columns", F.lit(exact + 1))
+        width = F.least("n_columns", F.lit(size + 1))
 
         def test(alike: pa.RecordBatch, _: np.ndarray, covariance: np.ndarray) -> dict:
-            if covariance.shape[1] > exact:
-                spectrum = sketched_spectrum(covariance, vector(alike["trace"]), vector(alike["squares"]))
-            else:
-                spectrum = exact_spectrum(covariance)
-            tails, optimal = kernel_tails(spectrum, vector(alike["q_skat"]), vector(alike["q_burden"]))
-            return {"kernel_log10p": np.abs(tails) / LN10, "skato_log10p": np.abs(optimal) / LN10}
-
-        members = self.weighted.join(self.sets, MASK_KEY).withColumn("width", width)
-        slots = own_slots(members.where(F.col("width") <= exact), exact)
-        if self.widest > exact:
-            wide = materialize(members.where(F.col("width") > exact))
-            slots = materialize(slots.unionByName(sketch_slots(wide, columns.genotypes.calls, exact)))
-        outputs = "kernel_log10p array<double>, skato_log10p double"
-        return map_covariances(sets.withColumn("width", width), slots, columns.genotypes, null, test, outputs)
+            is_shared = covariance.shape[1] > size
+            totals = vector(alike["trace"]), vector(alike["squares"])
+            spectrum = sketched_spectrum(covariance, *totals) if is_shared else exact_spectrum(covariance)
+            tails = kernel_tails(spectrum, vector(alike["q_skat"]), vector(alike["q_burden"]))
+            log10p, earlier = np.abs(np.column_stack(tails)) / LN10, matrix(alike["earlier"])
+            change = (np.abs(log10p - earlier) / (1 + log10p)).max(axis=1) if earlier.size else np.inf
+            error = change if is_shared else 0.0
+            return {"kernel_log10p": log10p[:, :-1], "skato_log10p": log10p[:, -1], "kernel_error": error}
+
+        members = self.weighted.join(stored, MASK_KEY).withColumn("width", width)
+        slots = own_slots(members.where(F.col("width") <= size), size)
+        if self.widest > size:
+            wide = materialize(members.where(F.col("width") > size))
+            slots = materialize(slots.unionByName(sketch_slots(wide, columns.genotypes.calls, size)))
+        outputs = "kernel_log10p array<double>, skato_log10p double, kernel_error double"
+        tested = map_covariances(sets.withColumn("width", width), slots, columns.genotypes, null, test, outputs)
+        return tested.drop("earlier")
 
 
 def by_rho(kernel_tested: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from locusmill.runtime.sizing import collect_bounded, literal_table
 
 DEFAULT_BLOCK_SIZE = 500
 MOST_CHROMOSOMES = 10_000
-MOST_BLOCKS = 100_000
 MARKER_COLUMNS = ("marker_id", "chrom", "pos", "ref", "alt")
 
 
@@ -54,8 +53,6 @@ class MarkerPanel:
             raise ValueError(f"the block size must be positive, got {block_size}")
         distinct = materialize(markers.select(*MARKER_COLUMNS).distinct())
         sizes = dict(sorted(collect_bounded(distinct.groupBy("chrom").count(), MOST_CHROMOSOMES, "chromosomes")))
-        if sum(sizes.values()) > MOST_BLOCKS * block_size:
-            raise ValueError(f"more than {MOST_BLOCKS} blocks of markers; choose a larger block size")
 
         blocks, before = [], {}
         for chrom, size in sizes.items():

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from types import SimpleNamespace
 
 import numpy as np
@@ -23,7 +23,7 @@ from locusmill.operators.cohort_tiles import CohortTiles
 from locusmill.operators.tiles import add_up
 from locusmill.runtime.arrow import Output
 from locusmill.runtime.reports import LOG
-from locusmill.runtime.sizing import MODEL_BYTES, in_waves, literal_table, parts_of
+from locusmill.runtime.sizing import in_waves, literal_table, parts_of
 
 # A direction of the column-scaled design counts towards its rank from this relative length.
 RANK_TOLERANCE = 1e-10
@@ -142,13 +142,12 @@ def least_squares(tiles: CohortTiles) -> list[NullFit]:
     The pass reduces QR factors rather than cross products, so the rank and a perfect fit are found reliably.
     """
     n_terms = len(tiles.terms)
-    n_bytes = 8 * len(tiles.traits) * tiles.strata * (n_terms + tiles.strata) * n_terms
-    if n_bytes > max(MODEL_BYTES.of(tiles.table), MODEL_BYTES.default):
-        raise ValueError(f"the models of {len(tiles.traits)} traits are too large for one run; split the traits")
+    bytes_each = 8 * (n_terms + 1 + tiles.strata) ** 2
 
-    def factorise(tile: SimpleNamespace) -> dict:
+    def factorise(traits: Sequence[int], tile: SimpleNamespace) -> dict:
         summary = {}
-        for trait, has in enumerate(tile.has.T):
+        for trait in traits:
+            has = tile.has[:, trait]
             block = np.column_stack([tile.x, tile.y[:, trait], tile.offsets[:, trait]])[has]
             counts = np.array([has.sum(), (tile.y[:, trait] == 1).sum(), (~tile.has_offsets[has, trait]).sum()])
             summary[trait] = counts, np.linalg.qr(block, mode="r")
@@ -162,12 +161,14 @@ def least_squares(tiles: CohortTiles) -> list[NullFit]:
         return merged
 
     fits = []
-    for trait, (counts, factor) in sorted(tiles.fold(factorise, n_bytes, stack).items()):
-        phenotype, (n, n_cases, n_lacking) = tiles.traits[trait], counts.tolist()
-        if solution := n and _solve_factor(factor, n, n_terms):
-            fits.append(NullFit(phenotype, trait, n, n_cases, n_lacking, *solution))
-        else:
-            LOG.warning("%s is left out: the covariates explain all of its %d values", phenotype, n)
+    for wave in in_waves(range(len(tiles.traits)), bytes_each, tiles.table):
+        factors = tiles.fold(partial(factorise, wave), bytes_each * len(wave), stack)
+        for trait, (counts, factor) in sorted(factors.items()):
+            phenotype, (n, n_cases, n_lacking) = tiles.traits[trait], counts.tolist()
+            if solution := n and _solve_factor(factor, n, n_terms):
+                fits.append(NullFit(phenotype, trait, n, n_cases, n_lacking, *solution))
+            else:
+                LOG.warning("%s is left out: the covariates explain all of its %d values", phenotype, n)
     return fits
 
 

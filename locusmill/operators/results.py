@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from locusmill.functions.identifiers import add_chr, result_id
 from locusmill.functions.text import COUNT_PATTERN, NUMBER_PATTERN, evaluated_once
-from locusmill.runtime.sizing import collect_bounded
+from locusmill.operators.ordering import running_total
+from locusmill.runtime.scratch import materialize_counted
 
 QUANTITATIVE, BINARY, GENE = "qt", "bt", "gene"
 VARIANT_KINDS = (QUANTITATIVE, BINARY)
@@ -56,7 +57,6 @@ MERGED_COLUMNS = {
 _RESULT_PATH = r"^results/(?:[qb]t/chunk|gene/[^/]+/chrom)_([0-9]+)_([^/]+)\.assoc\.gz\z"
 _DELIVERY = ("file_path", "landed_at")
 SLICE_LINES = 10_000
-MOST_TRAITS = 100_000
 
 # Conditions on parsed lines. Headers, comments and empty lines meet neither.
 IS_ACCEPTED = "is_data AND readable"
@@ -187,15 +187,15 @@ def incomplete_chunks(run_files: DataFrame) -> DataFrame:
         "landed_at",
         r"CASE WHEN content = '' THEN 'empty' WHEN endswith(content, '\n') THEN 'none' ELSE 'cut_off' END AS problem",
     )
-    traits = collect_bounded(deliveries.select("trait").distinct(), MOST_TRAITS, "traits in the result files")
-    expected = F.lit([row.trait for row in traits]).cast("array<string>")
+    latest, n_files = materialize_counted(
+        deliveries.groupBy("chunk", "trait").agg(F.max_by("problem", "landed_at").alias("problem"))
+    )
+    traits, n_traits = materialize_counted(running_total(latest.select("trait").distinct(), [], ["trait"], n_files))
+    expected = latest.select("chunk").distinct().withColumn("running", F.expr(f"explode(sequence(1L, {n_traits}L))"))
     return (
-        deliveries.groupBy("chunk", "trait")
-        .agg(F.max_by("problem", "landed_at").alias("problem"))
-        .groupBy("chunk")
-        .agg(F.expr("collect_list(struct(trait, problem)) AS found"))
-        .withColumn("absent", F.array_except(expected, "found.trait"))
-        .selectExpr("chunk", "inline(concat(found, transform(absent, trait -> struct(trait, 'absent' AS problem))))")
+        expected.join(traits, "running")
+        .join(latest, ["chunk", "trait"], "left")
+        .fillna("absent", ["problem"])
         .where("problem != 'none'")
         .selectExpr("split_part(trait, '/', 1) AS kind", "split_part(trait, '/', 2) AS phenotype", "chunk", "problem")
     )

@@ -4,197 +4,323 @@ Quantitative traits use squared error. Binary traits use the logistic likelihood
 as an offset. Either way, one Newton step from the full fit gives each sample's leave-one-out weights: exactly
 for the first and approximately for the second.
 
-The passes run over *frames*. A frame holds all predictors of one trait for the samples of one tile.
+The passes run over *frames*. A frame holds all predictors of one trait for the samples of one tile. Information
+matrices are summed, inverted and applied as panels on the executors; only vectors reach the application.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusmill.functions.identifiers import NUMBERED_CHROMOSOMES
-from locusmill.numerics.logistic import bernoulli_variance, expit, likelihood_sums, log_likelihood, score_sums
+from locusmill.numerics.logistic import bernoulli_variance, expit, log_likelihood
 from locusmill.numerics.optimise import Evaluation, approach, maximise
 from locusmill.operators.block_ridge import HERITABILITY_GRID, ridge_penalty, unpack_predictions
 from locusmill.operators.cohort_tiles import CohortTiles
 from locusmill.operators.null_models import NullFit
-from locusmill.operators.tiles import Tiles
-from locusmill.runtime.arrow import Output, map_cogroups, pack, unpacked, vector
+from locusmill.operators.panels import Panel, PanelLayout, new_panel
+from locusmill.operators.tiles import Tiles, add_up, copied
+from locusmill.runtime.arrow import Output, map_batches, map_cogroups, pack, unpacked, vector
 from locusmill.runtime.reports import LOG
 from locusmill.runtime.scratch import checkpointed
-from locusmill.runtime.sizing import in_waves, literal_table
+from locusmill.runtime.sizing import MODEL_BYTES, cores, in_waves, literal_table, parts_of
 
-# The model holds matrices of this many predictors squared: 512 MiB each at the limit.
-MOST_PREDICTORS = 8192
 # The more predictors, the dearer an information matrix is next to a gradient: one gradient step is tried per this many.
-PREDICTORS_PER_GRADIENT_STEP = 32
+PREDICTORS_PER_GRADIENT_STEP = 16
 # One row per trait and sample, with an array over the numbered chromosomes.
 LOCO_TABLE = "sample_idx bigint, loco array<double>, phenotype string"
 
-# A trait at one heritability of the grid.
-type Candidate = tuple[str, float]
+# Weights by the number of their candidate, which is a trait at one heritability of the grid.
+type Points = dict[int, np.ndarray]
 
 
 class Standard(NamedTuple):
-    """The number of training samples, and each predictor's mean and inverse deviation among them."""
+    """A trait's number of training samples, and each predictor's mean and inverse deviation among them.
+
+    ``blocks`` is roughly the information within each block of markers, whose predictors are nearly collinear.
+    """
 
     n: int
     mean: np.ndarray
     scale: np.ndarray
+    blocks: np.ndarray
 
     @classmethod
-    def of(cls, n: int, sums: np.ndarray, squares: np.ndarray) -> Standard:
+    def of(cls, n: int, weight: float, sums: np.ndarray, products: np.ndarray) -> Standard:
         """A constant predictor gets a scale of 0."""
-        spread = squares - sums**2 / n
-        return cls(n, sums / n, np.sqrt((n - 1) / np.where(spread > 1e-12 * squares, spread, np.inf)))
+        centred = products - sums[:, :, None] * sums[:, None, :] / n
+        spread, squares = (np.diagonal(part, axis1=1, axis2=2) for part in (centred, products))
+        scale = np.sqrt((n - 1) / np.where(spread > 1e-12 * squares, spread, np.inf))
+        return cls(n, sums.ravel() / n, scale.ravel(), weight / n * centred * scale[:, :, None] * scale[:, None, :])
 
     def apply(self, predictors: np.ndarray) -> np.ndarray:
         return (predictors - self.mean) * self.scale
 
-    def training_rows(self, frame: SimpleNamespace) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The standardised predictors, responses and offsets of a frame's training samples."""
-        return self.apply(frame.predictors[frame.training]), frame.y[frame.training], frame.offset[frame.training]
-
-
-class Quadratic(NamedTuple):
-    """A trait's unpenalised objective to second order around zero weights, which for squared error is all of it.
-
-    One eigendecomposition of the information serves every penalty.
-    """
-
-    gradient: np.ndarray
-    eigenvalues: np.ndarray
-    axes: np.ndarray
-
-    def inverse(self, h: float) -> np.ndarray:
-        return self.axes / (self.eigenvalues + ridge_penalty(len(self.axes), h)) @ self.axes.T
-
-    def solve(self, h: float, gradient: np.ndarray) -> np.ndarray:
-        return self.axes @ (gradient @ self.axes / (self.eigenvalues + ridge_penalty(len(self.axes), h)))
-
-
-class Stack(NamedTuple):
-    """One trait's fit at one penalty. ``inverse`` is that of the penalised information."""
-
-    standard: Standard
-    weights: np.ndarray
-    inverse: np.ndarray
-
-    def contributions(self, frame: SimpleNamespace) -> np.ndarray:
-        """Each predictor's value times its weight: fitted without the sample, if the sample was fitted at all."""
-        z = self.standard.apply(frame.predictors)
-        fitted, pull = frame.offset + z @ self.weights, z * (z @ self.inverse)
-        mean, weight = (expit(fitted), bernoulli_variance(fitted)) if frame.binary else (fitted, 1.0)
-        influence = frame.training * (frame.y - mean) / (1 - frame.training * weight * pull.sum(axis=1))
-        return z * self.weights - pull * influence[:, None]
-
-    def loss(self, frame: SimpleNamespace) -> float:
-        """The summed leave-one-out deviance or squared error of the training samples."""
-        y, predicted = frame.y[frame.training], (frame.offset + self.contributions(frame).sum(axis=1))[frame.training]
-        return -2 * log_likelihood(y, predicted) if frame.binary else ((y - predicted) ** 2).sum()
-
 
 @dataclass(frozen=True)
 class StackedModel:
-    """The mean leave-one-out ``losses`` by (phenotype, h), and each trait's ``chosen`` h with its fit.
+    """The mean leave-one-out ``losses`` by (phenotype, h), and each trait's ``chosen`` h.
 
-    Traits share their ``frames``, and so their passes, as far as their models fit the budget of one pass.
+    ``outcomes`` are the frames without their predictors, but with ``fits``: what each h predicts for the samples.
     """
 
-    spark: SparkSession
     n_predictors: int
-    frames: dict[tuple[str, ...], Tiles] = field(default_factory=dict)
-    losses: dict[Candidate, float | None] = field(default_factory=dict)
-    chosen: dict[str, tuple[float, Stack]] = field(default_factory=dict)
+    outcomes: Tiles
+    losses: dict[tuple[str, float], float | None]
+    chosen: dict[str, float]
 
     @classmethod
-    def fit(cls, predictions: DataFrame, n_blocks: int, tiles: CohortTiles, fits: Sequence[NullFit]) -> StackedModel:
+    def fit(
+        cls,
+        predictions: DataFrame,
+        n_blocks: int,
+        tiles: CohortTiles,
+        fits: Sequence[NullFit],
+        grid: Sequence[float] = HERITABILITY_GRID,
+    ) -> StackedModel:
         """``fits`` are linear for quantitative traits and logistic for binary ones, both on ``tiles``."""
-        model = cls(predictions.sparkSession, n_blocks * len(HERITABILITY_GRID))
-        if model.n_predictors > MOST_PREDICTORS:
-            raise ValueError(f"{n_blocks} blocks give more than {MOST_PREDICTORS} predictors; choose larger blocks")
-        for fit_stacks, is_logistic in ((_linear_stacks, False), (_logistic_stacks, True)):
-            alike = [fit for fit in fits if fit.is_logistic == is_logistic]
-            for together in in_waves(alike, 8 * model.n_predictors**2 * len(HERITABILITY_GRID), predictions):
-                frames = _transpose(predictions, n_blocks, tiles, together)
-                model.frames[tuple(fit.phenotype for fit in together)] = frames
-                model._try_penalties(frames, fit_stacks)
-        return model
+        size, frames = n_blocks * len(HERITABILITY_GRID), _transpose(predictions, n_blocks, tiles, fits)
+        moments = frames.fold(_moments, 8 * size * (1 + len(HERITABILITY_GRID)) * len(fits))
+        standards = {trait: Standard.of(*sums) for trait, sums in sorted(moments.items()) if sums[0] >= 2}
+        problem = _Ridge(standards, grid, PanelLayout.of(size, len(fits) * len(grid), predictions))
+        solver = _Solver(problem, frames, len(fits))
+        linear, logistic = (
+            [number for trait in standards if fits[trait].is_logistic == kind for number in problem.candidates(trait)]
+            for kind in (False, True)
+        )
+        outcomes = solver.outcomes(solver.linear_weights(linear) | solver.logistic_weights(logistic))
+
+        summed = outcomes.fold(lambda frame: {(frame.trait, h): fit.loss for h, fit in frame.fits.items()}, 1 << 10)
+        losses, chosen = {}, {}
+        for trait, standard in standards.items():
+            phenotype, fitted = fits[trait].phenotype, [h for h in grid if (trait, h) in summed]
+            losses |= {(phenotype, h): summed[trait, h] / standard.n if h in fitted else None for h in grid}
+            if fitted:
+                chosen[phenotype] = min(fitted, key=lambda h: losses[phenotype, h])
+            if failed := [h for h in grid if h not in fitted]:
+                LOG.warning("the stacked model of %s did not converge at h in %s", phenotype, failed)
+        return cls(size, outcomes, losses, chosen)
 
     def penalty_table(self) -> DataFrame:
         """Per trait and h: the penalty, the mean leave-one-out ``loss`` and whether it was ``chosen``."""
-        size, best = self.n_predictors, {(phenotype, h) for phenotype, (h, _) in self.chosen.items()}
+        size, best = self.n_predictors, self.chosen.items()
         rows = [(*key, size, ridge_penalty(size, key[1]), loss, key in best) for key, loss in self.losses.items()]
         schema = "phenotype string, h double, n_predictors int, penalty double, loss double, chosen boolean"
-        return literal_table(self.spark, rows, schema)
+        return literal_table(self.outcomes.table.sparkSession, rows, schema)
 
     def loco(self) -> DataFrame:
         """Each sample's prediction without each chromosome, in log odds or in the trait's rank-normal units."""
+        chosen = self.chosen
 
-        def leave_out(frame: SimpleNamespace, _: float, stack: Stack) -> dict:
-            others = frame.chrom[:, None] != np.array(NUMBERED_CHROMOSOMES, object)
-            return {"sample_idx": frame.sample_idx, "loco": stack.contributions(frame) @ others * frame.unit}
+        def leave_out(frame: SimpleNamespace) -> Output:
+            if frame.phenotype in chosen:
+                yield vars(frame) | {"loco": frame.fits[chosen[frame.phenotype]].loco * frame.unit}
 
-        return self._apply(leave_out, LOCO_TABLE)
+        return self.outcomes.map(leave_out, LOCO_TABLE)
 
     def held_out_predictions(self) -> DataFrame:
         """The whole-genome prediction of each sample that did not train, beside its scaled residual."""
+        chosen = self.chosen
 
-        def predict(frame: SimpleNamespace, h: float, stack: Stack) -> dict:
-            unseen = ~frame.training
-            predicted = stack.standard.apply(frame.predictors[unseen]) @ stack.weights
-            return {"sample_idx": frame.sample_idx[unseen], "h": h, "observed": frame.y[unseen], "predicted": predicted}
-
-        return self._apply(predict, "phenotype string, sample_idx bigint, h double, observed double, predicted double")
-
-    def _try_penalties(self, frames: Tiles, fit_stacks: Callable[..., dict[Candidate, Stack]]) -> None:
-        matrix_bytes = 8 * self.n_predictors**2
-        moments = frames.fold(_moments, 16 * self.n_predictors)
-        standards = {phenotype: Standard.of(*sums) for phenotype, sums in sorted(moments.items()) if sums[0] >= 2}
-        at_zero = frames.fold(partial(_sums_at_zero, standards=standards), matrix_bytes * len(standards))
-        quadratics = {name: Quadratic(gradient, *np.linalg.eigh(gram)) for name, (gradient, gram) in at_zero.items()}
+        def predict(frame: SimpleNamespace) -> Output:
+            if h := chosen.get(frame.phenotype):
+                values = {"sample_idx": frame.sample_idx, "observed": frame.y, "predicted": frame.fits[h].predicted}
+                yield vars(frame) | {"h": h} | {name: column[~frame.training] for name, column in values.items()}
 
-        for wave in in_waves([(name, h) for name in standards for h in HERITABILITY_GRID], matrix_bytes, frames.table):
-            stacks = fit_stacks(frames, wave, standards, quadratics)
-            summed = frames.fold(partial(_losses, stacks=stacks), 8 * len(wave))
-            for phenotype, h in wave:
-                if (phenotype, h) not in stacks:
-                    LOG.warning("the stacked model of %s did not converge at h = %s", phenotype, h)
-                    self.losses[phenotype, h] = None
-                    continue
-                self.losses[phenotype, h] = loss = summed[phenotype, h] / standards[phenotype].n
-                if phenotype not in self.chosen or loss < self.losses[phenotype, self.chosen[phenotype][0]]:
-                    self.chosen[phenotype] = h, stacks[phenotype, h]
+        schema = "phenotype string, sample_idx bigint, h double, observed double, predicted double"
+        return self.outcomes.map(predict, schema)
 
-    def _apply(self, work: Callable[[SimpleNamespace, float, Stack], dict], schema: str) -> DataFrame:
-        def of_traits(phenotypes: Sequence[str], frames: Tiles) -> DataFrame:
-            chosen = {phenotype: self.chosen[phenotype] for phenotype in phenotypes if phenotype in self.chosen}
 
-            def of_frame(frame: SimpleNamespace) -> Output:
-                if frame.phenotype in chosen:
-                    yield work(frame, *chosen[frame.phenotype]) | {"phenotype": frame.phenotype}
+@dataclass(frozen=True)
+class _Ridge:
+    """What tasks need to know of the candidates, and their work on one frame."""
+
+    standards: dict[int, Standard]
+    grid: Sequence[float]
+    layout: PanelLayout
+
+    @property
+    def size(self) -> int:
+        return self.layout.rows[-1].stop
+
+    def candidates(self, trait: int) -> range:
+        return range(trait * len(self.grid), (trait + 1) * len(self.grid))
+
+    def standard(self, candidate: int) -> Standard:
+        return self.standards[candidate // len(self.grid)]
+
+    def penalty(self, candidate: int) -> float:
+        return ridge_penalty(self.size, self.grid[candidate % len(self.grid)])
+
+    def evaluation(self, candidate: int, point: np.ndarray, value: float, score: np.ndarray) -> Evaluation:
+        penalty, n = self.penalty(candidate), self.standard(candidate).n
+        return Evaluation((value - penalty * point @ point / 2) / n, (score - penalty * point) / n)
+
+    def score_sums(self, points: Points, frame: SimpleNamespace) -> dict[int, tuple]:
+        """Per candidate, the frame's part of the unpenalised objective and of its gradient."""
+        return {number: (value, residual @ z) for number, z, value, residual, _ in self._at(points, frame)}
+
+    def panel_sums(self, points: Points, units: Sequence[int], frame: SimpleNamespace) -> dict[int, tuple]:
+        """The same per panel, with its rows of the information."""
+        sums = {}
+        for number, z, value, residual, weight in self._at(points, frame):
+            for unit, rows in enumerate(self.layout.rows, number * len(self.layout.rows)):
+                if unit in units:
+                    sums[unit] = value, residual @ z[:, rows], z[:, rows].T * weight @ z
+        return sums
+
+    def penalised(self, candidate: int, number: int, point: np.ndarray, sums: tuple) -> Panel:
+        """A panel of the system whose solution is a candidate's Newton step."""
+        (value, score, information), rows, penalty = sums, self.layout.rows[number], self.penalty(candidate)
+        values = np.column_stack([information, score - penalty * point[rows]])
+        values[:, rows] += penalty * np.eye(len(score))
+        return new_panel(candidate, number, values, (value, score))
+
+    def outcomes(self, frames: list[SimpleNamespace], points: Points, inverses: Iterable[Panel]) -> Output:
+        """Stream the inverses' panels past some frames of one trait, summing each sample's pull on each prediction."""
+        trait, chrom = frames[0].trait, frames[0].chrom
+        # A column per chromosome marks the predictors of all others, and a last one marks all predictors.
+        counted = np.column_stack([chrom[:, None] != np.array(NUMBERED_CHROMOSOMES, object), np.ones(len(chrom))])
+        z = self.standards[trait].apply(np.vstack([vars(frame).pop("predictors") for frame in frames]))
+        pulls = {}
+        for panel in inverses:
+            rows = self.layout.rows[panel.number]
+            pulls = add_up(pulls, {panel.system: z[:, rows] * (z @ panel.values[:, :-1].T) @ counted[rows]})
+
+        by_sample = ("sample_idx", "training", "y", "offset")
+        joined = {name: np.concatenate([getattr(frame, name) for frame in frames]) for name in by_sample}
+        frame = SimpleNamespace(**vars(frames[0]) | joined, fits={})
+        for number, pull in pulls.items():
+            fitted = z @ (points[number][:, None] * counted)
+            _, residual, weight = _objective(frame, fitted[:, -1])
+            left_out = fitted - pull * (residual / (1 - weight * pull[:, -1]))[:, None]
+            loss = -2 * _objective(frame, left_out[:, -1])[0]
+            fit = SimpleNamespace(predicted=fitted[:, -1], loco=left_out[:, :-1], loss=loss)
+            frame.fits[self.grid[number % len(self.grid)]] = fit
+        yield {"packed": pack(frame)}
+
+    def _at(self, points: Points, frame: SimpleNamespace) -> Iterator[tuple]:
+        if own := [number for number in self.candidates(frame.trait) if number in points]:
+            z = self.standards[frame.trait].apply(frame.predictors)
+            yield from ((number, z, *_objective(frame, z @ points[number])) for number in own)
+
+
+class _Solver:
+    """The passes over the frames. It remembers where each candidate's latest inverse information is stored."""
+
+    def __init__(self, problem: _Ridge, frames: Tiles, n_traits: int):
+        self._problem, self._frames, self._n_traits = problem, frames, max(1, n_traits)
+        self._inverses: dict[int, DataFrame] = {}
+
+    def linear_weights(self, candidates: Sequence[int]) -> Points:
+        """Squared error needs one Newton step."""
+        evaluated = self._newton(dict.fromkeys(candidates, np.zeros(self._problem.size))) if candidates else {}
+        return {number: here.step for number, here in evaluated.items()}
+
+    def logistic_weights(self, candidates: Sequence[int]) -> Points:
+        """Passes that sum only gradients come close, and Newton's method finishes. Failed fits are left out."""
+        problem = self._problem
+
+        def gradients(points: Points) -> dict[int, Evaluation]:
+            sums = self._frames.fold(partial(problem.score_sums, points), 8 * problem.size * len(points))
+            return {number: problem.evaluation(number, points[number], *sums[number]) for number in points}
+
+        def precondition(number: int, gradient: np.ndarray) -> np.ndarray:
+            n, _, _, blocks = problem.standard(number)
+            ridged = blocks + problem.penalty(number) * np.eye(blocks.shape[1])
+            return np.linalg.solve(ridged, n * gradient.reshape(len(blocks), -1, 1)).ravel()
+
+        starts = dict.fromkeys(candidates, np.zeros(problem.size))
+        near = approach(starts, gradients, precondition, problem.size // PREDICTORS_PER_GRADIENT_STEP)
+        return {number: best.point for number, best in maximise(near, self._newton).items()}
+
+    def outcomes(self, weights: Points) -> Tiles:
+        """Send the fitted candidates' inverses to bands of their trait's frames, for leave-one-out predictions."""
+        problem, frames = self._problem, self._frames.table
+        n_panels, n_tiles = len(problem.layout.rows), max(1, self._frames.count // self._n_traits)
+        n_bytes = 8 * problem.size * max((standard.n for standard in problem.standards.values()), default=0)
+        bands = min(n_tiles, max(parts_of(n_bytes, MODEL_BYTES.of(frames)), cores(frames) // self._n_traits))
+
+        rows = frames.selectExpr(f"frame div {n_tiles} * {bands} + frame % {bands} AS band", "0 AS turn", "packed")
+        for inverses, numbers in groupby(sorted(weights, key=lambda own: id(self._inverses[own])), self._inverses.get):
+            own = inverses.where(F.expr(f"unit div {n_panels}").isin(*numbers)).withColumnRenamed("unit", "tile")
+            band = f"tile div {n_panels * len(problem.grid)} * {bands} + copy"
+            rows = rows.union(copied(own, problem.layout.n_units, bands).selectExpr(band, "1", "packed"))
+
+        def in_band(batches: Iterator[pa.RecordBatch]) -> Output:
+            held, values = [], (value for batch in batches for value in unpacked(batch))
+            for are_frames, arrivals in groupby(values, lambda value: hasattr(value, "predictors")):
+                if are_frames:
+                    held = list(arrivals)
+                elif held:
+                    yield from problem.outcomes(held, weights, arrivals)
+
+        arriving = rows.repartitionById(self._n_traits * bands, F.col("band").cast("int")).sortWithinPartitions("turn")
+        return Tiles(checkpointed(map_batches(arriving, in_band, "packed binary")), self._n_traits * bands)
+
+    def _newton(self, points: Points) -> dict[int, Evaluation]:
+        """Candidates of one trait that stand at the same point share one information matrix."""
+        problem, layout, n_panels = self._problem, self._problem.layout, len(self._problem.layout.rows)
+        alike: dict[tuple, list[int]] = {}
+        for number, point in points.items():
+            alike.setdefault((number // len(problem.grid), point.tobytes()), []).append(number)
+        sharing = {numbers[0]: numbers for numbers in alike.values()}
+
+        def build(unit: int, parts: pa.Table) -> Iterator[Panel]:
+            (first, panel), sums = divmod(unit, n_panels), reduce(add_up, unpacked(parts))
+            return (problem.penalised(number, panel, points[number], sums) for number in sharing[first])
+
+        units = [first * n_panels + panel for first in sharing for panel in range(n_panels)]
+        waves = in_waves(units, layout.panel_bytes, self._frames.table)
+        passes = [partial(problem.panel_sums, {first: points[first] for first in sharing}, wave) for wave in waves]
+        solved = layout.solve(self._frames.sum_by_group(passes, layout.n_units), "group", build)
+        self._inverses |= dict.fromkeys(points, solved.table)
+
+        def evaluation(number: int) -> Evaluation:
+            values, scores = zip(*solved.notes[number], strict=True)
+            here = problem.evaluation(number, points[number], values[0], np.concatenate(scores))
+            return here._replace(step=solved.solutions[number])
+
+        return {number: evaluation(number) for number in points}
+
+
+def _objective(frame: SimpleNamespace, predicted: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The training samples' log likelihood, and each sample's residual and weight, which are 0 for the others."""
+    fitted, training = frame.offset + predicted, frame.training
+    if not frame.binary:
+        residual = training * (frame.y - fitted)
+        return -residual @ residual / 2, residual, 1.0 * training
+    value = log_likelihood(frame.y[training], fitted[training])
+    return value, training * (frame.y - expit(fitted)), training * bernoulli_variance(fitted)
 
-            return frames.map(of_frame, schema)
 
-        parts = [of_traits(*entry) for entry in self.frames.items()]
-        return reduce(DataFrame.union, parts) if parts else literal_table(self.spark, [], schema)
+def _moments(frame: SimpleNamespace) -> dict:
+    seen = frame.predictors[frame.training].T
+    by_block = seen.reshape(len(seen) // len(HERITABILITY_GRID), len(HERITABILITY_GRID), seen.shape[1])
+    weight = _objective(frame, np.zeros(len(frame.y)))[2].sum()
+    return {frame.trait: (seen.shape[1], weight, by_block.sum(axis=2), by_block @ by_block.mT)}
 
 
 def _transpose(predictions: DataFrame, n_blocks: int, tiles: CohortTiles, fits: Sequence[NullFit]) -> Tiles:
-    """Regroup the predictions of some traits from blocks into frames."""
+    """Regroup the predictions from blocks into frames. A frame's ``trait`` is its place among ``fits``."""
     n_tiles, n_frames = tiles.count, len(fits) * tiles.count
-    phenotypes = [fit.phenotype for fit in fits]
-    frame_number = (F.array_position(F.lit(phenotypes), F.col("phenotype")) - 1) * n_tiles + F.col("tile")
-    blocks = predictions.where(F.col("phenotype").isin(phenotypes)).withColumn("frame", frame_number).drop("phenotype")
-    copies = tiles.table.selectExpr(f"explode(sequence(tile, {n_frames - 1}, {n_tiles})) AS frame", "packed")
+    phenotypes = F.lit([fit.phenotype for fit in fits]).cast("array<string>")
+    frame_number = (F.array_position(phenotypes, F.col("phenotype")) - 1) * n_tiles + F.col("tile")
+    wanted = predictions.where(F.col("phenotype").isin([fit.phenotype for fit in fits]))
+    blocks, copies = (
+        table.withColumn("frame", frame_number).drop("phenotype")
+        for table in (wanted, tiles.table.withColumn("phenotype", F.explode(phenotypes)))
+    )
 
     def assemble(number: int, rows: pa.Table, own_tile: pa.Table) -> Output:
         fit, rows = fits[number // n_tiles], rows.sort_by([("chrom", "ascending"), ("block_id", "ascending")])
@@ -206,6 +332,7 @@ def _transpose(predictions: DataFrame, n_blocks: int, tiles: CohortTiles, fits:
                 raise ValueError(f"the saved block predictions of {fit.phenotype} are of other samples or markers")
             frame = SimpleNamespace(
                 phenotype=fit.phenotype,
+                trait=number // n_tiles,
                 binary=binary,
                 unit=1.0 if binary else fit.scale,
                 sample_idx=sample_idx,
@@ -215,69 +342,7 @@ def _transpose(predictions: DataFrame, n_blocks: int, tiles: CohortTiles, fits:
                 predictors=np.vstack([values for _, values in saved]).T.copy(),
                 chrom=np.repeat(vector(rows["chrom"]), len(HERITABILITY_GRID)),
             )
-            yield {"packed": pack(frame)}
-
-    return Tiles(checkpointed(map_cogroups(blocks, copies, "frame", n_frames, assemble, "packed binary")), n_frames)
+            yield {"frame": number, "packed": pack(frame)}
 
-
-def _moments(frame: SimpleNamespace) -> dict:
-    seen = frame.predictors[frame.training]
-    return {frame.phenotype: (len(seen), seen.sum(axis=0), (seen**2).sum(axis=0))}
-
-
-def _sums_at_zero(frame: SimpleNamespace, standards: dict[str, Standard]) -> dict:
-    if frame.phenotype not in standards:
-        return {}
-    z, y, offset = standards[frame.phenotype].training_rows(frame)
-    return {frame.phenotype: likelihood_sums(z, y, offset)[1:] if frame.binary else (y @ z, z.T @ z)}
-
-
-def _losses(frame: SimpleNamespace, stacks: dict[Candidate, Stack]) -> dict:
-    return {key: stack.loss(frame) for key, stack in stacks.items() if key[0] == frame.phenotype}
-
-
-def _linear_stacks(
-    _: Tiles, wave: Sequence[Candidate], standards: dict[str, Standard], quadratics: dict[str, Quadratic]
-) -> dict[Candidate, Stack]:
-    inverses = {(name, h): quadratics[name].inverse(h) for name, h in wave}
-    return {
-        (name, h): Stack(standards[name], inverse @ quadratics[name].gradient, inverse)
-        for (name, h), inverse in inverses.items()
-    }
-
-
-def _logistic_stacks(
-    frames: Tiles, wave: Sequence[Candidate], standards: dict[str, Standard], quadratics: dict[str, Quadratic]
-) -> dict[Candidate, Stack]:
-    """Passes that sum only gradients come close, and Newton's method finishes. Failed fits are left out."""
-    size = len(standards[wave[0][0]].mean)
-
-    def sum_up(frame: SimpleNamespace, points: dict, sums_of: Callable) -> dict:
-        if not (own := [key for key in points if key[0] == frame.phenotype]):
-            return {}
-        z, y, offset = standards[frame.phenotype].training_rows(frame)
-        return {key: sums_of(z, y, offset + z @ points[key]) for key in own}
-
-    def evaluate(points: dict, sums_of: Callable, bytes_each: int) -> dict[Candidate, Evaluation]:
-        sums = frames.fold(partial(sum_up, points=points, sums_of=sums_of), bytes_each * len(points))
-        return {key: _ridged(points[key], ridge_penalty(size, key[1]), standards[key[0]].n, *sums[key]) for key in sums}
-
-    def precondition(candidate: Candidate, gradient: np.ndarray) -> np.ndarray:
-        name, h = candidate
-        return quadratics[name].solve(h, gradient * standards[name].n)
-
-    starts = {(name, h): quadratics[name].solve(h, quadratics[name].gradient) for name, h in wave}
-    gradients = partial(evaluate, sums_of=score_sums, bytes_each=8 * size)
-    near = approach(starts, gradients, precondition, size // PREDICTORS_PER_GRADIENT_STEP)
-    maxima = maximise(near, partial(evaluate, sums_of=likelihood_sums, bytes_each=8 * size**2))
-    return {
-        (name, h): Stack(standards[name], best.point, best.inverse / standards[name].n)
-        for (name, h), best in maxima.items()
-    }
-
-
-def _ridged(
-    point: np.ndarray, penalty: float, n: int, value: float, score: np.ndarray, information: np.ndarray | None = None
-) -> Evaluation:
-    curvature = None if information is None else (information + penalty * np.eye(len(point))) / n
-    return Evaluation((value - penalty * point @ point / 2) / n, (score - penalty * point) / n, curvature)
+    frames = map_cogroups(blocks, copies, "frame", n_frames, assemble, "frame int, packed binary")
+    return Tiles(checkpointed(frames), n_frames)

@@ -8,24 +8,29 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locusmill.runtime.arrow import Output, map_batches, pack, runs_of_equal, tasks_for, unpacked
-from locusmill.runtime.sizing import CELL_CALLS, MODEL_BYTES, cores, parts_of
+from locusmill.runtime.arrow import Output, map_batches, map_groups, pack, runs_of_equal, tasks_for, unpacked
+from locusmill.runtime.sizing import BAND_TILES, CELL_CALLS, MODEL_BYTES, cores, parts_of
 
 # Most partial sums that one step of a reduction combines.
 FAN_IN = 32
 # Most cells that share one copy of their tile.
 CELLS_PER_TASK = 32
 
+# Tiles, each with the rows that meet it.
+type Cells = Iterator[tuple[Any, pa.Table]]
+
 
 def add_up(left: Any, right: Any) -> Any:
     """The sum of two like-shaped nests of dicts, tuples and arrays. A dict may lack some keys."""
@@ -81,6 +86,18 @@ class Tiles:
             partials = folded(partials.repartition(parts), dict)
         return reduce(combine, (pickle.loads(row.packed) for row in partials.collect()), {})
 
+    def sum_by_group(self, passes: Sequence[Callable[[Any], dict[int, Any]]], groups: int) -> DataFrame:
+        """As :meth:`fold` for several passes, but the sums stay on the executors: a few ``packed`` per ``group``."""
+        parts = tasks_for(self.table, self.count)
+
+        def sum_partition(summarise: Callable[[Any], dict], batches: Iterator[pa.RecordBatch]) -> Output:
+            sums = reduce(add_up, (summarise(tile) for batch in batches for tile in unpacked(batch)), {})
+            part = TaskContext.get().partitionId() % parts
+            return ({"unit": group * parts + part, "packed": pack(total)} for group, total in sums.items())
+
+        summed = (map_batches(self.table, partial(sum_partition, own), "unit int, packed binary") for own in passes)
+        return reduce_units(reduce(DataFrame.union, summed), groups, parts)
+
     def shards(self, n_rows: int) -> int:
         """Into how many shards to cut rows that meet the tiles, so that cells are bounded and fill the cluster."""
         return max(parts_of(cores(self.table), self.count), parts_of(n_rows, self.count * CELL_CALLS.of(self.table)))
@@ -98,7 +115,7 @@ class Tiles:
         sharded = rows.withColumn("shard", F.pmod(shard_key, F.lit(shards)).cast("int"))
         arriving = (
             sharded.withColumn("copy", F.expr(f"shard % {copies}"))
-            .unionByName(_copied(self.table, self.count, copies).withColumn("shard", F.lit(-1)), True)
+            .unionByName(copied(self.table, self.count, copies).withColumn("shard", F.lit(-1)), True)
             .repartitionById(copies * self.count, F.expr(f"copy * {self.count} + tile"))
             .drop("copy", "tile")
             .sortWithinPartitions("shard")
@@ -114,8 +131,48 @@ class Tiles:
 
         return map_batches(arriving, in_task, schema)
 
+    @property
+    def bands(self) -> int:
+        """Into how many bands the tiles are dealt for :meth:`sweep`."""
+        return parts_of(self.count, BAND_TILES.of(self.table))
+
+    def sweep(
+        self, rows: DataFrame, shard_key: Column, shards: int, work: Callable[[Cells], Output], schema: str
+    ) -> DataFrame:
+        """As :meth:`meet`, but a task takes one shard through a band of tiles, and so can add up across them."""
+        bands = self.bands
+        tiles = copied(self.table, self.count, shards).withColumnRenamed("copy", "shard")
+        arriving = (
+            rows.withColumn("shard", F.pmod(shard_key, F.lit(shards)).cast("int"))
+            .unionByName(tiles, allowMissingColumns=True)
+            .repartitionById(shards * bands, F.expr(f"shard * {bands} + tile % {bands}"))
+            .withColumn("turn", F.expr("2 * tile + int(packed IS NULL)"))
+            .drop("shard", "tile")
+            .sortWithinPartitions("turn")
+        )
+
+        def cells(batches: Iterator[pa.RecordBatch]) -> Cells:
+            for before, run in pairwise(runs_of_equal(batches, "turn")):
+                if before["turn"][0].as_py() // 2 == run["turn"][0].as_py() // 2:
+                    yield next(unpacked(before)), run
+
+        return map_batches(arriving, lambda batches: work(cells(batches)), schema)
+
+
+def reduce_units(partial: DataFrame, groups: int, units: int) -> DataFrame:
+    """Add up ``packed`` sums, numbered ``unit`` = group * units + part, until each ``group`` has only a few."""
+
+    def add_parts(unit: int, sums: pa.Table) -> Output:
+        yield {"unit": unit, "packed": pack(reduce(add_up, unpacked(sums)))}
+
+    while units > FAN_IN:
+        fewer = parts_of(units, FAN_IN)
+        renumbered = partial.selectExpr(f"unit div {units} * {fewer} + unit % {units} % {fewer} AS unit", "packed")
+        partial, units = map_groups(renumbered, "unit", groups * fewer, add_parts, "unit int, packed binary"), fewer
+    return partial.selectExpr(f"unit div {units} AS group", "packed")
+
 
-def _copied(tiles: DataFrame, count: int, copies: int) -> DataFrame:
+def copied(tiles: DataFrame, count: int, copies: int) -> DataFrame:
     """Each tile once per ``copy``. Many copies are made in two steps, so that no task writes all of a tile's."""
     seeds = 1 if copies <= FAN_IN else math.isqrt(copies)
     seeded = tiles.selectExpr("tile", "packed", f"explode(sequence(0, {seeds - 1})) AS seed")

@@ -4,33 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusmill.operators.intervals import join_coverage, join_intervals
+from locusmill.runtime.joins import join_samples, join_variants
+
+CALL_COLUMNS = ("variant_idx", "sample_idx", "dosage")
 
 
 @dataclass(frozen=True)
 class Genotypes:
     """A sparse matrix of ``variants`` by ``samples``.
 
-    ``calls`` has ``variant_idx``, ``sample_idx`` and ``dosage``. An absent row is dosage 0 and a null dosage is
-    a missing call. Calls of variants or samples that the other two tables lack are ignored.
+    ``stored_calls`` has ``CALL_COLUMNS``. An absent row is dosage 0 and a null dosage is a missing call. Calls of
+    variants or samples that the other two tables lack are ignored. If the calls also have their variant's ``chrom``
+    and ``pos``, as those of a genotype store do, choosing chromosomes or regions skips the others' files.
     """
 
     variants: DataFrame
     samples: DataFrame
-    calls: DataFrame
+    stored_calls: DataFrame
+
+    @property
+    def calls(self) -> DataFrame:
+        return self.stored_calls.select(*CALL_COLUMNS)
+
+    @cached_property
+    def n_samples(self) -> int:
+        return self.samples.count()
 
-    def with_variants(self, variants: DataFrame) -> Genotypes:
-        return replace(self, variants=variants)
+    def where(self, is_wanted: Column) -> Genotypes:
+        """The variants that meet a condition on ``chrom`` and ``pos``."""
+        is_placed = {"chrom", "pos"} <= set(self.stored_calls.columns)
+        calls = self.stored_calls.where(is_wanted) if is_placed else self.stored_calls
+        return Genotypes(self.variants.where(is_wanted), self.samples, calls)
 
     def on_chromosomes(self, chromosomes: Sequence[str]) -> Genotypes:
-        return self.with_variants(on_chromosomes(self.variants, chromosomes))
+        return self.where(F.col("chrom").isin(list(chromosomes)))
+
+    def only(self, variants: DataFrame, n_variants: int) -> Genotypes:
+        """Some counted variants, whose calls are picked out before anything is summed."""
+        calls = join_variants(self.stored_calls, variants.select("variant_idx"), n_variants, "left_semi")
+        return Genotypes(variants, self.samples, calls)
 
     def calls_of_samples(self) -> DataFrame:
-        return self.calls.join(self.samples.select("sample_idx"), "sample_idx", "left_semi")
+        return join_samples(self.calls, self.samples.select("sample_idx"), self.n_samples, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -72,12 +93,9 @@ def on_chromosomes(variants: DataFrame, chromosomes: Sequence[str]) -> DataFrame
     return variants.where(F.col("chrom").isin(list(chromosomes)))
 
 
-def in_region(variants: DataFrame, chrom: str, start_pos: int | None = None, end_pos: int | None = None) -> DataFrame:
-    """The variants of one chromosome, within inclusive bounds where those are given."""
-    inside = on_chromosomes(variants, [chrom])
-    if start_pos is not None:
-        inside = inside.where(F.col("pos") >= start_pos)
-    return inside if end_pos is None else inside.where(F.col("pos") <= end_pos)
+def in_region(chrom: str, start_pos: int, end_pos: int) -> Column:
+    """Whether a row lies within inclusive bounds. A scan can prune its files by this."""
+    return (F.col("chrom") == chrom) & F.col("pos").between(start_pos, end_pos)
 
 
 def assign_chunks(variants: DataFrame, regions: DataFrame) -> DataFrame:
@@ -85,6 +103,12 @@ def assign_chunks(variants: DataFrame, regions: DataFrame) -> DataFrame:
     return join_intervals(variants, regions.selectExpr("*", "start_pos AS first", "end_pos AS last"))
 
 
+def in_own_regions(records: DataFrame, regions: DataFrame) -> DataFrame:
+    """As :func:`assign_chunks`, where a region holds only the records of its own ``fileset``."""
+    keyed = (table.withColumn("chrom", F.struct("fileset", "chrom")).drop("fileset") for table in (records, regions))
+    return assign_chunks(*keyed).withColumns({name: F.col("chrom")[name] for name in ("fileset", "chrom")})
+
+
 def in_any_region(variants: DataFrame, regions: DataFrame) -> DataFrame:
     """The variants that at least one region holds, each once."""
     return join_coverage(variants, regions.selectExpr("chrom", "start_pos AS first", "end_pos AS last"), [])
@@ -105,7 +129,7 @@ def allele_statistics(genotypes: Genotypes) -> DataFrame:
         F.sum("dosage").alias("ac"), F.expr("count_if(dosage IS NULL) AS n_missing")
     )
     tallied = genotypes.variants.join(tallies, "variant_idx", "left").fillna(0, ["ac", "n_missing"])
-    return with_frequencies(tallied, genotypes.samples.count())
+    return with_frequencies(tallied, genotypes.n_samples)
 
 
 def with_frequencies(tallied: DataFrame, n_samples: int) -> DataFrame:

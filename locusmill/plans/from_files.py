@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from locusmill.operators.cohort import SheetLayout
-from locusmill.plans.genotype_store import holds_genotypes, read_genotypes, store_genotypes
+from locusmill.plans.genotype_store import read_genotypes, store_genotypes, stored_source
 from locusmill.plans.study import StudyInputs
 from locusmill.runtime.scratch import materialize
 from locusmill.sources.hard_calls import HardCallFiles
-from locusmill.sources.loco_files import for_samples, read_wide_loco
+from locusmill.sources.loco_files import import_loco
 from locusmill.sources.manifests import Fileset
 from locusmill.sources.sample_files import read_person_table
 
@@ -29,18 +31,23 @@ class StudyFiles:
     sequence_layout: SheetLayout = "headerless"
     array_layout: SheetLayout = "headered"
 
-    def load(self, spark: SparkSession, store: str) -> StudyInputs:
-        """Decode the sequence filesets into the genotype ``store``, unless it holds them, and read the rest."""
-        if not holds_genotypes(spark, store):
+    def load(self, spark: SparkSession, store: str, regions: DataFrame | None = None) -> StudyInputs:
+        """Decode the sequence filesets into the genotype ``store``, unless it holds them, and read the rest.
+
+        Given ``regions`` that each name their ``fileset``, only the records in those are decoded.
+        """
+        whole = hashlib.sha256(repr(list(self.sequence)).encode()).hexdigest()
+        source = whole if regions is None else f"{whole} {regions.select(F.bit_xor(F.xxhash64('*'))).first()[0]}"
+        if stored_source(spark, store) not in (whole, source):
             files = HardCallFiles.open(spark, self.sequence, self.sequence_layout)
-            store_genotypes(files.genotypes(), store)
+            store_genotypes((files if regions is None else files.in_regions(regions)).genotypes(), store, source)
         genotypes = read_genotypes(spark, store)
         people = read_person_table(spark, self.phenotypes), read_person_table(spark, self.covariates)
         if self.loco_index:
-            loco = for_samples(read_wide_loco(spark, self.loco_index), genotypes.samples)
-            return StudyInputs(genotypes, *people, loco=loco)
+            loco, chromosomes = import_loco(spark, self.loco_index, genotypes.samples)
+            return StudyInputs.of(genotypes, *people, loco=loco, loco_chromosomes=chromosomes)
         if self.array is None:
             raise ValueError("a study needs an array fileset or an index of predictions")
         array = HardCallFiles.open(spark, [self.array], self.array_layout)
         placed = replace(genotypes, samples=materialize(array.place(genotypes.samples)))
-        return StudyInputs(placed, *people, array=array.packed_rows())
+        return StudyInputs.of(placed, *people, array=materialize(array.packed_rows()))

@@ -12,14 +12,24 @@ from pyspark.sql.types import StructType
 
 from locusmill.functions.identifiers import add_chr
 from locusmill.operators.burden import SET, GeneColumns, MaskRules, bin_label, mask_members
-from locusmill.operators.cohort import StudyDesign
+from locusmill.operators.cohort import Cohort, StudyDesign
 from locusmill.operators.firth import with_firth_refit
-from locusmill.operators.gene_tests import GENE_KEY, GeneScores, KernelSets, combine_burdens, omnibus_tests
+from locusmill.operators.gene_tests import (
+    GENE_KEY,
+    KERNEL_UNSETTLED,
+    SBAT_UNSETTLED,
+    GeneScores,
+    KernelSets,
+    combine_burdens,
+    omnibus_tests,
+)
+from locusmill.operators.masks import MaskBundle
 from locusmill.operators.results import BINARY, CASE_CONTROL_COUNTS, GENE, MERGED_COLUMNS, STATISTICS
+from locusmill.operators.variant_qc import Genotypes
 from locusmill.plans.study import StudyInputs, StudyOptions, polygenic_null, write_merged
 from locusmill.runtime.commits import Commit, ResumableOutput
 from locusmill.runtime.parallel import concurrently
-from locusmill.runtime.reports import JobResult, write_report
+from locusmill.runtime.reports import JobResult, warn_if_any, write_report
 from locusmill.runtime.scratch import materialize
 from locusmill.sources.mask_files import BundleFiles, read_bundle
 from locusmill.sources.result_files import write_statistics
@@ -32,6 +42,14 @@ MASK_TESTS = {
     "ADD-ACATO": "acato_log10p",
 }
 GENE_TESTS = {"ADD-BURDEN-ACAT": "burden_log10p", "ADD-BURDEN-SBAT": "sbat_log10p", "GENE_P": "log10p"}
+# The tests whose p-value is refined numerically, with the condition under which ``extra`` says that it did not settle.
+UNSETTLED = "P_VALUE_NOT_SETTLED"
+_IS_UNSETTLED = {
+    "ADD-SKAT": KERNEL_UNSETTLED,
+    "ADD-SKATO": KERNEL_UNSETTLED,
+    "ADD-ACATO": KERNEL_UNSETTLED,
+    "ADD-BURDEN-SBAT": SBAT_UNSETTLED,
+}
 
 _RESULT_TABLE = (
     "chrom string, pos bigint, id string, allele0 string, allele1 string, a1freq double, a1freq_cases double, "
@@ -70,24 +88,25 @@ def run_gene_study(
 
     Quantitative traits use only well-called, unfiltered, biallelic members. Predictions are saved under
     ``<out_dir>/loco`` and gzip statistics per chromosome and trait under ``<out_dir>/chromosomes/statistics``.
-    Running again reuses the predictions and tests only unfinished chromosomes. If the bundle's files are yet to
-    be written, ``build_bundle`` does that while the first stage is fitted.
+    Running again reuses the predictions and tests only unfinished chromosomes, and is refused if the cohort, the
+    predictions or the options have changed. If the bundle's files are yet to be written, ``build_bundle`` does that
+    while the first stage is fitted.
     """
     spark, options = inputs.phenotypes.sparkSession, options or GeneStudyOptions()
-    settings = options.settings(design, kind) | {"bundle": bundle_files}
+    unpredicted = [chrom for chrom in chromosomes if not inputs.predicts(chrom)]
+    warn_if_any(len(unpredicted), f"chromosomes have no predictions and are not tested: {unpredicted}")
+    cohort, fingerprints = inputs.fingerprinted_cohort(design, kind)
+    settings = options.settings(design, kind) | fingerprints | {"bundle": bundle_files}
     output = ResumableOutput(spark, f"{out_dir}/chromosomes", settings)
-    pending = output.pending(chromosomes)
+    pending = output.pending(list(filter(inputs.predicts, chromosomes)))
 
     if pending:
-        cohort, calls = inputs.cohort(design), inputs.genotypes.calls
 
         def collapse() -> tuple[DataFrame, GeneColumns]:
             if build_bundle:
                 build_bundle()
-            bundle = read_bundle(spark, bundle_files)
-            members = mask_members(inputs.genotypes.on_chromosomes(pending), cohort, bundle, options.rules)
-            members = members if kind == BINARY else members.where("passes_quantitative")
-            return bundle.sets, GeneColumns.collapse(calls, members, options.rules, options.needs(*MASK_TESTS))
+            bundle, genotypes = read_bundle(spark, bundle_files), inputs.genotypes.on_chromosomes(pending)
+            return bundle.sets, gene_columns(genotypes, cohort, bundle, kind, options.rules, options.needs(*MASK_TESTS))
 
         fit = partial(polygenic_null, cohort, inputs, kind, out_dir, options)
         null, (sets, columns) = concurrently(spark, fit, collapse)
@@ -99,19 +118,34 @@ def run_gene_study(
             by_chromosome = stored.withColumn("chromosome", F.col("chrom"))
             write_statistics(by_chromosome, commit.path("statistics"), "chromosome", kind, stored.count())
 
-        output.complete(pending, test_chromosomes, options.commit_size(len(pending), calls, columns.genotypes.n_calls))
+        output.complete(pending, test_chromosomes, options.commit_size(len(pending), columns.genotypes.calls))
 
     results = output.read("results", _RESULT_TABLE).select(*MERGED_COLUMNS[GENE])
     if options.merge:
-        write_merged(results, GENE, f"{out_dir}/gene_results.parquet")
-    return JobResult(results, write_report(spark, out_dir, "gene_study", tested_chromosomes=pending))
+        write_merged(results, output.version(), f"{out_dir}/gene_results.parquet")
+    progress = {"tested_chromosomes": pending, "chromosomes_without_predictions": unpredicted}
+    return JobResult(results, write_report(spark, out_dir, "gene_study", **progress))
+
+
+def gene_columns(
+    genotypes: Genotypes, cohort: Cohort, bundle: MaskBundle, kind: str, rules: MaskRules, for_kernels: bool
+) -> GeneColumns:
+    """Choose the members that traits of one kind may use, and collapse them."""
+    members = mask_members(genotypes, cohort, bundle, rules.with_kernel_bin() if for_kernels else rules)
+    members = members if kind == BINARY else members.where("passes_quantitative")
+    return GeneColumns.collapse(genotypes.calls, members, rules, for_kernels)
 
 
 def _run_tests(scores: GeneScores, kind: str, options: GeneStudyOptions) -> DataFrame:
     """One row per test, with its ``mask`` label unless it is a test of the whole gene."""
 
     def rows(tested: DataFrame, tests: dict[str, str], *columns: str) -> list[DataFrame]:
-        chosen = [f"struct('{name}' AS test, {tests[name]} AS log10p)" for name in tests if name in options.tests]
+        notes = {name: f"if({_IS_UNSETTLED.get(name, 'false')}, '{UNSETTLED}', NULL)" for name in options.tests}
+        chosen = [
+            f"struct('{name}' AS test, {value} AS log10p, {notes[name]} AS extra)"
+            for name, value in tests.items()
+            if name in options.tests
+        ]
         return [tested.selectExpr(*GENE_KEY, *columns, f"inline(array({', '.join(chosen)}))")] if chosen else []
 
     def test_burdens() -> DataFrame:

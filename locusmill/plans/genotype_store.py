@@ -16,10 +16,11 @@ from locusmill.operators.marker_qc import sparse_calls
 from locusmill.operators.markers import MARKER_COLUMNS
 from locusmill.operators.variant_qc import Genotypes, count_dosages
 from locusmill.runtime.commits import CommittedFolder
+from locusmill.runtime.joins import join_variants
 from locusmill.runtime.parallel import concurrently
 from locusmill.runtime.reports import JobResult, write_report
 from locusmill.runtime.scratch import materialize_counted
-from locusmill.runtime.sizing import SORTED_ROWS, broadcast_if_small, cores, parts_of
+from locusmill.runtime.sizing import SORTED_ROWS, cores, parts_of
 
 
 def ingest_array(packed_rows: DataFrame, samples: DataFrame, out_dir: str) -> JobResult:
@@ -50,29 +51,30 @@ def store_kept_variants(genotypes: Genotypes, kept: DataFrame, out_dir: str) ->
     """
     spark = kept.sparkSession
     (kept, n_kept), n_variants = concurrently(spark, lambda: materialize_counted(kept), genotypes.variants.count)
-    places = broadcast_if_small(kept.select("variant_idx", "chrom", "pos"), 80 * n_kept)
+    places = kept.select("variant_idx", "chrom", "pos")
     # Rebalancing splits a crowded chromosome between tasks and merges sparse ones.
-    calls = genotypes.calls_of_samples().join(places, "variant_idx").hint("rebalance", "chrom")
+    calls = join_variants(genotypes.calls_of_samples(), places, n_kept, row_bytes=80).hint("rebalance", "chrom")
     variants = kept.repartitionByRange(max(cores(kept), parts_of(n_kept, SORTED_ROWS.of(kept))), "chrom", "pos")
     calls, variants = (table.sortWithinPartitions("chrom", "pos", "variant_idx") for table in (calls, variants))
     _replace_store(out_dir, calls, variants=variants, samples=genotypes.samples)
     return JobResult(kept, write_report(spark, out_dir, "variant_qc", kept=n_kept, removed=n_variants - n_kept))
 
 
-def store_genotypes(genotypes: Genotypes, folder: str) -> None:
-    """Store genotypes as they are, without shuffling the calls."""
-    _replace_store(folder, genotypes.calls, variants=genotypes.variants, samples=genotypes.samples)
+def store_genotypes(genotypes: Genotypes, folder: str, source: str) -> None:
+    """Store genotypes as they are, without shuffling the calls. ``source`` identifies what they were read from."""
+    _replace_store(folder, genotypes.stored_calls, source, variants=genotypes.variants, samples=genotypes.samples)
 
 
-def holds_genotypes(spark: SparkSession, folder: str) -> bool:
-    return bool(CommittedFolder(spark, folder).commits())
+def stored_source(spark: SparkSession, folder: str) -> str | None:
+    """What :func:`store_genotypes` was told about a store's current content."""
+    return next((commit.notes.get("source") for commit in CommittedFolder(spark, folder).commits()), None)
 
 
 def read_genotypes(spark: SparkSession, folder: str) -> Genotypes:
     """The sequence genotypes of a store."""
     variants, samples, calls = (read_table(spark, folder, name) for name in ("variants", "samples", "calls"))
     records = variants.select("variant_idx", "chrom", "pos", "variant_id", "ref", "alt", "filter_status")
-    return Genotypes(records, samples, calls.drop("chrom", "pos"))
+    return Genotypes(records, samples, calls)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,11 +85,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return store.read(name, commits[-1].notes["schemas"][name]).drop("commit")
 
 
-def _replace_store(folder: str, calls: DataFrame, **others: DataFrame) -> None:
+def _replace_store(folder: str, calls: DataFrame, source: str | None = None, **others: DataFrame) -> None:
     spark, tables = calls.sparkSession, {"calls": calls} | others
     schemas = {name: table.schema.toNullable().toDDL() for name, table in tables.items()}
     divided_by = {"calls": "chrom" if "chrom" in calls.columns else None, "variants": "chrom"}
-    with CommittedFolder(spark, folder).commit(replaces_all=True, schemas=schemas) as commit:
+    with CommittedFolder(spark, folder).commit(replaces_all=True, schemas=schemas, source=source) as commit:
         writes = (
             partial(table.write.parquet, commit.path(name), partitionBy=divided_by.get(name))
             for name, table in tables.items()

@@ -17,7 +17,7 @@ from locusmill.runtime.commits import CommittedFolder
 from locusmill.runtime.files import published
 from locusmill.runtime.parallel import concurrently
 from locusmill.runtime.reports import JobResult, warn_if_any, write_report
-from locusmill.runtime.scratch import materialize_counted
+from locusmill.runtime.scratch import materialized_briefly
 
 # A trait's slices are spread over this many tasks, and over more if they are large.
 PARSERS_PER_TRAIT = 16
@@ -59,14 +59,12 @@ class ResultStore:
         """Take in deliveries of result files, in any order. Older and repeated ones change nothing."""
         offered = deliveries.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
         held = self._current().withColumnRenamed("landed_at", "held")
-        news, n_news = materialize_counted(
-            offered.join(held, "file_path", "left").where("held IS NULL OR landed_at > held").select(_DELIVERY)
-        )
-        if not n_news:
-            return {"accepted_lines": 0, "rejected_lines": 0}
-
-        accepted, tally = _accept_and_tally(slice_deliveries(deliveries.join(news, _DELIVERY, "left_semi")))
-        self._commit(news, accepted, replaces_all=False)
+        later = offered.join(held, "file_path", "left").where("held IS NULL OR landed_at > held").select(_DELIVERY)
+        with materialized_briefly(later) as news:
+            if news.isEmpty():
+                return {"accepted_lines": 0, "rejected_lines": 0}
+            accepted, tally = _accept_and_tally(slice_deliveries(deliveries.join(news, _DELIVERY, "left_semi")))
+            self._commit(news, accepted, replaces_all=False)
         return _report(self._folder.spark, self._folder.root, tally)
 
     def lines(self) -> DataFrame:
@@ -82,6 +80,7 @@ class ResultStore:
         """If there are more than ``beyond`` commits, rewrite the current lines as one that replaces them all."""
         if len(self._folder.commits()) > beyond:
             self._commit(self._current(), self.lines().hint("rebalance", "phenotype"), replaces_all=True)
+            self._folder.discard_superseded("deliveries", "lines")
 
     def _current(self) -> DataFrame:
         deliveries = self._folder.read("deliveries", _DELIVERY_TABLE)

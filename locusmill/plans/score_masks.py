@@ -12,7 +12,8 @@ from locusmill.operators.masks import SCORE_DIALECT, non_autosomal_sets
 from locusmill.operators.scores import DEFAULT_THRESHOLDS, annotate_scores, is_valid_loss_of_function, threshold_masks
 from locusmill.runtime.parallel import concurrently
 from locusmill.runtime.reports import JobResult, warn_if_any, write_report
-from locusmill.runtime.scratch import materialize_counted
+from locusmill.runtime.scratch import materialize, materialize_counted
+from locusmill.sources.annotation_files import UNREADABLE
 from locusmill.sources.mask_files import write_bundle
 from locusmill.sources.text_files import write_table
 
@@ -28,11 +29,17 @@ def build_score_masks(
     """Write the three files to ``<out_dir>/bundle`` and return the annotations.
 
     Without a ``gene_map``, protein accessions stand for genes. Loss-of-function rows without a gene or a usable
-    id are set aside in ``<out_dir>/invalid_loss_of_function``.
+    id are set aside in ``<out_dir>/invalid_loss_of_function``, and the lines of a score file that could not be
+    read in ``<out_dir>/unreadable_scores``.
     """
     spark = scores.sparkSession
     gene_map = gene_map or GeneMap.by_accession()
     masks = threshold_masks(thresholds, with_loss_of_function=loss_of_function is not None)
+    n_unreadable = 0
+    if UNREADABLE in scores.columns:
+        parsed = materialize(scores)
+        n_unreadable = write_table(parsed.select(UNREADABLE).dropna(), f"{out_dir}/unreadable_scores").count()
+        scores = parsed.where(f"{UNREADABLE} IS NULL").drop(UNREADABLE)
 
     def quarantine() -> int:
         if loss_of_function is None:
@@ -52,6 +59,7 @@ def build_score_masks(
         non_autosomal_sets(annotations).count,
     )
 
+    warn_if_any(n_unreadable, "score lines are unreadable and were set aside")
     warn_if_any(n_unmapped, f"{gene_map.route} keys have no gene, so their scores are left out")
     warn_if_any(n_invalid, "loss-of-function rows are invalid and were set aside")
     warn_if_any(n_skipped, "gene sets lie outside the autosomes and were skipped")
@@ -60,6 +68,7 @@ def build_score_masks(
         out_dir,
         "score_masks",
         annotations=n_annotations,
+        unreadable_score_lines=n_unreadable,
         unmapped_keys=n_unmapped,
         invalid_loss_of_function_rows=n_invalid,
         skipped_sets=n_skipped,

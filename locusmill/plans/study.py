@@ -4,35 +4,68 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from locusmill.operators.cohort import Cohort, StudyDesign, conflicting_ids
 from locusmill.operators.firth import DEFAULT_REFIT_BELOW
 from locusmill.operators.markers import DEFAULT_BLOCK_SIZE
 from locusmill.operators.null_models import NullModels
-from locusmill.operators.results import BINARY, MERGED_COLUMNS, QUANTITATIVE
+from locusmill.operators.results import BINARY, QUANTITATIVE
 from locusmill.operators.variant_qc import Genotypes
 from locusmill.plans.whole_genome import DEFAULT_TRAITS_PER_COMMIT, fit_loco
-from locusmill.runtime.files import StoredPath, published
+from locusmill.runtime.files import StoredPath
 from locusmill.runtime.parallel import concurrently
 from locusmill.runtime.reports import warn_if_any, write_report
 from locusmill.runtime.sizing import COMMIT_CALLS, collect_bounded, parts_of
 from locusmill.sources.text_files import write_table
 
+# The file in a merged table that says which results it covers. Spark's readers skip it.
+_COVERED = "_covered"
+
 
 @dataclass(frozen=True)
-class StudyInputs:
-    """A study's tables. Given saved ``loco`` predictions, it skips its first stage and needs no ``array``."""
+class CohortInputs:
+    """The tables of a study's null models. Given saved ``loco`` predictions, it needs no ``array``.
 
-    genotypes: Genotypes
+    Imported predictions may cover only ``loco_chromosomes``. Nothing on the others is then tested.
+    """
+
+    samples: DataFrame
     phenotypes: DataFrame
     covariates: DataFrame
     array: DataFrame | None = None
     loco: DataFrame | None = None
+    loco_chromosomes: Sequence[str] | None = None
 
     def cohort(self, design: StudyDesign) -> Cohort:
-        return Cohort.assemble(self.genotypes.samples, self.phenotypes, self.covariates, design)
+        return Cohort.assemble(self.samples, self.phenotypes, self.covariates, design)
+
+    def predicts(self, chrom: str) -> bool:
+        return self.loco_chromosomes is None or chrom in self.loco_chromosomes
+
+    def fingerprinted_cohort(self, design: StudyDesign, kind: str) -> tuple[Cohort, dict[str, int | None]]:
+        """The cohort, and fingerprints of all that its null models rest on, which a restart must find unchanged."""
+        if self.loco is not None:
+            source = self.loco.where(F.col("phenotype").isin(*traits_of_kind(design, kind)))
+        elif (source := self.array) is None:
+            raise ValueError("a study needs array genotypes or saved predictions")
+        hashed = source.select(F.bit_xor(F.xxhash64(*sorted(source.columns))))
+        cohort, (predictions,) = concurrently(source.sparkSession, lambda: self.cohort(design), hashed.first)
+        return cohort, {"cohort": cohort.fingerprint, "predictions": predictions}
+
+
+@dataclass(frozen=True, kw_only=True)
+class StudyInputs(CohortInputs):
+    """The same, with the sequence ``genotypes`` of the samples."""
+
+    genotypes: Genotypes
+
+    @classmethod
+    def of(cls, genotypes: Genotypes, *tables: DataFrame, **first_stage: Any) -> StudyInputs:
+        return cls(genotypes.samples, *tables, **first_stage, genotypes=genotypes)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -50,8 +83,8 @@ class StudyOptions:
     units_per_commit: int | None = None
     traits_per_commit: int = DEFAULT_TRAITS_PER_COMMIT
 
-    def commit_size(self, n_units: int, calls: DataFrame, n_calls: int) -> int:
-        return self.units_per_commit or parts_of(n_units, parts_of(n_calls, COMMIT_CALLS.of(calls)))
+    def commit_size(self, n_units: int, calls: DataFrame) -> int:
+        return self.units_per_commit or parts_of(n_units, parts_of(calls.count(), COMMIT_CALLS.of(calls)))
 
     def settings(self, design: StudyDesign, kind: str) -> dict:
         """Everything that shapes the results, which a restart must therefore leave as it was."""
@@ -97,11 +130,9 @@ def reported_null(cohort: Cohort, traits: Sequence[str], loco: DataFrame, out_di
     return null
 
 
-def polygenic_null(cohort: Cohort, inputs: StudyInputs, kind: str, out_dir: str, options: StudyOptions) -> NullModels:
+def polygenic_null(cohort: Cohort, inputs: CohortInputs, kind: str, out_dir: str, options: StudyOptions) -> NullModels:
     """Check the traits, fit or load their LOCO predictions, and fit a null model per trait and chromosome."""
     traits = traits_of_kind(cohort.design, kind)
-    if inputs.loco is None and inputs.array is None:
-        raise ValueError("a study needs array genotypes or saved predictions")
 
     def fit() -> NullModels:
         loco = inputs.loco
@@ -112,13 +143,21 @@ def polygenic_null(cohort: Cohort, inputs: StudyInputs, kind: str, out_dir: str,
     return with_checked_traits(cohort, traits, out_dir, fit)
 
 
-def write_merged(results: DataFrame, kind: str, path: str) -> None:
-    """Write a finished study's results as one Parquet table, divided by phenotype, unless an earlier run has."""
-    spark = results.sparkSession
-    if not StoredPath(spark, path).exists():
-        with published(spark, path) as staging:
-            merged = results.select(*MERGED_COLUMNS[kind]).hint("rebalance", "phenotype")
-            merged.write.parquet(staging.location, partitionBy="phenotype")
+def write_merged(results: DataFrame, covered: str, path: str) -> None:
+    """Keep a study's ``results``, which ``covered`` identifies, as one Parquet table, divided by phenotype.
+
+    A table that covers other results is set aside under a hidden name once the new one is complete.
+    """
+    target = StoredPath(results.sparkSession, path)
+    is_own = target.child(_COVERED).exists()
+    if is_own and target.child(_COVERED).read_text() == covered:
+        return
+    staging = target.hidden_sibling()
+    results.hint("rebalance", "phenotype").write.parquet(staging.location, partitionBy="phenotype")
+    staging.child(_COVERED).write_text(covered)
+    if is_own:
+        target.rename(target.hidden_sibling("superseded"))
+    staging.rename(target)
 
 
 def audit_cohort(

@@ -74,8 +74,9 @@ class WholeGenomeModel:
             within_budget = MODEL_BYTES.of(self.packed_rows) // (32 * self.block_size * len(fits))
             slabs = self.panel.slabs(min(SLAB_MARKERS.of(self.packed_rows), within_budget))
             matrix = ArrayMatrix.decode(self.packed_rows, self.panel, slabs, self.layout, self.tiles.table)
-            writer = block_predictions(matrix, fits).write.options(**_INCOMPRESSIBLE)
-            writer.parquet(commit.path("predictions"), partitionBy="phenotype")
+            with matrix.kept_by_band() as resident:
+                writer = block_predictions(resident, fits).write.options(**_INCOMPRESSIBLE)
+                writer.parquet(commit.path("predictions"), partitionBy="phenotype")
 
         self.saved.complete([fit.phenotype for fit in self.fits], predict)
         return self.saved.read("predictions", BLOCK_PREDICTIONS).drop("commit")
@@ -94,7 +95,7 @@ class WholeGenomeModel:
             spark,
             self.out_dir,
             "whole_genome_model",
-            chosen_h={phenotype: h for phenotype, (h, _) in model.chosen.items()},
+            chosen_h=model.chosen,
             not_converged=[key for key, loss in model.losses.items() if loss is None],
             traits_without_model=[name for name in self.tiles.traits if name not in model.chosen],
         )

@@ -1,22 +1,25 @@
-"""Queries that test the rare variants of genes. All but the whole studies adjust for the covariates only."""
+"""Queries that test the rare variants of genes. Only the whole studies and their follow-up use offsets."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from locusmill.operators import burden
-from locusmill.operators.burden import MASK_BIN, SET, GeneColumns, MaskRules
+from locusmill.operators.burden import MASK_BIN, SET, MaskRules
 from locusmill.operators.cohort import Cohort
+from locusmill.operators.drivers import leave_one_out
 from locusmill.operators.firth import with_firth_refit
 from locusmill.operators.gene_tests import GeneScores, KernelSets, by_rho, combine_burdens, omnibus_tests
 from locusmill.operators.masks import SCORE_DIALECT, MaskBundle
 from locusmill.operators.null_models import NullModels
 from locusmill.operators.results import BINARY, CASE_CONTROL_COUNTS, QUANTITATIVE, STATISTICS
-from locusmill.plans.gene_study import GeneStudyOptions, run_gene_study
-from locusmill.plans.study import traits_of_kind
+from locusmill.operators.variant_qc import RARE_VARIANT_FILTER, Genotypes
+from locusmill.plans.gene_study import GeneStudyOptions, gene_columns, run_gene_study
+from locusmill.plans.study import polygenic_null, traits_of_kind
 from locusmill.queries.annotation import SCORE_MASKS, regulatory_mask_build, score_annotations, score_bundle_files
 from locusmill.queries.cohort import DESIGN, analysed_cohort
 from locusmill.queries.variant_tests import study_inputs
@@ -29,9 +32,13 @@ _GENE = ("phenotype", *SET)
 _MASK = (*_GENE, "mask_name")
 _BURDEN = ("phenotype", *MASK_BIN, "n_variants")
 _DEFAULT_RULES = MaskRules()
+ADDITIVE_STUDY = GeneStudyOptions(
+    rules=MaskRules(replace(RARE_VARIANT_FILTER, max_maf=0.05), aaf_bins=(0.005, 0.05), collapse="sum"),
+    tests=("ADD-BURDEN-ACAT", "ADD-SKATO", "ADD-ACATV"),
+)
 
 
-def _coding_members(tables: StudyTables) -> tuple[Cohort, DataFrame]:
+def _coding_masks(tables: StudyTables) -> tuple[Genotypes, Cohort, MaskBundle]:
     cohort, annotations, chromosomes = concurrently(
         tables.spark,
         lambda: analysed_cohort(tables),
@@ -39,7 +46,7 @@ def _coding_members(tables: StudyTables) -> tuple[Cohort, DataFrame]:
         tables.chromosomes,
     )
     bundle = MaskBundle.from_annotations(annotations, SCORE_MASKS, SCORE_DIALECT)
-    return cohort, burden.mask_members(tables.genotypes().on_chromosomes(chromosomes), cohort, bundle, _DEFAULT_RULES)
+    return tables.genotypes().on_chromosomes(chromosomes), cohort, bundle
 
 
 def _scores(
@@ -50,12 +57,10 @@ def _scores(
     firth: bool = False,
     rules: MaskRules = _DEFAULT_RULES,
 ) -> GeneScores:
-    tables = StudyTables(spark, data_dir)
-    cohort, members = _coding_members(tables)
-    members = members if kind == BINARY else members.where("passes_quantitative")
+    genotypes, cohort, bundle = _coding_masks(StudyTables(spark, data_dir))
     columns, null = concurrently(
         spark,
-        lambda: GeneColumns.collapse(tables["genotype_calls"], members, rules, for_kernels),
+        lambda: gene_columns(genotypes, cohort, bundle, kind, rules, for_kernels),
         lambda: NullModels.fit(cohort, traits_of_kind(DESIGN, kind), firth=firth),
     )
     return GeneScores.compute(columns, null)
@@ -67,14 +72,14 @@ def _kernel_sets(spark: SparkSession, data_dir: str, kind: str = QUANTITATIVE) -
 
 def mask_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rare sequenced variants in each gene's coding masks and frequency bins."""
-    return _coding_members(StudyTables(spark, data_dir))[1]
+    return burden.mask_members(*_coding_masks(StudyTables(spark, data_dir)), _DEFAULT_RULES)
 
 
 def burden_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse each mask's well-called members into one genotype per sample, by maximum and by sum."""
-    tables = StudyTables(spark, data_dir)
-    cohort, members = _coding_members(tables)
-    return burden.burden_dosages(tables["genotype_calls"], members.where("passes_quantitative"), cohort)
+    genotypes, cohort, bundle = _coding_masks(StudyTables(spark, data_dir))
+    members = burden.mask_members(genotypes, cohort, bundle, _DEFAULT_RULES).where("passes_quantitative")
+    return burden.burden_dosages(genotypes.calls, members, cohort)
 
 
 def approx_mask_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +188,25 @@ def gene_study_binary(
     return _study(StudyTables(spark, data_dir), BINARY, score_bundle_files, out_dir, options)
 
 
+def gene_study_additive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Study the case/control traits with summed burdens of variants up to 5%, and with three of the further tests."""
+    return gene_study_binary(spark, data_dir, out_dir, ADDITIVE_STUDY)
+
+
+def burden_drivers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retest each promising burden of the quantitative study without each member, to find those that drive it."""
+    tables, out_dir = StudyTables(spark, data_dir), output_folder(spark, out_dir)
+    genotypes, cohort, bundle = _coding_masks(tables)
+    columns, null = concurrently(
+        spark,
+        lambda: gene_columns(genotypes, cohort, bundle, QUANTITATIVE, _DEFAULT_RULES, for_kernels=False),
+        lambda: polygenic_null(cohort, study_inputs(tables), QUANTITATIVE, out_dir, GeneStudyOptions()),
+    )
+    retested = leave_one_out(GeneScores.compute(columns, null), genotypes.calls)
+    counts = ("variant_idx", "n_variants", "full_log10p", "mac", "n", "a1freq")
+    return retested.select("phenotype", *MASK_BIN, *counts, *STATISTICS)
+
+
 def regulatory_gene_study(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: GeneStudyOptions | None = None
 ) -> DataFrame:

@@ -2,19 +2,19 @@
 
 from locusmill.queries.annotation_sql import CODING_MASKS, CODING_SET_MEMBERS
 from locusmill.queries.cohort_sql import ANALYSED_SAMPLES
-from locusmill.queries.genotypes_sql import RARE_VARIANTS, statistics_among
+from locusmill.queries.genotypes_sql import rare_variants, statistics_among
 
 
-def members_of(listed: str, masks: str) -> str:
+def members_of(listed: str, masks: str, bins: tuple[float, ...] = (0.001, 0.01)) -> str:
+    in_bins = ", ".join(f"if(a.aaf <= {bound}, '{bound}', NULL)" for bound in bins)
     return f"""
     SELECT DISTINCT gene, chrom, mask_name, aaf_bin, variant_idx, aaf, mac, passes_quantitative
     FROM (
         SELECT gene, v.chrom, mask_name, variant_idx, a.aaf, a.mac, passes_quantitative,
-               unnest([if(a.aaf <= 0.001, '0.001', NULL), if(a.aaf <= 0.01, '0.01', NULL),
-                       if(a.mac = 1, 'singleton', NULL)]) AS aaf_bin
+               unnest([{in_bins}, if(a.mac = 1, 'singleton', NULL)]) AS aaf_bin
         FROM seq_variants v
         JOIN ({listed}) USING (chrom, variant_id)
-        JOIN ({RARE_VARIANTS}) USING (variant_idx)
+        JOIN ({rare_variants(max(bins))}) USING (variant_idx)
         JOIN ({statistics_among(ANALYSED_SAMPLES)}) a USING (variant_idx)
         JOIN (SELECT mask_name, unnest(string_split(categories, ',')) AS category FROM ({masks})) USING (category)
         WHERE a.mac > 0
@@ -23,6 +23,8 @@ def members_of(listed: str, masks: str) -> str:
 
 
 MASK_MEMBERS = members_of(CODING_SET_MEMBERS, CODING_MASKS)
+# The bins of the study with summed burdens, and between them that of its kernel tests.
+ADDITIVE_MEMBERS = members_of(CODING_SET_MEMBERS, CODING_MASKS, (0.005, 0.01, 0.05))
 
 BURDEN_GENOTYPES = f"""
 SELECT gene, chrom, mask_name, aaf_bin, sample_idx, max(dosage) AS max_dosage, sum(dosage)::BIGINT AS sum_dosage

@@ -18,11 +18,13 @@ from locusmill.operators.variant_qc import (
     assign_chunks,
     in_any_region,
 )
+from locusmill.plans.fileset_gwas import audit_filesets
 from locusmill.plans.genotype_store import ingest_array, store_kept_variants
 from locusmill.queries.cohort import DESIGN, analysed_cohort
 from locusmill.runtime.parallel import concurrently
 from locusmill.runtime.reports import warn_if_any, write_report
 from locusmill.runtime.scratch import materialize, output_folder
+from locusmill.sources.filesets import Filesets
 from locusmill.sources.manifests import FILE_KINDS, catalog_filesets, write_catalog
 from locusmill.sources.sample_files import write_components
 from locusmill.sources.tables import StudyTables
@@ -45,6 +47,15 @@ def fileset_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return catalog
 
 
+def fileset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each genotype fileset is whole and consistent, and show how its sample sheet matches the cohort."""
+    tables = StudyTables(spark, data_dir)
+    filesets, cohort = concurrently(
+        spark, lambda: Filesets.from_table(tables["genotype_files"]), lambda: analysed_cohort(tables)
+    )
+    return audit_filesets(filesets, tables["cohort_samples"], cohort)
+
+
 def chunk_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assign each sequenced variant to the manifest regions that hold it, and report those that none holds."""
     tables = StudyTables(spark, data_dir)

@@ -70,11 +70,15 @@ FROM seq_variants JOIN ({ALLELE_STATISTICS}) USING (variant_idx)
 WHERE mac >= 10 AND variant_idx IN (SELECT variant_idx FROM ({VARIANTS_BY_CHUNK}))
 """
 
-RARE_VARIANTS = f"""
-SELECT variant_idx, chrom, pos, mac, maf, missing_rate, {_WELL_CALLED} AS passes_quantitative
-FROM ({LISTED_VARIANTS}) JOIN ({ALLELE_STATISTICS}) USING (variant_idx)
-WHERE mac >= 2 AND maf <= 0.01
-"""
+
+def rare_variants(max_maf: float) -> str:
+    return f"""
+    SELECT variant_idx, chrom, pos, mac, maf, missing_rate, {_WELL_CALLED} AS passes_quantitative
+    FROM ({LISTED_VARIANTS}) JOIN ({ALLELE_STATISTICS}) USING (variant_idx)
+    WHERE mac >= 2 AND maf <= {max_maf}"""
+
+
+RARE_VARIANTS = rare_variants(0.01)
 
 
 def _case_control(trait: str) -> str:

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import groupby, pairwise
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +29,12 @@ type Output = Iterable[dict[str, Any]]
 GROUPS_PER_TASK = 16
 
 
+class Dealt(NamedTuple):
+    """Rows that already lie with the tasks of their groups."""
+
+    rows: DataFrame
+
+
 def pack(value: Any) -> bytes:
     return pickle.dumps(value, protocol=5)
 
@@ -70,7 +78,7 @@ def map_batches(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Out
 
 
 def map_groups(
-    frame: DataFrame, key: str, groups: int, work: Callable[[int, pa.Table], Output], schema: str
+    frame: DataFrame | Dealt, key: str, groups: int, work: Callable[[int, pa.Table], Output], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each group of a key that counts from 0 up to ``groups``. They are dealt evenly to tasks."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
@@ -78,11 +86,11 @@ def map_groups(
     def apply(group, rows):
         return pa.Table.from_batches(_as_batches(work(group[0].as_py(), rows), columns), columns)
 
-    return _dealt(frame, key, tasks_for(frame, groups)).applyInArrow(apply, schema)
+    return _grouped(frame, key, groups).applyInArrow(apply, schema)
 
 
 def map_cogroups(
-    left: DataFrame,
+    left: DataFrame | Dealt,
     right: DataFrame,
     key: str,
     groups: int,
@@ -95,8 +103,7 @@ def map_cogroups(
     def apply(group, left_rows, right_rows):
         return pa.Table.from_batches(_as_batches(work(group[0].as_py(), left_rows, right_rows), columns), columns)
 
-    tasks = tasks_for(left, groups)
-    return _dealt(left, key, tasks).cogroup(_dealt(right, key, tasks)).applyInArrow(apply, schema)
+    return _grouped(left, key, groups).cogroup(_grouped(right, key, groups)).applyInArrow(apply, schema)
 
 
 def tasks_for(frame: DataFrame, groups: int) -> int:
@@ -107,10 +114,28 @@ def tasks_for(frame: DataFrame, groups: int) -> int:
     return max(2, min(groups, cores(frame)), parts_of(groups, GROUPS_PER_TASK))
 
 
-def _dealt(frame: DataFrame, key: str, tasks: int) -> GroupedData:
+@contextmanager
+def dealt_once(frame: DataFrame, key: str, groups: int) -> Iterator[Dealt]:
+    """Shuffle rows to the tasks of their groups, and keep them there for several passes.
+
+    They rest on the executors' disks. What a lost executor held is computed again from ``frame``.
+    """
+    rows = _dealt(frame, key, groups).persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.write.format("noop").mode("append").save()
+        yield Dealt(rows)
+    finally:
+        rows.unpersist()
+
+
+def _grouped(frame: DataFrame | Dealt, key: str, groups: int) -> GroupedData:
+    return (frame.rows if isinstance(frame, Dealt) else _dealt(frame, key, groups)).groupBy(key)
+
+
+def _dealt(frame: DataFrame, key: str, groups: int) -> DataFrame:
     """A fixed partition count stops Spark from merging stages that are small in bytes but heavy in work."""
     fresh = frame.selectExpr(f"int({key}) AS {key}", *(f"{name} AS {name}" for name in frame.columns if name != key))
-    return fresh.repartitionById(tasks, key).groupBy(key)
+    return fresh.repartitionById(tasks_for(frame, groups), key)
 
 
 def _as_batches(output: Output, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

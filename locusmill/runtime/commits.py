@@ -2,7 +2,7 @@
 
 A commit writes its tables to ``<root>/<table>/commit=<name>`` and then records itself in
 ``<root>/_commits``. Readers follow the records, so they never see a half-written commit, and nothing
-is ever deleted or overwritten. One job writes to a folder at a time.
+is overwritten. One job writes to a folder at a time.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from locusmill.runtime.files import StoredPath, published
 from locusmill.runtime.sizing import literal_table
 
+# A commit's name and its record start with its number, in this many digits.
+_DIGITS = 8
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -40,6 +43,7 @@ class CommittedFolder:
         self.spark = spark
         self.root = root
         self._records = StoredPath(spark, f"{root}/_commits")
+        self._written: list[Commit] = []
 
     def commits(self) -> list[Commit]:
         """The commits that make up the current state, oldest first."""
@@ -50,14 +54,28 @@ class CommittedFolder:
                 break
         return current[::-1]
 
+    def version(self) -> str:
+        """A text that changes with every commit."""
+        return " ".join(commit.name for commit in self.commits())
+
     @contextmanager
     def commit(self, replaces_all: bool = False, **notes: Any) -> Iterator[Commit]:
         """Yield a commit to write tables into. It takes effect only if the block succeeds."""
-        number = f"{len(self._records.sizes()):08d}"
+        number = f"{max((int(record[:_DIGITS]) + 1 for record in self._records.sizes()), default=0):0{_DIGITS}d}"
         record = {"name": f"{number}-{uuid.uuid4().hex[:8]}", "replaces_all": replaces_all, "notes": notes}
         yield Commit(self.root, **record)
         with published(self.spark, f"{self._records.location}/{number}.json") as staging:
             staging.write_text(json.dumps(record))
+        self._written.append(Commit(self.root, **record))
+
+    def discard_superseded(self, *tables: str) -> None:
+        """Delete the commits that this object wrote and has since replaced twice."""
+        replacements = [place for place, commit in enumerate(self._written) if commit.replaces_all]
+        for _ in range(replacements[-2] if len(replacements) > 1 else 0):
+            commit = self._written.pop(0)
+            self._records.child(f"{commit.name[:_DIGITS]}.json").discard()
+            for table in tables:
+                StoredPath(self.spark, commit.path(table)).discard()
 
     def read(self, table: str, schema: str, file_format: str = "parquet", **options: Any) -> DataFrame:
         """The committed rows of ``table``, with a ``commit`` column that sorts from oldest to newest."""

@@ -31,14 +31,16 @@ class StoredPath:
     def child(self, name: str) -> StoredPath:
         return StoredPath(self._spark, f"{self.location}/{name}")
 
+    def parent(self) -> StoredPath:
+        return StoredPath(self._spark, self._system.makeQualified(self._path).getParent().toString())
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports it for the files that it reads."""
         return self._system.makeQualified(self._path).toString()
 
-    def hidden_sibling(self) -> StoredPath:
+    def hidden_sibling(self, purpose: str = "staging") -> StoredPath:
         """An unused name beside this one, which Spark's readers skip."""
-        parent = self._system.makeQualified(self._path).getParent().toString()
-        return StoredPath(self._spark, f"{parent}/_staging-{uuid.uuid4().hex}")
+        return self.parent().child(f"_{purpose}-{uuid.uuid4().hex}")
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

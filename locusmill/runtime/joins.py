@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusmill.runtime.scratch import materialize
-from locusmill.runtime.sizing import Budget
+from locusmill.runtime.sizing import BROADCAST_BYTES, Budget
 
 # Bytes of a lookup table that is broadcast. Several may be in use at once, so this is modest.
 LOOKUP_BYTES = Budget("spark.locusmill.lookupBytes", 48 << 20)
@@ -30,6 +30,7 @@ def join_lookup(
     spread: Column | str | None = None,
     how: str = "inner",
     row_bytes: float = NARROW_ROW_BYTES,
+    budget: Budget = LOOKUP_BYTES,
 ) -> DataFrame:
     """Join ``rows`` with a table that is known to have at most ``lookup_rows`` rows, and few of each key.
 
@@ -37,7 +38,7 @@ def join_lookup(
     value that differs between the rows of a key: hot keys are then salted by it. The result is always the same.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if lookup_rows * row_bytes <= LOOKUP_BYTES.of(rows):
+    if lookup_rows * row_bytes <= budget.of(rows):
         return rows.join(F.broadcast(lookup), keys, how)
     if spread is None:
         return rows.join(lookup, keys, how)
@@ -48,6 +49,20 @@ def join_lookup(
     return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_samples(calls: DataFrame, samples: DataFrame, n_samples: int, how: str = "inner") -> DataFrame:
+    """Join calls with a narrow row per sample. Beyond a broadcast, a badly called sample is spread by variant."""
+    row_bytes = 32 + 8 * len(samples.columns)
+    spread = None if calls.isStreaming else "variant_idx"
+    return join_lookup(calls, samples, "sample_idx", n_samples, spread, how, row_bytes, BROADCAST_BYTES)
+
+
+def join_variants(
+    calls: DataFrame, variants: DataFrame, n_variants: int, how: str = "inner", row_bytes: float = 64
+) -> DataFrame:
+    """Join calls with a few rows per variant. Beyond a broadcast, a common variant is spread by sample."""
+    return join_lookup(calls, variants, "variant_idx", n_variants, "sample_idx", how, row_bytes, BROADCAST_BYTES)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The most frequent keys and the number of parts for each. The estimate only steers where rows are sent."""
     share = min(1.0, SAMPLED_ROWS_PER_SALT / KEY_ROWS.of(rows))

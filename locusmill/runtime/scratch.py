@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from locusmill.runtime.files import temporary_folder
+from locusmill.runtime.files import StoredPath, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,10 +36,24 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into Parquet. Later plans are short, prune columns and know its true size."""
+    return _stored(frame)[0]
+
+
+@contextmanager
+def materialized_briefly(frame: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, but the files go when the block ends, so a stream can use it in every batch."""
+    stored, location = _stored(frame)
+    try:
+        yield stored
+    finally:
+        location.parent().discard()
+
+
+def _stored(frame: DataFrame) -> tuple[DataFrame, StoredPath]:
     spark = frame.sparkSession
-    location = temporary_folder(spark, shared_folder(spark)).location
-    frame.write.parquet(location)
-    return spark.read.schema(frame.schema).parquet(location)
+    folder = temporary_folder(spark, shared_folder(spark))
+    frame.write.parquet(folder.location)
+    return spark.read.schema(frame.schema).parquet(folder.location), folder
 
 
 def materialize_measured(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, tuple]:

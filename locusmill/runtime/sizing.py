@@ -31,12 +31,16 @@ SLAB_MARKERS = Budget("spark.locusmill.slabMarkers", 2048)
 # Bytes of covariates, traits and offsets in a tile of a null model, and sparse calls that meet it in a task.
 TILE_BYTES = Budget("spark.locusmill.tileBytes", 16 << 20)
 CELL_CALLS = Budget("spark.locusmill.cellCalls", 500_000)
+# Tiles whose sums a task adds up before it shuffles the result.
+BAND_TILES = Budget("spark.locusmill.bandTiles", 16)
+# Bytes of the rows of one large matrix that travel and are solved together.
+PANEL_BYTES = Budget("spark.locusmill.panelBytes", 64 << 20)
+# Slots that a kernel test starts with. A set with more columns shares them, and gets more until its p-values settle.
+KERNEL_SLOTS = Budget("spark.locusmill.kernelSlots", 512)
 # Bytes of model parameters that one pass over the data may send out or bring back.
 MODEL_BYTES = Budget("spark.locusmill.modelBytes", 256 << 20)
-# Bytes of a counted list of variants that is broadcast to spare the calls a shuffle.
+# Bytes of a counted list of variants or samples that is broadcast to spare the calls a shuffle.
 BROADCAST_BYTES = Budget("spark.locusmill.broadcastBytes", 256 << 20)
-# Samples times columns up to which Firth refits simply visit every sample.
-DENSE_REFIT = Budget("spark.locusmill.denseRefit", 100_000_000)
 # Calls that a study tests before it records its progress.
 COMMIT_CALLS = Budget("spark.locusmill.commitCalls", 200_000_000_000)
 

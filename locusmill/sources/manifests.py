@@ -67,6 +67,14 @@ class ChunkManifest:
         wanted = set(chunk_ids)
         return ChunkManifest(tuple(region for region in self.regions if region.chunk_id in wanted))
 
+    def spans(self) -> list[tuple[str, int, int]]:
+        """Each chromosome with the first and last position of its regions."""
+        spans: dict[str, tuple[int, int]] = {}
+        for _, chrom, start_pos, end_pos in self.regions:
+            first, last = spans.get(chrom, (start_pos, end_pos))
+            spans[chrom] = min(first, start_pos), max(last, end_pos)
+        return [(chrom, *span) for chrom, span in spans.items()]
+
     def table(self, spark: SparkSession) -> DataFrame:
         return literal_table(spark, self.regions, "chunk_id int, chrom string, start_pos bigint, end_pos bigint")
 
@@ -79,6 +87,13 @@ def listed_filesets(text: DataFrame) -> list[Fileset]:
     return list(dict.fromkeys(Fileset(*own) for _, own in sorted(rows)))
 
 
+def listed_regions(text: DataFrame) -> DataFrame:
+    """The regions of a chunk manifest, each with the genotype file of its line as its ``fileset``."""
+    fileset = F.try_element_at("fields", F.lit(FILE_COLUMNS.index("pgen_path") - len(FILE_COLUMNS))).alias("fileset")
+    filesets = _tab_separated_lines(text).select(F.col("line_no").alias("chunk_id"), fileset)
+    return ChunkManifest.parse(text).table(text.sparkSession).join(filesets, "chunk_id")
+
+
 def listed_chromosomes(text: DataFrame) -> list[str]:
     """The chromosomes that a chromosome manifest lists as ``chr<name>``: in order, once each, without ``chr``."""
     name = F.get("fields", 0)

@@ -32,6 +32,8 @@ SCHEMAS = {
     ),
     "cohort_samples": "sample_idx bigint, psam_line string, array_batch bigint, array_slot int",
     "run_files": "file_path string, landed_at timestamp, content string",
+    "genotype_files": "file_path string, content binary",
+    "fileset_regions": "region_id bigint, fileset string, chrom string, start_pos bigint, end_pos bigint",
 }
 CHUNK_MANIFEST = "manifests/chunks.tsv"
 CHROMOSOME_MANIFEST = "manifests/chroms.tsv"

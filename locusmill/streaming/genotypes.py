@@ -17,8 +17,12 @@ from locusmill.operators.variant_qc import (
     on_chromosomes,
     with_frequencies,
 )
+from locusmill.runtime.joins import join_samples
 from locusmill.streaming.live_table import LiveTable, start
 
+# A chromosome's annotations are dealt to the writing tasks in stretches of this many bases.
+WRITTEN_STRETCH = 1 << 22
+
 
 class AlleleCounts:
     """Each variant's calls by dosage. The state is three counters per variant, however many calls it has."""
@@ -29,7 +33,7 @@ class AlleleCounts:
         self._variants, self._samples = variants, samples
 
     def follow(self, calls: DataFrame, every: str | None = None) -> StreamingQuery:
-        known = calls.join(self._samples.select("sample_idx"), "sample_idx", "left_semi")
+        known = join_samples(calls, self._samples.select("sample_idx"), self._samples.count(), "left_semi")
         return self._table.follow(count_dosages(known, "variant_idx"), every)
 
     def current(self, testable: VariantFilter = SINGLE_VARIANT_FILTER) -> DataFrame:
@@ -53,10 +57,9 @@ class RegulatoryAnnotations:
         chromosomes: Sequence[str],
         id_prefix: str = DEFAULT_ID_PREFIX,
         every: str | None = None,
-        files_per_chromosome: int = 2,
     ) -> StreamingQuery:
         hits = interval_hits(on_chromosomes(variants, chromosomes), intervals, id_prefix)
-        hits = hits.repartition("chrom", F.expr(f"pmod(hash(pos), {files_per_chromosome})"))
+        hits = hits.repartition("chrom", F.expr(f"pos div {WRITTEN_STRETCH}"))
         writer = hits.writeStream.format("parquet").partitionBy("chrom").option("path", f"{self._folder}/annotations")
         return start(writer, self._folder, every)
 

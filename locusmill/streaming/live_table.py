@@ -48,3 +48,4 @@ class LiveTable:
         if len(self._stored.commits()) > COMPACT_AFTER:
             with self._stored.commit(replaces_all=True) as commit:
                 self.rows().write.parquet(commit.path("rows"))
+            self._stored.discard_superseded("rows")

@@ -22,9 +22,9 @@ def follow_results(run_files: DataFrame, kinds: Sequence[str], folder: str, ever
 
     The store ignores what it has seen, so a batch that is replayed after a failure does no harm.
     """
+    store = ResultStore(run_files.sparkSession, folder)
 
     def merge(deliveries: DataFrame, _: int) -> None:
-        store = ResultStore(deliveries.sparkSession, folder)
         store.merge(deliveries)
         store.compact(beyond=COMPACT_AFTER)
 
