@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from locusmill.runtime import sizing
+from locusmill.runtime import joins, sizing
 from locusmill.runtime.session import build_session
 from tests.dense_study import DenseStudy
 from tests.small_study import write_small_study
@@ -17,7 +17,11 @@ TINY_BUDGETS = {
     sizing.CELL_CALLS: 1_000,
     sizing.MODEL_BYTES: 400_000,
     sizing.BROADCAST_BYTES: 0,
-    sizing.DENSE_REFIT: 0,
+    sizing.BAND_TILES: 3,
+    sizing.PANEL_BYTES: 1_200,
+    sizing.KERNEL_SLOTS: 16,
+    joins.LOOKUP_BYTES: 0,
+    joins.KEY_ROWS: 50,
 }
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 
 from locusmill.queries import annotation_sql, cohort_sql, gene_tests_sql, genotypes_sql
+from tests import genotype_files
 from tests.support import sql_rows
 
 QUANTITATIVE, BINARY = ("height", "ldl_adj", "crp"), ("diabetes", "gout")
@@ -93,8 +94,8 @@ def collapsed(dosages, how="max"):
 
 
 class DenseStudy:
-    def __init__(self, data_dir, block_size=500):
-        self.data_dir, self.block_size = data_dir, block_size
+    def __init__(self, data_dir, block_size=500, coding_members=gene_tests_sql.MASK_MEMBERS):
+        self.data_dir, self.block_size, self.coding_members = data_dir, block_size, coding_members
         for name in ("sql", "trait", "level0", "stack", "null", "burdens", "kernel_sets"):
             setattr(self, name, cache(getattr(self, name)))
         self.cohort = self.sql(cohort_sql.ANALYSED_SAMPLES).set_index("sample_idx").sort_index()
@@ -286,10 +287,67 @@ class DenseStudy:
         ]
         return pd.DataFrame(rows).query("mac >= 5")
 
+    def stepwise_signals(self, select_below):
+        rows, least = [], -math.log10(select_below)
+        hits = self.scan(QUANTITATIVE, polygenic=True).query("log10p > @least").sort_values("variant_idx")
+        for (name, chrom), own in hits.assign(chrom=hits.chrom.str[3:]).groupby(["phenotype", "chrom"]):
+            g = np.column_stack([self.test(name, chrom, dosage)["g"] for dosage in self.dosages(own.variant_idx)])
+            null, chosen = self.null(name, chrom), []
+            while True:
+                h = g - g[:, chosen] @ np.linalg.lstsq(g[:, chosen], g)[0]
+                u, d = null.r @ h, (h**2).sum(axis=0)
+                chisq = u**2 / null.v / np.where(d > 0.1 * (g**2).sum(axis=0), d, np.inf)
+                if chi2_log10p(chisq.max()) <= least:
+                    break
+                chosen.append(at := np.argmax(chisq >= (1 - 1e-6) * chisq.max()))
+                rows.append(
+                    own.iloc[at].to_dict()
+                    | {"chrom": chrom, "step": len(chosen), "marginal_log10p": own.log10p.iloc[at], "chisq": chisq[at]}
+                    | {"beta": u[at] / d[at], "se": math.sqrt(null.v / d[at]), "log10p": chi2_log10p(chisq[at])}
+                )
+        return pd.DataFrame(rows)
+
+    @cached_property
+    def filesets(self):
+        filesets = {}
+        for path, content in self.sql("SELECT file_path, content FROM genotype_files").itertuples(index=False):
+            if path.endswith((".pvar", ".psam", ".pgen")):
+                parsed = content if path.endswith(".pgen") else genotype_files.data_lines(content)
+                filesets.setdefault(path[:-5], {})[path[-4:]] = parsed
+        return filesets
+
+    def fileset_status(self, name):
+        if len(files := self.filesets.get(name, {})) < 3:
+            return "incomplete"
+        if not (header := genotype_files.header_of(files["pgen"])):
+            return "bad_header"
+        if header[1:3] != (len(files["pvar"]), len(files["psam"])):
+            return "variant_count" if header[1] != len(files["pvar"]) else "sample_count"
+        return "bad_length" if genotype_files.records_of(files["pgen"]) is None else "ok"
+
+    def fileset_scan(self):
+        rows = []
+        for fileset, regions in self.sql("SELECT * FROM fileset_regions").groupby("fileset"):
+            if self.fileset_status(fileset) != "ok":
+                continue
+            files = self.filesets[fileset]
+            first_line = {fields[0]: line for line, fields in reversed(list(enumerate(files["psam"])))}
+            lines = [first_line.get(iid, -1) for iid in self.cohort.iid]
+            for ordinal, codes in enumerate(genotype_files.decode(files["pgen"])):
+                (chrom, pos, _, ref, alt, _), called = files["pvar"][ordinal], codes[codes < 3]
+                inside = regions.chrom.eq(f"chr{chrom}") & regions.start_pos.le(int(pos)) & regions.end_pos.ge(int(pos))
+                if inside.any() and min(called.sum(), (2 - called).sum()) >= 10:
+                    dosage = np.append(np.where(codes < 3, codes, np.nan), np.nan)[lines]
+                    labels = {"variant_ordinal": ordinal, "chrom": f"chr{chrom}", "pos": int(pos), "g": None}
+                    labels |= {"id": f"chr{chrom}-{pos}-{ref}-{alt}", "allele0": ref, "allele1": alt}
+                    tests = [self.test(name, chrom, dosage) | labels for name in QUANTITATIVE]
+                    rows += [test | {"region_id": region} for test in tests for region in regions.region_id[inside]]
+        return pd.DataFrame(rows).query("mac >= 5")
+
     def members(self, traits, regulatory):
         listed = f"SELECT gene, chrom[4:] AS chrom, variant_id, category FROM ({annotation_sql.EDGE_HITS}) WHERE in_raw"
         of_intervals = gene_tests_sql.members_of(listed, annotation_sql.MASKS)
-        members = self.sql(of_intervals if regulatory else gene_tests_sql.MASK_MEMBERS)
+        members = self.sql(of_intervals if regulatory else self.coding_members)
         return members if traits == BINARY else members[members.passes_quantitative]
 
     def burdens(self, traits, polygenic=False, regulatory=False, how="max"):
@@ -302,10 +360,10 @@ class DenseStudy:
                 rows += [self.test(name, chrom, dosage, refit=name in BINARY) | labels for name in traits]
         return pd.DataFrame(rows).query("mac >= 5" if how == "max" else "ac >= 5")
 
-    def kernel_sets(self, traits, polygenic=False, regulatory=False):
+    def kernel_sets(self, traits, polygenic=False, regulatory=False, how="max"):
         members = self.members(traits, regulatory).query("aaf_bin == '0.01'").groupby(["gene", "chrom", "mask_name"])
         rows = []
-        for mask in self.burdens(traits, polygenic, regulatory).query("aaf_bin == '0.01'").itertuples():
+        for mask in self.burdens(traits, polygenic, regulatory, how).query("aaf_bin == '0.01'").itertuples():
             own = members.get_group((mask.gene, mask.chrom, mask.mask_name))
             dosages, alone = self.dosages(own.variant_idx), (own.mac > 10).to_numpy()
             dosages = [*dosages[alone], *([] if alone.all() else [collapsed(dosages[~alone])])]

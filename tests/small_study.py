@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.genotype_files import encode
+
 N_SAMPLES = 1600
 # Each gene's chromosome, first position and number of variants. WIDE has enough for a sketched kernel test.
 GENES = {
@@ -44,6 +46,7 @@ def write_small_study(folder):
     sequence, sequence_tables = _sequence(rng, sample_idx)
     genetic = 0.15 * rng.normal(size=len(array)) @ array + rng.normal(0.3, 0.6, len(sequence)) @ sequence
     tables = array_tables | sequence_tables | _people(rng, genetic - genetic.mean()) | _genes(rng) | _run_files(rng)
+    tables |= _filesets(np.random.default_rng(8))
     for name, rows in tables.items():
         pq.write_table(rows.take(rng.permutation(len(rows))), folder / f"{name}.parquet")
     return str(folder)
@@ -107,6 +110,40 @@ def _sequence(rng, sample_idx):
     }
 
 
+def _filesets(rng):
+    """A compressed fileset of most people, a plate of a few, and filesets with every kind of damage."""
+
+    def fileset(people, n_records, types=None, flags=0):
+        frequency = rng.choice([0.002, 0.01, 0.3, 0.995], (n_records, 1))
+        codes = rng.binomial(2, frequency, (n_records, len(people)))
+        codes[rng.uniform(size=codes.shape) < 0.02], codes[1] = 3, 1
+        records = (f"{('1', 'Y', '10')[at % 3]}\t{100 + at // 6}\t. A  G PASS" for at in range(n_records))
+        pvar, psam = "\n".join(["##x", "#CHROM", *records]), "".join(f" {person} 1\n\t\n" for person in people)
+        return {"pvar": pvar.encode(), "psam": f"#IID SEX\n{psam}".encode(), "pgen": encode(codes, types, flags)}
+
+    most = [f"p{person}" for person in rng.permutation(N_SAMPLES)[:1500]] + ["p5", "p5", "p77", "-3", "stranger"]
+    plate = fileset([f"p{person}" for person in range(360, 299, -1)], 24, flags=0xC0)
+    filesets = {
+        "v1.0/main": fileset(most, 42, 6 * [0, 2, 1, 3, 4, 6, 7], 0x41),
+        "v1.0/a plate": plate,
+        "v1.0/cut": plate | {"pgen": plate["pgen"][:-1]},
+        "v1.0/lost": plate | {"pvar": plate["pvar"].rpartition(b"\n")[0]},
+        "v1.0/no people": plate | {"psam": b""},
+        "v1.0/unknown": plate | {"pgen": b"\x6c\x1b\x03" + plate["pgen"][3:]},
+        "v1.0/alone": {"pgen": plate["pgen"], "log": b"", "PVAR": b"1"},
+        "v1.0/empty": {"pvar": b"#CHROM\n", "psam": b"p1", "pgen": encode(np.zeros((0, 1)), [])},
+    }
+    files = [(f"{name}.{kind}", content) for name, own in filesets.items() for kind, content in own.items()]
+    spans = [("chr1", 100, 103), *2 * [("chr1", 103, 200)], ("chrY", 1, 999), ("chr10", 105, 101), ("10", 1, 999)]
+    regions = [("v1.0/main", *span) for span in spans]
+    regions += [(name, "chr10", 1, 999) for name in ("v1.0/a plate", "v1.0/cut", "v1.0/empty", "nowhere")]
+    regions = [(number, *region) for number, region in enumerate(regions, 1)]
+    return {
+        "genotype_files": table(files, "file_path content", "sb"),
+        "fileset_regions": table(regions, "region_id fileset chrom start_pos end_pos", "lssll"),
+    }
+
+
 def _people(rng, genetic):
     age, components = rng.integers(40, 70, N_SAMPLES).astype(float), rng.normal(0, 20, (N_SAMPLES, 10))
     traits = genetic + 0.02 * (age - 55) + rng.logistic(size=(5, N_SAMPLES))

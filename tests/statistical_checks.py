@@ -8,7 +8,9 @@ from locusmill.queries import (
     annotation,
     annotation_sql,
     cohort,
+    cohort_sql,
     gene_tests,
+    gene_tests_sql,
     genotypes,
     genotypes_sql,
     models,
@@ -16,7 +18,7 @@ from locusmill.queries import (
     results_sql,
     variant_tests,
 )
-from tests.dense_study import BINARY, CHROMOSOMES, QUANTITATIVE, RHOS, cauchy
+from tests.dense_study import BINARY, CHROMOSOMES, NO_TEST, QUANTITATIVE, RHOS, DenseStudy, cauchy, collapsed
 from tests.support import assert_same_rows
 
 CHECKS = {}
@@ -150,6 +152,50 @@ def strict_results_by_chunk(dense):
     return dense.scan(QUANTITATIVE, polygenic=True).query("strict").merge(chunks)
 
 
+@equals(variant_tests.gwas_binary_strict)
+def strict_results_with_one_prediction_per_id(dense):
+    def by_id(name, chrom):
+        own = pd.Series(dense.loco(name, chrom), dense.trait(name).raw.index)
+        return own.groupby(dense.cohort.iid).transform("first").to_numpy()
+
+    imported = DenseStudy(dense.data_dir)
+    imported.loco = by_id
+    return imported.scan(BINARY, polygenic=True, refit=True).query("strict and chrom != 'chrY'")
+
+
+equals(variant_tests.gwas_from_filesets)(lambda dense: dense.fileset_scan())
+equals(variant_tests.conditional_signals)(lambda dense: dense.stepwise_signals(5e-8))
+
+
+@equals(genotypes.fileset_audit)
+def audited_filesets(dense):
+    known, rows = set(dense.sql(cohort_sql.REPAIRED_SHEET).iid), []
+    for name, files in dense.filesets.items():
+        rows.append({"fileset": name, "status": dense.fileset_status(name)})
+        if "pvar" in files:
+            rows[-1]["n_variants"] = len(files["pvar"])
+        if "psam" in files:
+            ids, n_lines = {fields[0] for fields in files["psam"]}, len(files["psam"])
+            listed = dense.cohort.iid.isin(ids)
+            rows[-1] |= {"n_samples": n_lines, "n_repeated": n_lines - len(ids), "n_unknown": len(ids - known)}
+            rows[-1] |= {"n_analysed": listed.sum(), "n_absent": (~listed).sum()}
+    return pd.DataFrame(rows)
+
+
+@equals(gene_tests.burden_drivers)
+def burdens_rebuilt_without_each_member(dense):
+    keys, rows = ["gene", "chrom", "mask_name", "aaf_bin"], []
+    members, burdens = dense.members(QUANTITATIVE, False).groupby(keys), dense.burdens(QUANTITATIVE, polygenic=True)
+    for _, full in burdens[(burdens.log10p > -np.log10(0.05)) & (burdens.n_variants > 1)].iterrows():
+        variants = members.get_group(tuple(full[keys])).variant_idx
+        dosages, labels = dense.dosages(variants), full[[*keys, "n_variants"]].to_dict()
+        for at, variant in enumerate(variants):
+            test = dense.test(full.phenotype, full.chrom, collapsed(np.delete(dosages, at, axis=0)))
+            untested = NO_TEST if test["mac"] < 5 else {}
+            rows.append(test | untested | labels | {"variant_idx": variant, "full_log10p": full.log10p, "g": None})
+    return pd.DataFrame(rows)
+
+
 equals(gene_tests.burden_test_quantitative)(lambda dense: dense.burdens(QUANTITATIVE))
 equals(gene_tests.burden_test_additive)(lambda dense: dense.burdens(QUANTITATIVE, how="sum"))
 equals(gene_tests.burden_test_binary)(lambda dense: dense.burdens(BINARY))
@@ -247,6 +293,27 @@ checks(gene_tests.regulatory_gene_study)(lambda rows, dense: check_gene_study(ro
 checks(gene_tests.regulatory_gene_study_binary)(lambda rows, dense: check_gene_study(rows, dense, BINARY, True))
 
 
+@checks(gene_tests.gene_study_additive)
+def only_the_chosen_bins_and_tests_are_reported(rows, dense):
+    def labelled(table, suffix):
+        return table.assign(chrom="chr" + table.chrom, id=table.gene + suffix)
+
+    study = DenseStudy(dense.data_dir, coding_members=gene_tests_sql.ADDITIVE_MEMBERS)
+    by_test, keys = dict(list(rows.groupby("test"))), ["phenotype", "chrom", "id"]
+    assert set(by_test) == {"ADD", "ADD-BURDEN-ACAT", "ADD-SKATO", "ADD-ACATV"}
+    burdens = study.burdens(BINARY, True, False, "sum").query("aaf_bin != '0.01'")
+    expected = labelled(burdens, "." + burdens.mask_name + "." + burdens.aaf_bin)
+    assert_close(by_test["ADD"][[*keys, "a1freq", "n", "beta", "se", "chisq", "log10p"]], expected)
+    combined = burdens.dropna(subset="log10p").groupby(GENE).log10p.agg(cauchy).reset_index()
+    assert_close(by_test["ADD-BURDEN-ACAT"][[*keys, "log10p"]], labelled(combined, ""))
+
+    sets = study.kernel_sets(BINARY, True, False, "sum")
+    sets = labelled(sets, "." + sets.mask_name + ".0.01")
+    assert_close(by_test["ADD-ACATV"][[*keys, "log10p"]], sets.assign(log10p=sets.acatv_log10p))
+    masks = beside(by_test["ADD-SKATO"], sets, keys)
+    assert_near_simulation(masks.got_log10p, masks.apply(dense.simulated_skato, axis=1), SKATO_ERROR)
+
+
 @equals(results.lead_variants)
 def leads_by_the_sequential_rule(dense):
     leads = []

@@ -65,7 +65,18 @@ def test_score_masks_from_a_protein_map(run, scores, tmp_path):
         "M_AM_0p34 AM_0p34,AM_0p564",
         "M_AM_0p564 AM_0p564",
     ]
-    assert report == {"annotations": 4, "unmapped_keys": 1, "invalid_loss_of_function_rows": 1, "skipped_sets": 1}
+    set_aside = {"unreadable_score_lines": 0, "invalid_loss_of_function_rows": 1}
+    assert report == {"annotations": 4, "unmapped_keys": 1, "skipped_sets": 1} | set_aside
+
+
+def test_unreadable_score_lines_are_counted_and_set_aside(spark, run, tmp_path):
+    # These lines are broken on purpose.
+    broken = ["chr1 x A G hg38 P1 T1 p 0.9 c", "chr1 6 A G hg38 P1 T1 p high c", "chr1 7"]
+    scores = tsv(tmp_path / "scores.tsv", "chr1 5 A G hg38 P1 T1 p 0.9 c", "", *broken)
+    report = run("score-masks", "--scores", scores)
+    assert (report["annotations"], report["unreadable_score_lines"]) == (1, 3)
+    kept = spark.read.parquet(f"{tmp_path}/out/unreadable_scores").collect()
+    assert sorted(line.replace("\t", " ") for (line,) in kept) == sorted(broken)
 
 
 @pytest.mark.parametrize(

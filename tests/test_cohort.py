@@ -90,7 +90,7 @@ def test_degenerate_traits_and_redundant_covariates(spark, caplog):
     assert "separated did not converge" in caplog.text and "constant is left out" in caplog.text
 
     calls = spark.range(0, 300, 9).selectExpr("1L AS column_id", "'1' AS chrom", "id AS sample_idx", "1 AS dosage")
-    tested = with_score_test(score_columns(SparseColumns(calls, 34), null))
+    tested = with_score_test(score_columns(SparseColumns(calls, 34, 34), null))
     assert rows_of(tested.where("log10p IS NULL"), "phenotype", "n") == [("no_case_in_group", 300), ("separated", 300)]
 
 

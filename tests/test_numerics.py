@@ -133,6 +133,12 @@ def test_dependent_scores_are_skipped_in_order():
     assert cones.independent_scores((columns @ columns.T)[None]).tolist() == [[True, False, True, False, True]]
 
 
+def information_series(g, offset, low, high):
+    """The series of one column, computed beside another."""
+    columns, intervals = np.stack([3 * g[::-1], g]), np.array([[-1, low], [2, high]])
+    return firth.information_series(columns, offset, firth.variance_series(offset), *intervals)[1]
+
+
 @pytest.mark.parametrize(("frequency", "effect"), [(0.004, 30.0), (0.02, -30.0), (0.3, 0.8), (0.3, 0.02)])
 def test_firth_series_from_tiles_match_a_direct_search(frequency, effect):
     rng = np.random.default_rng(3)
@@ -150,10 +156,7 @@ def test_firth_series_from_tiles_match_a_direct_search(frequency, effect):
     for width in 10.0 ** np.arange(1, -6, -1):
         best = max(best + np.linspace(-width, width, 21), key=penalised)
 
-    parts = [
-        firth.information_series(g[some], offset[some], firth.variance_series(offset[some]), -6.0, 9.0)
-        for some in np.array_split(np.arange(3000), 7)
-    ]
+    parts = [information_series(g[some], offset[some], -6.0, 9.0) for some in np.array_split(np.arange(3000), 7)]
     series = sum(np.pad(part, (0, max(map(len, parts)) - len(part))) for part in parts)
     score, low, high = np.array([[g @ (y - logistic.expit(offset))], [-6.0], [9.0]])
     fitted = firth.maximise_penalised(series[:, None], score, low, high)
@@ -163,7 +166,7 @@ def test_firth_series_from_tiles_match_a_direct_search(frequency, effect):
 
 def test_firth_maximum_outside_the_interval_is_reported():
     g, offset = np.ones(50), np.full(50, -3.0)
-    series = firth.information_series(g, offset, firth.variance_series(offset), -0.1, 1.0)
+    series = information_series(g, offset, -0.1, 1.0)
     assert np.isnan(firth.maximise_penalised(series[:, None], np.array([45.0]), *np.array([[-0.1], [1.0]]))).all()
 
 

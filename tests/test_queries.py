@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, running_together, selected
 SPLIT = [
     gene_tests.gene_study_binary,
     variant_tests.gwas_quantitative,
+    gene_tests.burden_drivers,
     models.polygenic_holdout,
     genotypes.ancestry_components,
     genotypes.ld_pruning,
@@ -20,6 +21,8 @@ SPLIT = [
 ]
 EXAMPLES = [
     variant_tests.gwas_binary,
+    variant_tests.gwas_from_filesets,
+    genotypes.fileset_audit,
     gene_tests.set_scores,
     annotation.score_mask_build,
     annotation.regulatory_mask_build,

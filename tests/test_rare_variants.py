@@ -1,21 +1,25 @@
 """The shortcuts that large cohorts and giant genes take agree with the direct computation."""
 
-from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from locusmill.numerics import cones, kernel
 from locusmill.numerics.logistic import expit
+from locusmill.numerics.normal import LN10, log_chi2_tails
 from locusmill.operators import firth
 from locusmill.operators.association import SparseColumns, score_columns, with_score_test
 from locusmill.operators.burden import GeneColumns, MaskRules
 from locusmill.operators.cohort import StudyDesign
 from locusmill.operators.gene_tests import GeneScores, KernelSets
 from locusmill.operators.null_models import NullModels
+from locusmill.queries import gene_tests
 from locusmill.runtime.scratch import materialize
-from locusmill.runtime.sizing import DENSE_REFIT
+from tests.dense_study import QUANTITATIVE, DenseStudy, cauchy, mixture_log10p, square_root
+from tests.statistical_checks import GENE, SBAT_ERROR, assert_close, beside
 from tests.support import as_pandas, assert_same_rows
 from tests.test_cohort import cohort_of
 
@@ -47,7 +51,7 @@ def test_every_way_of_refitting_agrees(spark, people, cohort, monkeypatch):
     counts = (6, 15, 40, 150, 2000)
     carriers = [rng.choice(N_SAMPLES, count, False, own / own.sum()) for count in counts for own in odds]
     calls, null = carrier_table(spark, carriers, "column_id"), NullModels.fit(cohort, ["ill"], firth=True)
-    tested = materialize(with_score_test(score_columns(SparseColumns(calls, 7000), null)))
+    tested = materialize(with_score_test(score_columns(SparseColumns(calls, 7000, 15), null)))
 
     def refit():
         refitted = firth.with_firth_refit(tested, calls, null).where("refitted")
@@ -57,11 +61,12 @@ def test_every_way_of_refitting_agrees(spark, people, cohort, monkeypatch):
         from_moments.append(flat.count())
         return baselines(flat, moments)
 
-    direct = refit()
+    with monkeypatch.context() as patch:
+        patch.setattr(firth, "MOMENT_TOLERANCE", 0)
+        direct = refit()
     assert len(direct) >= 8 and direct.extra.isna().all()
 
     from_moments, baselines = [], firth._baselines
-    monkeypatch.setattr(firth, "DENSE_REFIT", replace(DENSE_REFIT, default=0))
     monkeypatch.setattr(firth, "_baselines", count_baselines)
     assert_same_rows(refit(), direct, rtol=1e-7)
     assert 0 < from_moments[0] < len(direct)
@@ -74,28 +79,69 @@ def test_every_way_of_refitting_agrees(spark, people, cohort, monkeypatch):
     assert set(failed.extra) == {firth.NO_MAXIMUM} and failed.beta.isna().all()
 
 
-def test_sketched_kernel_tests_stay_near_the_exact_ones(spark, people, cohort):
-    """Genes of 900 variants, with and without blocks of light variants that share their carriers."""
+def test_kernel_tests_of_thousands_of_linked_columns_settle_near_the_exact_ones(spark, people, cohort):
+    """Genes of 900 and 3,000 variants, with blocks of light variants that share their carriers."""
     rng = np.random.default_rng(2)
     carriers, genes = [], []
-    for linked in (1, 30):
-        for effect in (0.0, 0.08, 0.25):
-            shifted = [np.exp(sign * effect * (people.level - people.age).to_numpy()) for sign in (1, -1, 0.3)]
-            pools = [rng.choice(N_SAMPLES, 200_000, p=own / own.sum()) for own in shifted]
-            own = [np.unique(rng.choice(pools[at % 3], 12 + int(rng.exponential(15)))) for at in range(900)]
-            carriers += [own[at - at % linked][:13] if at < 150 else own[at] for at in range(900)]
-            genes += [f"{linked}-{effect}"] * 900
+    for width, linked, effect in [(900, 1, 0.0), (900, 1, 0.25), (900, 30, 0.08), (900, 30, 0.25), (3000, 20, 0.06)]:
+        shifted = [np.exp(sign * effect * (people.level - people.age).to_numpy()) for sign in (1, -1, 0.3)]
+        pools = [rng.choice(N_SAMPLES, 200_000, p=own / own.sum()) for own in shifted]
+        own = [np.unique(rng.choice(pools[at % 3], 14 + int(rng.exponential(15)))) for at in range(width)]
+        own = [some[some % 41 > 0] for some in own]
+        carriers += [own[at - at % linked][:13] if at < width // 3 else own[at] for at in range(width)]
+        genes += [f"{width}-{linked}-{effect}"] * width
     members = pd.DataFrame({"gene": genes, "chrom": "1", "mask_name": "M", "aaf_bin": "0.01", "mac": 11})
-    members = spark.createDataFrame(members.assign(variant_idx=members.index))
-    calls = carrier_table(spark, carriers, "variant_idx")
-    columns = GeneColumns.collapse(calls, members, MaskRules(), for_kernels=True)
-    scores = GeneScores.compute(columns, NullModels.fit(cohort, ["level"]))
-
-    def tails(exact_columns):
-        sets = KernelSets.of(replace(scores, columns=replace(columns, rules=MaskRules(exact_columns=exact_columns))))
-        rows = as_pandas(sets.kernel_tests()).sort_values("gene")
-        return np.column_stack([np.stack(rows.kernel_log10p), rows.skato_log10p])
-
-    exact = tails(900)
-    assert exact.min() < 1 and exact.max() > 30
-    assert_allclose(tails(MaskRules.exact_columns), exact, atol=0.02, rtol=0.02)
+    listed = spark.createDataFrame(members.assign(variant_idx=members.index))
+    columns = GeneColumns.collapse(carrier_table(spark, carriers, "variant_idx"), listed, MaskRules(), for_kernels=True)
+    tested = as_pandas(KernelSets.of(GeneScores.compute(columns, NullModels.fit(cohort, ["level"]))).kernel_tests())
+    assert tested.skato_log10p.min() < 1 and tested.skato_log10p.max() > 30 and (tested.kernel_error <= 0.01).all()
+
+    basis = np.linalg.qr(np.column_stack([np.ones(N_SAMPLES), people.age]))[0]
+    for gene in tested.itertuples():
+        own = [carriers[column] for column in members.index[members.gene == gene.gene]]
+        calls = pd.DataFrame({"column": np.repeat(range(len(own)), list(map(len, own))), "person": np.concatenate(own)})
+        calls["dosage"] = 1 + (calls.person % 13 == 0)
+        pairs, products, loadings = calls.merge(calls, on="person"), np.zeros((len(own),) * 2), np.zeros((len(own), 2))
+        np.add.at(products, (pairs.column_x, pairs.column_y), pairs.dosage_x * pairs.dosage_y)
+        np.add.at(loadings, calls.column, basis[calls.person] * calls[["dosage"]].to_numpy())
+        weight = 25 * (1 - np.bincount(calls.column, calls.dosage) / (2 * N_SAMPLES)) ** 24
+        covariance = (products - loadings @ loadings.T) * weight * weight[:, None]
+
+        statistics = np.array([[gene.q_skat], [gene.q_burden]])
+        exact = kernel.kernel_tails(kernel.exact_spectrum(covariance[None]), *statistics)
+        assert_allclose([*gene.kernel_log10p, gene.skato_log10p], np.append(*exact) / -LN10, atol=0.02, rtol=0.02)
+        integrated = mixture_log10p(np.linalg.eigvalsh(covariance).clip(0), gene.q_skat)
+        assert_allclose(gene.kernel_log10p[0], integrated, atol=0.02, rtol=0.02)
+
+
+def test_the_same_sign_query_on_a_gene_of_fifteen_independent_burdens(spark, small_study, tmp_path):
+    """The gene's ids carry all three categories, in every frequency bin, and its carriers overlap."""
+    for path in Path(small_study).iterdir():
+        (tmp_path / path.name).write_bytes(path.read_bytes())
+    rng, positions = np.random.default_rng(3), 1000 + np.arange(270)
+    samples = rng.permutation(pd.read_parquet(tmp_path / "cohort_samples.parquet").sample_idx)[:250]
+    variants = pd.DataFrame({"variant_idx": positions, "chrom": "1", "pos": positions, "ref": "A", "alt": "G"})
+    variants = variants.assign(variant_id=[f"DRAGEN:chr1:{pos}:A:G" for pos in positions], filter_status="PASS")
+    calls = [(pos, sample) for pos in positions for sample in rng.choice(samples, (1, 3, 6)[pos % 3], replace=False)]
+    outsider = pd.read_parquet(tmp_path / "cohort_samples.parquet").query("psam_line == ''").sample_idx.item()
+    calls += [(pos, outsider) for pos in positions]
+    protein = {"chrom": "chr1", "uniprot_id": "PWIDE", "transcript_id": "T"}
+    tables = {
+        "seq_variants": variants,
+        "genotype_calls": pd.DataFrame(calls, columns=["variant_idx", "sample_idx"]).assign(dosage=np.int32(1)),
+        "missense_scores": variants.iloc[:, 2:5].assign(**protein, am_pathogenicity=np.float32([0.4, 0.9] * 135)),
+        "plof_variants": variants[["variant_id"]][:90].assign(gene="WIDE"),
+    }
+    for name, table in tables.items():
+        table.to_parquet(tmp_path / f"{name}.parquet", index=False)
+
+    rows = as_pandas(gene_tests.same_sign_burden_test(spark, str(tmp_path)))
+    expected = DenseStudy(str(tmp_path)).genes(QUANTITATIVE)
+    assert (rows.n_masks == 15).all()
+    assert_close(rows.drop(columns="log10p"), expected)
+    for gene in beside(rows, expected, GENE).itertuples():
+        draws = rng.standard_normal((40_000, 15)) @ square_root(gene.covariance).T
+        positives = (cones.nonnegative_fit(draws, np.broadcast_to(gene.covariance, (len(draws), 15, 15))) > 0).sum(1)
+        tails = np.exp(log_chi2_tails(np.array([gene.stat_up, gene.stat_down]), 15))
+        simulated = cauchy(-np.log10(tails @ np.bincount(positives, minlength=16)[1:] / len(draws)))
+        assert_allclose(gene.got_log10p, simulated, **SBAT_ERROR)

@@ -13,7 +13,8 @@ from locusmill.runtime.sizing import literal_table
 from locusmill.sources.result_files import read_result_slices
 from locusmill.sources.tables import SCHEMAS
 from locusmill.streaming import live_table
-from tests.small_study import day
+from locusmill.streaming import results as streamed_results
+from tests.small_study import day, table
 from tests.sql_statements import STATEMENTS
 from tests.support import assert_same_rows, file_times, rows_of, text_file
 
@@ -95,3 +96,18 @@ def test_streams_resume_without_losing_or_doubling(spark, small_study, dense, tm
     repeated = early[:0] if streamed == "genotype_calls" else early
     pq.write_table(rows.take(np.append(late, repeated)), arriving / "late.parquet")
     assert_same_rows(query(spark, str(tmp_path), f"{tmp_path}/out"), dense.sql(STATEMENTS[query]))
+
+
+def test_a_long_stream_leaves_few_commits_and_no_scratch_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streamed_results, "COMPACT_AFTER", 2)
+    (tmp_path / "in").mkdir()
+    for when in range(12):
+        delivery = (f"results/qt/chunk_{when % 2}_t.assoc.gz", day(when), f"GENPOS\n{when}")
+        pq.write_table(table([delivery], "file_path landed_at content", "sts"), tmp_path / f"in/{when}.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("scratch-*"))
+    arriving = spark.readStream.schema(SCHEMAS["run_files"]).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    streamed_results.follow_results(arriving, ["qt"], f"{tmp_path}/out").awaitTermination()
+    assert rows_of(ResultStore(spark, f"{tmp_path}/out").lines(), "pos") == [(10,), (11,)]
+    assert set(shared.glob("scratch-*")) == before
+    assert all(len(list(tmp_path.glob(f"out/{part}"))) <= 6 for part in ("lines/*", "deliveries/*", "_commits/*.json"))

@@ -1,5 +1,6 @@
 """Outputs that appear whole or not at all, scratch space and size checks."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 
 from locusmill.runtime.commits import CommittedFolder, ResumableOutput
 from locusmill.runtime.files import published
+from locusmill.runtime.joins import join_lookup
 from locusmill.runtime.scratch import materialize_counted, shared_folder
 from locusmill.runtime.sizing import broadcast_if_small, collect_bounded
 from locusmill.sources.text_files import read_numbered_lines, write_lines
@@ -63,6 +65,29 @@ def test_readers_see_only_whole_commits(spark, tmp_path):
     assert rows_of(folder.read("rows", "id bigint"), "id") == [(4,)]
 
 
+def test_only_a_writers_own_superseded_commits_are_discarded(spark, tmp_path):
+    def add(folder, number):
+        with folder.commit(replaces_all=number % 10 == 9) as commit:
+            text_file(Path(commit.path("rows"), "part.txt"), number)
+        folder.discard_superseded("rows")
+
+    add(CommittedFolder(spark, str(tmp_path)), 0)
+    later = CommittedFolder(spark, str(tmp_path))
+    for number in range(1, 102):
+        add(later, number)
+    assert sorted(int(lines_of(part)[0]) for part in tmp_path.glob("rows/*/part.txt")) == [0, *range(89, 102)]
+    assert rows_of(later.read("rows", "value string", "text"), "value") == [("100",), ("101",), ("99",)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_gives_the_plain_join_and_spreads_a_hot_key(splitting_spark, how):
+    rows = splitting_spark.range(6000).selectExpr("id", "if(id % 2 = 0, 1, nullif(id % 500, 7)) AS key")
+    lookup = splitting_spark.range(400).selectExpr("id % 300 AS key", "id AS value")
+    joined = join_lookup(rows, lookup, "key", 400, "id", how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert re.search(r"hashpartitioning\(key#\d+L, _salt", plan_of(joined))
+
+
 def test_a_restart_does_only_what_is_left_and_only_under_the_same_settings(spark, tmp_path):
     def stop_at_three(units, _):
         if 3 in units:
