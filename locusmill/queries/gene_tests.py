@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from locusmill.operators import burden
 from locusmill.operators.burden import MASK_BIN, SET, MaskRules
 from locusmill.operators.cohort import Cohort
-from locusmill.operators.drivers import leave_one_out
 from locusmill.operators.firth import with_firth_refit
 from locusmill.operators.gene_tests import GeneScores, KernelSets, by_rho, combine_burdens, omnibus_tests
+from locusmill.operators.leave_one_out import leave_one_out
 from locusmill.operators.masks import SCORE_DIALECT, MaskBundle
 from locusmill.operators.null_models import NullModels
 from locusmill.operators.results import BINARY, CASE_CONTROL_COUNTS, QUANTITATIVE, STATISTICS
