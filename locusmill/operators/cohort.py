@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
-from typing import Literal
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from locusmill.functions.probability import normal_quantile
 from locusmill.functions.text import blank_separated_fields
 from locusmill.operators.ordering import running_total
 from locusmill.runtime.joins import join_lookup
-from locusmill.runtime.scratch import materialize_measured
+from locusmill.runtime.parallel import concurrently
+from locusmill.runtime.scratch import materialize_counted, materialize_measured
 from locusmill.runtime.sizing import literal_table
 
 type SheetLayout = Literal["headerless", "headered"]
@@ -100,6 +101,8 @@ class Cohort:
     size: int
     excluded: dict[str, int]
     fingerprint: int | None
+    # What has been derived from the samples. Copies of the cohort whose table has further columns share it.
+    _derived: dict[Hashable, Any] = field(default_factory=dict, repr=False)
 
     @classmethod
     def assemble(cls, samples: DataFrame, phenotypes: DataFrame, covariates: DataFrame, design: StudyDesign) -> Cohort:
@@ -114,12 +117,13 @@ class Cohort:
         excluded = {reason: count for reason, count in sorted(zip(_EXCLUSIONS, counts, strict=True)) if count}
         return cls(aligned.where("exclusion IS NULL").drop("exclusion"), design, size, excluded, fingerprint)
 
-    @cached_property
+    @property
     def levels(self) -> dict[str, list[str]]:
         """The sorted values of each categorical covariate. They are a model's dimensions, so only models ask."""
         names = self.design.categorical
         values = [f"sort_array(collect_set(string({_covariate(name)})))" for name in names]
-        return dict(zip(names, self.table.selectExpr(*values).first(), strict=True)) if names else {}
+        found = self._once("levels", lambda: self.table.selectExpr(*values).first()) if names else ()
+        return dict(zip(names, found, strict=True))
 
     @property
     def terms(self) -> list[str]:
@@ -145,27 +149,38 @@ class Cohort:
     def responses(self, traits: Sequence[str], *carried: str) -> DataFrame:
         """Per sample and ``trait`` that it has, counted from 0: ``raw_value`` and the response ``y``.
 
-        A quantitative trait is replaced by the normal scores of its exact ``avg_rank``. Equal values are counted
-        before they are ranked, so a floor that a third of the cohort shares is a single row of the sort.
+        A quantitative trait is replaced by its :meth:`normal_scores`.
         """
-        values = F.posexplode(F.array(*map(self.trait_value, traits))).alias("trait", "raw_value")
-        present = self.table.select("sample_idx", *carried, values).where("raw_value IS NOT NULL")
-        quantitative = [at for at, name in enumerate(traits) if name not in self.design.binary]
-        is_ranked = F.col("trait").isin(quantitative)
-        ranked, unranked = present.where(is_ranked), present.where(~is_ranked).withColumn("y", F.col("raw_value"))
-        if not quantitative:
-            return unranked
-
-        tallies = ranked.groupBy("trait", "raw_value").count()
-        ranks = running_total(tallies, ["trait"], ["raw_value"], self.size, weight="count").selectExpr(
-            "trait",
-            "raw_value",
-            "running - (count - 1) / 2 AS avg_rank",
-            f"(avg_rank - {RANK_OFFSET}D) / (overall + 1 - 2 * {RANK_OFFSET}D) AS share",
-        )
-        scores = ranks.withColumn("y", normal_quantile("share")).drop("share")
-        scored = join_lookup(ranked, scores, ["trait", "raw_value"], self.size * len(quantitative), "sample_idx")
-        return scored if len(quantitative) == len(traits) else scored.unionByName(unranked, allowMissingColumns=True)
+        present, is_ranked, parts = self._values(traits, *carried), self._is_ranked(traits), []
+        if stored := self.normal_scores(traits):
+            scores, n_scores = stored
+            parts.append(join_lookup(present.where(is_ranked), scores, ["trait", "raw_value"], n_scores, "sample_idx"))
+        if set(traits) & set(self.design.binary):
+            parts.append(present.where(~is_ranked).withColumn("y", F.col("raw_value")))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    def normal_scores(self, traits: Sequence[str]) -> tuple[DataFrame, int] | None:
+        """The exact ``avg_rank`` and normal score ``y`` of each quantitative ``trait`` and ``raw_value``, counted.
+
+        Equal values are counted before they are ranked, so a floor that a third of the cohort shares is a single row
+        of the sort. The table is stored once for all models. Without a quantitative trait there is none.
+        """
+
+        def rank() -> tuple[DataFrame, int]:
+            tallies = self._values(traits).where(self._is_ranked(traits)).groupBy("trait", "raw_value").count()
+            ranks = running_total(tallies, ["trait"], ["raw_value"], self.size, weight="count").selectExpr(
+                "trait",
+                "raw_value",
+                "running - (count - 1) / 2 AS avg_rank",
+                f"(avg_rank - {RANK_OFFSET}D) / (overall + 1 - 2 * {RANK_OFFSET}D) AS share",
+            )
+            return materialize_counted(ranks.withColumn("y", normal_quantile("share")).drop("share"))
+
+        return None if set(traits) <= set(self.design.binary) else self._once(tuple(traits), rank)
+
+    def prepare_models(self, traits: Sequence[str]) -> None:
+        """Derive the design's levels and the traits' scores side by side, ahead of their use."""
+        concurrently(self.table.sparkSession, lambda: self.levels, lambda: self.normal_scores(traits))
 
     def validate_traits(self, traits: Sequence[str] | None = None) -> DataFrame:
         """Per trait, by default every column of the phenotypes, what its raw values look like."""
@@ -191,6 +206,18 @@ class Cohort:
             )
         )
 
+    def _once[T](self, key: Hashable, derive: Callable[[], T]) -> T:
+        if key not in self._derived:
+            self._derived[key] = derive()
+        return self._derived[key]
+
+    def _values(self, traits: Sequence[str], *carried: str) -> DataFrame:
+        values = F.posexplode(F.array(*map(self.trait_value, traits))).alias("trait", "raw_value")
+        return self.table.select("sample_idx", *carried, values).where("raw_value IS NOT NULL")
+
+    def _is_ranked(self, traits: Sequence[str]) -> Column:
+        return F.col("trait").isin([at for at, name in enumerate(traits) if name not in self.design.binary])
+
     def _indicators(self) -> list[tuple[str, str]]:
         return [(name, level) for name, levels in self.levels.items() for level in levels[1:]]
 

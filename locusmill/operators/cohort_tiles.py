@@ -42,6 +42,7 @@ class CohortTiles(Tiles):
 
         ``loco`` has a row per ``phenotype`` and ``sample_idx``, with an array over the numbered chromosomes.
         """
+        cohort.prepare_models(traits)
         table = cohort.table
         n_bytes = 8 * cohort.size * (len(cohort.terms) + len(traits) * (2 if loco is None else 1 + OFFSET_STRATA))
         spread = min(parts_of(cohort.size, TILE_SAMPLES.of(table)), cores(table), PARALLEL_TILES)

@@ -53,7 +53,9 @@ class WholeGenomeModel:
         spark = packed_rows.sparkSession
 
         def lay_out() -> tuple[ArrayLayout, CohortTiles, list[NullFit]]:
-            layout = ArrayLayout.of(cohort.table, cohort.size)
+            layout, _ = concurrently(
+                spark, lambda: ArrayLayout.of(cohort.table, cohort.size), lambda: cohort.prepare_models(traits)
+            )
             training = F.lit(True) if held_out is None else ~held_out.eqNullSafe(True)
             tiled = replace(cohort, table=layout.assign(cohort.table).withColumn("training", training))
             tiles = CohortTiles.pack(tiled, traits, layout.count, (*PLACE_COLUMNS, "training"))

@@ -71,11 +71,13 @@ class StoredPath:
 
         The file system joins them where it can. Otherwise a task copies them, so no byte passes the application.
         """
-        first, *rest = map(self.child, self.sizes())
+        sizes = self.sizes()
+        names = [name for name, size in sizes.items() if size] or list(sizes)[:1]
+        first, *rest = map(self.child, names)
         if not rest:
             return first
         if self._system.getScheme() == "file" or not self._system.hasPathCapability(self._path, CAN_CONCATENATE):
-            return self.child(_copied_together(self._spark, self.qualified(), list(self.sizes())))
+            return self.child(_copied_together(self._spark, self.qualified(), names))
         sources = self._spark.sparkContext._gateway.new_array(self._java("org.apache.hadoop.fs.Path"), len(rest))
         for place, part in enumerate(rest):
             sources[place] = part._path
