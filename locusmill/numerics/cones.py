@@ -60,7 +60,9 @@ def same_sign_test(scores: np.ndarray, covariance: np.ndarray) -> SameSignTest:
     unsettled = np.arange(len(scores))
     while len(unsettled) and n_points < MOST_POINTS:
         added = n_points or FIRST_POINTS
-        sums[unsettled] += added * mixture_weights(correlation[unsettled], added, seed=n_points)
+        # Traits with the same samples give a gene the same correlations.
+        distinct, which = np.unique(correlation[unsettled], axis=0, return_inverse=True)
+        sums[unsettled] += added * mixture_weights(distinct, added, seed=n_points)[which]
         n_points += added
         replicated = _combined_log10p(sums[unsettled], log_tails[unsettled, None])
         test.log10p[unsettled] = _combined_log10p(sums[unsettled].sum(axis=1), log_tails[unsettled])

@@ -6,12 +6,10 @@ from locusmill.queries.genotypes_sql import rare_variants, statistics_among
 
 
 def members_of(listed: str, masks: str, bins: tuple[float, ...] = (0.001, 0.01)) -> str:
-    in_bins = ", ".join(f"if(a.aaf <= {bound}, '{bound}', NULL)" for bound in bins)
+    in_bins = ", ".join(f"if(aaf <= {bound}, '{bound}', NULL)" for bound in bins)
     return f"""
-    SELECT DISTINCT gene, chrom, mask_name, aaf_bin, variant_idx, aaf, mac, passes_quantitative
-    FROM (
-        SELECT gene, v.chrom, mask_name, variant_idx, a.aaf, a.mac, passes_quantitative,
-               unnest([{in_bins}, if(a.mac = 1, 'singleton', NULL)]) AS aaf_bin
+    WITH annotated AS MATERIALIZED (
+        SELECT gene, v.chrom, mask_name, variant_idx, a.aaf, a.mac, passes_quantitative
         FROM seq_variants v
         JOIN ({listed}) USING (chrom, variant_id)
         JOIN ({rare_variants(max(bins))}) USING (variant_idx)
@@ -19,6 +17,8 @@ def members_of(listed: str, masks: str, bins: tuple[float, ...] = (0.001, 0.01))
         JOIN (SELECT mask_name, unnest(string_split(categories, ',')) AS category FROM ({masks})) USING (category)
         WHERE a.mac > 0
     )
+    SELECT DISTINCT gene, chrom, mask_name, aaf_bin, variant_idx, aaf, mac, passes_quantitative
+    FROM (SELECT *, unnest([{in_bins}, if(mac = 1, 'singleton', NULL)]) AS aaf_bin FROM annotated)
     WHERE aaf_bin IS NOT NULL"""
 
 

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,16 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not named and not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="locusmill-"))
+        context.setCheckpointDir(named or _local_folder().name)
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A new folder on this machine, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="locusmill-", ignore_cleanup_errors=True)
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose, or else a new one in the shared folder."""
     return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
