@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -29,12 +29,13 @@ from locusmill.llm.minhash import MinHash
 from locusmill.llm.spans import bounds_of, list_array, ranges
 from locusmill.llm.workers import map_texts, valid_text
 from locusmill.runtime.arrow import map_batches, vector
-from locusmill.runtime.joins import join_lookup
+from locusmill.runtime.joins import NARROW_ROW_BYTES, join_lookup
 from locusmill.runtime.scratch import materialize, materialize_counted, materialize_measured
 from locusmill.runtime.sizing import Budget
 
 # Shingles of the sets that rest together in a block.
 BLOCK_SHINGLES = Budget("spark.locmusill.blockShingles", 1 << 16)
+BATCH_LINKS = 10_000
 
 
 def group_near_duplicates(
@@ -87,6 +88,7 @@ class _Candidates:
     sets: DataFrame
     n_nodes: int
     n_buckets: int
+    set_bytes: float
     minhash: MinHash
 
     @classmethod
@@ -102,14 +104,15 @@ class _Candidates:
         )
         n_blocks = F.ceil(F.col("home.count") * F.col("n_shingles") / BLOCK_SHINGLES.of(nodes))
         block = F.xxhash64("home.bucket", F.pmod(F.xxhash64("node"), n_blocks))
-        placed, n_nodes = materialize_counted(placed.withColumn("block", block).drop("home"))
+        placed = placed.withColumn("block", block).drop("home")
+        placed, (n_nodes, mean_size) = materialize_measured(placed, "count(1)", "coalesce(avg(n_shingles), 0)")
 
         # Sets are larger than their texts, so only those of the candidates are stored, by reading the texts again.
         wanted = placed.select("node", "check", "block")
         shingled = _shingles(join_lookup(texts.toDF("node", "text"), wanted, "node", n_nodes), minhash)
         sets = materialize(shingled.where(F.hash("digest") == F.col("check")).select("node", "block", "shingles"))
         members = placed.select("node", "n_shingles", "centrality", "block", F.explode("buckets").alias("bucket"))
-        return cls(members, sets, n_nodes, n_buckets, minhash)
+        return cls(members, sets, n_nodes, n_buckets, NARROW_ROW_BYTES + 8 * mean_size, minhash)
 
     def links_to_central_hubs(self) -> DataFrame:
         hubs = self.members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("node"))
@@ -154,7 +157,10 @@ class _Candidates:
 
     def _confirmed_links(self, sets: DataFrame, visits: DataFrame) -> DataFrame:
         """Send each hub's set once to each block that it visits, and compare it there with all resting sets."""
-        visitors = sets.drop("block").join(visits.select("node", "block").distinct(), "node")
+        visits, n_visits = materialize_counted(visits.select("node", "block").distinct())
+        n_hubs = min(n_visits, self.n_nodes)
+        hubs = join_lookup(sets.drop("block"), visits.select("node").distinct(), "node", n_hubs)
+        visitors = join_lookup(visits, hubs, "node", n_hubs, "block", row_bytes=self.set_bytes)
         rows = sets.withColumn("visiting", F.lit(False)).unionByName(visitors.withColumn("visiting", F.lit(True)))
         minhash = self.minhash
         ordered = rows.repartition("block").sortWithinPartitions("block", "visiting")
@@ -198,18 +204,13 @@ def _links_of_blocks(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Ite
             sets = (shingles[start:end] for start, end in pairwise(vector(batch["shingles"].offsets)))
             yield from zip(*(batch[name].to_pylist() for name in ("block", "visiting", "node")), sets, strict=True)
 
-    links: list[tuple[int, int]] = []
-    for _, block_rows in groupby(rows(), itemgetter(0)):
-        for visiting, sets in groupby(block_rows, itemgetter(1)):
-            named = map(itemgetter(2, 3), sets)
-            if visiting:
-                links.extend(block.spanning_links(named, minhash))
-            else:
-                block = _Block(named)
-        if len(links) >= 10_000:
-            yield dict(zip(("node", "parent"), np.array(links).T, strict=True))
-            links.clear()
-    yield dict(zip(("node", "parent"), np.array(links, np.int64).reshape(-1, 2).T, strict=True))
+    def links() -> Iterator[tuple[int, int]]:
+        for _, block_rows in groupby(rows(), itemgetter(0)):
+            parts = (map(itemgetter(2, 3), sets) for _, sets in groupby(block_rows, itemgetter(1)))
+            yield from _Block(next(parts)).spanning_links(next(parts, ()), minhash)
+
+    for some in batched(links(), BATCH_LINKS):
+        yield dict(zip(("node", "parent"), np.array(some).T, strict=True))
 
 
 class _Block:
