@@ -5,11 +5,11 @@ Everything here lives in the shared folder that the session names in ``spark.che
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +26,15 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not named and not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(named or _local_folder().name)
+        context.setCheckpointDir(named or _local_folder())
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
+def _local_folder() -> str:
     """A new folder on this machine, which goes when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="locusmill-", ignore_cleanup_errors=True)
+    folder = tempfile.TemporaryDirectory(prefix="locusmill-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
