@@ -13,7 +13,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 FOLDS = 5
 # Spark sends Python up to 64 MiB at once, and the tokens or shingles of a batch are several times its text.
-BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "1m"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -20,9 +20,9 @@ from locusmill.llm.columns import text_or_empty
 from locusmill.llm.spans import run_starts
 
 # Text that array code takes at once. Its working arrays are some tens of times as large.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 # What a worker's cache of words may hold, and what Python adds to each entry.
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 32 << 20
 CACHE_ENTRY_BYTES = 120
 
 
