@@ -73,20 +73,20 @@ def runs_of_equal(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
 
 def map_batches(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Output], schema: str) -> DataFrame:
     """Apply ``work`` to the batches of each partition."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-    return frame.mapInArrow(lambda batches: _as_batches(work(batches), columns), schema)
+    columns = to_arrow_schema(parsed := StructType.fromDDL(schema))
+    return frame.mapInArrow(lambda batches: _as_batches(work(batches), columns), parsed)
 
 
 def map_groups(
     frame: DataFrame | Dealt, key: str, groups: int, work: Callable[[int, pa.Table], Output], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each group of a key that counts from 0 up to ``groups``. They are dealt evenly to tasks."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
+    columns = to_arrow_schema(parsed := StructType.fromDDL(schema))
 
     def apply(group, rows):
         return pa.Table.from_batches(_as_batches(work(group[0].as_py(), rows), columns), columns)
 
-    return _grouped(frame, key, groups).applyInArrow(apply, schema)
+    return _grouped(frame, key, groups).applyInArrow(apply, parsed)
 
 
 def map_cogroups(
@@ -98,12 +98,12 @@ def map_cogroups(
     schema: str,
 ) -> DataFrame:
     """As :func:`map_groups`, for the rows of two tables. Either side of a group may be empty."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
+    columns = to_arrow_schema(parsed := StructType.fromDDL(schema))
 
     def apply(group, left_rows, right_rows):
         return pa.Table.from_batches(_as_batches(work(group[0].as_py(), left_rows, right_rows), columns), columns)
 
-    return _grouped(left, key, groups).cogroup(_grouped(right, key, groups)).applyInArrow(apply, schema)
+    return _grouped(left, key, groups).cogroup(_grouped(right, key, groups)).applyInArrow(apply, parsed)
 
 
 def tasks_for(frame: DataFrame, groups: int) -> int:

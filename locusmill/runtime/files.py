@@ -76,7 +76,7 @@ class StoredPath:
         first, *rest = map(self.child, names)
         if not rest:
             return first
-        if self._system.getScheme() == "file" or not self._system.hasPathCapability(self._path, CAN_CONCATENATE):
+        if self.qualified().startswith("file:") or not self._system.hasPathCapability(self._path, CAN_CONCATENATE):
             return self.child(_copied_together(self._spark, self.qualified(), names))
         sources = self._spark.sparkContext._gateway.new_array(self._java("org.apache.hadoop.fs.Path"), len(rest))
         for place, part in enumerate(rest):

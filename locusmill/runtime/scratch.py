@@ -60,7 +60,7 @@ def materialized_briefly(frame: DataFrame) -> Iterator[DataFrame]:
 def _stored(frame: DataFrame) -> tuple[DataFrame, StoredPath]:
     spark = frame.sparkSession
     folder = temporary_folder(spark, shared_folder(spark))
-    frame.write.parquet(folder.location)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.location)
     return spark.read.schema(frame.schema).parquet(folder.location), folder
 
 
