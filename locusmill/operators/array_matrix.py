@@ -94,7 +94,7 @@ def _placed(samples: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ArrayMatrix:
-    """Stored cells.
+    """The cells of the matrix.
 
     A task sees a cell as its tile's fields, the numbers of its ``tile`` and ``slab``, the slab's ``blocks``, and
     the ``codes`` of its markers by its samples.
@@ -119,13 +119,14 @@ class ArrayMatrix:
 
         spark = samples.sparkSession
         (panel, slabs), layout = concurrently(spark, markers, lambda: ArrayLayout.of(samples, samples.count()))
-        return cls.decode(packed_rows, panel, slabs, layout, layout.bare_tiles(samples))
+        matrix = cls.decode(packed_rows, panel, slabs, layout, layout.bare_tiles(samples))
+        return replace(matrix, cells=checkpointed(matrix.cells))
 
     @classmethod
     def decode(
         cls, packed_rows: DataFrame, panel: MarkerPanel, slabs: list[Slab], layout: ArrayLayout, tiles: DataFrame
     ) -> ArrayMatrix:
-        """Regroup packed rows into cells. A call that no row holds is missing."""
+        """Regroup packed rows into cells. A call that no row holds is missing. Nothing is stored yet."""
         n_tiles, strip_bytes = layout.count, STRIP_SLOTS // 4
         heights = [sum(block.size for block in slab) for slab in slabs]
         pieces = (
@@ -155,7 +156,7 @@ class ArrayMatrix:
             assemble,
             _CELL_TABLE,
         )
-        return cls(checkpointed(cells), panel, slabs, layout.n_samples, n_tiles)
+        return cls(cells, panel, slabs, layout.n_samples, n_tiles)
 
     @contextmanager
     def kept_by_band(self) -> Iterator[ArrayMatrix]:

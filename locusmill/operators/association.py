@@ -50,6 +50,7 @@ _SCORED = (
 # A column's sums over its called or over its missing calls, as :func:`_sum_calls` describes them.
 _KEYS = ("column_id", "stratum", "missing")
 _SUMS = "trait int, column_id bigint, stratum int, missing int, sums array<double>"
+_LEAST_CELL_SHARE = 1 / 5
 
 
 @dataclass(frozen=True)
@@ -107,8 +108,10 @@ def _parts_for(n_columns: int, null: NullModels) -> int:
 def _summed(columns: SparseColumns, null: NullModels, finish: Callable[..., dict], schema: str) -> DataFrame:
     """What ``finish`` makes of each trait's sums over a shard of the columns and a band of the tiles."""
     tiles, fits = null.tiles, null.fits
-    full_cells = parts_of(columns.n_calls, CELL_CALLS.of(tiles.table))
-    shards = max(parts_of(full_cells, tiles.count), min(full_cells, parts_of(cores(tiles.table), tiles.bands)))
+    # Each shard costs a copy of the tiles, so idle cores get one only if it has a fair part of a cell's calls.
+    full_cells = columns.n_calls / CELL_CALLS.of(tiles.table)
+    for_cluster = min(parts_of(full_cells, _LEAST_CELL_SHARE), parts_of(cores(tiles.table), tiles.bands))
+    shards = max(parts_of(full_cells, tiles.count), for_cluster, _parts_for(columns.n_columns, null))
 
     def sum_band(cells: Cells) -> Output:
         totals: dict[int, list[tuple]] = {}
@@ -119,7 +122,6 @@ def _summed(columns: SparseColumns, null: NullModels, finish: Callable[..., dict
 
     tile = hashed_tile(tiles.count).alias("tile")
     rows = columns.calls.select("column_id", tiles.stratum(), "sample_idx", "dosage", tile)
-    shards = max(shards, _parts_for(columns.n_columns, null))
     return tiles.sweep(rows, F.xxhash64("column_id"), shards, sum_band, schema)
 
 

@@ -108,9 +108,11 @@ class Cohort:
     def assemble(cls, samples: DataFrame, phenotypes: DataFrame, covariates: DataFrame, design: StudyDesign) -> Cohort:
         """``samples`` has a raw ``psam_line`` or an ``iid``."""
         sheet = repair_sample_sheet(samples) if "psam_line" in samples.columns else samples
+        # A hash skips nulls, so it must be told where they are.
+        gaps = "".join(f", {_trait(name)} IS NULL" for name in phenotypes.drop("fid", "iid").columns)
         aligned, (fingerprint, size, *counts) = materialize_measured(
             align_samples(sheet, phenotypes, covariates, design),
-            "bit_xor(xxhash64(sample_idx, to_json(traits), to_json(covariates)))",
+            f"bit_xor(xxhash64(sample_idx, traits, covariates, exclusion{gaps}))",
             "count_if(exclusion IS NULL)",
             *(f"count_if(exclusion = '{reason}')" for reason in _EXCLUSIONS),
         )

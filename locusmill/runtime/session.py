@@ -24,7 +24,8 @@ RECOMMENDED_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Jobs are short there too, so the delays of loopback TCP and of checksum files are a good part of each.
+    # Tasks are short there too, so clearing large memory pages, loopback TCP and checksum files would dominate them.
+    "spark.buffer.pageSize": "2m",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
