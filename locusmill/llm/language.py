@@ -64,7 +64,8 @@ class LanguageModel:
             lettered = vector(pc.match_substring_regex(texts, LETTER))
             evidence = self.log_likelihoods(texts)[lettered]
             names[lettered] = np.array(self.languages, object)[evidence[:, :-1].argmax(axis=1)]
-            scores[lettered] = np.exp(evidence[:, :-1].max(axis=1) - np.logaddexp.reduce(evidence, axis=1))
+            posterior = np.exp(evidence[:, :-1].max(axis=1) - np.logaddexp.reduce(evidence, axis=1))
+            scores[lettered] = posterior.clip(np.finfo(float).tiny, 1)
         return {"lang_pred": names, "score": scores}
 
     def _score(self, words: list[bytes]) -> list[bytes]:
