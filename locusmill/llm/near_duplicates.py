@@ -35,6 +35,8 @@ from locusmill.runtime.sizing import Budget
 
 # Shingles of the sets that rest together in a block.
 BLOCK_SHINGLES = Budget("spark.locmusill.blockShingles", 1 << 16)
+# Sets that rest in a block however small they are, and hubs that visit one copy of it.
+BLOCK_SETS = Budget("spark.locusmill.blockSets", 160)
 BATCH_LINKS = 10_000
 
 
@@ -102,7 +104,8 @@ class _Candidates:
             F.sum("count").alias("centrality"),
             F.max(F.struct("count", "bucket")).alias("home"),
         )
-        n_blocks = F.ceil(F.col("home.count") * F.col("n_shingles") / BLOCK_SHINGLES.of(nodes))
+        share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES.of(nodes), F.lit(1 / BLOCK_SETS.of(nodes)))
+        n_blocks = F.ceil(F.col("home.count") * share)
         block = F.xxhash64("home.bucket", F.pmod(F.xxhash64("node"), n_blocks))
         placed = placed.withColumn("block", block).drop("home")
         placed, (n_nodes, mean_size) = materialize_measured(placed, "count(1)", "coalesce(avg(n_shingles), 0)")
@@ -156,14 +159,22 @@ class _Candidates:
         return contenders.select("bucket", "node", "block", F.expr("component != largest").alias("is_hub"))
 
     def _confirmed_links(self, sets: DataFrame, visits: DataFrame) -> DataFrame:
-        """Send each hub's set once to each block that it visits, and compare it there with all resting sets."""
+        """Send each hub's set once to each block that it visits, and compare it there with all resting sets.
+
+        A block with many visitors is copied, and each copy receives a part of them.
+        """
         visits, n_visits = materialize_counted(visits.select("node", "block").distinct())
         n_hubs = min(n_visits, self.n_nodes)
         hubs = join_lookup(sets.drop("block"), visits.select("node").distinct(), "node", n_hubs)
         visitors = join_lookup(visits, hubs, "node", n_hubs, "block", row_bytes=self.set_bytes)
         rows = sets.withColumn("visiting", F.lit(False)).unionByName(visitors.withColumn("visiting", F.lit(True)))
-        minhash = self.minhash
-        ordered = rows.repartition("block").sortWithinPartitions("block", "visiting")
+
+        most, minhash = BLOCK_SETS.of(sets), self.minhash
+        crowded = visits.groupBy("block").agg(F.ceil(F.count("*") / most).alias("copies")).where("copies > 1")
+        rows = join_lookup(rows, crowded, "block", n_visits // most, "node", "left").fillna(1, ["copies"])
+        own_copies = F.expr("if(visiting, array(pmod(hash(node), copies)), sequence(0, copies - 1))")
+        rows = rows.withColumn("copy", F.explode(own_copies)).withColumn("block", F.xxhash64("block", "copy"))
+        ordered = rows.drop("copy", "copies").repartition("block").sortWithinPartitions("block", "visiting")
         return map_batches(ordered, lambda batches: _links_of_blocks(batches, minhash), "node long, parent long")
 
 

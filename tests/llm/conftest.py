@@ -1,10 +1,10 @@
 import pytest
 
 from locusmill.llm.decontamination import AUTOMATON_TEXT_BYTES
-from locusmill.llm.near_duplicates import BLOCK_SHINGLES
+from locusmill.llm.near_duplicates import BLOCK_SETS, BLOCK_SHINGLES
 from locusmill.runtime.joins import KEY_ROWS, LOOKUP_BYTES
 
-TINY_BUDGETS = {LOOKUP_BYTES: 0, KEY_ROWS: 3, AUTOMATON_TEXT_BYTES: 400, BLOCK_SHINGLES: 150}
+TINY_BUDGETS = {LOOKUP_BYTES: 0, KEY_ROWS: 3, AUTOMATON_TEXT_BYTES: 400, BLOCK_SHINGLES: 150, BLOCK_SETS: 4}
 
 
 @pytest.fixture(scope="session")
