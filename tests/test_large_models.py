@@ -50,6 +50,7 @@ def test_a_design_of_many_terms(spark):
     assert_allclose(fit.coefficients[0], logistic(x, people.ill.to_numpy()), atol=1e-7)
 
 
+@pytest.mark.slow
 def test_a_stack_of_thousands_of_predictors(spark):
     """With few samples, each leave-one-out fit is cheap to repeat in its dual form."""
     rng, n_samples, n_blocks = np.random.default_rng(1), 40, 1650

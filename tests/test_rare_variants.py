@@ -79,6 +79,7 @@ def test_every_way_of_refitting_agrees(spark, people, cohort, monkeypatch):
     assert set(failed.extra) == {firth.NO_MAXIMUM} and failed.beta.isna().all()
 
 
+@pytest.mark.slow
 def test_kernel_tests_of_thousands_of_linked_columns_settle_near_the_exact_ones(spark, people, cohort):
     """Genes of 900 and 3,000 variants, with blocks of light variants that share their carriers."""
     rng = np.random.default_rng(2)
