@@ -12,6 +12,7 @@ The groups are therefore those that comparing all pairs of every bucket would gi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby, pairwise
@@ -29,7 +30,7 @@ from locusmill.llm.minhash import MinHash
 from locusmill.llm.spans import bounds_of, list_array, ranges
 from locusmill.llm.workers import map_texts, valid_text
 from locusmill.runtime.arrow import map_batches, vector
-from locusmill.runtime.joins import NARROW_ROW_BYTES, join_lookup
+from locusmill.runtime.joins import join_lookup
 from locusmill.runtime.scratch import materialize, materialize_counted, materialize_measured
 from locusmill.runtime.sizing import Budget
 
@@ -90,7 +91,6 @@ class _Candidates:
     sets: DataFrame
     n_nodes: int
     n_buckets: int
-    set_bytes: float
     minhash: MinHash
 
     @classmethod
@@ -107,15 +107,14 @@ class _Candidates:
         share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES.of(nodes), F.lit(1 / BLOCK_SETS.of(nodes)))
         n_blocks = F.ceil(F.col("home.count") * share)
         block = F.xxhash64("home.bucket", F.pmod(F.xxhash64("node"), n_blocks))
-        placed = placed.withColumn("block", block).drop("home")
-        placed, (n_nodes, mean_size) = materialize_measured(placed, "count(1)", "coalesce(avg(n_shingles), 0)")
+        placed, n_nodes = materialize_counted(placed.withColumn("block", block).drop("home"))
 
         # Sets are larger than their texts, so only those of the candidates are stored, by reading the texts again.
         wanted = placed.select("node", "check", "block")
         shingled = _shingles(join_lookup(texts.toDF("node", "text"), wanted, "node", n_nodes), minhash)
         sets = materialize(shingled.where(F.hash("digest") == F.col("check")).select("node", "block", "shingles"))
         members = placed.select("node", "n_shingles", "centrality", "block", F.explode("buckets").alias("bucket"))
-        return cls(members, sets, n_nodes, n_buckets, NARROW_ROW_BYTES + 8 * mean_size, minhash)
+        return cls(members, sets, n_nodes, n_buckets, minhash)
 
     def links_to_central_hubs(self) -> DataFrame:
         hubs = self.members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("node"))
@@ -166,7 +165,8 @@ class _Candidates:
         visits, n_visits = materialize_counted(visits.select("node", "block").distinct())
         n_hubs = min(n_visits, self.n_nodes)
         hubs = join_lookup(sets.drop("block"), visits.select("node").distinct(), "node", n_hubs)
-        visitors = join_lookup(visits, hubs, "node", n_hubs, "block", row_bytes=self.set_bytes)
+        # A set has no bound on its size, so sets are never broadcast.
+        visitors = join_lookup(visits, hubs, "node", n_hubs, "block", row_bytes=math.inf)
         rows = sets.withColumn("visiting", F.lit(False)).unionByName(visitors.withColumn("visiting", F.lit(True)))
 
         most, minhash = BLOCK_SETS.of(sets), self.minhash
