@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusmill.llm.bpe import encode_texts
-from locusmill.llm.corpus import learn_languages, prefer_small_batches, read_table, word_tokenizer
+from locusmill.llm.corpus import learn_languages, prefer_small_buffers, read_table, word_tokenizer
 from locusmill.llm.decontamination import decontaminate
 from locusmill.llm.language import UNDETERMINED, identify_languages
 from locusmill.llm.line_dedup import drop_repeated_lines
@@ -26,19 +26,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A text that is null or has no letter goes, and all do if there is no label to learn from.
     """
-    prefer_small_batches(spark)
+    prefer_small_buffers(spark)
     judged = identify_languages(_set_aside(docs), learn_languages(docs))
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each widely shared line in one document. Every row stays, even if its text becomes empty."""
+    prefer_small_buffers(spark)
     return _with_clean_text(drop_repeated_lines(_set_aside(docs)), docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies. Rows without words or id all stay."""
-    prefer_small_batches(spark)
+    prefer_small_buffers(spark)
     return drop_near_duplicates(docs)
 
 
@@ -50,7 +51,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids``, their ``decoded_text`` and ``n_tokens``. A null text has no tokens."""
-    prefer_small_batches(spark)
+    prefer_small_buffers(spark)
     return encode_texts(docs, word_tokenizer(), ("n_tokens", "token_ids", "decoded_text"))
 
 

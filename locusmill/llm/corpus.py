@@ -12,20 +12,27 @@ from locusmill.llm.vocabularies import text_pieces, tokenizer_file
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 FOLDS = 5
-# Spark sends Python up to 64 MiB at once, and the tokens or shingles of a batch are several times its text.
-BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "1m"
+# Session settings that bound what an executor holds outside its heap.
+SMALL_BUFFERS = {
+    # Spark sends Python up to 64 MiB at once, and the tokens or shingles of a batch are several times its text.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    # Each thread of a vectored file read keeps a direct buffer as large as the largest column chunk it has read.
+    # Nearly all bytes of a corpus are in one column, so reading columns side by side gains little.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``, a single file or a folder of parts."""
-    prefer_small_batches(spark)
+    prefer_small_buffers(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Keep batches of text small for the rest of the session, unless the user has chosen a size."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+def prefer_small_buffers(spark: SparkSession) -> None:
+    """Apply ``SMALL_BUFFERS`` for the rest of the session, except where the user has made a choice."""
+    for setting, value in SMALL_BUFFERS.items():
+        if all(spark.conf.get(name, None) is None for name in (setting, f"spark.hadoop.{setting}")):
+            spark.conf.set(setting, value)
 
 
 def held_out() -> Column:

@@ -2,7 +2,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from locusmill.llm.corpus import WORD_TOKENIZER
+from locusmill.llm.corpus import SMALL_BUFFERS, WORD_TOKENIZER, prefer_small_buffers
 from locusmill.llm.vocabularies import tokenizer_file
 from tests.llm.texts import DOCUMENTS, LONG_TEXTS, frame_of, prose, with_clashing_columns, write_tables
 
@@ -51,3 +51,14 @@ def test_stages_take_odd_rows_and_empty_tables(spark, benchmark_dir, name, stage
     expected = [tuple(row) for row in documents.collect() if row.text or name != "language_id"]
     assert sorted((row[:width] for row in result.collect()), key=repr) == sorted(expected, key=repr)
     assert stage(spark, frame_of(spark, [], DOCUMENTS), benchmark_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "chosen", [{}, {"parquet.hadoop.vectored.io.enabled": "true"}, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}]
+)
+def test_buffers_are_small_unless_the_user_has_chosen(spark, chosen):
+    session = spark.newSession()
+    for setting, value in chosen.items():
+        session.conf.set(setting, value)
+    prefer_small_buffers(session)
+    assert {setting: session.conf.get(setting) for setting in SMALL_BUFFERS} == SMALL_BUFFERS | chosen
