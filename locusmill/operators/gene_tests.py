@@ -21,6 +21,7 @@ from locusmill.operators.covariance import FAMILY, NARROW, map_covariances, own_
 from locusmill.operators.null_models import NullModels
 from locusmill.runtime.arrow import matrix, no_numbers, vector
 from locusmill.runtime.joins import join_lookup
+from locusmill.runtime.reports import warn_if_any
 from locusmill.runtime.scratch import materialize, materialize_measured
 from locusmill.runtime.sizing import KERNEL_SLOTS
 
@@ -198,6 +199,13 @@ class KernelSets:
         return tested.drop("earlier")
 
 
+def stored_with_warning(tested: DataFrame, unsettled: str) -> DataFrame:
+    """Compute the tests once, and warn of those whose refinement ended while ``unsettled`` still held."""
+    stored, (n_unsettled,) = materialize_measured(tested, f"count_if({unsettled})")
+    warn_if_any(n_unsettled, "set tests have a p-value that did not settle within its tolerance")
+    return stored
+
+
 def by_rho(kernel_tested: DataFrame) -> DataFrame:
     """One row per set and ``rho``, with the mixed statistic ``q_rho`` and its ``log10p``."""
     return (

@@ -12,7 +12,16 @@ from locusmill.operators import burden
 from locusmill.operators.burden import MASK_BIN, SET, MaskRules
 from locusmill.operators.cohort import Cohort
 from locusmill.operators.firth import with_firth_refit
-from locusmill.operators.gene_tests import GeneScores, KernelSets, by_rho, combine_burdens, omnibus_tests
+from locusmill.operators.gene_tests import (
+    KERNEL_UNSETTLED,
+    SBAT_UNSETTLED,
+    GeneScores,
+    KernelSets,
+    by_rho,
+    combine_burdens,
+    omnibus_tests,
+    stored_with_warning,
+)
 from locusmill.operators.leave_one_out import leave_one_out
 from locusmill.operators.masks import SCORE_DIALECT, MaskBundle
 from locusmill.operators.null_models import NullModels
@@ -114,7 +123,7 @@ def burden_cauchy_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_sign_burden_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test a gene's burdens jointly, with all their effects held to one direction (SBAT)."""
-    tested = _scores(spark, data_dir).same_sign_tests()
+    tested = stored_with_warning(_scores(spark, data_dir).same_sign_tests(), SBAT_UNSETTLED)
     return tested.selectExpr(*_GENE, "n_masks", "stat_up", "stat_down", "sbat_log10p AS log10p")
 
 
@@ -130,12 +139,13 @@ def set_scores_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def set_kernel_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each gene mask by SKAT, by its weighted burden and by six mixtures of the two."""
-    return by_rho(_kernel_sets(spark, data_dir).kernel_tests()).select(*_MASK, "rho", "q_rho", "log10p")
+    tested = stored_with_warning(_kernel_sets(spark, data_dir).kernel_tests(), KERNEL_UNSETTLED)
+    return by_rho(tested).select(*_MASK, "rho", "q_rho", "log10p")
 
 
 def skato_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each gene mask by its best mixture of SKAT and burden, correcting for the choice (SKAT-O)."""
-    tested = _kernel_sets(spark, data_dir).kernel_tests()
+    tested = stored_with_warning(_kernel_sets(spark, data_dir).kernel_tests(), KERNEL_UNSETTLED)
     return tested.selectExpr(*_MASK, "n_columns", "array_max(kernel_log10p) AS best_log10p", "skato_log10p AS log10p")
 
 
@@ -146,14 +156,19 @@ def acatv_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acato_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine each gene mask's ACAT-V test with all its mixtures of SKAT and burden (ACAT-O)."""
-    tested = _kernel_sets(spark, data_dir).all_tests()
+    tested = stored_with_warning(_kernel_sets(spark, data_dir).all_tests(), KERNEL_UNSETTLED)
     return tested.selectExpr(*_MASK, "acatv_log10p", "kernel_log10p", "acato_log10p AS log10p")
 
 
 def gene_omnibus_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one p-value per gene and quantitative trait, across all masks and kinds of test."""
     scores = _scores(spark, data_dir, for_kernels=True)
-    tested = omnibus_tests(scores.burden_tests(), scores.same_sign_tests(), KernelSets.of(scores).all_tests())
+    same_sign, by_mask = concurrently(
+        spark,
+        lambda: stored_with_warning(scores.same_sign_tests(), SBAT_UNSETTLED),
+        lambda: stored_with_warning(KernelSets.of(scores).all_tests(), KERNEL_UNSETTLED),
+    )
+    tested = omnibus_tests(scores.burden_tests(), same_sign, by_mask)
     return tested.select(*_GENE, "burden_log10p", "sbat_log10p", "acatv_log10p", "skato_log10p", "log10p")
 
 
