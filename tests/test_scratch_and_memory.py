@@ -4,8 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from locusmill.operators.tiles import reduce_units
 from locusmill.plans.whole_genome import WholeGenomeModel
 from locusmill.queries.cohort import analysed_cohort
+from locusmill.runtime.arrow import pack, unpacked
+from locusmill.runtime.sizing import literal_table
 from locusmill.sources.tables import StudyTables
 from tests.support import plan_of
 
@@ -19,3 +22,10 @@ def test_level_one_reads_the_saved_predictions_where_they_lie(spark, small_study
     assert "Exchange" not in plan_of(loco) and "ExistingRDD" not in plan_of(loco)
     with pytest.raises(Exception, match="of other samples or markers"):
         WholeGenomeModel.prepare(cohort, array.where("chrom != '1'"), ["height"], str(tmp_path)).stack()
+
+
+def test_only_a_few_partial_sums_are_left_for_one_task_to_hold(spark):
+    parts = literal_table(spark, [(unit, pack(unit)) for unit in range(60)], "unit int, packed binary")
+    left = reduce_units(parts, 2, 30).toArrow().sort_by("group")
+    assert left["group"].to_pylist() == [0, 1]
+    assert list(unpacked(left)) == [sum(range(30)), sum(range(30, 60))]
