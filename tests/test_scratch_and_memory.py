@@ -1,9 +1,14 @@
 """What jobs store, shuffle and hold in a task stays in proportion to their input."""
 
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from numpy.testing import assert_allclose
 
+from locusmill.operators import firth
 from locusmill.operators.tiles import reduce_units
 from locusmill.plans.whole_genome import WholeGenomeModel
 from locusmill.queries.cohort import analysed_cohort
@@ -29,3 +34,22 @@ def test_only_a_few_partial_sums_are_left_for_one_task_to_hold(spark):
     left = reduce_units(parts, 2, 30).toArrow().sort_by("group")
     assert left["group"].to_pylist() == [0, 1]
     assert list(unpacked(left)) == [sum(range(30)), sum(range(30, 60))]
+
+
+def test_firth_series_of_many_tiles_are_maximised_in_little_memory():
+    """The information is constant here, so each estimate is the score divided by it."""
+    n_columns, n_tiles, length = 1000, 100, 60
+    values = np.tile(np.eye(length)[0], n_columns * n_tiles)
+    series = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length, np.int32), values)
+    series = pa.ListArray.from_arrays(np.arange(0, len(series) + 1, n_tiles, np.int32), series)
+    score, ones = np.linspace(-50, 50, n_columns), np.ones(n_columns)
+    columns = {"trait": ones, "column_id": np.arange(n_columns), "score": score, "low": -ones, "high": ones}
+    batch = pa.record_batch(columns | {"series": series})
+    tracemalloc.start()
+    try:
+        beta = np.concatenate([fitted["beta"] for fitted in firth._maximise(iter([batch]))])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert_allclose(beta, score / n_tiles, atol=1e-10)
+    assert peak < values.nbytes / 2
