@@ -42,7 +42,7 @@ def leave_one_out(scores: GeneScores, calls: DataFrame, retest_below: float = DE
     trial = F.xxhash64("column_id", "variant_idx")
     trials, n_trials = materialize_counted(members.distinct().withColumn("combination", trial))
     exchanged = _exchanged_calls(calls, trials, n_trials)
-    parts = of_promising(columns.genotypes.calls, "sample_idx").unionByName(exchanged)
+    parts = of_promising(columns.genotypes.calls.drop("cluster"), "sample_idx").unionByName(exchanged)
     terms = trials.selectExpr(
         "combination",
         "stack(3, column_id, 1, xxhash64(combination, 'out'), -1, xxhash64(combination, 'in'), 1) AS (column_id, sign)",

@@ -4,18 +4,35 @@ import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from locusmill.operators import firth
+from locusmill.operators.association import SparseColumns, score_columns
+from locusmill.operators.cohort import StudyDesign
+from locusmill.operators.null_models import NullModels
 from locusmill.operators.tiles import reduce_units
 from locusmill.plans.whole_genome import WholeGenomeModel
 from locusmill.queries.cohort import analysed_cohort
 from locusmill.runtime.arrow import pack, unpacked
-from locusmill.runtime.sizing import literal_table
+from locusmill.runtime.sizing import CELL_CALLS, literal_table
 from locusmill.sources.tables import StudyTables
-from tests.support import plan_of
+from tests.support import as_pandas, assert_same_rows, plan_of
+from tests.test_cohort import cohort_of
+
+
+def shuffled_bytes(frame):
+    """The size of all rows that a DataFrame's own shuffles moved when it was collected."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
 
 
 def test_level_one_reads_the_saved_predictions_where_they_lie(spark, small_study, tmp_path):
@@ -53,3 +70,17 @@ def test_firth_series_of_many_tiles_are_maximised_in_little_memory():
         tracemalloc.stop()
     assert_allclose(beta, score / n_tiles, atol=1e-10)
     assert peak < values.nbytes / 2
+
+
+def test_the_cohort_is_not_copied_for_every_part_of_the_columns(spark):
+    session, rng, n_samples, covariates = spark.newSession(), np.random.default_rng(0), 2000, tuple("abcdefgh")
+    people = pd.DataFrame(rng.normal(size=(n_samples, 9)), columns=["level", *covariates])
+    null = NullModels.fit(cohort_of(session, people, StudyDesign(("level",), covariates=covariates)), ["level"])
+    calls = session.range(n_samples).selectExpr(
+        "if(id < 100, 0, id div 4) AS column_id", "'1' AS chrom", "id AS sample_idx", "int(nullif(id % 3, 0)) AS dosage"
+    )
+    coarse = score_columns(SparseColumns(calls, n_samples, 500), null)
+    session.conf.set(CELL_CALLS.setting, 50)
+    fine = score_columns(SparseColumns(calls, n_samples, 500), null)
+    assert_same_rows(*(as_pandas(scores).drop(columns="loadings") for scores in (fine, coarse)))
+    assert 0 < shuffled_bytes(fine) < 1.5 * shuffled_bytes(coarse)
