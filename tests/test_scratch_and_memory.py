@@ -1,5 +1,6 @@
 """What jobs store, shuffle and hold in a task stays in proportion to their input."""
 
+import re
 import tracemalloc
 from pathlib import Path
 
@@ -12,14 +13,15 @@ from numpy.testing import assert_allclose
 from locusmill.operators import firth
 from locusmill.operators.association import SparseColumns, score_columns
 from locusmill.operators.cohort import StudyDesign
+from locusmill.operators.masks import MaskBundle, count_sequenced
 from locusmill.operators.null_models import NullModels
 from locusmill.operators.tiles import reduce_units
 from locusmill.plans.whole_genome import WholeGenomeModel
 from locusmill.queries.cohort import analysed_cohort
 from locusmill.runtime.arrow import pack, unpacked
-from locusmill.runtime.sizing import CELL_CALLS, literal_table
+from locusmill.runtime.sizing import CELL_CALLS, SORTED_ROWS, literal_table
 from locusmill.sources.tables import StudyTables
-from tests.support import as_pandas, assert_same_rows, plan_of
+from tests.support import as_pandas, assert_same_rows, plan_of, rows_of
 from tests.test_cohort import cohort_of
 
 
@@ -84,3 +86,13 @@ def test_the_cohort_is_not_copied_for_every_part_of_the_columns(spark):
     fine = score_columns(SparseColumns(calls, n_samples, 500), null)
     assert_same_rows(*(as_pandas(scores).drop(columns="loadings") for scores in (fine, coarse)))
     assert 0 < shuffled_bytes(fine) < 1.5 * shuffled_bytes(coarse)
+
+
+def test_listed_ids_are_counted_in_tasks_of_bounded_rows(spark):
+    session = spark.newSession()
+    session.conf.set(SORTED_ROWS.setting, 100)
+    listed = session.range(500).selectExpr("'G' gene", "'1' chrom", "string(id % 400) variant_id", "'lof' category")
+    variants = session.range(300).selectExpr("string(2 * id) AS variant_id")
+    counted = count_sequenced(MaskBundle(None, listed, {"M1": ("lof",), "M2": ("lof", "other")}), variants)
+    assert re.search(r"hashpartitioning\(variant_id#\d+, 13\)", plan_of(counted))
+    assert rows_of(counted) == [("G", "1", "M1", 400, 200), ("G", "1", "M2", 400, 200)]
