@@ -12,6 +12,7 @@ from numpy.testing import assert_allclose
 
 from locusmill.operators import firth
 from locusmill.operators.association import SparseColumns, score_columns
+from locusmill.operators.burden import burden_dosages
 from locusmill.operators.cohort import StudyDesign
 from locusmill.operators.masks import MaskBundle, count_sequenced
 from locusmill.operators.null_models import NullModels
@@ -96,3 +97,16 @@ def test_listed_ids_are_counted_in_tasks_of_bounded_rows(spark):
     counted = count_sequenced(MaskBundle(None, listed, {"M1": ("lof",), "M2": ("lof", "other")}), variants)
     assert re.search(r"hashpartitioning\(variant_id#\d+, 13\)", plan_of(counted))
     assert rows_of(counted) == [("G", "1", "M1", 400, 200), ("G", "1", "M2", 400, 200)]
+
+
+def test_burdens_are_collapsed_in_tasks_of_bounded_calls(spark):
+    session = spark.newSession()
+    session.conf.set(CELL_CALLS.setting, 20)
+    cohort = cohort_of(session, pd.DataFrame({"level": np.arange(20.0)}), StudyDesign(("level",)))
+    members = session.range(13).selectExpr(
+        "'G' gene", "'1' chrom", "'M' mask_name", "'0.01' aaf_bin", "id variant_idx", "20L mac"
+    )
+    calls = session.range(260).selectExpr("id div 20 AS variant_idx", "id % 20 AS sample_idx", "1 AS dosage")
+    burdens = burden_dosages(calls, members, cohort)
+    assert re.search(r"hashpartitioning\(gene#\d+, chrom#\d+, sample_idx#\d+L, 13\)", plan_of(burdens))
+    assert rows_of(burdens, "max_dosage", "sum_dosage") == [(1, 13)] * 20
