@@ -11,18 +11,23 @@ import pytest
 from numpy.testing import assert_allclose
 
 from locusmill.operators import firth
+from locusmill.operators.array_matrix import ArrayMatrix
 from locusmill.operators.association import SparseColumns, score_columns
 from locusmill.operators.burden import burden_dosages
 from locusmill.operators.cohort import StudyDesign
 from locusmill.operators.masks import MaskBundle, count_sequenced
 from locusmill.operators.null_models import NullModels
+from locusmill.operators.stacking import StackedModel
 from locusmill.operators.tiles import reduce_units
 from locusmill.plans.whole_genome import WholeGenomeModel
+from locusmill.queries import models
 from locusmill.queries.cohort import analysed_cohort
 from locusmill.runtime.arrow import pack, unpacked
-from locusmill.runtime.sizing import CELL_CALLS, SORTED_ROWS, literal_table
+from locusmill.runtime.commits import CommittedFolder
+from locusmill.runtime.sizing import CELL_CALLS, PREDICTION_BYTES, SORTED_ROWS, literal_table
+from locusmill.sources.loco_files import by_chromosome
 from locusmill.sources.tables import StudyTables
-from tests.support import as_pandas, assert_same_rows, plan_of, rows_of
+from tests.support import as_pandas, assert_same_rows, plan_of, report_of, rows_of
 from tests.test_cohort import cohort_of
 
 
@@ -38,6 +43,32 @@ def shuffled_bytes(frame):
     return below(frame._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def traits_on_disk(folder):
+    """The traits that have files of predictions under a folder."""
+    return sorted({path.parent.name.removeprefix("phenotype=") for path in folder.glob("**/*.parquet")})
+
+
+@pytest.fixture
+def tight_disk(spark):
+    """A session with room for the block predictions of one trait."""
+    session = spark.newSession()
+    session.conf.set(PREDICTION_BYTES.setting, 1)
+    return session
+
+
+@pytest.fixture
+def blocks_at_level_one(tmp_path, monkeypatch):
+    """For each fit of level 1, the traits whose block predictions lay on disk when it began."""
+    seen, fit = [], StackedModel.fit
+
+    def watched(*arguments):
+        seen.append(traits_on_disk(tmp_path / "block_predictions"))
+        return fit(*arguments)
+
+    monkeypatch.setattr(StackedModel, "fit", watched)
+    return seen
+
+
 def test_level_one_reads_the_saved_predictions_where_they_lie(spark, small_study, tmp_path):
     tables = StudyTables(spark, small_study)
     cohort, array = analysed_cohort(tables), tables["array_genotypes"]
@@ -110,3 +141,27 @@ def test_burdens_are_collapsed_in_tasks_of_bounded_calls(spark):
     burdens = burden_dosages(calls, members, cohort)
     assert re.search(r"hashpartitioning\(gene#\d+, chrom#\d+, sample_idx#\d+L, 13\)", plan_of(burdens))
     assert rows_of(burdens, "max_dosage", "sum_dosage") == [(1, 13)] * 20
+
+
+def test_traits_take_turns_on_disk(tight_disk, small_study, tmp_path, blocks_at_level_one, monkeypatch):
+    tables, traits, decoded, decode = StudyTables(tight_disk, small_study), ["height", "gout"], [], ArrayMatrix.decode
+    monkeypatch.setattr(ArrayMatrix, "decode", lambda *arguments: decoded.append(1) or decode(*arguments))
+    _, in_turn = models.first_stage(tables, traits, str(tmp_path), keep_blocks=False)
+    assert blocks_at_level_one == [["height"], ["gout"]] and len(decoded) == 1
+    assert traits_on_disk(tmp_path / "block_predictions") == []
+
+    _, together = models.first_stage(tables, traits, str(tmp_path / "kept"))
+    assert traits_on_disk(tmp_path / "kept/block_predictions") == ["gout", "height"]
+    assert_same_rows(*map(by_chromosome, (in_turn, together)))
+    assert report_of(tmp_path, "whole_genome_model") == report_of(tmp_path / "kept", "whole_genome_model")
+
+
+def test_a_run_discards_no_commit_of_another(spark, tmp_path):
+    earlier, later = (CommittedFolder(spark, str(tmp_path)) for _ in range(2))
+    for folder in (earlier, later):
+        with folder.commit() as commit:
+            Path(commit.path("rows")).mkdir(parents=True)
+    first = earlier.commits()[0]
+    later.discard_own("rows")
+    assert later.commits() == [first]
+    assert list((tmp_path / "rows").iterdir()) == [Path(first.path("rows"))]
