@@ -19,9 +19,10 @@ from locusmill.operators.masks import MaskBundle, count_sequenced
 from locusmill.operators.null_models import NullModels
 from locusmill.operators.stacking import StackedModel
 from locusmill.operators.tiles import reduce_units
+from locusmill.plans.study import StudyOptions, polygenic_null
 from locusmill.plans.whole_genome import WholeGenomeModel
-from locusmill.queries import models
-from locusmill.queries.cohort import analysed_cohort
+from locusmill.queries import models, variant_tests
+from locusmill.queries.cohort import DESIGN, analysed_cohort
 from locusmill.runtime.arrow import pack, unpacked
 from locusmill.runtime.commits import CommittedFolder
 from locusmill.runtime.sizing import CELL_CALLS, PREDICTION_BYTES, SORTED_ROWS, literal_table
@@ -165,3 +166,10 @@ def test_a_run_discards_no_commit_of_another(spark, tmp_path):
     later.discard_own("rows")
     assert later.commits() == [first]
     assert list((tmp_path / "rows").iterdir()) == [Path(first.path("rows"))]
+
+
+def test_a_study_frees_its_block_predictions_before_it_tests(spark, small_study, tmp_path):
+    inputs = variant_tests.study_inputs(StudyTables(spark, small_study))
+    polygenic_null(inputs.cohort(DESIGN), inputs, "bt", str(tmp_path), StudyOptions())
+    assert traits_on_disk(tmp_path / "block_predictions") == []
+    assert traits_on_disk(tmp_path / "loco") == sorted(DESIGN.binary)
