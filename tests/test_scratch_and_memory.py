@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
-from locusmill.operators import firth
+from locusmill.operators import covariance, firth
 from locusmill.operators.array_matrix import ArrayMatrix
 from locusmill.operators.association import SparseColumns, score_columns
 from locusmill.operators.burden import burden_dosages
@@ -173,3 +173,22 @@ def test_a_study_frees_its_block_predictions_before_it_tests(spark, small_study,
     polygenic_null(inputs.cohort(DESIGN), inputs, "bt", str(tmp_path), StudyOptions())
     assert traits_on_disk(tmp_path / "block_predictions") == []
     assert traits_on_disk(tmp_path / "loco") == sorted(DESIGN.binary)
+
+
+def products_of(spark, n_covariates, calls, n_samples=2000):
+    """The products of one family, in which columns 0 and 1 have a slot each."""
+    names = tuple(f"x{at}" for at in range(n_covariates))
+    people = pd.DataFrame(np.random.default_rng(0).normal(size=(n_samples, 1 + len(names))), columns=["level", *names])
+    null = NullModels.fit(cohort_of(spark, people, StudyDesign(("level",), covariates=names)), ["level"])
+    slots = spark.range(2).selectExpr(
+        *("0 trait", "7L family", "2 width", "10L set_alleles", "id column_id", "0 stratum", "int(id) slot"),
+        *("double(id + 2) coefficient", "0.25D a1freq"),
+    )
+    return covariance._products(slots, SparseColumns(calls, calls.count(), 2), null)
+
+
+def test_covariances_shuffle_no_covariates(spark):
+    calls = spark.range(20).selectExpr("id % 2 AS column_id", "id div 2 AS sample_idx", "1 AS dosage")
+    few, many = (products_of(spark, n_covariates, calls) for n_covariates in (1, 20))
+    assert [sum(row.product for row in products.collect()) for products in (few, many)] == [60, 60]
+    assert 0 < shuffled_bytes(many) < 1.1 * shuffled_bytes(few)
