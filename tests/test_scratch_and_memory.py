@@ -192,3 +192,9 @@ def test_covariances_shuffle_no_covariates(spark):
     few, many = (products_of(spark, n_covariates, calls) for n_covariates in (1, 20))
     assert [sum(row.product for row in products.collect()) for products in (few, many)] == [60, 60]
     assert 0 < shuffled_bytes(many) < 1.1 * shuffled_bytes(few)
+
+
+def test_penalties_are_compared_trait_by_trait(spark, tight_disk, small_study, tmp_path, blocks_at_level_one):
+    in_turn = models.ridge_level1(tight_disk, small_study, str(tmp_path))
+    assert blocks_at_level_one == [[trait] for trait in DESIGN.quantitative]
+    assert_same_rows(in_turn, models.ridge_level1(spark, small_study))
