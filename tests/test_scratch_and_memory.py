@@ -198,3 +198,14 @@ def test_penalties_are_compared_trait_by_trait(spark, tight_disk, small_study, t
     in_turn = models.ridge_level1(tight_disk, small_study, str(tmp_path))
     assert blocks_at_level_one == [[trait] for trait in DESIGN.quantitative]
     assert_same_rows(in_turn, models.ridge_level1(spark, small_study))
+
+
+def test_a_scan_from_saved_predictions_begins_without_block_predictions(spark, small_study, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(variant_tests, "run_gwas", stop)
+    with pytest.raises(InterruptedError):
+        variant_tests.gwas_strict_resume(spark, small_study, str(tmp_path))
+    assert traits_on_disk(tmp_path / "block_predictions") == []
+    assert traits_on_disk(tmp_path / "loco") == sorted(DESIGN.quantitative)
