@@ -209,3 +209,10 @@ def test_a_scan_from_saved_predictions_begins_without_block_predictions(spark, s
         variant_tests.gwas_strict_resume(spark, small_study, str(tmp_path))
     assert traits_on_disk(tmp_path / "block_predictions") == []
     assert traits_on_disk(tmp_path / "loco") == sorted(DESIGN.quantitative)
+
+
+def test_a_site_is_predicted_trait_by_trait(spark, tight_disk, small_study, tmp_path, blocks_at_level_one):
+    in_turn = models.polygenic_holdout(tight_disk, small_study, str(tmp_path))
+    assert blocks_at_level_one == [[trait] for trait in DESIGN.quantitative]
+    assert in_turn.count()
+    assert_same_rows(in_turn, models.polygenic_holdout(spark, small_study))
