@@ -216,3 +216,12 @@ def test_a_site_is_predicted_trait_by_trait(spark, tight_disk, small_study, tmp_
     assert blocks_at_level_one == [[trait] for trait in DESIGN.quantitative]
     assert in_turn.count()
     assert_same_rows(in_turn, models.polygenic_holdout(spark, small_study))
+
+
+def test_packed_rows_are_shuffled_only_to_their_cells(spark, small_study, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = StudyTables(session, small_study)
+    model = WholeGenomeModel.prepare(analysed_cohort(tables), tables["array_genotypes"], ["gout"], str(tmp_path))
+    matrix = ArrayMatrix.decode(model.packed_rows, model.panel, model.panel.slabs(100), model.layout, model.tiles.table)
+    assert not re.search(r"hashpartitioning\((marker_id|array_batch)", plan_of(matrix.cells))
