@@ -225,3 +225,11 @@ def test_packed_rows_are_shuffled_only_to_their_cells(spark, small_study, tmp_pa
     model = WholeGenomeModel.prepare(analysed_cohort(tables), tables["array_genotypes"], ["gout"], str(tmp_path))
     matrix = ArrayMatrix.decode(model.packed_rows, model.panel, model.panel.slabs(100), model.layout, model.tiles.table)
     assert not re.search(r"hashpartitioning\((marker_id|array_batch)", plan_of(matrix.cells))
+
+
+def test_a_call_without_a_partner_is_not_sent_to_its_tile(spark):
+    paired = spark.range(4).selectExpr("id % 2 AS column_id", "id div 2 AS sample_idx", "if(id < 3, 1, NULL) AS dosage")
+    lone = spark.range(2, 2000).selectExpr("id % 2 AS column_id", "id AS sample_idx", "1 AS dosage")
+    few, many = (products_of(spark, 1, calls) for calls in (paired, paired.union(lone)))
+    assert [sum(row.product for row in products.collect()) for products in (few, many)] == [9, 9]
+    assert 0 < shuffled_bytes(many) < 1.1 * shuffled_bytes(few)
