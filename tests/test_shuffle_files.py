@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from locusmill.plans import gwas
-from locusmill.queries import variant_tests
+from locusmill.plans import gene_study, gwas
+from locusmill.queries import gene_tests, variant_tests
 from locusmill.runtime.scratch import SHUFFLE_CLEANUP_SETTING, shuffles_released
 
 
@@ -58,3 +58,7 @@ def test_the_last_block_to_end_restores_the_setting(spark, own):
 
 def test_a_variant_study_releases_its_shuffles(spark, small_study, monkeypatch):
     assert_releases_shuffles(variant_tests.gwas_quantitative, gwas, spark, small_study, monkeypatch)
+
+
+def test_a_gene_study_releases_its_shuffles(spark, small_study, monkeypatch):
+    assert_releases_shuffles(gene_tests.regulatory_gene_study, gene_study, spark, small_study, monkeypatch)
