@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from locusmill.plans import gene_study, gwas
+from locusmill.plans import fileset_gwas, gene_study, gwas
 from locusmill.queries import gene_tests, variant_tests
 from locusmill.runtime.scratch import SHUFFLE_CLEANUP_SETTING, shuffles_released
 
@@ -62,3 +62,7 @@ def test_a_variant_study_releases_its_shuffles(spark, small_study, monkeypatch):
 
 def test_a_gene_study_releases_its_shuffles(spark, small_study, monkeypatch):
     assert_releases_shuffles(gene_tests.regulatory_gene_study, gene_study, spark, small_study, monkeypatch)
+
+
+def test_a_study_of_filesets_releases_its_shuffles(spark, small_study, monkeypatch):
+    assert_releases_shuffles(variant_tests.gwas_from_filesets, fileset_gwas, spark, small_study, monkeypatch)
