@@ -9,9 +9,11 @@ import pytest
 from locusmill.operators import covariance
 from locusmill.operators.burden import GeneColumns, MaskRules
 from locusmill.operators.cohort import StudyDesign
+from locusmill.operators.gene_maps import GeneMap
 from locusmill.operators.gene_tests import GeneScores, KernelSets
 from locusmill.operators.null_models import NullModels
 from locusmill.runtime.joins import LOOKUP_BYTES
+from locusmill.runtime.sizing import BROADCAST_BYTES
 from tests.support import plan_of, rows_of
 from tests.test_cohort import cohort_of
 from tests.test_large_models import session_with
@@ -52,3 +54,14 @@ def test_the_linkage_of_a_wide_set_moves_no_calls_of_other_sets(session):
     few, many = (covariance._linkage(members, 2, own) for own in (calls.where("column_id < 2"), calls))
     assert rows_of(few) == rows_of(many) == [(0, 7, column, pytest.approx(1.8)) for column in (0, 1)]
     assert 0 < shuffled_bytes(many) == shuffled_bytes(few)
+
+
+@pytest.mark.parametrize("budget", [BROADCAST_BYTES.default, 0])
+def test_the_scores_of_a_giant_protein_do_not_meet_in_one_task(spark, budget):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    session = session_with(spark, settings | {BROADCAST_BYTES.setting: budget})
+    scores = session.range(40_000, numPartitions=4).selectExpr("id AS pos", "if(id < 10, NULL, 'P1') AS uniprot_id")
+    gene_map = GeneMap.by_protein(session.range(3).selectExpr("'P' || id AS entry", "'G' || id AS gene_names"))
+    assigned = gene_map.assign(scores).selectExpr("gene", "spark_partition_id() AS task")
+    genes, sizes = zip(*rows_of(assigned.groupBy("gene", "task").count(), "gene", "count"), strict=True)
+    assert set(genes) == {"G1"} and sum(sizes) == 39_990 and max(sizes) < 20_000
