@@ -12,9 +12,10 @@ from locusmill.operators.cohort import StudyDesign
 from locusmill.operators.gene_maps import GeneMap
 from locusmill.operators.gene_tests import GeneScores, KernelSets
 from locusmill.operators.null_models import NullModels
+from locusmill.queries import gene_tests
 from locusmill.runtime.joins import LOOKUP_BYTES
 from locusmill.runtime.sizing import BROADCAST_BYTES
-from tests.support import plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 from tests.test_cohort import cohort_of
 from tests.test_large_models import session_with
 from tests.test_scratch_and_memory import shuffled_bytes
@@ -65,3 +66,15 @@ def test_the_scores_of_a_giant_protein_do_not_meet_in_one_task(spark, budget):
     assigned = gene_map.assign(scores).selectExpr("gene", "spark_partition_id() AS task")
     genes, sizes = zip(*rows_of(assigned.groupBy("gene", "task").count(), "gene", "count"), strict=True)
     assert set(genes) == {"G1"} and sum(sizes) == 39_990 and max(sizes) < 20_000
+
+
+def test_single_variant_tests_are_combined_without_storing_loadings(session, columns_and_null, monkeypatch):
+    (columns, null), stored, sets_of = columns_and_null, [], KernelSets.of
+    expected = sets_of(GeneScores.compute(columns, null)).acatv_tests().withColumnRenamed("acatv_log10p", "log10p")
+    monkeypatch.setattr(gene_tests, "_coding_masks", lambda _: (None, None, None))
+    monkeypatch.setattr(gene_tests, "gene_columns", lambda *_: columns)
+    monkeypatch.setattr(NullModels, "fit", lambda *_, **__: null)
+    monkeypatch.setattr(KernelSets, "of", lambda scores: stored.extend(scores.table.columns) or sets_of(scores))
+    tested = gene_tests.acatv_test(session, "")
+    assert "score" in stored and "loadings" not in stored and tested.count() == 2
+    assert_same_rows(tested, expected.select(tested.columns))
