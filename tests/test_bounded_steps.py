@@ -3,11 +3,21 @@
 import threading
 from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from locusmill.operators.association import SparseColumns
-from locusmill.operators.gene_tests import KernelSets
+from locusmill.operators.association import SparseColumns, scoring_waves
+from locusmill.operators.burden import MaskRules
+from locusmill.operators.cohort import StudyDesign
+from locusmill.operators.gene_tests import GeneScores, KernelSets
+from locusmill.operators.masks import MaskBundle
+from locusmill.operators.null_models import NullModels
+from locusmill.operators.variant_qc import Genotypes
 from locusmill.plans import gene_study
+from locusmill.runtime.sizing import STEP_CALLS
+from tests.support import assert_same_rows
+from tests.test_cohort import cohort_of
 from tests.test_large_models import session_with
 
 
@@ -29,3 +39,41 @@ def test_the_tests_of_a_large_study_take_turns(spark, monkeypatch, n_calls, in_t
     with pytest.raises(InterruptedError):
         gene_study._run_tests(scores, "qt", gene_study.GeneStudyOptions())
     assert [thread is threading.current_thread() for thread in threads] == [in_turn] * 3
+
+
+def six_genes(spark):
+    """Genotypes, cohort and masks of 10,000 samples. Each of 18 variants has 8, 9 or 30 carriers and 30 gaps."""
+    people = pd.DataFrame({"level": np.random.default_rng(0).normal(size=10_000)})
+    cohort = cohort_of(spark, people, StudyDesign(("level",)))
+    variants = spark.range(18).selectExpr(
+        "id variant_idx", "'1' chrom", "id pos", "string(id) variant_id", "'A' ref", "'C' alt", "'PASS' filter_status"
+    )
+    rows = [
+        (variant, 5 * variant + at, 1 if at >= 30 else None)
+        for variant in range(18)
+        for at in range(30 + (8, 9, 30)[variant // 6])
+    ]
+    calls = spark.createDataFrame(rows, "variant_idx long, sample_idx long, dosage int")
+    listed = variants.selectExpr("string(variant_idx % 6) gene", "chrom", "variant_id", "'lof' category")
+    return Genotypes(variants, cohort.table, calls), cohort, MaskBundle(None, listed, {"M": ("lof",)})
+
+
+@pytest.fixture(scope="module")
+def genes(spark):
+    return six_genes(spark.newSession())
+
+
+@pytest.fixture(scope="module")
+def scores(genes):
+    columns = gene_study.gene_columns(*genes, "qt", MaskRules(), for_kernels=True)
+    return GeneScores.compute(columns, NullModels.fit(genes[1], ["level"]))
+
+
+def test_columns_are_scored_in_waves_with_the_same_results(spark, scores):
+    columns, null = scores.columns, scores.null
+    sizes = [share.calls.count() for share in columns.genotypes.split(3)]
+    assert max(sizes) < sum(sizes) == columns.genotypes.n_calls
+    in_waves = GeneScores.compute(columns, null, waves=3)
+    assert_same_rows(in_waves.table.drop("loadings"), scores.table.drop("loadings"))
+    calls = session_with(spark, {STEP_CALLS.setting: 1}).range(1)
+    assert [scoring_waves(SparseColumns(calls, n_calls, 1), null) for n_calls in (0, 100_000, 300_000)] == [1, 1, 3]
