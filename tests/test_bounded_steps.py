@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from locusmill.operators import tiles
 from locusmill.operators.association import SparseColumns, scoring_waves
 from locusmill.operators.burden import MaskRules
 from locusmill.operators.cohort import StudyDesign
@@ -77,3 +78,13 @@ def test_columns_are_scored_in_waves_with_the_same_results(spark, scores):
     assert_same_rows(in_waves.table.drop("loadings"), scores.table.drop("loadings"))
     calls = session_with(spark, {STEP_CALLS.setting: 1}).range(1)
     assert [scoring_waves(SparseColumns(calls, n_calls, 1), null) for n_calls in (0, 100_000, 300_000)] == [1, 1, 3]
+
+
+@pytest.mark.parametrize("own, most", [(None, 3), ("512k", 1)])
+def test_a_pass_takes_few_large_rows_at_a_time(spark, own, most):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    session = session_with(spark, {setting: own} if own else {})
+    megabytes = session.range(16, numPartitions=1).selectExpr("binary(repeat(string(id % 10), 1000000)) AS packed")
+    lengths = tiles.Tiles(megabytes, 16, unpack=lambda batch: [len(batch)]).fold(lambda n: {"rows": [n]}, 100)["rows"]
+    assert sum(lengths) == 16 and max(lengths) <= most
+    assert session.conf.get(setting, None) == own
