@@ -1,13 +1,16 @@
 """What lies on disk at once, and what a Python worker holds, is bounded however large the study."""
 
 import threading
+import tracemalloc
+from contextlib import contextmanager
 from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from locusmill.operators import tiles
+from locusmill.operators import cohort_tiles, tiles
 from locusmill.operators.association import SparseColumns, scoring_waves
 from locusmill.operators.burden import MaskRules
 from locusmill.operators.cohort import StudyDesign
@@ -88,3 +91,30 @@ def test_a_pass_takes_few_large_rows_at_a_time(spark, own, most):
     lengths = tiles.Tiles(megabytes, 16, unpack=lambda batch: [len(batch)]).fold(lambda n: {"rows": [n]}, 100)["rows"]
     assert sum(lengths) == 16 and max(lengths) <= most
     assert session.conf.get(setting, None) == own
+
+
+@contextmanager
+def allocating_less_than(n_bytes):
+    tracemalloc.start()
+    try:
+        yield
+        assert tracemalloc.get_traced_memory()[1] < n_bytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_offsets_are_packed_without_whole_copies(genes, monkeypatch):
+    """Sample 0 has no predictions."""
+    n, cohort = 50_000, genes[1]
+    monkeypatch.setattr(cohort_tiles, "map_cogroups", lambda *arguments: arguments[4])
+    monkeypatch.setattr(cohort_tiles, "checkpointed", lambda assemble: assemble)
+    monkeypatch.setattr(cohort_tiles, "pack", lambda tile: tile)
+    loco = cohort.table.selectExpr("sample_idx", "'level' AS phenotype", "array(0D) AS loco")
+    assemble = cohort_tiles.CohortTiles.hashed(cohort, ["level"], loco).table
+    samples = pa.table({"sample_idx": np.arange(n), "x": [[1.0]] * n})
+    values = {"y": [2.0] * n + [None] * n, "loco": [[]] * n + [None] + [[22.0] * 23] * (n - 1)}
+    rows = pa.table({"sample_idx": np.arange(2 * n) % n, "trait": np.zeros(2 * n, int)} | values)
+    with allocating_less_than(1.5 * 8 * 24 * n):
+        (tile,) = (row["packed"] for row in assemble(0, samples, rows))
+    assert (tile.y == 2).all() and tile.has_offsets.ravel().tolist() == [False] + [True] * (n - 1)
+    assert (tile.offsets[0] == 0).all() and (tile.offsets[1:] == [22] * 23 + [23]).all()
