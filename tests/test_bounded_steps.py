@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from locusmill.operators import cohort_tiles, tiles
 from locusmill.operators.association import SparseColumns, scoring_waves
@@ -19,7 +20,10 @@ from locusmill.operators.masks import MaskBundle
 from locusmill.operators.null_models import NullModels
 from locusmill.operators.variant_qc import Genotypes
 from locusmill.plans import gene_study
+from locusmill.queries import models
+from locusmill.runtime import arrow
 from locusmill.runtime.sizing import STEP_CALLS
+from locusmill.sources.tables import StudyTables
 from tests.support import assert_same_rows
 from tests.test_cohort import cohort_of
 from tests.test_large_models import session_with
@@ -118,3 +122,24 @@ def test_offsets_are_packed_without_whole_copies(genes, monkeypatch):
         (tile,) = (row["packed"] for row in assemble(0, samples, rows))
     assert (tile.y == 2).all() and tile.has_offsets.ravel().tolist() == [False] + [True] * (n - 1)
     assert (tile.offsets[0] == 0).all() and (tile.offsets[1:] == [22] * 23 + [23]).all()
+
+
+@pytest.fixture(scope="module")
+def batch_sizes(spark, small_study, tmp_path_factory):
+    """By output folder of a first stage, the size of the batches in which its tasks got their rows."""
+    session, out_dir = spark.newSession(), str(tmp_path_factory.mktemp("first_stage"))
+    sizes, write = {}, DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        if path.startswith(out_dir):
+            sizes[path.removeprefix(out_dir).split("/")[1]] = session.conf.get(arrow.BATCH_BYTES_SETTING)
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        models.first_stage(StudyTables(session, small_study), ["gout"], out_dir)
+    return sizes
+
+
+def test_loco_predictions_are_made_from_few_frames_at_a_time(batch_sizes):
+    assert batch_sizes["loco"] == arrow.SMALL_BATCH
