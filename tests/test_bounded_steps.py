@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from locusmill.operators import cohort_tiles, tiles
+from locusmill.operators import cohort_tiles, firth, tiles
 from locusmill.operators.association import SparseColumns, scoring_waves
 from locusmill.operators.burden import MaskRules
 from locusmill.operators.cohort import StudyDesign
@@ -143,3 +143,12 @@ def batch_sizes(spark, small_study, tmp_path_factory):
 
 def test_loco_predictions_are_made_from_few_frames_at_a_time(batch_sizes):
     assert batch_sizes["loco"] == arrow.SMALL_BATCH
+
+
+def test_firth_series_reach_python_in_small_batches(scores, monkeypatch):
+    def stop(pending, *_):
+        raise InterruptedError(pending.sparkSession.conf.get(arrow.BATCH_BYTES_SETTING))
+
+    monkeypatch.setattr(firth, "_refit", stop)
+    with pytest.raises(InterruptedError, match=f"^{arrow.SMALL_BATCH}$"):
+        firth.with_firth_refit(scores.table, scores.columns.genotypes.calls, SimpleNamespace(fits=[]))
