@@ -152,3 +152,14 @@ def test_firth_series_reach_python_in_small_batches(scores, monkeypatch):
     monkeypatch.setattr(firth, "_refit", stop)
     with pytest.raises(InterruptedError, match=f"^{arrow.SMALL_BATCH}$"):
         firth.with_firth_refit(scores.table, scores.columns.genotypes.calls, SimpleNamespace(fits=[]))
+
+
+def test_block_predictions_are_made_from_few_cells_at_a_time(batch_sizes):
+    assert batch_sizes["block_predictions"] == arrow.SMALL_BATCH
+
+
+def test_a_packed_matrix_leaves_its_task_without_a_copy():
+    packed, schema = arrow.pack(np.arange(1000.0)), pa.schema({"packed": pa.binary()})
+    full, empty = arrow._as_batches([{"packed": packed}, {"packed": b""}], schema)
+    assert full["packed"].to_pylist() == [packed] and empty["packed"].to_pylist() == [b""]
+    assert full["packed"].buffers()[2].address == pa.py_buffer(packed).address
