@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from locusmill.operators import cohort_tiles, firth, tiles
-from locusmill.operators.association import SparseColumns, scoring_waves
+from locusmill.operators.association import SparseColumns, score_columns, scoring_waves
 from locusmill.operators.burden import MaskRules
 from locusmill.operators.cohort import StudyDesign
 from locusmill.operators.gene_tests import GeneScores, KernelSets
@@ -22,7 +22,7 @@ from locusmill.operators.variant_qc import Genotypes
 from locusmill.plans import gene_study
 from locusmill.queries import models
 from locusmill.runtime import arrow
-from locusmill.runtime.sizing import STEP_CALLS
+from locusmill.runtime.sizing import CELL_CALLS, STEP_CALLS
 from locusmill.sources.tables import StudyTables
 from tests.support import assert_same_rows
 from tests.test_cohort import cohort_of
@@ -163,3 +163,13 @@ def test_a_packed_matrix_leaves_its_task_without_a_copy():
     full, empty = arrow._as_batches([{"packed": packed}, {"packed": b""}], schema)
     assert full["packed"].to_pylist() == [packed] and empty["packed"].to_pylist() == [b""]
     assert full["packed"].buffers()[2].address == pa.py_buffer(packed).address
+
+
+def test_a_task_finishes_no_more_calls_than_a_cell_has(scores):
+    session, calls = scores.table.sparkSession, scores.columns.genotypes.calls
+    session.conf.set(CELL_CALLS.setting, 10)
+    try:
+        scored = score_columns(SparseColumns(calls, 200, 30), scores.null)
+        assert scored.rdd.getNumPartitions() == 20
+    finally:
+        session.conf.unset(CELL_CALLS.setting)
