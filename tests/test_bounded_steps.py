@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from numpy.testing import assert_allclose
 from pyspark.sql import DataFrameWriter
 
 from locusmill.operators import cohort_tiles, firth, tiles
@@ -17,7 +18,7 @@ from locusmill.operators.burden import MaskRules
 from locusmill.operators.cohort import StudyDesign
 from locusmill.operators.gene_tests import GeneScores, KernelSets
 from locusmill.operators.masks import MaskBundle
-from locusmill.operators.null_models import NullModels
+from locusmill.operators.null_models import NullModels, least_squares
 from locusmill.operators.variant_qc import Genotypes
 from locusmill.plans import gene_study
 from locusmill.queries import models
@@ -173,3 +174,15 @@ def test_a_task_finishes_no_more_calls_than_a_cell_has(scores):
         assert scored.rdd.getNumPartitions() == 20
     finally:
         session.conf.unset(CELL_CALLS.setting)
+
+
+def test_a_tile_is_factorised_without_whole_copies(spark):
+    n, slopes = 100_000, np.arange(10.0)
+    x, noise = np.split(np.random.default_rng(0).normal(size=(n, 11)), [10], axis=1)
+    y, has = x @ slopes[:, None] + noise, np.arange(n)[:, None] % 7 > 0
+    tile = SimpleNamespace(x=x, y=y, has=has, has_offsets=has, offsets=np.zeros((n, 1, 1)))
+    layout = {"table": spark.range(1), "terms": list("abcdefghij"), "traits": ["level"], "strata": 1}
+    with allocating_less_than(x.nbytes / 2):
+        (fit,) = least_squares(SimpleNamespace(**layout, fold=lambda summarise, *_: summarise(tile)))
+    assert fit.n == has.sum()
+    assert_allclose(fit.coefficients[0], np.linalg.lstsq(x[has[:, 0]], y[has])[0], atol=1e-10)
