@@ -186,3 +186,20 @@ def test_a_tile_is_factorised_without_whole_copies(spark):
         (fit,) = least_squares(SimpleNamespace(**layout, fold=lambda summarise, *_: summarise(tile)))
     assert fit.n == has.sum()
     assert_allclose(fit.coefficients[0], np.linalg.lstsq(x[has[:, 0]], y[has])[0], atol=1e-10)
+
+
+def test_a_cell_is_let_go_before_the_next_is_read(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "map_batches", lambda _, in_task, __: in_task)
+    table, held, n_rows = spark.range(1).selectExpr("0 AS tile", "binary('') AS packed"), [], 10_000
+    rows = table.select("tile")
+    in_task = tiles.Tiles(table, 1).meet(rows, rows["tile"], 2, lambda tile, cell: [(len(tile), len(cell))], "")
+
+    def batches():
+        start = pa.total_allocated_bytes()
+        yield pa.record_batch({"shard": [-1], "packed": [arrow.pack(bytes(5_000_000))]})
+        for shard in [0] * 20 + [1] * 20:
+            held.append(pa.total_allocated_bytes() - start)
+            yield pa.record_batch({"shard": [shard] * n_rows, "packed": pa.nulls(n_rows)})
+
+    assert list(in_task(batches())) == [(5_000_000, 20 * n_rows)] * 2
+    assert max(held[20:]) < 1.25 * 8 * 20 * n_rows
