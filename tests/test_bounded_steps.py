@@ -21,11 +21,11 @@ from locusmill.operators.masks import MaskBundle
 from locusmill.operators.null_models import NullModels, least_squares
 from locusmill.operators.variant_qc import Genotypes
 from locusmill.plans import gene_study
-from locusmill.queries import models
+from locusmill.queries import gene_tests, models
 from locusmill.runtime import arrow
 from locusmill.runtime.sizing import CELL_CALLS, STEP_CALLS
 from locusmill.sources.tables import StudyTables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 from tests.test_cohort import cohort_of
 from tests.test_large_models import session_with
 
@@ -203,3 +203,13 @@ def test_a_cell_is_let_go_before_the_next_is_read(spark, monkeypatch):
 
     assert list(in_task(batches())) == [(5_000_000, 20 * n_rows)] * 2
     assert max(held[20:]) < 1.25 * 8 * 20 * n_rows
+
+
+def test_kernel_tests_collapse_only_the_bin_that_they_read(genes, scores, monkeypatch):
+    monkeypatch.setattr(gene_tests, "_coding_masks", lambda _: genes)
+    monkeypatch.setattr(NullModels, "fit", lambda *_, **__: scores.null)
+    lean = gene_tests._kernel_sets(scores.table.sparkSession, "")
+    assert len({*rows_of(scores.table, "aaf_bin")}) == 2 and {*rows_of(lean.scores.table, "aaf_bin")} == {("0.01",)}
+    results = ("gene", "n_variants", "n_columns", "q_skat", "q_burden", "skato_log10p")
+    assert lean.n_sets == 6
+    assert_same_rows(*(sets.kernel_tests().select(*results) for sets in (lean, KernelSets.of(scores))))
