@@ -12,7 +12,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import DataFrameWriter
 
-from locusmill.operators import cohort_tiles, firth, tiles
+from locusmill.operators import burden, cohort_tiles, firth, tiles
 from locusmill.operators.association import SparseColumns, score_columns, scoring_waves
 from locusmill.operators.burden import MaskRules
 from locusmill.operators.cohort import StudyDesign
@@ -23,9 +23,9 @@ from locusmill.operators.variant_qc import Genotypes
 from locusmill.plans import gene_study
 from locusmill.queries import gene_tests, models
 from locusmill.runtime import arrow
-from locusmill.runtime.sizing import CELL_CALLS, STEP_CALLS
+from locusmill.runtime.sizing import BROADCAST_BYTES, CELL_CALLS, STEP_CALLS
 from locusmill.sources.tables import StudyTables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 from tests.test_cohort import cohort_of
 from tests.test_large_models import session_with
 
@@ -213,3 +213,23 @@ def test_kernel_tests_collapse_only_the_bin_that_they_read(genes, scores, monkey
     results = ("gene", "n_variants", "n_columns", "q_skat", "q_burden", "skato_log10p")
     assert lean.n_sets == 6
     assert_same_rows(*(sets.kernel_tests().select(*results) for sets in (lean, KernelSets.of(scores))))
+
+
+def collapsing_arguments(genes, monkeypatch):
+    """The calls that a gene test sets out to collapse, and the number that it sizes the tasks by."""
+
+    def stop(calls, _, __, n_calls, ___):
+        raise RuntimeError(calls, n_calls)
+
+    monkeypatch.setattr(burden, "collapse_calls", stop)
+    with pytest.raises(RuntimeError) as stopped:
+        gene_study.gene_columns(*genes, "qt", MaskRules(aaf_bins=(0.01,)), for_kernels=False)
+    return stopped.value.args
+
+
+def test_calls_outside_all_masks_are_not_shuffled_again(spark, monkeypatch):
+    genotypes, cohort, bundle = six_genes(session_with(spark, {BROADCAST_BYTES.setting: 0}))
+    one_gene = MaskBundle(None, bundle.listed.where("gene = '0'"), bundle.masks)
+    calls, _ = collapsing_arguments((genotypes, cohort, one_gene), monkeypatch)
+    assert rows_of(calls.groupBy("variant_idx").count()) == [(0, 38), (12, 60), (6, 39)]
+    assert "Exchange" not in plan_of(calls)
