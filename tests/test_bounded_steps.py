@@ -233,3 +233,7 @@ def test_calls_outside_all_masks_are_not_shuffled_again(spark, monkeypatch):
     calls, _ = collapsing_arguments((genotypes, cohort, one_gene), monkeypatch)
     assert rows_of(calls.groupBy("variant_idx").count()) == [(0, 38), (12, 60), (6, 39)]
     assert "Exchange" not in plan_of(calls)
+
+
+def test_missing_calls_count_towards_the_size_of_collapsing_tasks(genes, monkeypatch):
+    assert collapsing_arguments(genes, monkeypatch)[1] == 6 * (38 + 39 + 60)
